@@ -1,0 +1,154 @@
+"""Parquet tables that take small changes without being rewritten.
+
+Such a table is a snapshot plus the batches of changes since. Storing a change costs as much as the
+change; reading folds the changes into the snapshot.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexivote.plans.joins import broadcast_if_few
+from lexivote.plans.lineage import materialize
+from lexivote.plans.ranking import top_per_group
+from lexivote.sources.batches import BatchTable
+
+# With this many batches of changes waiting, the next one triggers a new snapshot.
+MAX_PENDING_BATCHES = 64
+
+
+class ChangingTable(ABC):
+    """Snapshot ``n`` holds the table after change ``n``; snapshot 0 holds its starting rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.path = path
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+
+    @abstractmethod
+    def _fold(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of ``snapshot`` after ``changes``."""
+
+    def exists(self) -> bool:
+        """Whether the starting rows were written completely."""
+        return bool(self.snapshots.committed())
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the starting rows. A table that exists is left as it is."""
+        self.snapshots.write(0, rows)
+
+    def version(self) -> int:
+        """The number of the last change, or 0."""
+        return max(self.changes.last_number(), 0)
+
+    def compact(self) -> None:
+        """Fold all changes into a new snapshot, so that reading is a plain scan again."""
+        self.snapshots.write(self.version(), self._stored())
+
+    def _parts(self, version: int | None = None) -> tuple[list[int], list[int]]:
+        """The newest snapshot at ``version``, if any, and the changes from there to ``version``."""
+        version = self.version() if version is None else version
+        snapshot = [n for n in self.snapshots.committed() if n <= version][-1:]
+        since = max(snapshot, default=0)
+        return snapshot, [n for n in self.changes.committed() if since < n <= version]
+
+    def _stored(self, version: int | None = None) -> DataFrame:
+        snapshot, pending = self._parts(version)
+        rows = self.snapshots.read(snapshot)
+        return self._fold(rows, self.changes.read(pending)) if pending else rows
+
+    def _record(self, number: int, rows: DataFrame) -> None:
+        self.changes.write(number, rows)
+        _, pending = self._parts()
+        if len(pending) > MAX_PENDING_BATCHES:
+            self.compact()
+
+
+class SummedTable(ChangingTable):
+    """Totals by key. Changes are added to them, and a key whose ``support`` falls to 0 is gone."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], support: str
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.support = support
+
+    def _fold(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in snapshot.columns if name not in self.key]
+        totals = snapshot.unionByName(changes).groupBy(*self.key).agg(*sums)
+        return totals.where(F.col(self.support) != 0)
+
+    def add(self, number: int, differences: DataFrame) -> None:
+        """Apply change ``number``, counted from 1. Applying it again does nothing."""
+        self._record(number, differences)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The totals after change ``version``, by default the last."""
+        return self._stored(version)
+
+
+class EditedTable(ChangingTable):
+    """Rows that edits replace or delete by key. The edit that is last in ``order`` always wins.
+
+    The schema holds the key, the ``order`` columns (null on starting rows) and the flag
+    ``deleted``. Deletions are remembered, so an older edit that arrives late cannot undo one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.order = list(order)
+
+    def create(self, rows: DataFrame) -> None:
+        """Write starting rows, which carry no edit. Several may share a key."""
+        unedited = {name: F.lit(None) for name in self.order}
+        super().create(rows.withColumns({**unedited, "deleted": F.lit(False)}))
+
+    def latest(self, edits: DataFrame) -> DataFrame:
+        """The winning edit of each key."""
+        return top_per_group(edits, self.key, list(map(F.desc, self.order)), 1).drop("rank")
+
+    def _fold(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        edited = broadcast_if_few(changes.select(*self.key))
+        return snapshot.join(edited, self.key, "left_anti").unionByName(self.latest(changes))
+
+    def _history(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Every stored row of the given keys, superseded or not, from one scan."""
+        snapshot, pending = self._parts(version)
+        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(pending))
+        return rows.join(broadcast_if_few(keys.select(*self.key)), self.key, "left_semi")
+
+    def merge(self, edits: DataFrame) -> None:
+        """Store the edits that are newer than all stored for their key; often that is none."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        winners = materialize(self.latest(edits))
+        stamp = F.struct(*self.order)
+        applied = self._history(winners).where(F.isnotnull(self.order[0]))
+        newest = applied.groupBy(*self.key).agg(F.max(stamp).alias("_stored"))
+        newer = materialize(
+            winners.join(newest, self.key, "left").where(
+                F.isnull("_stored") | (stamp > F.col("_stored"))
+            )
+        )
+        if not newer.isEmpty():
+            self._record(self.version() + 1, newer)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows present after change ``version``, by default the last."""
+        return self._stored(version).where(~F.col("deleted")).drop("deleted")
+
+    def difference(self, number: int) -> DataFrame:
+        """What change ``number`` did: the rows it removed, with ``sign`` -1, and added, with 1."""
+        change = self.changes.read([number])
+        keys = broadcast_if_few(change.select(*self.key))
+        removed = self.read(number - 1).join(keys, self.key, "left_semi")
+        added = change.where(~F.col("deleted")).drop("deleted")
+        return removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))

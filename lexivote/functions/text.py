@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A run of ASCII letters; in Java's patterns this class holds no others.
+_WORD = r"\p{Alpha}+"
+
+
+def letter_runs(text: Column | str) -> Column:
+    """The maximal runs of ASCII letters in ``text``, in order and with repeats; none for null."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+
 
 def words(text: Column | str) -> Column:
-    """The maximal runs of ASCII letters in ``text``, lower-cased, in order and with repeats.
+    """The :func:`letter_runs` in lower case.
 
-    Only A to Z are folded. Unicode lower-casing would turn separators such as the Kelvin sign
-    into letters. Null text gives null.
+    The case changes only after splitting, because lower-casing turns some separators, such as the
+    Kelvin sign, into letters.
     """
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit("[a-z]+"), 0)
+    return F.transform(letter_runs(text), lambda run: F.lower(run))
 
 
 def word_count(text: Column | str) -> Column:
     """How many words ``text`` holds; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit("[a-zA-Z]+")), F.lit(0))
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0))
 
 
 def has_words(text: Column | str) -> Column:
     """Whether ``text`` holds any word."""
-    return F.rlike(text, F.lit("[a-zA-Z]"))
+    return F.rlike(text, F.lit(_WORD))

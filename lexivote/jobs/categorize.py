@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.operators.dictionary import DICTIONARY_SIZE
-from lexivote.operators.tfidf import TfidfModel
+from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.voting import NEIGHBOURS, Classifier, voting_pages
 from lexivote.plans.lineage import materialize
 from lexivote.sources import files
@@ -101,7 +101,8 @@ def fit_model(
 def load_classifier(spark: SparkSession, model: str, k: int = NEIGHBOURS) -> Classifier:
     """The classifier of a saved model."""
     saved = SavedModel.load(spark, model)
-    return Classifier(saved.dictionary, voting_pages(saved.vectors, saved.links, k), k)
+    voters = voting_pages(saved.vectors, saved.links, k)
+    return Classifier(Vectorizer.of(saved.dictionary), voters, k)
 
 
 def predict(

@@ -11,9 +11,7 @@ from lexivote.operators.dictionary import (
     first_entries,
     last_entries,
 )
-from lexivote.operators.tfidf import TfidfModel, weighted_entries
-from lexivote.operators.vectors import first_vectors
-from lexivote.plans.lineage import materialize
+from lexivote.operators.tfidf import TfidfModel
 from lexivote.sources import files
 from lexivote.sources.dump import Dump
 from lexivote.sources.sinks import write_report
@@ -52,13 +50,10 @@ def preview_vectors(
     """
     files.require_new(spark, tf_output, tfidf_output)
     model = TfidfModel.fit_dump(Dump.read(spark, dump), size)
-    shown = first_vectors(model.counts, max(TF_PREVIEWS, TFIDF_PREVIEWS))
-    entries = materialize(weighted_entries(shown, "doc_id"))
 
     def save(n: int, weight: str, path: str) -> DataFrame:
-        rows = first_vectors(entries, n).select(
-            "doc_id", "pos", "word", F.col(weight).alias("weight")
-        )
+        entries = model.vectorizer.spell_out(model.counts.orderBy("doc_id").limit(n))
+        rows = entries.select("doc_id", "pos", "word", F.col(weight).alias("weight"))
         return write_report(rows, path, ["doc_id", "pos"])
 
     return save(TF_PREVIEWS, "tf", tf_output), save(TFIDF_PREVIEWS, "weight", tfidf_output)

@@ -6,14 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lexivote.operators.dictionary import with_words
-from lexivote.operators.vectors import pack
-from lexivote.plans.lineage import materialize
+from lexivote.operators.tfidf import TfidfModel
 
 N_TOPICS = 20
 _STEPS = 30
@@ -21,20 +18,6 @@ _SHARE_PER_STEP = 0.2
 _MIN_PAGES_PER_STEP = 500
 
 
-def _ml_vectors(vectors: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, features)`` with Spark ML's sparse vectors, built without leaving the JVM."""
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col("positions").alias("indices"),
-        F.col("weights").alias("values"),
-    )
-    parsed = F.from_json(
-        F.to_json(F.struct(stored_form.alias("features"))), StructType().add("features", VectorUDT())
-    )
-    return vectors.select("doc_id", parsed["features"].alias("features"))
-
-
 @dataclass(frozen=True)
 class TopicModel:
     """Fitted topics, with the dictionary and the pages that they were learnt from."""
@@ -45,21 +28,16 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls,
-        dictionary: DataFrame,
-        counts: DataFrame,
-        n_topics: int = N_TOPICS,
-        steps: int = _STEPS,
-        seed: int = 0,
+        cls, corpus: TfidfModel, n_topics: int = N_TOPICS, steps: int = _STEPS, seed: int = 0
     ) -> TopicModel:
-        """Learn topics from the ``(doc_id, pos, n)`` counts of at least one page."""
-        pages = materialize(_ml_vectors(pack(counts, "doc_id", "n"), dictionary.count()))
+        """Learn topics from the dictionary word counts of a corpus."""
+        pages = corpus.counts.withColumnRenamed("counts", "features")
         n_pages = pages.count()
         if not n_pages:
             raise ValueError("topics cannot be learnt from a corpus without words")
         share = min(1.0, max(_SHARE_PER_STEP, _MIN_PAGES_PER_STEP / n_pages))
         lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
-        return cls(lda.fit(pages), dictionary, pages)
+        return cls(lda.fit(pages), corpus.dictionary, pages)
 
     def topic_words(self, n: int = 10) -> DataFrame:
         """``(topic_id, rank, word, probability)``: the ``n`` likeliest words of each topic."""

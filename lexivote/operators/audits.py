@@ -19,6 +19,7 @@ from lexivote.operators.dictionary import (
 )
 from lexivote.plans.joins import skew_join
 from lexivote.plans.lineage import materialize
+from lexivote.sources.links import DIALECTS, is_usable_link, parse_link_lines
 
 
 def dump_report(lines: DataFrame) -> DataFrame:
@@ -51,6 +52,19 @@ def dump_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def dialect_differences(link_lines: DataFrame) -> DataFrame:
+    """``(csv_category, split_category, n_lines)`` wherever the two ways to read links disagree.
+
+    A category is null where that way rejects the line.
+    """
+    names = [f"{dialect}_category" for dialect in DIALECTS]
+    for dialect, name in zip(DIALECTS, names):
+        category = F.when(is_usable_link(), F.col("category"))
+        link_lines = parse_link_lines(link_lines, dialect).withColumn(name, category)
+    differing = link_lines.where(~F.equal_null(*names))
+    return differing.groupBy(*names).agg(F.count("*").alias("n_lines"))
+
+
 def link_coverage(pages: DataFrame, links: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(doc_id, n_lines, n_links, n_categories, status)`` for every id in the dump or the links.
 

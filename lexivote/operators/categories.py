@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexivote.operators.graph import connected_components
-from lexivote.plans.joins import broadcast_if_few, pieces_for, salted_join, skew_join
+from lexivote.plans.joins import (
+    broadcast_if_few,
+    pieces_for,
+    salted_join,
+    skew_join,
+    with_group_totals,
+)
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_overall
 
@@ -20,11 +26,15 @@ def page_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     return skew_join(counted, pages.select("doc_id"), "doc_id")
 
 
+def size_totals() -> dict[str, Column]:
+    """The aggregates that size a category of :func:`page_links`, without and with repeats."""
+    return {"n_members": F.count("*"), "n_links": F.sum("copies")}
+
+
 def category_sizes(members: DataFrame) -> DataFrame:
-    """``(category, n_members, n_links)`` of :func:`page_links`, without and with repeats."""
-    return members.groupBy("category").agg(
-        F.count("*").alias("n_members"), F.sum("copies").alias("n_links")
-    )
+    """``(category, n_members, n_links)`` of :func:`page_links`."""
+    sizes = (total.alias(name) for name, total in size_totals().items())
+    return members.groupBy("category").agg(*sizes)
 
 
 def largest_categories(members: DataFrame, n: int, by: str = "n_links") -> DataFrame:
@@ -49,14 +59,10 @@ def overlaps(links: DataFrame, categories_per_piece: int = CATEGORIES_PER_PIECE)
     one with most categories, out of the pairing. Two categories with two shared pages still meet
     on the quieter one, and a single lookup restores the one shared page they may have left out.
     """
-    members = materialize(links.distinct())
-    degrees = members.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    members = materialize(skew_join(members, degrees, "doc_id"))
-    categories = members.groupBy("category").agg(
-        F.count("*").alias("n"), F.max(F.struct("degree", "doc_id")).alias("busiest")
-    )
+    members = materialize(with_group_totals(links.distinct(), "doc_id", degree=F.count("*")))
+    busiest = F.max(F.struct("degree", "doc_id"))
     quiet = materialize(
-        skew_join(members, categories, "category")
+        with_group_totals(members, "category", n=F.count("*"), busiest=busiest)
         .where((F.col("doc_id") != F.col("busiest.doc_id")) & (F.col("degree") > 1))
         .select("doc_id", "degree", "category", "n", "busiest")
     )
@@ -99,5 +105,4 @@ def families(links: DataFrame, one_in: int = 10) -> DataFrame:
         .join(joined.toDF("category", "first"), "category", "left")
         .select("category", F.coalesce("first", "category").alias("family"))
     )
-    sizes = named.groupBy("family").agg(F.count("*").alias("family_size"))
-    return skew_join(named, sizes, "family").select("category", "family", "family_size")
+    return with_group_totals(named, "family", family_size=F.count("*"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.functions.text import words
+from lexivote.functions.text import letter_runs
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import number_rows, top_overall, top_per_group
 
@@ -19,7 +19,8 @@ MAX_DICTIONARY_SIZE = 1_000_000
 
 def occurrences(texts: DataFrame, *keep: str, text: str = "body") -> DataFrame:
     """One ``(*keep, word)`` row for each word occurrence."""
-    return texts.select(*keep, F.explode(words(text)).alias("word"))
+    runs = texts.select(*keep, F.explode(letter_runs(text)).alias("word"))
+    return runs.withColumn("word", F.lower("word"))
 
 
 def word_counts(texts: DataFrame, text: str = "body") -> DataFrame:
@@ -37,14 +38,19 @@ def word_statistics(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("cnt"), F.count("*").alias("df"))
 
 
+def check_size(size: int) -> None:
+    """Refuse a number of positions that could not safely be broadcast."""
+    if not 1 <= size <= MAX_DICTIONARY_SIZE:
+        raise ValueError(f"the dictionary size must be from 1 to {MAX_DICTIONARY_SIZE}: {size}")
+
+
 def _by_frequency() -> list[Column]:
     return [F.desc("cnt"), F.asc("word")]
 
 
 def select_dictionary(counted: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
     """Keep the ``size`` words with the highest ``cnt``, ties alphabetical, with ``pos`` from 0."""
-    if not 1 <= size <= MAX_DICTIONARY_SIZE:
-        raise ValueError(f"the dictionary size must be from 1 to {MAX_DICTIONARY_SIZE}: {size}")
+    check_size(size)
     return top_overall(counted, _by_frequency(), size, "pos").withColumn("pos", F.col("pos") - 1)
 
 

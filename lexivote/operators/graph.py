@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.plans.joins import skew_join
+from lexivote.plans.joins import HotKeys, with_group_totals
 from lexivote.plans.lineage import materialize
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's higher neighbours at the lowest node it knows."""
-    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    moved = skew_join(edges, lowest, "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.select(F.inline(F.array(F.struct("node", "other"), turned)))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its lower neighbours at the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = skew_join(edges, lowest, "high")
-    return moved.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+def _shrink(edges: DataFrame) -> DataFrame:
+    """One step on edges that each point from a ``node`` to a lower ``other``."""
+    node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
+    hubs = HotKeys.of(_both_ways(edges), "node")
+    # Every node points its higher neighbours at the lowest node it knows.
+    raised = (
+        with_group_totals(_both_ways(edges), "node", hubs, lowest=F.min(other))
+        .where(other > node)
+        .select(other.alias("node"), F.least(node, lowest).alias("other"))
+        .distinct()
+    )
+    # Every node points itself and its lower neighbours at the lowest of them.
+    return (
+        with_group_totals(raised, "node", hubs, lowest=F.min(other))
+        .select(F.when(other == lowest, node).otherwise(other).alias("node"), lowest.alias("other"))
+        .distinct()
+    )
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(
+        F.min("other").alias("lowest"), F.count("*").alias("degree")
+    )
+    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -38,8 +48,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges never multiply, and no component is ever gathered in one place.
     """
     ends = pairs.columns
-    ordered = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    ordered = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
+    edges = materialize(ordered.where(F.col("node") != F.col("other")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_shrink(edges))
     return edges.toDF("node", "lowest")

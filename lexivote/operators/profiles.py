@@ -13,10 +13,10 @@ from lexivote.functions.scalars import (
     STATISTIC_DECIMALS,
     sort_value,
 )
-from lexivote.operators.categories import category_sizes, page_links
+from lexivote.operators.categories import page_links, size_totals
 from lexivote.operators.dictionary import with_words
 from lexivote.operators.vectors import directions, pack, unpack
-from lexivote.plans.joins import pieces_for, salted_join, skew_join
+from lexivote.plans.joins import pieces_for, salted_join, skew_join, with_group_totals
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
 from lexivote.search.matches import match_corpus, match_texts
@@ -25,7 +25,7 @@ from lexivote.search.spec import Search
 # Smaller categories are too noisy to compare or to learn from.
 MIN_CATEGORY_SIZE = 5
 # Each link fans out into a whole vector, so pages with many links are split early.
-LINKS_PER_PIECE = 2_000
+LINKS_PER_PIECE = 50
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,8 @@ class LabelledPages:
     @classmethod
     def of(cls, vectors: DataFrame, links: DataFrame) -> LabelledPages:
         """Match usable links with vectors; links to pages without a vector are dropped."""
-        vectors = materialize(vectors)
         members = materialize(page_links(links, vectors))
-        return cls(vectors, materialize(skew_join(members, category_sizes(members), "category")))
+        return cls(vectors, materialize(with_group_totals(members, "category", **size_totals())))
 
     def at_least(self, size: int, by: str = "n_members") -> LabelledPages:
         """Only the categories of this size or more."""

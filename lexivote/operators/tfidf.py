@@ -2,60 +2,124 @@
 
 A word's ``tf`` is its share of a text's dictionary occurrences, and its weight is ``tf`` times
 ``ln(lines / pages containing the word)``. Nothing is smoothed or normalised, and zero weights stay.
+
+Spark ML's own estimators smooth the IDF and leave ties in the dictionary open, so both are computed
+here and handed to its transformers, which vectorise each row where it lies.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexivote.functions.text import words
 from lexivote.operators.dictionary import (
     DICTIONARY_SIZE,
     MAX_DICTIONARY_SIZE,
+    check_size,
     idf,
-    look_up,
     occurrences,
     select_dictionary,
-    term_counts,
-    word_statistics,
+    word_counts,
 )
+from lexivote.operators.vectors import from_ml, other_columns, pack, to_ml, unpack
+from lexivote.plans.joins import HotKeys, with_group_totals
 from lexivote.plans.lineage import materialize
 from lexivote.sources.dump import Dump
 
 
-def weighted_entries(known: DataFrame, key: str) -> DataFrame:
-    """Add ``tf`` and ``weight`` to ``(key, pos, n, idf)`` rows."""
-    tf = F.col("n") / F.sum("n").over(Window.partitionBy(key))
-    return known.withColumn("tf", tf).withColumn("weight", F.col("tf") * F.col("idf"))
+class Vectorizer:
+    """Turns texts into vectors under a fixed dictionary, without any shuffle."""
 
+    def __init__(self, spark: SparkSession, entries: pa.Table) -> None:
+        """``entries`` holds ``word`` and ``pos``, and ``idf`` unless only counts are wanted."""
+        self.spark = spark
+        self.entries = entries.sort_by("pos")
 
-def weighted_vectors(known: DataFrame, key: str) -> DataFrame:
-    """The weights of :func:`weighted_entries` as vectors, in a single aggregation."""
-    gathered = (
-        known.select(key, "pos", "n", "idf")
-        .repartition(key)
-        .groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("pos", "n", "idf"))).alias("terms"),
-            F.sum("n").alias("total"),
+    @classmethod
+    def of(cls, dictionary: DataFrame) -> Vectorizer:
+        """The vectorizer of a dictionary table, whose size is checked first."""
+        if dictionary.count() > MAX_DICTIONARY_SIZE:
+            raise ValueError(f"a dictionary may hold at most {MAX_DICTIONARY_SIZE} words")
+        return cls(dictionary.sparkSession, dictionary.toArrow())
+
+    def __len__(self) -> int:
+        return self.entries.num_rows
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        """The dictionary as a table."""
+        return self.spark.createDataFrame(self.entries)
+
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # The same as ``from_vocabulary``, which spends seconds passing the words one at a time.
+        jvm = self.spark._jvm
+        spelled = " ".join(self.entries["word"].to_pylist())
+        vocabulary = jvm.java.util.regex.Pattern.compile(" ").split(spelled)
+        counter = CountVectorizerModel(
+            jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
+        )
+        return counter.setInputCol("words").setOutputCol("counts")
+
+    def count(self, texts: DataFrame, key: str, text: str) -> DataFrame:
+        """``(key, counts)``: each row's dictionary words as a Spark ML vector, perhaps empty."""
+        return self._counter.transform(texts.select(key, words(text).alias("words"))).drop("words")
+
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Turn ``counts`` into TF-IDF vectors. Rows without a dictionary word get none."""
+        rarity = Vectors.dense(self.entries["idf"].to_numpy() if len(self) else [0.0])
+        shares = Normalizer(p=1.0, inputCol="counts", outputCol="tf").transform(counted)
+        weighting = ElementwiseProduct(scalingVec=rarity, inputCol="tf", outputCol="tfidf")
+        return from_ml(weighting.transform(shares).drop("counts", "tf"), "tfidf")
+
+    def vectorize(
+        self, texts: DataFrame, key: str = "query_id", text: str = "query_text"
+    ) -> DataFrame:
+        """``(key, positions, weights)`` for each text with a dictionary word; keys are unique."""
+        return self.weigh(self.count(texts, key, text))
+
+    def spell_out(self, counted: DataFrame) -> DataFrame:
+        """Turn ``counts`` into one ``(pos, word, n, tf, weight)`` row for each word."""
+        vectors = from_ml(counted, "counts")
+        keep = other_columns(vectors)
+        total = F.aggregate("weights", F.lit(0.0), lambda so_far, n: so_far + n)
+        terms = unpack(vectors.withColumn("total", total)).withColumnRenamed("weight", "n")
+        tf = F.col("n") / F.col("total")
+        return terms.join(F.broadcast(self.dictionary.select("pos", "word", "idf")), "pos").select(
+            *keep,
+            "pos",
+            "word",
+            F.col("n").cast("long"),
+            tf.alias("tf"),
+            (tf * F.col("idf")).alias("weight"),
         )
-    )
-    weights = F.transform("terms", lambda term: term["n"] / F.col("total") * term["idf"])
-    return gathered.select(key, F.col("terms.pos").alias("positions"), weights.alias("weights"))
-
 
-def known_terms(texts: DataFrame, dictionary: DataFrame, key: str, text: str) -> DataFrame:
-    """``(word, key, n, pos, idf)`` for the dictionary words of texts outside the corpus."""
-    return look_up(term_counts(texts, key, text), dictionary, "pos", "idf")
 
+def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
+    """Drop the rows with empty ``counts`` and add up those that share a ``doc_id``.
 
-def vectorize(
-    texts: DataFrame, dictionary: DataFrame, key: str = "query_id", text: str = "query_text"
-) -> DataFrame:
-    """Vectors of new texts under a fitted dictionary. Texts without a known word get none."""
-    return weighted_vectors(known_terms(texts, dictionary, key, text), key)
+    Nearly every id is on one row and passes through untouched. The others are summed by id and
+    position first, so even an id on most rows reaches its task as one entry for each word.
+    """
+    filled = lines.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
+    # The number tells copies of a line apart, so that they can be salted.
+    numbered = filled.withColumn("row", F.monotonically_increasing_id())
+    hot = HotKeys.of(filled, "doc_id")
+    if not hot:
+        # A fixed count stops Spark from merging partitions that later steps fan out again.
+        numbered = numbered.repartition(max(lines.rdd.getNumPartitions(), 1), "doc_id")
+    sized = with_group_totals(numbered, "doc_id", hot, n_rows=F.count("*"))
+    single = sized.where(F.col("n_rows") == 1).select("doc_id", "counts")
+    terms = unpack(from_ml(sized.where(F.col("n_rows") > 1), "counts"))
+    summed = terms.groupBy("doc_id", "pos").agg(F.sum("weight").alias("weight"))
+    return single.unionByName(to_ml(pack(summed, "doc_id"), "counts", width))
 
 
 @dataclass(frozen=True)
@@ -63,46 +127,59 @@ class TfidfModel:
     """A fitted corpus.
 
     Attributes:
-        dictionary: ``(word, pos, cnt, df, idf)``.
-        counts: ``(word, doc_id, n, pos, idf)`` for every dictionary word of every page.
+        vectorizer: holds the dictionary as ``(word, pos, cnt, df, idf)``.
+        counts: materialized ``(doc_id, counts)`` for every page with a dictionary word.
         n_lines: the corpus size behind ``idf``.
     """
 
-    dictionary: DataFrame
+    vectorizer: Vectorizer
     counts: DataFrame
     n_lines: int
 
     @classmethod
-    def fit(cls, pages: DataFrame, n_lines: int, size: int = DICTIONARY_SIZE) -> TfidfModel:
-        """Fit on ``(doc_id, body)`` rows, reading the text once.
+    def fit(cls, documents: DataFrame, size: int = DICTIONARY_SIZE) -> TfidfModel:
+        """Fit on ``(doc_id, body)`` rows. All rows count as lines, even those that are all null.
 
-        Words are counted by page and word before anything is gathered by page, so an id that is
-        on a great many lines still reaches its task as at most ``size`` rows.
+        One pass counts the words and a second turns each row into counts of the chosen ones. Only
+        word totals and whole vectors are shuffled, never a row for each page and word.
         """
-        counts = materialize(term_counts(pages))
-        chosen = select_dictionary(word_statistics(counts), size)
-        dictionary = materialize(
-            chosen.select("word", "pos", "cnt", "df", idf(n_lines).alias("idf"))
-        )
-        return cls(dictionary, look_up(counts, dictionary, "pos", "idf"), n_lines)
+        spark = documents.sparkSession
+        unweighted = Vectorizer(spark, select_dictionary(word_counts(documents), size).toArrow())
+        lines = materialize(unweighted.count(documents, "doc_id", "body"))
+        n_lines = lines.count()
+        counts = materialize(_merge_repeated_ids(lines, len(unweighted)))
+        frequencies = document_frequencies(from_ml(counts, "counts"), n_lines)
+        entries = unweighted.entries.join(frequencies.toArrow(), "pos")
+        vectorizer = Vectorizer(spark, entries.select(["word", "pos", "cnt", "df", "idf"]))
+        return cls(vectorizer, counts, n_lines)
 
     @classmethod
     def fit_dump(cls, dump: Dump, size: int = DICTIONARY_SIZE) -> TfidfModel:
-        """Fit on the pages of a dump."""
-        return cls.fit(dump.pages(), dump.count_lines(), size)
+        """Fit on a dump. Its rejected lines count towards the corpus size."""
+        return cls.fit(dump.documents(), size)
+
+    @property
+    def dictionary(self) -> DataFrame:
+        """``(word, pos, cnt, df, idf)``."""
+        return self.vectorizer.dictionary
+
+    def count_vectors(self) -> DataFrame:
+        """``(doc_id, positions, weights)`` with plain occurrence counts as weights."""
+        return from_ml(self.counts, "counts")
 
-    def page_ids(self) -> DataFrame:
-        """The ``doc_id`` of every page with a dictionary word."""
-        return self.counts.select("doc_id").distinct()
+    def vectors(self) -> DataFrame:
+        """``(doc_id, positions, weights)``; cheap to read again, being derived row by row."""
+        return self.vectorizer.weigh(self.counts)
 
     def entries(self) -> DataFrame:
         """``(doc_id, pos, word, tf, weight)`` for every dictionary word of every page."""
-        weighted = weighted_entries(self.counts, "doc_id")
-        return weighted.select("doc_id", "pos", "word", "tf", "weight")
+        return self.vectorizer.spell_out(self.counts).drop("n")
 
-    def vectors(self) -> DataFrame:
-        """``(doc_id, positions, weights)`` for every page with a dictionary word."""
-        return weighted_vectors(self.counts, "doc_id")
+
+def document_frequencies(vectors: DataFrame, n_lines: int) -> DataFrame:
+    """``(pos, df, idf)``: how many vectors hold each position, and how rare that makes it."""
+    present = vectors.select(F.explode("positions").alias("pos"))
+    return present.groupBy("pos").agg(F.count("*").alias("df")).withColumn("idf", idf(n_lines))
 
 
 def hashed_entries(pages: DataFrame, n_lines: int, width: int = DICTIONARY_SIZE) -> DataFrame:
@@ -110,12 +187,12 @@ def hashed_entries(pages: DataFrame, n_lines: int, width: int = DICTIONARY_SIZE)
 
     Rare and new words count too, at the price of merging words that collide.
     """
-    if not 1 <= width <= MAX_DICTIONARY_SIZE:
-        raise ValueError(f"the width must be from 1 to {MAX_DICTIONARY_SIZE}: {width}")
+    check_size(width)
     pos = (F.crc32(F.col("word").cast("binary")) % width).cast("int").alias("pos")
     counts = materialize(
         occurrences(pages, "doc_id").groupBy("doc_id", pos).agg(F.count("*").alias("n"))
     )
     rarity = counts.groupBy("pos").agg(idf(n_lines, F.count("*")).alias("idf"))
-    weighted = weighted_entries(counts.join(F.broadcast(rarity), "pos"), "doc_id")
-    return weighted.select("doc_id", "pos", "tf", "weight")
+    tf = F.col("n") / F.sum("n").over(Window.partitionBy("doc_id"))
+    shares = counts.withColumn("tf", tf).join(F.broadcast(rarity), "pos")
+    return shares.select("doc_id", "pos", "tf", (F.col("tf") * F.col("idf")).alias("weight"))

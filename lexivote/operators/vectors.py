@@ -7,8 +7,10 @@ storage and search. No vector is longer than the dictionary, so gathering one is
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexivote.functions import arrays
 
@@ -36,6 +38,28 @@ def unpack(vectors: DataFrame) -> DataFrame:
     return flat.select(*keep, "pos", F.get("weights", F.col("_index")).alias("weight"))
 
 
+def from_ml(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of sparse Spark ML vectors by plain vectors, dropping the empty ones."""
+    keep = [name for name in rows.columns if name != column]
+    # A plain filter would be pushed down and compute the column a second time.
+    filled = F.filter(F.array(F.unwrap_udt(column)), lambda vector: F.size(vector["indices"]) > 0)
+    flat = rows.select(*keep, F.inline(filled).alias("_type", "_size", *VECTOR_COLUMNS))
+    return flat.drop("_type", "_size")
+
+
+def to_ml(vectors: DataFrame, column: str, width: int) -> DataFrame:
+    """Replace plain vectors by sparse Spark ML vectors. JSON is the only way within the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.col("positions").alias("indices"),
+        F.col("weights").alias("values"),
+    )
+    schema = StructType().add(column, VectorUDT())
+    parsed = F.from_json(F.to_json(F.struct(fields.alias(column))), schema)
+    return vectors.select(*other_columns(vectors), parsed[column].alias(column))
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Scale vectors to length 1, so that dot products are cosines. All-zero ones stay."""
     return vectors.withColumn("weights", arrays.unit_length("weights"))
@@ -67,9 +91,3 @@ def dense_checksums(dense: DataFrame, key: str = "doc_id") -> DataFrame:
             F.sum(value * (index + 1)).alias("index_sum"),
         )
     )
-
-
-def first_vectors(counts: DataFrame, n: int) -> DataFrame:
-    """All rows of the ``n`` pages with the lowest ``doc_id``."""
-    first = counts.select("doc_id").distinct().orderBy("doc_id").limit(n)
-    return counts.join(F.broadcast(first), "doc_id")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS, sort_value
-from lexivote.operators.dictionary import encode, top_terms, with_words
-from lexivote.operators.tfidf import TfidfModel, vectorize
+from lexivote.operators.dictionary import top_terms, with_words
+from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors, unpack
 from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.lineage import materialize
@@ -56,13 +56,13 @@ class Classifier:
     """A k-nearest-neighbour categoriser.
 
     Attributes:
-        dictionary: at least ``(word, pos, idf)``.
+        vectorizer: turns texts into vectors.
         voters: the result of :func:`voting_pages`.
         k: how many links vote.
         cosine: compare by cosine. The plain dot product favours very short pages.
     """
 
-    dictionary: DataFrame
+    vectorizer: Vectorizer
     voters: DataFrame
     k: int = NEIGHBOURS
     cosine: bool = False
@@ -72,11 +72,11 @@ class Classifier:
         cls, model: TfidfModel, links: DataFrame, k: int = NEIGHBOURS, cosine: bool = False
     ) -> Classifier:
         """Label a fitted corpus with usable links."""
-        return cls(model.dictionary, voting_pages(model.vectors(), links, k), k, cosine)
+        return cls(model.vectorizer, voting_pages(model.vectors(), links, k), k, cosine)
 
     def materialized(self) -> Classifier:
         """The same classifier with its pages computed once, for repeated use."""
-        return Classifier(self.dictionary, materialize(self.voters), self.k, self.cosine)
+        return Classifier(self.vectorizer, materialize(self.voters), self.k, self.cosine)
 
     def _search(self, key: str, skip_self: bool = False) -> Search:
         decimals = COSINE_DECIMALS if self.cosine else SCORE_DECIMALS
@@ -111,7 +111,7 @@ class Classifier:
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"
     ) -> DataFrame:
         """The voting links for each text. Texts without a dictionary word get none."""
-        return self.vector_neighbours(vectorize(texts, self.dictionary, key, text), key)
+        return self.vector_neighbours(self.vectorizer.vectorize(texts, key, text), key)
 
     def categorize(
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"
@@ -129,15 +129,10 @@ class Classifier:
 
 def categorize_by_top_term(classifier: Classifier, texts: DataFrame) -> DataFrame:
     """Tally each text's votes as if it held only ``word``, its most frequent dictionary word."""
-    dictionary = classifier.dictionary
-    top = top_terms(encode(texts, dictionary, "query_id", "query_text"), "query_id")
-    probes = top.join(F.broadcast(dictionary), "pos").select(
-        F.struct("query_id", "word").alias("term"),
-        F.array("pos").alias("positions"),
-        F.array("idf").alias("weights"),
-    )
-    votes = tally(classifier.vector_neighbours(probes, "term"), "term")
-    return votes.select("term.*", "category", "votes", "rank")
+    vectorizer = classifier.vectorizer
+    terms = vectorizer.spell_out(vectorizer.count(texts, "query_id", "query_text"))
+    top = top_terms(terms, "query_id").select(F.struct("query_id", "word").alias("term"), "word")
+    return classifier.categorize(top, "term", "word").select("term.*", "category", "votes", "rank")
 
 
 def weighted_page_vote(
@@ -149,7 +144,7 @@ def weighted_page_vote(
     categories, so a text's ranking is not assumed to fit one task.
     """
     members = model.vectors().join(links.select("doc_id").distinct(), "doc_id")
-    pages = match_texts(vectorize(texts, model.dictionary), members, Search("query_id", k=k))
+    pages = match_texts(model.vectorizer.vectorize(texts), members, Search("query_id", k=k))
     scores = materialize(
         links.join(broadcast_if_few(materialize(pages)), "doc_id")
         .distinct()
@@ -163,8 +158,7 @@ def weighted_page_vote(
 
 def explain_winners(classifier: Classifier, texts: DataFrame) -> DataFrame:
     """``(query_id, word, category, contribution, rank)``: the winner's total score, word by word."""
-    classifier = classifier.materialized()
-    probes = materialize(vectorize(texts, classifier.dictionary))
+    probes = classifier.vectorizer.vectorize(texts)
     neighbours = classifier.vector_neighbours(probes)
     votes = neighbours.groupBy("query_id", "category").agg(
         F.collect_list("doc_id").alias("pages"), F.min("rank").alias("best_rank")
@@ -182,20 +176,35 @@ def explain_winners(classifier: Classifier, texts: DataFrame) -> DataFrame:
         .where(F.col("contribution") > 0)
     )
     order = [sort_value("contribution", SCORE_DECIMALS).desc(), "word"]
-    ranked = rank_per_group(with_words(shares, classifier.dictionary), ["query_id"], order)
+    named = with_words(shares, classifier.vectorizer.dictionary)
+    ranked = rank_per_group(named, ["query_id"], order)
     return ranked.select("query_id", "word", "category", "contribution", "rank")
 
 
 def categorize_unlabelled(model: TfidfModel, links: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The :func:`tally` for every page that has a vector but no link, keyed by ``doc_id``."""
-    vectors = materialize(model.vectors())
-    classifier = Classifier(model.dictionary, voting_pages(vectors, links, k), k).materialized()
+    classifier = Classifier.train(model, links, k).materialized()
     linked = links.select("doc_id").distinct()
-    unlabelled = materialize(vectors.join(linked, "doc_id", "left_anti"))
+    unlabelled = materialize(model.vectors().join(linked, "doc_id", "left_anti"))
     votes = tally(classifier.page_neighbours(unlabelled), "page_id")
     return votes.withColumnRenamed("page_id", "doc_id")
 
 
+def seat_holders(classifier: Classifier, requests: DataFrame) -> DataFrame:
+    """``(doc_id, n_requests, n_seats)``: for how many distinct requests, and how often, pages vote.
+
+    The dot product favours very short pages, so a few of them can decide much of the traffic.
+    """
+    texts = requests.groupBy("query_text").agg(
+        F.struct(F.min("request_id").alias("first"), F.count("*").alias("n")).alias("asked")
+    )
+    seats = classifier.neighbours(texts, "asked").groupBy("asked", "doc_id").count()
+    return seats.groupBy("doc_id").agg(
+        F.sum("asked.n").alias("n_requests"),
+        F.sum(F.col("asked.n") * F.col("count")).alias("n_seats"),
+    )
+
+
 def compare_predictions(old: DataFrame, new: DataFrame, key: str = "query_id") -> DataFrame:
     """Put two results of :meth:`Classifier.predict` side by side and flag changed winners."""
 

@@ -1,10 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution does not split a join whose input comes straight from an aggregation, and it
+judges by bytes read, not by how far a row fans out. So hot keys are counted and salted here.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 100_000
@@ -12,54 +17,105 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def pieces_for(n_rows: Column | str, rows_per_piece: int = ROWS_PER_PIECE) -> Column:
+def pieces_for(n_rows: Column | str, rows_per_piece: int | None = None) -> Column:
     """Into how many pieces a key with ``n_rows`` rows is split."""
-    return F.ceil(F.try_divide(n_rows, F.lit(rows_per_piece))).cast("int")
+    return F.ceil(F.try_divide(n_rows, F.lit(rows_per_piece or ROWS_PER_PIECE))).cast("int")
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], pieces: Column, how: str = "inner"
-) -> DataFrame:
-    """Join on ``on``, splitting each key into ``pieces``, on which both sides must agree.
+def _one_piece(rows: DataFrame, pieces: Column) -> Column:
+    """Chosen by the row's content, so that a retried task chooses the same."""
+    return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+
+
+def _every_piece(pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(pieces, F.lit(1)) - 1))
+
 
-    A row of ``many`` goes to one piece, chosen by its content so that a retried task chooses the
-    same; a row of ``few`` goes to every piece of its key. ``how`` may keep rows of ``many`` only.
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], pieces: Column) -> DataFrame:
+    """Join on ``on`` when both sides already know into how many ``pieces`` each key splits."""
+    left = many.withColumn("_piece", _one_piece(many, pieces))
+    return left.join(few.withColumn("_piece", _every_piece(pieces)), [*on, "_piece"]).drop("_piece")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` with too many rows for one task, and their numbers of pieces.
+
+    Only the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast. Any other key holds
+    less than one part in that many of the rows and is joined whole.
     """
-    chosen = F.when(pieces > 1, F.pmod(F.hash(*many.columns), pieces)).otherwise(0)
-    every = F.explode(F.sequence(F.lit(0), pieces - 1))
-    left, right = many.withColumn("_piece", chosen), few.withColumn("_piece", every)
-    return left.join(right, [*on, "_piece"], how).drop("_piece")
+
+    key: str
+    pieces: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, rows_per_piece: int | None = None) -> HotKeys:
+        """Count the rows of each key now."""
+        hot = (
+            rows.groupBy(key)
+            .agg(pieces_for(F.count("*"), rows_per_piece).alias("_pieces"))
+            .where(F.col("_pieces") > 1)
+            .orderBy(F.desc("_pieces"), key)
+            .limit(MAX_HOT_KEYS)
+        )
+        listed = hot.toArrow()
+        return cls(key, rows.sparkSession.createDataFrame(listed, hot.schema) if listed else None)
+
+    def __bool__(self) -> bool:
+        return self.pieces is not None
+
+    def salt(
+        self, many: DataFrame, other: DataFrame, name: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Put each row of ``many`` in one piece of its key and each row of ``other`` in all.
+
+        Also returns the further columns to join on: ``name``, or none if no key is hot.
+        """
+        if not self:
+            return many, other, []
+        pieces = F.col("_pieces")
+        many, other = (s.join(F.broadcast(self.pieces), self.key, "left") for s in (many, other))
+        scattered = many.withColumn(name, _one_piece(many, pieces)).drop("_pieces")
+        return scattered, other.withColumn(name, _every_piece(pieces)).drop("_pieces"), [name]
+
+    def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the counted rows to a table with few rows per key; ``inner`` or ``left``."""
+        many, few, salts = self.salt(many, few, "_piece")
+        return many.join(few, [self.key, *salts], how).drop(*salts)
+
+    def join_many(self, many: DataFrame, other: DataFrame) -> DataFrame:
+        """Join the counted rows to a table that may have hot keys of its own."""
+        other_hot = HotKeys.of(other, self.key)
+        many, other, salts = self.salt(many, other, "_piece")
+        other, many, other_salts = other_hot.salt(other, many, "_other_piece")
+        return many.join(other, [self.key, *salts, *other_salts]).drop(*salts, *other_salts)
 
 
 def skew_join(
-    many: DataFrame,
-    few: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_piece: int = ROWS_PER_PIECE,
+    many: DataFrame, few: DataFrame, key: str, how: str = "inner", rows_per_piece: int | None = None
 ) -> DataFrame:
-    """Join distinct rows to a table with few rows per key, salting the keys that are hot.
+    """Join distinct rows to a table with few rows per key. ``many`` is read twice."""
+    return HotKeys.of(many, key, rows_per_piece).join(many, few, how)
 
-    Adaptive execution does not split a join whose input comes straight from an aggregation, and it
-    judges by bytes read, not by how far a row fans out. So the hot keys are counted here, which
-    reads ``many`` twice. Only the ``MAX_HOT_KEYS`` largest are broadcast; any other key holds less
-    than one part in that many of the rows and is joined whole.
+
+def with_group_totals(
+    rows: DataFrame, key: str, hot: HotKeys | None = None, **totals: Column
+) -> DataFrame:
+    """Give each distinct row some aggregates of the rows with its key, which must not be null.
+
+    That is a window unless a key is hot; then it is an aggregation and a salted join.
     """
-    hot = F.broadcast(
-        many.groupBy(key)
-        .agg(pieces_for(F.count("*"), rows_per_piece).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), key)
-        .limit(MAX_HOT_KEYS)
-    )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    left, right = many.join(hot, key, "left"), few.join(hot, key, "left")
-    return salted_join(left, right, [key], pieces, how).drop("_pieces")
-
-
-def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    hot = HotKeys.of(rows, key) if hot is None else hot
+    if not hot:
+        group = Window.partitionBy(key)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    summed = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return hot.join(rows, summed).select(*rows.columns, *totals)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small; otherwise it is shuffled.
 
     Looking up a small batch then leaves a large table where it lies.
     """
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lexivote.operators import categories, profiles
 from lexivote.operators.dictionary import with_known_word, with_words
 from lexivote.operators.profiles import MIN_CATEGORY_SIZE, LabelledPages
-from lexivote.operators.tfidf import vectorize
 from lexivote.queries import definitions as sql
 from lexivote.queries.inputs import Inputs
 
@@ -44,7 +43,7 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     labelled = LabelledPages.of(model.vectors(), inputs.links())
-    nearest = profiles.nearest_centroids(vectorize(inputs.texts(), model.dictionary), labelled)
+    nearest = profiles.nearest_centroids(model.vectorizer.vectorize(inputs.texts()), labelled)
     return nearest.select("query_id", "rank", "category", "score")
 
 

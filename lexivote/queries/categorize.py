@@ -11,6 +11,7 @@ from lexivote.jobs import categorize as jobs
 from lexivote.jobs.daily import append_predictions, read_predictions
 from lexivote.operators import voting
 from lexivote.operators.categories import without_catch_alls
+from lexivote.operators.requests import distinct_requests
 from lexivote.operators.tfidf import TfidfModel
 from lexivote.operators.voting import Classifier
 from lexivote.plans.lineage import scratch_folder
@@ -78,7 +79,7 @@ def knn_specific_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote without the catch-all categories that hold over a fifth of the linked pages."""
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
-    links = without_catch_alls(inputs.links(), model.page_ids())
+    links = without_catch_alls(inputs.links(), model.counts)
     votes = Classifier.train(model, links).categorize(inputs.texts())
     return votes.select("query_id", "category", "votes", "rank")
 
@@ -125,12 +126,25 @@ FROM (SELECT query_id, word, category, sum(q.weight * d.weight) AS contribution
       WHERE votes.rank = 1 GROUP BY ALL HAVING contribution > 0)"""
 
 
+def voter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the votes that each page casts over the request log, to find pages that dominate."""
+    inputs = Inputs(spark, data_dir)
+    requests = distinct_requests(inputs.table("query_requests"))
+    return voting.seat_holders(inputs.fit_classifier(), requests)
+
+
+SEAT_HOLDERS_SQL = f"""
+WITH {_FITTED}, {sql.REQUESTS}, {sql.asked("requests")}, {sql.voted()}
+SELECT doc_id, count(DISTINCT query_id) AS n_requests, count(*) AS n_seats
+FROM neighbours GROUP BY doc_id"""
+
+
 def document_table_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classifier on a plain table of documents, with two of its columns as labels."""
     inputs = Inputs(spark, data_dir)
     documents = inputs.table("documents")
     pages = spread(documents.select("doc_id", F.col("text").alias("body")))
-    model = TfidfModel.fit(pages, documents.count())
+    model = TfidfModel.fit(pages)
     classifier = Classifier.train(model, links_from_columns(documents, "lang", "source"))
     votes = classifier.categorize(inputs.table("benchmark"), "item_id", "text")
     return votes.select("item_id", "category", "votes", "rank")

@@ -142,7 +142,8 @@ related AS MATERIALIZED (
 
 CSV_LINKS = """
 csv_links AS (
-    SELECT replace(f.a || f.b, '""', '"') AS doc_id, replace(f.c || f.d, '""', '"') AS category
+    SELECT line_id, replace(f.a || f.b, '""', '"') AS doc_id,
+           replace(f.c || f.d, '""', '"') AS category
     FROM (SELECT regexp_extract(
               line,
               '^(?:"((?:[^"]|"")*)"|([^,"]*)),(?:"((?:[^"]|"")*)"|([^,"]*))'
@@ -153,7 +154,7 @@ csv_links AS (
 
 SPLIT_LINKS = """
 split_links AS (
-    SELECT replace(split_part(line, ',', 1), '"', '') AS doc_id,
+    SELECT line_id, replace(split_part(line, ',', 1), '"', '') AS doc_id,
            replace(split_part(line, ',', 2), '"', '') AS category
     FROM link_lines WHERE doc_id <> '' AND category <> '')"""
 

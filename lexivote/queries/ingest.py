@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.jobs.ingest import ingest_links, ingest_pages, validate_lines
-from lexivote.operators.audits import link_coverage
+from lexivote.operators.audits import dialect_differences, link_coverage
 from lexivote.plans.lineage import scratch_folder
 from lexivote.queries import definitions as sql
 from lexivote.queries.inputs import Inputs
@@ -52,7 +52,7 @@ def category_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_links(spark, links, f"{scratch_folder(spark)}/links", CSV)
 
 
-CSV_LINKS_SQL = f"WITH {sql.CSV_LINKS} SELECT * FROM csv_links"
+CSV_LINKS_SQL = f"WITH {sql.CSV_LINKS} SELECT doc_id, category FROM csv_links"
 
 
 def category_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,19 @@ def category_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_links(spark, links, f"{scratch_folder(spark)}/links", SPLIT)
 
 
-SPLIT_LINKS_SQL = f"WITH {sql.SPLIT_LINKS} SELECT * FROM split_links"
+SPLIT_LINKS_SQL = f"WITH {sql.SPLIT_LINKS} SELECT doc_id, category FROM split_links"
+
+
+def link_dialect_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which category names change when moving from the comma split to strict CSV."""
+    return dialect_differences(Inputs(spark, data_dir).table("link_lines"))
+
+
+DIALECT_DIFFERENCES_SQL = f"""
+WITH {sql.CSV_LINKS}, {sql.SPLIT_LINKS}
+SELECT c.category AS csv_category, s.category AS split_category, count(*) AS n_lines
+FROM csv_links c FULL JOIN split_links s USING (line_id)
+WHERE c.category IS DISTINCT FROM s.category GROUP BY ALL"""
 
 
 def link_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

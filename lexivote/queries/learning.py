@@ -27,12 +27,16 @@ def latent_word_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Axes.fit(materialize(directions(model.vectors()))).word_loadings(model.dictionary)
 
 
+def latent_page_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every page to its 20 coordinates along the strongest directions."""
+    pages = materialize(directions(Inputs(spark, data_dir).fit_model().vectors()))
+    return Axes.fit(pages).coordinates(pages, "doc_id")
+
+
 def naive_bayes_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text its three likeliest categories by naive Bayes."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.fit_model()
-    bayes = NaiveBayes.train(model.dictionary, model.counts, inputs.links())
-    return bayes.categorize(inputs.texts())
+    return NaiveBayes.train(inputs.fit_model(), inputs.links()).categorize(inputs.texts())
 
 
 LIKELIEST_CLASSES_SQL = f"""
@@ -63,8 +67,7 @@ def logistic_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 20 topics and describe each page as a mixture of them."""
-    model = Inputs(spark, data_dir).fit_model()
-    return TopicModel.fit(model.dictionary, model.counts).page_mixtures()
+    return TopicModel.fit(Inputs(spark, data_dir).fit_model()).page_mixtures()
 
 
 def word_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

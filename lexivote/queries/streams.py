@@ -41,7 +41,7 @@ def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     centroids = centroid_vectors(LabelledPages.of(model.vectors(), inputs.links()))
-    job = CategoryDemand(model.dictionary, centroids, scratch_folder(spark))
+    job = CategoryDemand(model.vectorizer, centroids, scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "query_requests"))
 
 
@@ -76,7 +76,7 @@ FROM counted GROUP BY window_start"""
 def stream_vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the page vectors current from arriving page edits."""
     model = Inputs(spark, data_dir).fit_model()
-    job = CurrentVectors(model.dictionary, model.vectors(), scratch_folder(spark))
+    job = CurrentVectors(model.vectorizer, model.vectors(), scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "page_edits"))
 
 

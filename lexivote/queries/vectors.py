@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from lexivote.jobs.exports import write_dense, write_index, write_sparse
 from lexivote.jobs.reports import preview_vectors
-from lexivote.operators.dictionary import idf, select_dictionary, term_counts, word_statistics
 from lexivote.operators.profiles import keywords, labelled_entries
 from lexivote.operators.projection import compact_vectors
-from lexivote.operators.tfidf import hashed_entries, known_terms, weighted_entries
+from lexivote.operators.tfidf import hashed_entries
 from lexivote.operators.vectors import dense_checksums
 from lexivote.plans.lineage import scratch_folder
 from lexivote.queries import definitions as sql
@@ -20,11 +19,9 @@ from lexivote.sources.replay import as_text_files
 
 def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every dictionary word its document frequency and IDF."""
-    dump = Inputs(spark, data_dir).dump()
-    n_lines = dump.count_lines()
-    return select_dictionary(word_statistics(term_counts(dump.pages()))).select(
-        "word", "pos", "df", F.lit(n_lines).cast("long").alias("n_lines"), idf(n_lines).alias("idf")
-    )
+    model = Inputs(spark, data_dir).fit_model()
+    n_lines = F.lit(model.n_lines).cast("long").alias("n_lines")
+    return model.dictionary.select("word", "pos", "df", n_lines, "idf")
 
 
 IDF_SQL = f"""
@@ -81,10 +78,9 @@ SELECT doc_id, category, pos, weight FROM links JOIN weights USING (doc_id)"""
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectorise the texts with the corpus's dictionary and IDF."""
-    texts = Inputs(spark, data_dir).texts()
-    known = known_terms(texts, idf_table(spark, data_dir), "query_id", "query_text")
-    entries = weighted_entries(known, "query_id")
-    return entries.select("query_id", "pos", "word", "n", "tf", "weight")
+    inputs = Inputs(spark, data_dir)
+    vectorizer = inputs.fit_model().vectorizer
+    return vectorizer.spell_out(vectorizer.count(inputs.texts(), "query_id", "query_text"))
 
 
 TEXT_WEIGHTS_SQL = f"WITH {sql.MODEL}, {sql.TEXTS} SELECT * FROM asked"

@@ -41,6 +41,14 @@ class Dump:
         """The page lines as ``(*keep, doc_id, body)``, spread over all cores."""
         return parse_pages(spread(self.lines), *keep)
 
+    def documents(self) -> DataFrame:
+        """``(doc_id, body)`` for every line; both are null where the line is not a page."""
+        line = F.col("line")
+        parts = {"doc_id": markup.page_id(line), "body": markup.page_body(line)}
+        return spread(self.lines).select(
+            *(F.when(markup.is_page(line), part).alias(name) for name, part in parts.items())
+        )
+
     def rejected(self) -> DataFrame:
         """The other lines, each with its ``reason``: ``not_page`` or ``malformed``."""
         line = F.col("line")

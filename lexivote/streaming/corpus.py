@@ -10,7 +10,7 @@ from lexivote.jobs.upkeep import link_table
 from lexivote.operators.dictionary import DICTIONARY_SIZE, term_counts
 from lexivote.operators.edits import check_link_edits, check_page_edits
 from lexivote.operators.profiles import LINKS_PER_PIECE
-from lexivote.operators.tfidf import vectorize
+from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import unpack
 from lexivote.plans.joins import broadcast_if_few, skew_join
 from lexivote.plans.lineage import materialize
@@ -59,10 +59,10 @@ class GrowingDictionary(StreamJob):
 class CurrentVectors(StreamJob):
     """Keeps page vectors current from page edits, with the dictionary and IDF held fixed."""
 
-    def __init__(self, dictionary: DataFrame, vectors: DataFrame, path: str) -> None:
+    def __init__(self, vectorizer: Vectorizer, vectors: DataFrame, path: str) -> None:
         """Write ``vectors`` as the starting table, unless the job has run before."""
         super().__init__(path)
-        self.dictionary = dictionary
+        self.vectorizer = vectorizer
         self.table = EditedTable(
             vectors.sparkSession,
             f"{path}/vectors",
@@ -75,7 +75,7 @@ class CurrentVectors(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         edits = materialize(self.table.latest(check_page_edits(batch).valid))
-        vectors = vectorize(edits.where(~F.col("deleted")), self.dictionary, "doc_id", "body")
+        vectors = self.vectorizer.vectorize(edits.where(~F.col("deleted")), "doc_id", "body")
         stamps = edits.select("doc_id", *self.table.order)
         changed = stamps.join(vectors, "doc_id", "left")
         self.table.merge(changed.withColumn("deleted", F.isnull("positions")))

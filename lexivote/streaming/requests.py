@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexivote.functions.scalars import utc_date
 from lexivote.operators.requests import answer_each_text_once, dictionary_misses, distinct_requests
-from lexivote.operators.tfidf import vectorize
+from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.voting import Classifier, winners
 from lexivote.plans.lineage import materialize
 from lexivote.search.matches import match_texts
@@ -58,10 +58,10 @@ class RequestAnswers(StreamJob):
 class CategoryDemand(StreamJob):
     """Counts, for each UTC day of asking, the requests nearest to each category's centroid."""
 
-    def __init__(self, dictionary: DataFrame, centroids: DataFrame, path: str) -> None:
+    def __init__(self, vectorizer: Vectorizer, centroids: DataFrame, path: str) -> None:
         super().__init__(path)
-        spark = dictionary.sparkSession
-        self.dictionary = dictionary
+        spark = centroids.sparkSession
+        self.vectorizer = vectorizer
         self.centroids = materialize(centroids)
         self.requests = BatchTable(
             spark,
@@ -78,7 +78,7 @@ class CategoryDemand(StreamJob):
 
     def _nearest(self, texts: DataFrame) -> DataFrame:
         search = Search("query_id", "category", k=1)
-        return match_texts(vectorize(texts, self.dictionary), self.centroids, search)
+        return match_texts(self.vectorizer.vectorize(texts), self.centroids, search)
 
     def process(self, batch: DataFrame, number: int) -> None:
         dated = batch.where(F.isnotnull("asked_at")).withColumn("asked_day", utc_date("asked_at"))

@@ -8,6 +8,8 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from lexivote.jobs import categorize, daily, exports, ingest, refresh, reports, summaries, upkeep
 from lexivote.queries import catalogue
 from lexivote.session import build_session
@@ -100,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     try:
         job(build_session(f"lexivote {job.__name__}"), **arguments)
-    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"lexivote: {refusal}", file=sys.stderr)
         return 1
     return 0

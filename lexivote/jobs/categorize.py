@@ -40,7 +40,7 @@ def categorize_texts(
     links: str,
     dump: str,
     outputs: Sequence[str],
-    texts: Sequence[str] = SAMPLE_TEXTS,
+    samples: Sequence[str] = SAMPLE_TEXTS,
     dialect: str = SPLIT,
     size: int = DICTIONARY_SIZE,
     k: int = NEIGHBOURS,
@@ -49,11 +49,12 @@ def categorize_texts(
 
     Returns the reports as saved, each as ``(query_id, category, votes, rank)``.
     """
-    if len(outputs) != len(texts):
-        raise ValueError(f"{len(texts)} texts need {len(texts)} output paths, not {len(outputs)}")
+    if len(outputs) != len(samples):
+        raise ValueError(f"the texts need {len(samples)} output paths, not {len(outputs)}")
     files.require_new(spark, *outputs)
     classifier = _train(spark, links, dump, dialect, size, k)
-    votes = materialize(classifier.categorize(texts_from_list(spark, texts)).select(*_RANKED_VOTES))
+    texts = texts_from_list(spark, samples)
+    votes = materialize(classifier.categorize(texts).select(*_RANKED_VOTES))
     return [
         write_report(votes.where(F.col("query_id") == query_id), output, ["rank"])
         for query_id, output in enumerate(outputs, start=1)

@@ -2,55 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.operators.dictionary import with_words
 from lexivote.operators.tfidf import TfidfModel
 
 N_TOPICS = 20
-_STEPS = 30
+WORDS_PER_TOPIC = 5
+_STEPS = 20
+# Each step learns from a fresh random share of the pages, so the corpus is seen several times.
 _SHARE_PER_STEP = 0.2
 _MIN_PAGES_PER_STEP = 500
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """Fitted topics, with the dictionary and the pages that they were learnt from."""
-
-    model: LDAModel
-    dictionary: DataFrame
-    pages: DataFrame
-
-    @classmethod
-    def fit(
-        cls, corpus: TfidfModel, n_topics: int = N_TOPICS, steps: int = _STEPS, seed: int = 0
-    ) -> TopicModel:
-        """Learn topics from the dictionary word counts of a corpus."""
-        pages = corpus.counts.withColumnRenamed("counts", "features")
-        n_pages = pages.count()
-        if not n_pages:
-            raise ValueError("topics cannot be learnt from a corpus without words")
-        share = min(1.0, max(_SHARE_PER_STEP, _MIN_PAGES_PER_STEP / n_pages))
-        lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
-        return cls(lda.fit(pages), corpus.dictionary, pages)
-
-    def topic_words(self, n: int = 10) -> DataFrame:
-        """``(topic_id, rank, word, probability)``: the ``n`` likeliest words of each topic."""
-        terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("index", "term")
-        flat = self.model.describeTopics(n).select("topic", terms)
-        return with_words(flat.withColumn("pos", F.col("term.termIndices")), self.dictionary).select(
-            F.col("topic").alias("topic_id"),
-            (F.col("index") + 1).alias("rank"),
-            "word",
-            F.col("term.termWeights").alias("probability"),
-        )
-
-    def page_mixtures(self) -> DataFrame:
-        """``(doc_id, topic_id, share)`` for every page and topic; a page's shares sum to 1."""
-        shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-        return self.model.transform(self.pages).select("doc_id", shares)
+_SCHEMA = "doc_id string, topic_id int, share double, words array<string>"
+
+
+def _telling_words(model: LDAModel, corpus: TfidfModel) -> list[list[str]]:
+    """For each topic, the words that add most to its divergence from the corpus as a whole."""
+    entries = corpus.vectorizer.entries
+    overall = entries["cnt"].to_numpy() / entries["cnt"].to_numpy().sum()
+    topics = model.topicsMatrix().toArray().T
+    topics = topics / topics.sum(axis=1, keepdims=True)
+    best = np.argsort(-topics * np.log(topics / overall), axis=1)[:, :WORDS_PER_TOPIC]
+    return [entries["word"].take(positions).to_pylist() for positions in best]
+
+
+def page_topics(
+    corpus: TfidfModel, n_topics: int = N_TOPICS, steps: int = _STEPS, seed: int = 0
+) -> DataFrame:
+    """``(doc_id, topic_id, share, words)`` for every page with a vector and every topic.
+
+    A page's shares sum to 1, and ``words`` says what the topic is about.
+    """
+    n_pages = corpus.counts.count()
+    if not n_pages:
+        return corpus.counts.sparkSession.createDataFrame([], _SCHEMA)
+    model = LDA(
+        featuresCol="counts",
+        k=n_topics,
+        maxIter=steps,
+        subsamplingRate=min(1.0, max(_SHARE_PER_STEP, _MIN_PAGES_PER_STEP / n_pages)),
+        learningOffset=1.0,
+        seed=seed,
+    ).fit(corpus.counts)
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
+    mixtures = model.transform(corpus.counts).select("doc_id", shares)
+    return mixtures.withColumn("words", F.get(F.lit(_telling_words(model, corpus)), "topic_id"))

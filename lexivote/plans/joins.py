@@ -113,9 +113,14 @@ def with_group_totals(
     return hot.join(rows, summed).select(*rows.columns, *totals)
 
 
+def is_few(keys: DataFrame) -> bool:
+    """Count a narrow table and say whether it is small enough to broadcast."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is small; otherwise it is shuffled.
+    """Mark a narrow table for broadcast if it proves small; otherwise it is shuffled.
 
     Looking up a small batch then leaves a large table where it lies.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if is_few(keys) else keys

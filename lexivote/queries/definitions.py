@@ -47,10 +47,9 @@ def linked(rows: str, prefix: str = "") -> str:
 
 
 def unit(entries: str, key: str) -> str:
-    """A subquery of ``(key, pos, weight)`` entries scaled to length 1, without zeros."""
-    return f"""(
-    SELECT {key}, pos, weight / sqrt(sum(weight * weight) OVER (PARTITION BY {key})) AS weight
-    FROM {entries} WHERE weight > 0)"""
+    """A subquery of ``(key, pos, weight)`` entries scaled to length 1; all-zero vectors stay."""
+    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"
+    return f"(SELECT {key}, pos, coalesce(weight / nullif({length}, 0), 0) AS weight FROM {entries})"
 
 
 def scores(probes: str, targets: str) -> str:
@@ -144,7 +143,7 @@ CSV_LINKS = """
 csv_links AS (
     SELECT line_id, replace(f.a || f.b, '""', '"') AS doc_id,
            replace(f.c || f.d, '""', '"') AS category
-    FROM (SELECT regexp_extract(
+    FROM (SELECT line_id, regexp_extract(
               line,
               '^(?:"((?:[^"]|"")*)"|([^,"]*)),(?:"((?:[^"]|"")*)"|([^,"]*))'
               || '(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$',

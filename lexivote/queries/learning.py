@@ -9,7 +9,7 @@ from lexivote.learning.bayes import NaiveBayes
 from lexivote.learning.clusters import cluster_pages
 from lexivote.learning.embeddings import nearest_words, word_vectors
 from lexivote.learning.logistic import LogisticModels
-from lexivote.learning.topics import TopicModel
+from lexivote.learning.topics import page_topics
 from lexivote.operators.vectors import directions
 from lexivote.plans.lineage import materialize
 from lexivote.queries import definitions as sql
@@ -67,7 +67,7 @@ def logistic_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 20 topics and describe each page as a mixture of them."""
-    return TopicModel.fit(Inputs(spark, data_dir).fit_model()).page_mixtures()
+    return page_topics(Inputs(spark, data_dir).fit_model())
 
 
 def word_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from lexivote.sources import files
 from lexivote.sources.tables import SCHEMAS
 
 
@@ -21,6 +26,30 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
+def listing(folder: Path) -> list[tuple[Path, int]]:
+    """Every file under a folder with its time of change."""
+    return sorted((path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file())
+
+
+class Stopped(Exception):
+    """Stands for the application being ended."""
+
+
+@contextlib.contextmanager
+def stop_before_commit(pattern: str) -> Iterator[None]:
+    """Stop after writing the data of a batch whose path matches, just before it would count."""
+    create_marker = files.create_marker
+
+    def create_or_stop(spark, path):
+        if re.search(pattern, path):
+            raise Stopped(path)
+        create_marker(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_marker", create_or_stop)
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -61,6 +61,26 @@ def numbered_lines(lines: list[str]) -> list[tuple]:
     return [(number, f"part_{number % 3}.txt", line) for number, line in enumerate(lines)]
 
 
+EXAMPLE_LINES = [
+    page(1, "Ball ball goal the"),
+    page(2, "Goal, team! The team."),
+    page(3, "The capital city; city 2020 city"),
+    page(4, "the city team"),
+    page(5, "1234 !!!"),
+    page(6, "zebra"),
+    "stray line",
+]
+EXAMPLE_LINKS = [
+    ("1", "Sports"),
+    ("1", "Games"),
+    ("2", "Sports"),
+    ("3", "Places"),
+    ("5", "Numbers"),
+    ("6", "Animals"),
+    ("9", "Orphan"),
+]
+EXAMPLE_TEXTS = ["ball goal", "Capital city?", "zebra 42", "team team ball"]
+
 ODD_LINES = [
     "",
     "   ",
@@ -81,8 +101,8 @@ ODD_LINES = [
     page(" 7", "drum"),
     page("digits", "1234 !!!"),
     page("empty", ""),
-    page("marks", "Don't stop-2day|café Kelvin İzmir ball goal\ttab"),
-    page("￿", "seed root"),
+    page("marks", "Don't stop-2day|café \u212aelvin İzmir\u2028ball\u00a0goal\ttab"),
+    page("\uffff", "seed root"),
     page("\U0001f30d", "seed root"),
     page("lonely", "xylophone"),
     page(3, "a second text under a used id"),
@@ -105,7 +125,7 @@ ODD_LINK_LINES = [
     '5, Sport',
     '6,Sp"ort',
     '"6","back\\slash\\"',
-    '"7","line break\u0085"',
+    '"7","line\u2028break\u0085"',
     f'"8","{'long""' * 5_000}"',
 ]
 
@@ -149,7 +169,7 @@ def odd_tables() -> Tables:
     links += [("6", f"Tag_{number}") for number in range(3)]
     links += [(str(page_no), f"Chain_{n}") for n in range(9) for page_no in range(n + 20, n + 23)]
     links += [("0", "Sport")] * 3 + [("4", "sport"), ("4", "Sport "), ("07", "Zero"), (" 7", "Pad")]
-    links += [("￿", "￿"), ("\U0001f30d", "\U0001f30d"), ("￿", "\U0001f30d")]
+    links += [("\uffff", "\uffff"), ("\U0001f30d", "\U0001f30d"), ("\uffff", "\U0001f30d")]
     links += [("missing", "Sport"), ("digits", "Numbers"), ("new1", "Music"), ("", "Sport")]
     links += [(None, "Sport"), ("1", None), ("1", ""), (None, None)]
 

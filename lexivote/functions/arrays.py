@@ -19,27 +19,3 @@ def unit_length(weights: Column | str) -> Column:
 def is_nonzero(weights: Column | str) -> Column:
     """Whether any weight differs from 0."""
     return F.exists(weights, lambda weight: weight != 0)
-
-
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two ``struct<positions, weights>`` values."""
-    products = F.map_zip_with(
-        F.map_from_arrays(left["positions"], left["weights"]),
-        F.map_from_arrays(right["positions"], right["weights"]),
-        lambda _, a, b: F.coalesce(a * b, F.lit(0.0)),
-    )
-    return F.aggregate(F.map_values(products), F.lit(0.0), lambda total, term: total + term)
-
-
-def dense(positions: Column | str, weights: Column | str, width: int) -> Column:
-    """A non-empty vector as a zero-filled array of ``width`` numbers, built run by run."""
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count)
-
-    def run_up_to(position: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(positions, index - 1), F.lit(-1))
-        return F.concat(zeros(position - previous - 1), F.array(F.get(weights, index)))
-
-    filled = F.flatten(F.transform(positions, run_up_to))
-    return F.concat(filled, zeros(width - 1 - F.element_at(positions, -1)))

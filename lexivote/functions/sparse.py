@@ -56,6 +56,14 @@ class SparseRows:
         n_rows = min(stop, self.n_rows) - start
         return SparseRows(n_rows, self.rows[part] - start, self.positions[part], self.weights[part])
 
+    def paired_dots(self, other: SparseRows) -> np.ndarray:
+        """The dot product of each row with the same row of ``other``."""
+        mine, theirs = (side.rows << 32 | side.positions for side in (self, other))
+        places = np.searchsorted(theirs, mine)
+        shared = np.append(theirs, -1)[places] == mine
+        terms = self.weights[shared] * other.weights[places[shared]]
+        return np.bincount(self.rows[shared], terms, self.n_rows).astype(np.float64)
+
     def dots(self, directions: np.ndarray) -> np.ndarray:
         """The dot product of each dense direction with each row, as directions by rows."""
         products = np.empty((len(directions), self.n_rows))

@@ -116,7 +116,11 @@ class EditedCorpus:
 
 
 def refresh_dictionary(
-    spark: SparkSession, store: str, edits: str, dump: str | None = None, size: int = DICTIONARY_SIZE
+    spark: SparkSession,
+    store: str,
+    edits: str,
+    dump: str | None = None,
+    size: int = DICTIONARY_SIZE,
 ) -> None:
     """Update a stored dictionary and IDF from a feed of page edits, started from a dump if new."""
     corpus = EditedCorpus(spark, store, size)

@@ -1,4 +1,4 @@
-"""The strongest directions of a table of sparse vectors: a truncated singular value decomposition."""
+"""The strongest directions of sparse vectors: a truncated singular value decomposition."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ N_AXES = 20
 _SPARE_DIRECTIONS = 10
 _MAX_PASSES = 25
 # Directions weaker than this, relative to the strongest, are rounding noise.
-_NOISE = 1e-10
+_NOISE = 1e-12
 
 
 def _gram_product(batch: pa.RecordBatch, block: np.ndarray) -> np.ndarray:
@@ -32,10 +32,10 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows that span what ``block`` adds to the orthonormal rows of ``basis``."""
     # The second sweep removes the rounding errors of the first.
     for _ in range(2):
-        noise = _NOISE * np.einsum("ij,ij->i", block, block).max(initial=0)
+        before = np.vdot(block, block)
         block = block - (block @ basis.T) @ basis
         squares, mixes = np.linalg.eigh(block @ block.T)
-        real = squares > noise
+        real = squares > _NOISE * max(squares[-1], _NOISE * before)
         block = (mixes[:, real] / np.sqrt(squares[real])).T @ block
     return block
 

@@ -31,7 +31,7 @@ def _first_centres(pages: DataFrame, k: int, width: int) -> np.ndarray:
 
 
 def _cluster_sums(batch: pa.RecordBatch, state: tuple[np.ndarray, np.ndarray | None]) -> np.ndarray:
-    """Each cluster's sum of vectors, then how many of them the previous centres placed elsewhere."""
+    """Each cluster's sum of vectors, then how many the previous centres placed elsewhere."""
     centres, previous = state
     k, width = centres.shape
     pages = SparseRows.of(batch)

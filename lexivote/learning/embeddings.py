@@ -33,9 +33,9 @@ def nearby_counts(pages: DataFrame, dictionary: DataFrame, window: int = WINDOW)
     firsts = look_up(placed, dictionary, "pos").select(F.col("pos").alias("first"), following)
     low, high = F.least("first", "pos").alias("low"), F.greatest("first", "pos").alias("high")
     pairs = look_up(firsts, dictionary, "pos").groupBy(low, high).agg(F.count("*").alias("n"))
-    both_ways = pairs.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("centre"))
+    each_end = F.explode(F.array_distinct(F.array("low", "high")))
     other = (F.col("low") + F.col("high") - F.col("centre")).alias("pos")
-    return both_ways.select("centre", other, "n")
+    return pairs.withColumn("centre", each_end).select("centre", other, "n")
 
 
 def _mutual_information(nearby: DataFrame) -> DataFrame:

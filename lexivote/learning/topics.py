@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +18,21 @@ _STEPS = 20
 # Each step learns from a fresh random share of the pages, so the corpus is seen several times.
 _SHARE_PER_STEP = 0.2
 _MIN_PAGES_PER_STEP = 500
+# Sharper priors commit pages to topics while those are still random.
+_PAGE_PRIOR = 1.0
+_TOPIC_PRIOR = 0.2
 _SCHEMA = "doc_id string, topic_id int, share double, words array<string>"
 
 
-def _telling_words(model: LDAModel, corpus: TfidfModel) -> list[list[str]]:
-    """For each topic, the words that add most to its divergence from the corpus as a whole."""
-    entries = corpus.vectorizer.entries
-    overall = entries["cnt"].to_numpy() / entries["cnt"].to_numpy().sum()
-    topics = model.topicsMatrix().toArray().T
-    topics = topics / topics.sum(axis=1, keepdims=True)
-    best = np.argsort(-topics * np.log(topics / overall), axis=1)[:, :WORDS_PER_TOPIC]
-    return [entries["word"].take(positions).to_pylist() for positions in best]
+def _weighted_counts(corpus: TfidfModel) -> DataFrame:
+    """Word counts times relative IDF (Wilson and Chew, 2010).
+
+    The dictionary has no stop list, and unweighted, its commonest words would lead every topic.
+    """
+    rarity = corpus.vectorizer.entries["idf"].to_numpy()
+    scaling = Vectors.dense(rarity / (rarity.mean() or 1))
+    weighting = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features")
+    return weighting.transform(corpus.counts)
 
 
 def page_topics(
@@ -34,19 +40,24 @@ def page_topics(
 ) -> DataFrame:
     """``(doc_id, topic_id, share, words)`` for every page with a vector and every topic.
 
-    A page's shares sum to 1, and ``words`` says what the topic is about.
+    A page's shares sum to 1, and ``words`` are the topic's heaviest words.
     """
     n_pages = corpus.counts.count()
     if not n_pages:
         return corpus.counts.sparkSession.createDataFrame([], _SCHEMA)
+    pages = _weighted_counts(corpus)
     model = LDA(
-        featuresCol="counts",
         k=n_topics,
         maxIter=steps,
         subsamplingRate=min(1.0, max(_SHARE_PER_STEP, _MIN_PAGES_PER_STEP / n_pages)),
         learningOffset=1.0,
+        docConcentration=[_PAGE_PRIOR],
+        optimizeDocConcentration=False,
+        topicConcentration=_TOPIC_PRIOR,
         seed=seed,
-    ).fit(corpus.counts)
+    ).fit(pages)
+    heaviest = np.argsort(-model.topicsMatrix().toArray().T)[:, :WORDS_PER_TOPIC]
+    words = [corpus.vectorizer.entries["word"].take(topic).to_pylist() for topic in heaviest]
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    mixtures = model.transform(corpus.counts).select("doc_id", shares)
-    return mixtures.withColumn("words", F.get(F.lit(_telling_words(model, corpus)), "topic_id"))
+    mixtures = model.transform(pages).select("doc_id", shares)
+    return mixtures.withColumn("words", F.get(F.lit(words), "topic_id"))

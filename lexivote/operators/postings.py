@@ -20,22 +20,19 @@ def posting_blocks(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     """``(word, block_no, doc_ids, weights, max_weight)`` from ``(word, doc_id, weight)`` entries.
 
     A common word is on nearly every page, so its postings are numbered across many tasks and only
-    ever gathered a block at a time.
+    ever gathered a block at a time. The blocks come out in order of word and number.
     """
-    postings = materialize(entries.select("word", "doc_id", "weight"))
-    numbered = number_rows(postings, ["word"], ["doc_id"], "place")
-    block_no = F.floor(F.col("place") / block_size).cast("int").alias("block_no")
+    key = ["word", "block_no"]
     block = F.sort_array(F.collect_list(F.struct("doc_id", "weight"))).alias("block")
     return (
-        numbered.groupBy("word", block_no)
+        number_rows(entries.select("word", "doc_id", "weight"), ["word"], ["doc_id"], "place")
+        .withColumn("block_no", F.floor(F.col("place") / block_size).cast("int"))
+        .repartitionByRange(*key)
+        .groupBy(*key)
         .agg(block, F.max("weight").alias("max_weight"))
-        .select(
-            "word",
-            "block_no",
-            F.col("block.doc_id").alias("doc_ids"),
-            F.col("block.weight").alias("weights"),
-            "max_weight",
-        )
+        .select(*key, "block.doc_id", "block.weight", "max_weight")
+        .toDF(*key, "doc_ids", "weights", "max_weight")
+        .sortWithinPartitions(*key)
     )
 
 

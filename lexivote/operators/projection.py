@@ -17,7 +17,7 @@ EMBEDDING_SIZE = 256
 _SECTIONS = 32
 
 
-def project(vectors: SparseRows, width: int, size: int, seed: int) -> np.ndarray:
+def _project(vectors: SparseRows, width: int, size: int, seed: int) -> np.ndarray:
     """A sparse Johnson-Lindenstrauss projection (Kane and Nelson, 2014), as rows by ``size``.
 
     It follows from the seed alone, so every task rebuilds the same one and nothing is shipped.
@@ -44,7 +44,7 @@ def compact_vectors(
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = project(SparseRows.of(batch), width, size, seed)
+            points = _project(SparseRows.of(batch), width, size, seed)
             points /= np.linalg.norm(points, axis=1, keepdims=True)
             yield pa.record_batch({"doc_id": batch["doc_id"], "embedding": list_column(points)})
 

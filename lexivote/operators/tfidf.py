@@ -31,6 +31,7 @@ from lexivote.operators.dictionary import (
 from lexivote.operators.vectors import from_ml, other_columns, pack, to_ml, unpack
 from lexivote.plans.joins import HotKeys, with_group_totals
 from lexivote.plans.lineage import materialize
+from lexivote.plans.partitions import count_partitions
 from lexivote.sources.dump import Dump
 
 
@@ -114,7 +115,7 @@ def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
     hot = HotKeys.of(filled, "doc_id")
     if not hot:
         # A fixed count stops Spark from merging partitions that later steps fan out again.
-        numbered = numbered.repartition(max(lines.rdd.getNumPartitions(), 1), "doc_id")
+        numbered = numbered.repartition(max(count_partitions(lines), 1), "doc_id")
     sized = with_group_totals(numbered, "doc_id", hot, n_rows=F.count("*"))
     single = sized.where(F.col("n_rows") == 1).select("doc_id", "counts")
     terms = unpack(from_ml(sized.where(F.col("n_rows") > 1), "counts"))

@@ -7,12 +7,17 @@ storage and search. No vector is longer than the dictionary, so gathering one is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexivote.functions import arrays
+from lexivote.functions.sparse import SparseRows
 
 VECTOR_COLUMNS = ("positions", "weights")
 
@@ -70,10 +75,25 @@ def directions(vectors: DataFrame) -> DataFrame:
     return unit_vectors(vectors.where(arrays.is_nonzero("weights")))
 
 
+def score_pairs(pairs: DataFrame, left: str, right: str, name: str) -> DataFrame:
+    """Replace two ``struct<positions, weights>`` columns by ``name``, their dot product.
+
+    Spark's map functions can express this, but build two hash maps for every row.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (pa.RecordBatch.from_struct_array(batch[side]) for side in (left, right))
+            a, b = map(SparseRows.of, sides)
+            yield batch.drop_columns([left, right]).append_column(name, pa.array(a.paired_dots(b)))
+
+    schema = StructType([*pairs.drop(left, right).schema, StructField(name, DoubleType())])
+    return pairs.mapInArrow(score, schema.toNullable())
+
+
 def dense_vectors(vectors: DataFrame, width: int) -> DataFrame:
     """Replace each sparse vector by ``vector``, a zero-filled array of ``width`` numbers."""
-    filled = arrays.dense("positions", "weights", width)
-    return vectors.select(*other_columns(vectors), filled.alias("vector"))
+    return to_ml(vectors, "vector", width).withColumn("vector", vector_to_array("vector"))
 
 
 def dense_checksums(dense: DataFrame, key: str = "doc_id") -> DataFrame:

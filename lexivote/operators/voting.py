@@ -157,7 +157,7 @@ def weighted_page_vote(
 
 
 def explain_winners(classifier: Classifier, texts: DataFrame) -> DataFrame:
-    """``(query_id, word, category, contribution, rank)``: the winner's total score, word by word."""
+    """``(query_id, word, category, contribution, rank)``: the winner's score, word by word."""
     probes = classifier.vectorizer.vectorize(texts)
     neighbours = classifier.vector_neighbours(probes)
     votes = neighbours.groupBy("query_id", "category").agg(

@@ -76,7 +76,9 @@ class HotKeys:
         pieces = F.col("_pieces")
         many, other = (s.join(F.broadcast(self.pieces), self.key, "left") for s in (many, other))
         scattered = many.withColumn(name, _one_piece(many, pieces)).drop("_pieces")
-        return scattered, other.withColumn(name, _every_piece(pieces)).drop("_pieces"), [name]
+        copied = other.withColumn(name, _every_piece(pieces)).drop("_pieces")
+        # A broadcast join would leave all pieces of a key in the task that made them.
+        return scattered.hint("merge"), copied, [name]
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """Join the counted rows to a table with few rows per key; ``inner`` or ``left``."""

@@ -16,10 +16,15 @@ FAN_IN = 16
 _TOTAL_SCHEMA = "total binary"
 
 
+def count_partitions(rows: DataFrame) -> int:
+    """How many tasks read a file scan or a checkpoint. Other plans would be run to find out."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that has fewer splits than there are cores; leave others alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if count_partitions(scan) < cores else scan
 
 
 def _added(terms: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -46,11 +51,14 @@ def sum_over_batches(
     ``state`` and ``shape`` must be sized by the dictionary, not by the corpus. Partition totals
     meet in a tree, so no task or caller receives more than about ``fan_in`` of them.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(state)
-    totals = rows.mapInArrow(
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(state)
+    # Where partitions far outnumber the cores, one task adds up several of them.
+    n_parts = count_partitions(rows)
+    n_totals = max(min(n_parts, 4 * context.defaultParallelism), n_parts // fan_in, 1)
+    totals = rows.coalesce(n_totals).mapInArrow(
         lambda batches: _added(term(batch, shared.value) for batch in batches), _TOTAL_SCHEMA
     )
-    n_totals = rows.rdd.getNumPartitions()
     while n_totals > fan_in:
         n_totals = math.ceil(n_totals / fan_in)
         totals = totals.repartition(n_totals).mapInArrow(

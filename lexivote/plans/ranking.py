@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.lineage import materialize
 
 Order = Sequence[Column | str]
@@ -52,5 +53,5 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     sizes = placed.groupBy(*stretch).agg(F.count("*").alias("n"), F.min("_row").alias("first"))
     through = F.sum("n").over(Window.partitionBy(*group).orderBy("_stretch"))
     shifts = sizes.select(*stretch, (through - F.col("n") - F.col("first")).alias("_shift"))
-    number = F.col("_row") + F.col("_shift")
-    return placed.join(shifts, stretch).select(*rows.columns, number.alias(name))
+    shifted = placed.join(broadcast_if_few(materialize(shifts)), stretch)
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))

@@ -15,7 +15,10 @@ _MEMBERS = f"{sql.MODEL}, {sql.LINKS}, {sql.MEMBERS}"
 
 
 def largest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five categories with most links to pages that have a vector."""
+    """Show the five categories that have most voters and so the best chance to win.
+
+    Returns ``(rank, category, n_links)``.
+    """
     inputs = Inputs(spark, data_dir)
     vectorised = with_known_word(inputs.pages(), inputs.fit_dictionary())
     members = categories.page_links(inputs.links(), vectorised)
@@ -30,7 +33,10 @@ FROM links GROUP BY category QUALIFY rank <= 5"""
 
 
 def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the mean TF-IDF vector of every category."""
+    """Average the vectors of each category's pages into one profile.
+
+    Returns ``(category, pos, weight, n_links)``.
+    """
     means = profiles.centroids(Inputs(spark, data_dir).fit_labelled().entries())
     return means.select("category", "pos", "weight", "n_links")
 
@@ -39,7 +45,10 @@ CENTROIDS_SQL = f"WITH {_CENTROIDS} SELECT category, pos, weight, n_links FROM c
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank categories for each text by the dot product with their mean vectors."""
+    """Categorise by category profiles instead of single pages, which is less swayed by outliers.
+
+    Returns ``(query_id, rank, category, score)``: ten categories for each text.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     labelled = LabelledPages.of(model.vectors(), inputs.links())
@@ -53,7 +62,10 @@ SELECT query_id, rank, category, score FROM nearest WHERE rank <= 10"""
 
 
 def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every category by the ten heaviest words of its mean vector."""
+    """Summarise each category by the ten words that weigh most in its profile.
+
+    Returns ``(category, rank, word, weight, n_pages)``.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     means = profiles.centroids(LabelledPages.of(model.vectors(), inputs.links()).entries())
@@ -70,7 +82,10 @@ FROM centroids WHERE weight > 0 QUALIFY rank <= 10"""
 
 
 def category_word_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten words that best tell each category from the rest, by chi-square."""
+    """List the ten words whose mere presence says most about belonging to each category.
+
+    Returns ``(category, rank, word, n_pages, chi2)``.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     labelled = LabelledPages.of(model.vectors(), inputs.links())
@@ -95,7 +110,10 @@ FROM scored QUALIFY rank <= 10"""
 
 
 def similar_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the five categories most like each one: those the classifier will confuse it with."""
+    """List the five categories with the closest profiles to each, as candidates for merging.
+
+    Returns ``(category, rank, other_category, cosine)``.
+    """
     labelled = Inputs(spark, data_dir).fit_labelled()
     return profiles.similar_categories(labelled.at_least(MIN_CATEGORY_SIZE, "n_links"))
 
@@ -113,7 +131,10 @@ QUALIFY rank <= 5"""
 
 
 def category_misfit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find likely wrong links: in each category, the three pages least like the others."""
+    """List the three pages that fit each category worst, as links for an editor to check.
+
+    Returns ``(category, rank, doc_id, fit, n_members)``.
+    """
     return profiles.misfits(Inputs(spark, data_dir).fit_labelled().at_least(MIN_CATEGORY_SIZE))
 
 
@@ -135,7 +156,10 @@ FROM fits QUALIFY rank <= 3"""
 
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of categories that label the same pages and so split the vote."""
+    """Measure how far categories share their pages, and so compete for the same votes.
+
+    Returns ``(category_a, category_b, n_a, n_b, n_shared, jaccard)``.
+    """
     return categories.overlaps(Inputs(spark, data_dir).links())
 
 
@@ -151,7 +175,10 @@ WHERE n_shared >= 2"""
 
 
 def category_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join strongly overlapping categories into families, which make coarser labels."""
+    """Merge chains of overlapping categories, to get fewer and larger labels.
+
+    Returns ``(category, family, family_size)``.
+    """
     return categories.families(Inputs(spark, data_dir).links())
 
 

@@ -27,7 +27,10 @@ _VOTED = f"{_FITTED}, {sql.TEXTS}, {sql.voted()}"
 
 
 def knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten links that vote for each text."""
+    """Show the ten links behind each text's vote.
+
+    Returns ``(query_id, rank, doc_id, category, score)``.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.fit_classifier().neighbours(inputs.texts())
 
@@ -36,7 +39,10 @@ NEIGHBOURS_SQL = f"WITH {_VOTED} SELECT query_id, rank, doc_id, category, score
 
 
 def knn_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank categories for each text by the votes of its ten nearest links."""
+    """Categorise each text by the votes of its ten nearest links: the library's main job.
+
+    Returns ``(query_id, category, votes, best_rank, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.fit_classifier().categorize(inputs.texts()).drop("best_score")
 
@@ -45,7 +51,10 @@ VOTES_SQL = f"WITH {_VOTED} SELECT query_id, category, votes, best_rank, rank FR
 
 
 def knn_cosine_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vote by cosine, so that very short pages do not dominate."""
+    """Choose the voters by cosine, which removes the dot product's bias towards tiny pages.
+
+    Returns ``(query_id, category, votes, best_cosine, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     classifier = Classifier.train(inputs.fit_model(), inputs.links(), cosine=True)
     votes = classifier.categorize(inputs.texts())
@@ -59,7 +68,10 @@ SELECT query_id, category, votes, best_score AS best_cosine, rank FROM votes"""
 
 
 def knn_weighted_page_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let ten distinct pages vote with their scores, so that no one page fills every place."""
+    """Let ten different pages vote with their scores, however many categories each has.
+
+    Returns ``(query_id, category, n_pages, score, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     return voting.weighted_page_vote(inputs.fit_model(), inputs.links(), inputs.texts())
 
@@ -76,7 +88,10 @@ FROM (SELECT query_id, category, count(*) AS n_pages, sum(score) AS score
 
 
 def knn_specific_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vote without the catch-all categories that hold over a fifth of the linked pages."""
+    """Vote without categories that hold over a fifth of the pages and so say little.
+
+    Returns ``(query_id, category, votes, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     links = without_catch_alls(inputs.links(), model.counts)
@@ -95,7 +110,10 @@ SELECT query_id, category, votes, rank FROM votes"""
 
 
 def knn_top_term_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorise each text from its most frequent dictionary word alone."""
+    """Vote on each text's most used dictionary word alone, as a crude baseline.
+
+    Returns ``(query_id, category, word, votes, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     votes = voting.categorize_by_top_term(inputs.fit_classifier(), inputs.texts())
     return votes.select("query_id", "category", "word", "votes", "rank")
@@ -111,7 +129,10 @@ SELECT query_id, category, word, votes, rank FROM votes JOIN top USING (query_id
 
 
 def prediction_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each winning category by the words that gave its voters their scores."""
+    """Break each winner's score down by word, so that a user can see why it won.
+
+    Returns ``(query_id, word, category, contribution, rank)``.
+    """
     inputs = Inputs(spark, data_dir)
     return voting.explain_winners(inputs.fit_classifier(), inputs.texts())
 
@@ -127,7 +148,10 @@ FROM (SELECT query_id, word, category, sum(q.weight * d.weight) AS contribution
 
 
 def voter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the votes that each page casts over the request log, to find pages that dominate."""
+    """Count the votes that each page casts over the request log, to find pages that dominate.
+
+    Returns ``(doc_id, n_requests, n_seats)``.
+    """
     inputs = Inputs(spark, data_dir)
     requests = distinct_requests(inputs.table("query_requests"))
     return voting.seat_holders(inputs.fit_classifier(), requests)
@@ -140,7 +164,10 @@ FROM neighbours GROUP BY doc_id"""
 
 
 def document_table_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the classifier on a plain table of documents, with two of its columns as labels."""
+    """Train on the ``documents`` table, labelled by ``lang`` and ``source``, instead of a dump.
+
+    Returns ``(item_id, category, votes, rank)`` for the texts of ``benchmark``.
+    """
     inputs = Inputs(spark, data_dir)
     documents = inputs.table("documents")
     pages = spread(documents.select("doc_id", F.col("text").alias("body")))
@@ -162,7 +189,10 @@ SELECT query_id AS item_id, category, votes, rank FROM votes"""
 
 
 def categorize_three_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw page and link files, categorise the three sample texts and save a report each."""
+    """Try out raw page and link files on the three sample texts, saving a report for each.
+
+    Returns ``(query_id, category, votes, rank)`` as saved.
+    """
     links = as_text_files(spark, data_dir, "link_lines")
     dump, folder = as_text_files(spark, data_dir, "page_lines"), scratch_folder(spark)
     outputs = [f"{folder}/text_{index + 1}" for index in range(len(jobs.SAMPLE_TEXTS))]
@@ -179,7 +209,10 @@ SELECT query_id, category, votes, rank FROM votes"""
 
 
 def categorize_text_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a raw dump and CSV links, categorise the table of texts and save the ranked votes."""
+    """Go from a raw dump and CSV links to stored votes for all texts in one run.
+
+    Returns ``(query_id, category, votes, rank)`` as saved.
+    """
     return jobs.categorize_table(
         spark,
         as_text_files(spark, data_dir, "link_lines"),
@@ -195,7 +228,10 @@ SELECT query_id, category, votes, rank FROM votes"""
 
 
 def saved_model_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a fitted model, then give each text its winner from the saved files alone."""
+    """Save a fitted model, then predict from the saved files alone, as production would.
+
+    Returns ``(query_id, category, votes, best_score)`` for every text.
+    """
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
     jobs.save_model(inputs.dump(), inputs.links(), f"{folder}/model")
     texts = table_path(data_dir, "query_texts")
@@ -209,7 +245,10 @@ FROM query_texts LEFT JOIN (SELECT * FROM votes WHERE rank = 1) USING (query_id)
 
 
 def daily_prediction_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day of requests into the prediction table and return that table."""
+    """Run the daily load of the prediction table for all days of the request log.
+
+    Returns the table: ``(request_id, category, received_day, votes, rank)``.
+    """
     inputs, table = Inputs(spark, data_dir), f"{scratch_folder(spark)}/predictions"
     append_predictions(inputs.fit_classifier(), inputs.table("query_requests"), table)
     return read_predictions(spark, table)

@@ -48,8 +48,8 @@ def linked(rows: str, prefix: str = "") -> str:
 
 def unit(entries: str, key: str) -> str:
     """A subquery of ``(key, pos, weight)`` entries scaled to length 1; all-zero vectors stay."""
-    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY {key}))"
-    return f"(SELECT {key}, pos, coalesce(weight / nullif({length}, 0), 0) AS weight FROM {entries})"
+    length = f"nullif(sqrt(sum(weight * weight) OVER (PARTITION BY {key})), 0)"
+    return f"(SELECT {key}, pos, coalesce(weight / {length}, 0) AS weight FROM {entries})"
 
 
 def scores(probes: str, targets: str) -> str:
@@ -112,7 +112,8 @@ PAGE_PROBES = "(SELECT doc_id AS query_id, pos, weight FROM weights)"
 
 REQUESTS = """
 requests AS (
-    SELECT DISTINCT request_id AS query_id, asked_at, received_at, query_text FROM query_requests)"""
+    SELECT DISTINCT request_id AS query_id, asked_at, received_at, query_text
+    FROM query_requests)"""
 
 MEMBERS = """
 members AS MATERIALIZED (

@@ -11,24 +11,36 @@ from lexivote.queries.inputs import Inputs
 
 
 def approx_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the dictionary in one pass and in fixed memory."""
+    """Choose the dictionary with a fixed number of counters, however many distinct words there are.
+
+    Returns ``(word, pos, est_cnt)``.
+    """
     return sketches.estimate_dictionary(Inputs(spark, data_dir).pages())
 
 
 def approx_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store mergeable word summaries for each dump file and estimate IDF from them."""
+    """Estimate IDF from stored summaries, so that a new dump file needs no pass over the old ones.
+
+    Returns ``(word, pos, est_df, est_idf)``.
+    """
     summaries = FileSummaries(spark, scratch_folder(spark))
     summaries.add(Inputs(spark, data_dir).table("page_lines"))
     return summaries.estimate()
 
 
 def approx_category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct words each category uses, and how many the dictionary misses."""
+    """Show which categories the dictionary serves badly.
+
+    Returns ``(category, n_pages, est_words, est_unknown)``: distinct words, and those it lacks.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.category_vocabulary(inputs.pages(), inputs.links(), inputs.fit_dictionary())
 
 
 def approx_page_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of page lengths in each category; short pages dominate dot products."""
+    """Show which categories have the short pages that the dot product favours.
+
+    Returns ``(category, n_pages, p10, p50, p90)`` of the words on a page.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.page_length_quantiles(inputs.pages(), inputs.links())

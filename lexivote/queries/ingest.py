@@ -14,7 +14,11 @@ from lexivote.sources.replay import as_text_files
 
 
 def page_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump from text files into a table of page ids and bodies."""
+    """Parse the dump's text files into a stored page table.
+
+    Returns ``(doc_id, body)`` for each page line. The other lines are quarantined, and the count of
+    all lines is stored alongside because IDF needs it.
+    """
     dump = as_text_files(spark, data_dir, "page_lines")
     return ingest_pages(spark, dump, f"{scratch_folder(spark)}/dump")
 
@@ -23,7 +27,10 @@ PARSED_PAGES_SQL = f"WITH {sql.PAGES} SELECT doc_id, body FROM parsed"
 
 
 def page_dump_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is wrong with each file of the dump, before anything is fitted on it."""
+    """Report what is wrong with each dump file, before time is spent fitting on it.
+
+    Returns one row of counts for each ``dump_file``; ``passed`` means no malformed line.
+    """
     lines = Inputs(spark, data_dir).table("page_lines")
     return validate_lines(lines, f"{scratch_folder(spark)}/report")
 
@@ -47,7 +54,10 @@ FROM checked GROUP BY dump_file"""
 
 
 def category_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load link files as strict CSV, keeping commas and quotes inside category names."""
+    """Parse link files as strict CSV into a stored ``(doc_id, category)`` table.
+
+    Names keep their commas and quotes. A broken line is quarantined and never affects the next.
+    """
     links = as_text_files(spark, data_dir, "link_lines")
     return ingest_links(spark, links, f"{scratch_folder(spark)}/links", CSV)
 
@@ -56,7 +66,10 @@ CSV_LINKS_SQL = f"WITH {sql.CSV_LINKS} SELECT doc_id, category FROM csv_links"
 
 
 def category_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load link files by cutting at every comma, which tolerates broken quoting."""
+    """Parse link files by cutting at every comma into a stored ``(doc_id, category)`` table.
+
+    This tolerates broken quoting, but a name ends at its first comma.
+    """
     links = as_text_files(spark, data_dir, "link_lines")
     return ingest_links(spark, links, f"{scratch_folder(spark)}/links", SPLIT)
 
@@ -65,7 +78,10 @@ SPLIT_LINKS_SQL = f"WITH {sql.SPLIT_LINKS} SELECT doc_id, category FROM split_li
 
 
 def link_dialect_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which category names change when moving from the comma split to strict CSV."""
+    """Show which category names change when moving from the comma split to strict CSV.
+
+    Returns ``(csv_category, split_category, n_lines)``.
+    """
     return dialect_differences(Inputs(spark, data_dir).table("link_lines"))
 
 
@@ -77,7 +93,10 @@ WHERE c.category IS DISTINCT FROM s.category GROUP BY ALL"""
 
 
 def link_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which pages and links can never vote, and why."""
+    """Show which pages and links can never vote, since fitting drops them silently.
+
+    Returns each ``doc_id`` with its line, link and category counts and a ``status``.
+    """
     inputs = Inputs(spark, data_dir)
     return link_coverage(inputs.pages(), inputs.links(), inputs.fit_dictionary())
 

@@ -17,24 +17,36 @@ from lexivote.queries.inputs import Inputs
 
 
 def page_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the pages into 20 clusters, to discover subjects without the categories."""
+    """Sort the pages into 20 subjects from their text alone.
+
+    Returns ``(doc_id, cluster_id, cosine)``.
+    """
     return cluster_pages(Inputs(spark, data_dir).fit_model().vectors())
 
 
 def latent_word_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 20 strongest directions of the page-by-word matrix."""
+    """Find the 20 mixtures of words that account for most of the corpus.
+
+    Returns ``(axis_no, word, loading, singular_value)``.
+    """
     model = Inputs(spark, data_dir).fit_model()
     return Axes.fit(materialize(directions(model.vectors()))).word_loadings(model.dictionary)
 
 
 def latent_page_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every page to its 20 coordinates along the strongest directions."""
+    """Reduce every page to 20 numbers, one for each of the latent word axes.
+
+    Returns ``(doc_id, coordinates)``.
+    """
     pages = materialize(directions(Inputs(spark, data_dir).fit_model().vectors()))
     return Axes.fit(pages).coordinates(pages, "doc_id")
 
 
 def naive_bayes_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each text its three likeliest categories by naive Bayes."""
+    """Categorise from per-category word counts, so that predicting needs no pages at all.
+
+    Returns ``(query_id, rank, category, log_score)``: three categories for each text.
+    """
     inputs = Inputs(spark, data_dir)
     return NaiveBayes.train(inputs.fit_model(), inputs.links()).categorize(inputs.texts())
 
@@ -60,17 +72,26 @@ QUALIFY rank <= 3"""
 
 
 def logistic_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every page its probability of belonging to each of the ten largest categories."""
+    """Estimate for all pages, linked or not, their chance of being in the ten largest categories.
+
+    Returns ``(doc_id, category, is_member, probability)``.
+    """
     inputs = Inputs(spark, data_dir)
     return LogisticModels.train(inputs.fit_model().vectors(), inputs.links()).page_probabilities()
 
 
 def page_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn 20 topics and describe each page as a mixture of them."""
+    """Describe pages as mixtures of 20 topics, since a page may have several subjects.
+
+    Returns ``(doc_id, topic_id, share, words)``.
+    """
     return page_topics(Inputs(spark, data_dir).fit_model())
 
 
 def word_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn word vectors and list each dictionary word's ten nearest words."""
+    """List ten words that are used like each dictionary word, for widening short texts.
+
+    Returns ``(word, rank, neighbour, cosine)``.
+    """
     inputs = Inputs(spark, data_dir)
     return nearest_words(word_vectors(inputs.pages(), inputs.fit_dictionary()))

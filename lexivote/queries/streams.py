@@ -16,7 +16,10 @@ _ASKED = f"{sql.MODEL}, {sql.LINKS}, {sql.REQUESTS}, {sql.asked('requests')}"
 
 
 def stream_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the dictionary and its IDF while the dump arrives."""
+    """Have a usable dictionary while the dump is still arriving.
+
+    Returns the final ``(word, pos, cnt, df, idf)``.
+    """
     job = GrowingDictionary(spark, scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "page_lines"))
 
@@ -25,7 +28,10 @@ FINAL_DICTIONARY_SQL = f"WITH {sql.MODEL} SELECT * FROM dictionary"
 
 
 def stream_categorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each arriving request exactly once."""
+    """Answer requests batch by batch, once each, however often they are delivered.
+
+    Returns ``(request_id, category, votes)``.
+    """
     job = RequestAnswers(Inputs(spark, data_dir).fit_classifier(), scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "query_requests"))
 
@@ -37,7 +43,10 @@ FROM requests LEFT JOIN (SELECT * FROM votes WHERE rank = 1) USING (query_id)"""
 
 
 def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each day which categories the arriving requests are about."""
+    """Track what users ask about, with late requests correcting their own day.
+
+    Returns ``(asked_day, category, n_requests, mean_score)``.
+    """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     centroids = centroid_vectors(LabelledPages.of(model.vectors(), inputs.links()))
@@ -53,7 +62,10 @@ FROM requests JOIN nearest USING (query_id) WHERE rank = 1 AND asked_at IS NOT N
 
 
 def stream_unknown_word_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch in sliding windows how much of the arriving text the dictionary misses."""
+    """Track the share of request words that the model cannot see, to know when to refit.
+
+    Returns counts and ``unknown_share`` for 24-hour windows that start every six hours.
+    """
     job = UnknownWordRate(Inputs(spark, data_dir).fit_dictionary(), scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "query_requests"))
 
@@ -74,7 +86,10 @@ FROM counted GROUP BY window_start"""
 
 
 def stream_vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the page vectors current from arriving page edits."""
+    """Re-vectorise pages as their edits arrive, so that search stays current between fits.
+
+    Returns the final ``(doc_id, pos, weight, edit_id)``.
+    """
     model = Inputs(spark, data_dir).fit_model()
     job = CurrentVectors(model.vectorizer, model.vectors(), scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "page_edits"))
@@ -88,7 +103,10 @@ FROM asked JOIN (SELECT DISTINCT doc_id, edit_id FROM edited) ON doc_id = query_
 
 
 def stream_category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep category sizes and mean vectors current from arriving link edits."""
+    """Adjust category profiles as link edits arrive, without averaging them anew.
+
+    Returns the final ``(category, pos, weight, n_members)``.
+    """
     inputs = Inputs(spark, data_dir)
     job = CurrentCentroids(inputs.fit_model().vectors(), inputs.links(), scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "link_edits"))

@@ -18,7 +18,10 @@ from lexivote.sources.replay import as_text_files
 
 
 def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every dictionary word its document frequency and IDF."""
+    """Show how rare each dictionary word is, which decides how much it weighs.
+
+    Returns ``(word, pos, df, n_lines, idf)``.
+    """
     model = Inputs(spark, data_dir).fit_model()
     n_lines = F.lit(model.n_lines).cast("long").alias("n_lines")
     return model.dictionary.select("word", "pos", "df", n_lines, "idf")
@@ -30,7 +33,10 @@ SELECT word, pos, df, (SELECT count(*) FROM page_lines) AS n_lines, idf FROM dic
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sparse TF and TF-IDF vectors of all pages as a table."""
+    """Store the weight of every dictionary word on every page.
+
+    Returns ``(doc_id, pos, word, tf, weight)`` as saved.
+    """
     return write_sparse(Inputs(spark, data_dir).fit_model(), f"{scratch_folder(spark)}/vectors")
 
 
@@ -38,7 +44,11 @@ PAGE_WEIGHTS_SQL = f"WITH {sql.MODEL} SELECT doc_id, pos, word, tf, weight FROM
 
 
 def vector_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a few vectors as text reports and return them as ``tf`` and ``tfidf``."""
+    """Save the first few vectors as text reports, for a check by eye.
+
+    Returns ``(report, doc_id, pos, word, weight)`` as saved, where ``report`` is ``tf`` or
+    ``tfidf``.
+    """
     dump, folder = as_text_files(spark, data_dir, "page_lines"), scratch_folder(spark)
     tf, tfidf = preview_vectors(spark, dump, f"{folder}/tf", f"{folder}/tfidf")
     return tf.select(F.lit("tf").alias("report"), "*").union(tfidf.select(F.lit("tfidf"), "*"))
@@ -53,7 +63,11 @@ SELECT 'tfidf', doc_id, pos, word, weight FROM placed WHERE place <= 2"""
 
 
 def dense_vector_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every vector as 20,000 numbers and return checksums of what was saved."""
+    """Store each vector at its full width, for tools that cannot read sparse ones.
+
+    Returns checksums read back from the saved arrays: ``(doc_id, width, n_nonzero, weight_sum,
+    index_sum)``.
+    """
     model = Inputs(spark, data_dir).fit_model()
     return dense_checksums(write_dense(model, f"{scratch_folder(spark)}/dense"))
 
@@ -66,7 +80,10 @@ FROM weights GROUP BY doc_id"""
 
 
 def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each link its page's vector: the classifier's training rows."""
+    """Pair each link with its page's weights, as training data for any classifier.
+
+    Returns ``(doc_id, category, pos, weight)``.
+    """
     inputs = Inputs(spark, data_dir)
     return labelled_entries(inputs.fit_model().vectors(), inputs.links())
 
@@ -77,7 +94,10 @@ SELECT doc_id, category, pos, weight FROM links JOIN weights USING (doc_id)"""
 
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectorise the texts with the corpus's dictionary and IDF."""
+    """Show how the fitted model weighs the words of each text.
+
+    Returns ``(query_id, pos, word, n, tf, weight)``.
+    """
     inputs = Inputs(spark, data_dir)
     vectorizer = inputs.fit_model().vectorizer
     return vectorizer.spell_out(vectorizer.count(inputs.texts(), "query_id", "query_text"))
@@ -87,7 +107,10 @@ TEXT_WEIGHTS_SQL = f"WITH {sql.MODEL}, {sql.TEXTS} SELECT * FROM asked"
 
 
 def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every page by its ten heaviest words."""
+    """Summarise each page by the ten words that weigh most in it.
+
+    Returns ``(doc_id, rank, word, weight)``.
+    """
     entries = Inputs(spark, data_dir).fit_model().entries()
     return keywords(entries, "doc_id").select("doc_id", "rank", "word", "weight")
 
@@ -101,7 +124,10 @@ FROM weights WHERE weight > 0 QUALIFY rank <= 10"""
 
 
 def inverted_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the word-to-pages index in blocks of 128 postings."""
+    """Store the weights by word, so that a search need not read every page.
+
+    Returns ``(word, block_no, doc_ids, weights, max_weight)`` as saved, 128 pages to a block.
+    """
     return write_index(Inputs(spark, data_dir).fit_model(), f"{scratch_folder(spark)}/index")
 
 
@@ -116,11 +142,17 @@ GROUP BY word, block_no"""
 
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectorise pages into 20,000 hashed positions, so that no word is left out."""
+    """Weigh pages by hashed words, which needs no dictionary and leaves no word out.
+
+    Returns ``(doc_id, pos, tf, weight)``.
+    """
     dump = Inputs(spark, data_dir).dump()
     return hashed_entries(dump.pages(), dump.count_lines())
 
 
 def compact_page_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink every page vector to 256 numbers that roughly keep the cosines between pages."""
+    """Project pages onto 256 dimensions, small enough for a vector store.
+
+    Returns ``(doc_id, embedding)``; dot products of embeddings approximate cosines of pages.
+    """
     return compact_vectors(Inputs(spark, data_dir).fit_model().vectors())

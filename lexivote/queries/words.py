@@ -27,7 +27,10 @@ SWEPT_SIZES = [1_000, 5_000, 10_000, 20_000, 50_000]
 
 
 def page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each page line's body into its list of words."""
+    """Show the words that fitting sees on each page line.
+
+    Returns ``(line_id, doc_id, words, n_words)``.
+    """
     pages = Inputs(spark, data_dir).dump().pages("line_id")
     split = pages.select("line_id", "doc_id", words("body").alias("words"))
     return split.withColumn("n_words", F.size("words"))
@@ -39,7 +42,10 @@ SELECT line_id, doc_id, {sql.words_of("body")} AS words, len(words)::INT AS n_wo
 
 
 def word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the corpus into one row for each word occurrence, with its line and place."""
+    """List the corpus word by word, for analyses that need reading order.
+
+    Returns ``(line_id, word_index, doc_id, word)``.
+    """
     pages = Inputs(spark, data_dir).dump().pages("line_id")
     flat = pages.select("*", F.posexplode(words("body")).alias("word_index", "word"))
     return flat.select("line_id", "word_index", "doc_id", "word")
@@ -52,7 +58,10 @@ FROM ({PAGE_TOKENS_SQL})"""
 
 
 def word_counts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word of the corpus and rank the whole vocabulary."""
+    """Rank all distinct words, including those beyond the dictionary's cut.
+
+    Returns ``(word, cnt, rank)``.
+    """
     return rank_vocabulary(word_counts(Inputs(spark, data_dir).pages()))
 
 
@@ -61,7 +70,10 @@ WITH {sql.MODEL} SELECT word, cnt, pos::BIGINT + 1 AS rank FROM vocabulary"""
 
 
 def dictionary_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the 20,000 commonest words from 0."""
+    """Choose the 20,000 words that vectors have positions for.
+
+    Returns ``(word, pos, cnt)``, with the commonest word at position 0.
+    """
     counted = word_counts(Inputs(spark, data_dir).pages())
     return select_dictionary(counted).select("word", "pos", "cnt")
 
@@ -70,7 +82,10 @@ DICTIONARY_SQL = f"WITH {sql.MODEL} SELECT word, pos, cnt FROM dictionary"
 
 
 def dictionary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save both ends of the dictionary as text reports and return them as ``top`` and ``tail``."""
+    """Save both ends of the dictionary as text reports, for a check by eye.
+
+    Returns ``(report, rank, word, pos, cnt)`` as saved, where ``report`` is ``top`` or ``tail``.
+    """
     dump, folder = as_text_files(spark, data_dir, "page_lines"), scratch_folder(spark)
     top, tail = report_dictionary(spark, dump, f"{folder}/top", f"{folder}/tail")
     return top.select(F.lit("top").alias("report"), "*").union(tail.select(F.lit("tail"), "*"))
@@ -85,7 +100,10 @@ FROM dictionary QUALIFY rank <= 20"""
 
 
 def dictionary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each page into counts of dictionary positions."""
+    """Reduce each page to raw counts of its dictionary words, for models that want no weighting.
+
+    Returns ``(doc_id, pos, n)``.
+    """
     inputs = Inputs(spark, data_dir)
     return encode(inputs.pages(), inputs.fit_dictionary())
 
@@ -94,7 +112,10 @@ ENCODED_PAGES_SQL = f"WITH {sql.MODEL} SELECT doc_id, pos, n FROM weights"
 
 
 def page_position_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each page's dictionary positions, one for each occurrence."""
+    """Spell each page as a sorted list of positions, for tools that take bags of word numbers.
+
+    Returns ``(doc_id, positions, n_positions)``; a repeated word repeats its position.
+    """
     lists = position_lists(dictionary_encode(spark, data_dir))
     return lists.withColumn("n_positions", F.size("positions"))
 
@@ -107,7 +128,10 @@ JOIN dictionary USING (word) GROUP BY doc_id"""
 
 
 def query_top_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each text's most frequent dictionary word."""
+    """Pick the one dictionary word that each text uses most.
+
+    Returns ``(query_id, word, pos, n)``.
+    """
     inputs = Inputs(spark, data_dir)
     dictionary = inputs.fit_dictionary()
     top = top_terms(encode(inputs.texts(), dictionary, "query_id", "query_text"), "query_id")
@@ -121,7 +145,10 @@ QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY n DESC, pos) = 1"""
 
 
 def dictionary_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare dictionary sizes by what they cover and how large they make the vectors."""
+    """Weigh what five dictionary sizes cover against how many vector entries they cost.
+
+    Returns one row of figures for each ``dictionary_size``.
+    """
     inputs = Inputs(spark, data_dir)
     return dictionary_sweep(inputs.pages(), inputs.texts(), SWEPT_SIZES)
 
@@ -142,7 +169,10 @@ FROM (SELECT unnest({SWEPT_SIZES}) AS size)"""
 
 
 def missing_dictionary_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the words that requests use but the dictionary lacks."""
+    """Show what users ask for that the model cannot see, and whether more words would help.
+
+    Returns ``(word, n_requests, n_unanswerable, corpus_cnt)``.
+    """
     inputs = Inputs(spark, data_dir)
     counted = materialize(word_counts(inputs.pages()))
     requests = distinct_requests(inputs.table("query_requests"))

@@ -24,7 +24,7 @@ from lexivote.search.kernel import ProbeBlock
 from lexivote.search.spec import Search
 
 # An entry takes 12 bytes. A task holds one block in memory and streams one shard past it.
-BLOCK_ENTRIES = 8_000_000
+BLOCK_ENTRIES = 4_000_000
 SHARD_ENTRIES = 16_000_000
 # Tiles with fewer pairs than this cost more to schedule than to compute.
 _MIN_TILE_PAIRS = 2_000_000

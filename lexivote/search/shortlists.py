@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexivote.functions import arrays
-from lexivote.operators.vectors import VECTOR_COLUMNS, other_columns, unpack
+from lexivote.operators.vectors import VECTOR_COLUMNS, other_columns, score_pairs, unpack
 from lexivote.plans.joins import skew_join
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
@@ -79,7 +78,6 @@ def shortlist_matches(
     pairs = materialize(_settled_candidates(probes, _shortlists(targets, target, length), search))
     # The short side is attached first, so that target vectors cross the network only once.
     asking = pairs.join(probes.select(probe, vector.alias("_probe")), probe)
-    scored = skew_join(asking, targets.select(*carried, vector.alias("_target")), target).select(
-        probe, *carried, arrays.dot(F.col("_probe"), F.col("_target")).alias("score")
-    )
+    both = skew_join(asking, targets.select(*carried, vector.alias("_target")), target)
+    scored = score_pairs(both, "_probe", "_target", "score").select(probe, *carried, "score")
     return search.best(scored), probes.join(pairs, probe, "left_anti")

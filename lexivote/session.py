@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a checkpoint as soon as no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Only ASCII is ever lower-cased, so loading the Unicode case tables would be wasted.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Recording the Python line behind every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

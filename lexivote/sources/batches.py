@@ -29,8 +29,9 @@ class BatchFolder:
 
     def committed(self) -> dict[int, str]:
         """The folder of each finished batch, by ascending number."""
-        matches = map(_ATTEMPT.fullmatch, files.child_names(self.spark, f"{self.path}/_committed"))
-        return dict(sorted((int(match[1]), f"{self.path}/{match[0]}") for match in matches if match))
+        names = files.child_names(self.spark, f"{self.path}/_committed")
+        attempts = filter(None, map(_ATTEMPT.fullmatch, names))
+        return dict(sorted((int(attempt[1]), f"{self.path}/{attempt[0]}") for attempt in attempts))
 
     def last_number(self) -> int:
         """The highest finished batch, or -1."""

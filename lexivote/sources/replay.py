@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.plans.lineage import scratch_folder
-from lexivote.sources.tables import SCHEMAS, read_table
+from lexivote.plans.partitions import count_partitions
+from lexivote.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 
@@ -32,9 +31,14 @@ def as_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
 def as_stream(
     spark: SparkSession, data_dir: str, table: str, n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Replay a whole table as a stream of about ``n_batches`` batches, in no particular order."""
-    path = f"{scratch_folder(spark)}/{table}"
-    rows = read_table(spark, data_dir, table)
-    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / n_batches))
-    rows.repartition(files_per_batch * n_batches).write.parquet(path)
+    """Replay a whole table as a stream of about ``n_batches`` batches, in no particular order.
+
+    Batches are made of whole files, so a table with too few is first copied into more.
+    """
+    path, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    files_per_batch = len(rows.inputFiles()) // n_batches
+    if not files_per_batch:
+        path = f"{scratch_folder(spark)}/{table}"
+        files_per_batch = max(1, count_partitions(rows) // n_batches)
+        rows.repartition(files_per_batch * n_batches).write.parquet(path)
     return read_feed(spark, path, table, files_per_batch)

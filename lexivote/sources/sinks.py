@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return it as saved."""
-    rows.write.parquet(path, mode="errorifexists")
+def write_table(rows: DataFrame, path: str, rows_per_group: int | None = None) -> DataFrame:
+    """Write a Parquet table and return it as saved.
+
+    Readers decode up to a whole row group at once, so very wide rows need ``rows_per_group``.
+    """
+    options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+    rows.write.options(**options).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

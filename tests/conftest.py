@@ -22,9 +22,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[3]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "3",
-            # Far from UTC and with a clock change inside the feeds, to expose any use of local time.
+            # Far from UTC and with a clock change inside the feeds, to expose use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

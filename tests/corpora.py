@@ -154,8 +154,8 @@ def odd_tables() -> Tables:
     subjects = list(_SUBJECTS)
 
     def text(subject: str) -> str:
-        choices = _SUBJECTS[subject].split() * 2 + _FILLER + _SUBJECTS[dice.choice(subjects)].split()
-        return " ".join(dice.choices(choices, k=dice.randint(1, 25)))
+        own, other = _SUBJECTS[subject].split(), _SUBJECTS[dice.choice(subjects)].split()
+        return " ".join(dice.choices(own * 2 + _FILLER + other, k=dice.randint(1, 25)))
 
     lines = [page(number, text(subjects[number % 4])) for number in range(44)]
     lines += [page(1, text("Places")) for _ in range(20)] + lines[:2]

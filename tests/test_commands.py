@@ -100,9 +100,10 @@ def test_unusable_outputs_are_refused_before_anything_is_written(given, tmp_path
 
 
 def test_dictionary_reports_are_single_files_in_rank_order(given, tmp_path):
-    assert run("report-dictionary", given.dump, tmp_path / "top", tmp_path / "tail", "--size", 3) == 0
-    assert report(tmp_path / "top", "word", "cnt") == [("city", 4), ("the", 4), ("team", 3)]
-    assert report(tmp_path / "tail", "word", "pos") == [("team", 2), ("the", 1), ("city", 0)]
+    top, tail = tmp_path / "top", tmp_path / "tail"
+    assert run("report-dictionary", given.dump, top, tail, "--size", 3) == 0
+    assert report(top, "word", "cnt") == [("city", 4), ("the", 4), ("team", 3)]
+    assert report(tail, "word", "pos") == [("team", 2), ("the", 1), ("city", 0)]
 
 
 def test_each_text_gets_its_own_report(given, tmp_path):
@@ -182,14 +183,16 @@ def test_edits_reach_the_stored_tables(spark, given, tmp_path):
     assert rows(page_table(spark, pages).read(), "doc_id") == [(doc_id,) for doc_id in "23456"]
     assert run("update-links", links, given.link_edits, "--links", given.links) == 0
     assert link_table(spark, links).read().count() == len(EXAMPLE_LINKS) - 1
-    assert run("refresh-dictionary", store, given.page_edits, "--dump", given.dump, "--size", 2) == 0
+    options = ["--dump", given.dump, "--size", 2]
+    assert run("refresh-dictionary", store, given.page_edits, *options) == 0
     dictionary = EditedCorpus(spark, store).words.dictionary()
     assert rows(dictionary, "pos", "word") == [(0, "yak"), (1, "city")]
 
 
 def test_dump_files_count_once_as_they_come_in(spark, tmp_path):
     dump = tmp_path / "dump"
-    for number, lines in enumerate([[page(1, "ball"), "stray"], [page(1, "ball"), page("", "ball")]]):
+    arrivals = [[page(1, "ball"), "stray"], [page(1, "ball"), page("", "ball")]]
+    for number, lines in enumerate(arrivals):
         write_lines(dump / f"{number}.txt", lines)
         assert run("summarize-dump", dump, tmp_path / "store", tmp_path / f"idf_{number}") == 0
         assert run("follow-dump", dump, tmp_path / "stream") == 0

@@ -26,7 +26,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def borderline_dir(tmp_path_factory):
-    """Made-up pairs of pages that share about half of their words."""
+    """Made-up pairs of pages that only just count as close, some of them a single word long."""
     dice = random.Random(5)
     vocabulary = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
     lines = []
@@ -36,6 +36,8 @@ def borderline_dir(tmp_path_factory):
         for side in "ab":
             own = dice.sample(vocabulary, round(0.75 * n_shared))
             lines.append(page(f"{number}{side}", " ".join(shared + own)))
+        first, *others = dice.sample(vocabulary, 3)
+        lines += [page(f"{number}c", first), page(f"{number}d", " ".join([first, *others]))]
     return write_tables(tmp_path_factory.mktemp("pairs"), {"page_lines": numbered_lines(lines)})
 
 

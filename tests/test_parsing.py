@@ -77,7 +77,8 @@ def test_every_line_is_counted_and_is_a_page_or_rejected(spark, tmp_path):
     ],
 )
 def test_link_dialects(spark, tmp_path, dialect, expected):
-    lines = ['"1"', "", '"2","A,_""B"""', '"3","unclosed', "4, bare,extra", '"5","back\\"', '"6",""']
+    lines = ['"1"', "", '"2","A,_""B"""', '"3","unclosed']
+    lines += ["4, bare,extra", '"5","back\\"', '"6",""']
     assert rows(read_links(spark, write_lines(tmp_path / "links.csv", lines), dialect)) == expected
 
 

@@ -50,6 +50,10 @@ class SparseRows:
         """The same rows with only the entries that ``keep`` marks."""
         return SparseRows(self.n_rows, self.rows[keep], self.positions[keep], self.weights[keep])
 
+    def without_zeros(self) -> SparseRows:
+        """The same rows without the entries whose weight is 0."""
+        return self.where(self.weights != 0)
+
     def between(self, start: int, stop: int) -> SparseRows:
         """Rows ``start`` to ``stop``, renumbered from 0."""
         part = slice(*np.searchsorted(self.rows, [start, stop]))

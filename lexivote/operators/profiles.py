@@ -145,7 +145,8 @@ def misfits(labelled: LabelledPages, n: int = 3) -> DataFrame:
     as the category's sum less the member, so members are never compared with each other.
     """
     entries = labelled.entries().select("category", "n_members", "doc_id", "pos", "weight")
-    cell = ["category", "n_members", "pos"]
+    # The join sorts by these keys, which is much faster with a number in front.
+    cell = ["pos", "n_members", "category"]
     sums = materialize(entries.groupBy(*cell).agg(F.sum("weight").alias("total")))
     own, total = F.col("weight"), F.col("total")
     others = total - own

@@ -50,7 +50,7 @@ def _merged_estimate(sketch: str) -> Column:
 
 
 def word_summaries(pages: DataFrame) -> DataFrame:
-    """``(dump_file, word, cnt, pages)``: each word's occurrences and a sketch of its page ids.
+    """``(word, dump_file, cnt, pages)``: each word's occurrences and a sketch of its page ids.
 
     All words are kept, because further files can bring any of them into the dictionary.
     """
@@ -58,7 +58,7 @@ def word_summaries(pages: DataFrame) -> DataFrame:
     hashed = pages.withColumn("page", F.xxhash64("doc_id"))
     return (
         occurrences(hashed, "dump_file", "page")
-        .groupBy("dump_file", "word")
+        .groupBy("word", "dump_file")
         .agg(F.count("*").alias("cnt"), _distinct_sketch(F.col("page")).alias("pages"))
     )
 

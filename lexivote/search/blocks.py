@@ -26,8 +26,8 @@ from lexivote.search.spec import Search
 # An entry takes 12 bytes. A task holds one block in memory and streams one shard past it.
 BLOCK_ENTRIES = 4_000_000
 SHARD_ENTRIES = 16_000_000
-# Tiles with fewer pairs than this cost more to schedule than to compute.
-_MIN_TILE_PAIRS = 2_000_000
+# With fewer entries times opposite rows than this, a tile costs more to schedule than to compute.
+_MIN_TILE_WORK = 300_000_000
 
 
 def measure(vectors: DataFrame) -> tuple[int, int]:
@@ -78,12 +78,16 @@ def plan_grid(
     (n_probes, probe_entries), (n_targets, target_entries) = probe_size, target_size
     n_blocks = max(1, math.ceil(probe_entries / BLOCK_ENTRIES))
     n_shards = max(1, math.ceil(target_entries / SHARD_ENTRIES))
-    while n_blocks * n_shards < min(cores, n_probes * n_targets // _MIN_TILE_PAIRS):
+    work = probe_entries * n_targets + target_entries * n_probes
+    while n_blocks * n_shards < min(cores, work // _MIN_TILE_WORK):
         # Each further shard returns k more rows for every probe, so shards stay the longer side.
         if 2 * probe_entries / n_blocks >= target_entries / n_shards:
             n_blocks *= 2
         else:
             n_shards *= 2
+    if n_blocks * n_shards > cores:
+        # Smaller blocks fill up the last wave of tasks.
+        n_blocks = math.ceil(n_blocks * n_shards / cores) * cores // n_shards
     return n_blocks, n_shards
 
 

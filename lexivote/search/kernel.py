@@ -15,12 +15,12 @@ import numpy as np
 from lexivote.functions.sparse import SparseRows, ranges
 
 # A word joins the dense product once it links more than this share of probes and targets.
-_COMMON_SHARE = 1 / 300
+_COMMON_SHARE = 1 / 500
 _MAX_COMMON_CELLS = 1 << 23
 # Working-set limits for one step, in array elements.
 _SCORE_CELLS = 1 << 21
 _LOOKUP_CELLS = 1 << 22
-_STEP_ENTRIES = 1 << 17
+_STEP_ENTRIES = 1 << 15
 
 
 def _steps(lengths: np.ndarray) -> list[slice]:
@@ -110,7 +110,7 @@ class ProbeBlock:
     """Probes held in memory while batches of targets stream past them."""
 
     def __init__(self, probes: SparseRows, k: int, decimals: int, positive_only: bool) -> None:
-        self.probes = probes.where(probes.weights != 0)
+        self.probes = probes.without_zeros()
         self.k = k
         self.scale = 10.0**decimals
         self.positive_only = positive_only

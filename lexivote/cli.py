@@ -38,6 +38,7 @@ _JOBS = (
     streams.watch_unknown_words,
     streams.follow_page_edits,
     streams.follow_link_edits,
+    streams.export_table,
     catalogue.run_query,
 )
 
@@ -50,7 +51,8 @@ _ARGUMENTS = {
     "requests": {"help": "Parquet files of requests"},
     "edits": {"help": "Parquet files of edits"},
     "model": {"help": "folder of the saved model"},
-    "table": {"help": "folder of the table to keep up"},
+    "table": {"help": "folder of the stored table"},
+    "kind": {"help": "what the table holds", "choices": streams.TABLE_READERS},
     "store": {"help": "folder of the stored statistics"},
     "data_dir": {"help": "folder of Parquet tables"},
     "name": {"help": "one of: %(choices)s", "choices": catalogue.all_queries(), "metavar": "name"},

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lexivote.jobs.upkeep import merge_page_edits, page_table
 from lexivote.operators.dictionary import (
     DICTIONARY_SIZE,
-    idf,
     look_up,
     occurrences,
     select_dictionary,
     term_counts,
+    with_idf,
     word_statistics,
 )
 from lexivote.sources.batches import BatchTable
@@ -59,15 +59,16 @@ class WordTotals:
         version = self.totals.version()
         if version not in self.dictionaries.committed():
             chosen = select_dictionary(self.statistics(), self.size)
-            self.dictionaries.write(version, chosen.withColumn("idf", idf(self.n_lines())))
+            self.dictionaries.write(version, with_idf(chosen, self.n_lines()))
 
     def dictionary(self) -> DataFrame:
         """``(word, pos, cnt, df, idf)`` as last published."""
         return self.dictionaries.read_last()
 
     def movements(self, since: int = 0) -> DataFrame:
-        """``(word, old_pos, new_pos, cnt, df, idf)`` for the words of an earlier dictionary or of
-        the current one. A position is null where the word is absent; the figures are current.
+        """``(word, old_pos, new_pos, cnt, df, idf)`` for an earlier dictionary and the current one.
+
+        A position is null where the word is absent; the figures are current.
         """
         old = self.dictionaries.read([since]).select("word", F.col("pos").alias("old_pos"))
         new = self.dictionary().select("word", F.col("pos").alias("new_pos"), "idf")

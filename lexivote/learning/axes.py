@@ -35,7 +35,7 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
         before = np.vdot(block, block)
         block = block - (block @ basis.T) @ basis
         squares, mixes = np.linalg.eigh(block @ block.T)
-        real = squares > _NOISE * max(squares[-1], _NOISE * before)
+        real = squares > _NOISE * squares.max(initial=_NOISE * before)
         block = (mixes[:, real] / np.sqrt(squares[real])).T @ block
     return block
 

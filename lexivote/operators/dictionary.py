@@ -59,9 +59,9 @@ def build_dictionary(pages: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame
     return materialize(select_dictionary(word_counts(pages), size).select("word", "pos", "cnt"))
 
 
-def idf(n_lines: int, df: Column | str = "df") -> Column:
-    """Unsmoothed inverse document frequency; null for a word on no page."""
-    return F.log(F.try_divide(F.lit(n_lines), df))
+def with_idf(rows: DataFrame, n_lines: int) -> DataFrame:
+    """Add ``idf``, the unsmoothed inverse document frequency, to rows with a positive ``df``."""
+    return rows.withColumn("idf", F.log(n_lines / F.col("df")))
 
 
 def rank_vocabulary(counted: DataFrame) -> DataFrame:

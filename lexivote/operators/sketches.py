@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lexivote.functions.text import word_count, words
 from lexivote.operators.dictionary import (
     DICTIONARY_SIZE,
-    idf,
     look_up,
     occurrences,
     select_dictionary,
+    with_idf,
 )
 from lexivote.plans.joins import skew_join
 
@@ -67,10 +67,10 @@ def estimate_idf(summaries: DataFrame, n_lines: int, size: int = DICTIONARY_SIZE
     """``(word, pos, est_df, est_idf)`` from :func:`word_summaries`; ``pos`` is exact."""
     merged = summaries.groupBy("word").agg(
         F.sum("cnt").alias("cnt"),
-        F.least(_merged_estimate("pages"), F.sum("cnt"), F.lit(n_lines)).alias("est_df"),
+        F.least(_merged_estimate("pages"), F.sum("cnt"), F.lit(n_lines)).alias("df"),
     )
-    est_idf = idf(n_lines, "est_df").alias("est_idf")
-    return select_dictionary(merged, size).select("word", "pos", "est_df", est_idf)
+    chosen = with_idf(select_dictionary(merged, size), n_lines)
+    return chosen.select("word", "pos", "df", "idf").toDF("word", "pos", "est_df", "est_idf")
 
 
 def category_vocabulary(pages: DataFrame, links: DataFrame, dictionary: DataFrame) -> DataFrame:

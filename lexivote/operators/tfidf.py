@@ -23,9 +23,9 @@ from lexivote.operators.dictionary import (
     DICTIONARY_SIZE,
     MAX_DICTIONARY_SIZE,
     check_size,
-    idf,
     occurrences,
     select_dictionary,
+    with_idf,
     word_counts,
 )
 from lexivote.operators.vectors import from_ml, other_columns, pack, to_ml, unpack
@@ -34,6 +34,9 @@ from lexivote.plans.lineage import materialize
 from lexivote.plans.partitions import count_partitions
 from lexivote.sources.dump import Dump
 
+# Each line is a whole vector, so an id is split as soon as it is on this many.
+LINES_PER_PIECE = 1_000
+
 
 class Vectorizer:
     """Turns texts into vectors under a fixed dictionary, without any shuffle."""
@@ -103,6 +106,11 @@ class Vectorizer:
         )
 
 
+def document_frequencies(entries: DataFrame, n_lines: int) -> DataFrame:
+    """``(pos, df, idf)`` from one row for each page and position present in it."""
+    return with_idf(entries.groupBy("pos").agg(F.count("*").alias("df")), n_lines)
+
+
 def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
     """Drop the rows with empty ``counts`` and add up those that share a ``doc_id``.
 
@@ -112,7 +120,7 @@ def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
     filled = lines.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
     # The number tells copies of a line apart, so that they can be salted.
     numbered = filled.withColumn("row", F.monotonically_increasing_id())
-    hot = HotKeys.of(filled, "doc_id")
+    hot = HotKeys.of(filled, "doc_id", LINES_PER_PIECE)
     if not hot:
         # A fixed count stops Spark from merging partitions that later steps fan out again.
         numbered = numbered.repartition(max(count_partitions(lines), 1), "doc_id")
@@ -149,7 +157,7 @@ class TfidfModel:
         lines = materialize(unweighted.count(documents, "doc_id", "body"))
         n_lines = lines.count()
         counts = materialize(_merge_repeated_ids(lines, len(unweighted)))
-        frequencies = document_frequencies(from_ml(counts, "counts"), n_lines)
+        frequencies = document_frequencies(unpack(from_ml(counts, "counts")), n_lines)
         entries = unweighted.entries.join(frequencies.toArrow(), "pos")
         vectorizer = Vectorizer(spark, entries.select(["word", "pos", "cnt", "df", "idf"]))
         return cls(vectorizer, counts, n_lines)
@@ -177,12 +185,6 @@ class TfidfModel:
         return self.vectorizer.spell_out(self.counts).drop("n")
 
 
-def document_frequencies(vectors: DataFrame, n_lines: int) -> DataFrame:
-    """``(pos, df, idf)``: how many vectors hold each position, and how rare that makes it."""
-    present = vectors.select(F.explode("positions").alias("pos"))
-    return present.groupBy("pos").agg(F.count("*").alias("df")).withColumn("idf", idf(n_lines))
-
-
 def hashed_entries(pages: DataFrame, n_lines: int, width: int = DICTIONARY_SIZE) -> DataFrame:
     """``(doc_id, pos, tf, weight)`` without a dictionary: ``pos`` is a word's CRC-32 mod ``width``.
 
@@ -193,7 +195,7 @@ def hashed_entries(pages: DataFrame, n_lines: int, width: int = DICTIONARY_SIZE)
     counts = materialize(
         occurrences(pages, "doc_id").groupBy("doc_id", pos).agg(F.count("*").alias("n"))
     )
-    rarity = counts.groupBy("pos").agg(idf(n_lines, F.count("*")).alias("idf"))
+    rarity = document_frequencies(counts, n_lines)
     tf = F.col("n") / F.sum("n").over(Window.partitionBy("doc_id"))
     shares = counts.withColumn("tf", tf).join(F.broadcast(rarity), "pos")
     return shares.select("doc_id", "pos", "tf", (F.col("tf") * F.col("idf")).alias("weight"))

@@ -12,13 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS, sort_value
-from lexivote.operators.dictionary import top_terms, with_words
+from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
-from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors, unpack
-from lexivote.plans.joins import broadcast_if_few
+from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors
 from lexivote.plans.lineage import materialize
-from lexivote.plans.ranking import number_rows, rank_per_group, top_per_group
+from lexivote.plans.ranking import rank_per_group, top_per_group
 from lexivote.search.matches import match_corpus, match_texts
 from lexivote.search.spec import Search
 
@@ -125,92 +123,3 @@ class Classifier:
         """Exactly one row for each text: its winner, or a null category with 0 votes."""
         answers = winners(self.categorize(texts, key, text), key)
         return texts.select(key).join(answers, key, "left").fillna({"votes": 0})
-
-
-def categorize_by_top_term(classifier: Classifier, texts: DataFrame) -> DataFrame:
-    """Tally each text's votes as if it held only ``word``, its most frequent dictionary word."""
-    vectorizer = classifier.vectorizer
-    terms = vectorizer.spell_out(vectorizer.count(texts, "query_id", "query_text"))
-    top = top_terms(terms, "query_id").select(F.struct("query_id", "word").alias("term"), "word")
-    return classifier.categorize(top, "term", "word").select("term.*", "category", "votes", "rank")
-
-
-def weighted_page_vote(
-    model: TfidfModel, links: DataFrame, texts: DataFrame, k: int = NEIGHBOURS
-) -> DataFrame:
-    """Let each of a text's ``k`` best linked pages give its score to all of its categories.
-
-    Returns ``(query_id, category, n_pages, score, rank)``. A page may have any number of
-    categories, so a text's ranking is not assumed to fit one task.
-    """
-    members = model.vectors().join(links.select("doc_id").distinct(), "doc_id")
-    pages = match_texts(model.vectorizer.vectorize(texts), members, Search("query_id", k=k))
-    scores = materialize(
-        links.join(broadcast_if_few(materialize(pages)), "doc_id")
-        .distinct()
-        .groupBy("query_id", "category")
-        .agg(F.count("*").alias("n_pages"), F.sum("score").alias("score"))
-    )
-    order = [sort_value("score", SCORE_DECIMALS).desc(), "category"]
-    ranked = number_rows(scores, ["query_id"], order, "rank")
-    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
-
-
-def explain_winners(classifier: Classifier, texts: DataFrame) -> DataFrame:
-    """``(query_id, word, category, contribution, rank)``: the winner's score, word by word."""
-    probes = classifier.vectorizer.vectorize(texts)
-    neighbours = classifier.vector_neighbours(probes)
-    votes = neighbours.groupBy("query_id", "category").agg(
-        F.collect_list("doc_id").alias("pages"), F.min("rank").alias("best_rank")
-    )
-    won = top_per_group(votes, ["query_id"], [F.size("pages").desc(), "best_rank"], 1)
-    backers = materialize(won.select("query_id", "category", F.explode("pages").alias("doc_id")))
-
-    pages = classifier.voters.drop("ballots").join(broadcast_if_few(backers), "doc_id")
-    asked = unpack(probes).withColumnRenamed("weight", "asked")
-    shares = (
-        unpack(pages)
-        .join(asked, ["query_id", "pos"])
-        .groupBy("query_id", "category", "pos")
-        .agg(F.sum(F.col("asked") * F.col("weight")).alias("contribution"))
-        .where(F.col("contribution") > 0)
-    )
-    order = [sort_value("contribution", SCORE_DECIMALS).desc(), "word"]
-    named = with_words(shares, classifier.vectorizer.dictionary)
-    ranked = rank_per_group(named, ["query_id"], order)
-    return ranked.select("query_id", "word", "category", "contribution", "rank")
-
-
-def categorize_unlabelled(model: TfidfModel, links: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The :func:`tally` for every page that has a vector but no link, keyed by ``doc_id``."""
-    classifier = Classifier.train(model, links, k).materialized()
-    linked = links.select("doc_id").distinct()
-    unlabelled = materialize(model.vectors().join(linked, "doc_id", "left_anti"))
-    votes = tally(classifier.page_neighbours(unlabelled), "page_id")
-    return votes.withColumnRenamed("page_id", "doc_id")
-
-
-def seat_holders(classifier: Classifier, requests: DataFrame) -> DataFrame:
-    """``(doc_id, n_requests, n_seats)``: for how many distinct requests, and how often, pages vote.
-
-    The dot product favours very short pages, so a few of them can decide much of the traffic.
-    """
-    texts = requests.groupBy("query_text").agg(
-        F.struct(F.min("request_id").alias("first"), F.count("*").alias("n")).alias("asked")
-    )
-    seats = classifier.neighbours(texts, "asked").groupBy("asked", "doc_id").count()
-    return seats.groupBy("doc_id").agg(
-        F.sum("asked.n").alias("n_requests"),
-        F.sum(F.col("asked.n") * F.col("count")).alias("n_seats"),
-    )
-
-
-def compare_predictions(old: DataFrame, new: DataFrame, key: str = "query_id") -> DataFrame:
-    """Put two results of :meth:`Classifier.predict` side by side and flag changed winners."""
-
-    def side(predictions: DataFrame, name: str) -> DataFrame:
-        chosen = predictions.select(key, "category", "votes")
-        return chosen.toDF(key, f"{name}_category", f"{name}_votes")
-
-    both = side(old, "old").join(side(new, "new"), key)
-    return both.withColumn("changed", ~F.equal_null("old_category", "new_category"))

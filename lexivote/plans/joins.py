@@ -12,14 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_PIECE = 100_000
+from lexivote.plans.lineage import materialize
+
+ROWS_PER_PIECE = 10_000
+# More pieces than a cluster has tasks would only copy the other side more often.
+MAX_PIECES = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def pieces_for(n_rows: Column | str, rows_per_piece: int | None = None) -> Column:
     """Into how many pieces a key with ``n_rows`` rows is split."""
-    return F.ceil(F.try_divide(n_rows, F.lit(rows_per_piece or ROWS_PER_PIECE))).cast("int")
+    wanted = F.ceil(F.try_divide(n_rows, F.lit(rows_per_piece or ROWS_PER_PIECE)))
+    return F.least(wanted, F.lit(MAX_PIECES)).cast("int")
 
 
 def _one_piece(rows: DataFrame, pieces: Column) -> Column:
@@ -126,3 +131,14 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     Looking up a small batch then leaves a large table where it lies.
     """
     return F.broadcast(keys) if is_few(keys) else keys
+
+
+def fetch(wanted: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join narrow, distinct rows to their one row in a large table.
+
+    While they are few they are broadcast and the table stays put; otherwise hot keys are salted.
+    """
+    wanted = materialize(wanted)
+    if is_few(wanted):
+        return F.broadcast(wanted).join(table, key)
+    return skew_join(wanted, table, key)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lexivote.jobs import categorize as jobs
 from lexivote.jobs.daily import append_predictions, read_predictions
-from lexivote.operators import voting
 from lexivote.operators.categories import without_catch_alls
+from lexivote.operators.inspection import explain_winners, seat_holders
 from lexivote.operators.requests import distinct_requests
 from lexivote.operators.tfidf import TfidfModel
+from lexivote.operators.vote_rules import categorize_by_top_term, weighted_page_vote
 from lexivote.operators.voting import Classifier
 from lexivote.plans.lineage import scratch_folder
 from lexivote.plans.partitions import spread
@@ -73,7 +74,7 @@ def knn_weighted_page_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(query_id, category, n_pages, score, rank)``.
     """
     inputs = Inputs(spark, data_dir)
-    return voting.weighted_page_vote(inputs.fit_model(), inputs.links(), inputs.texts())
+    return weighted_page_vote(inputs.fit_model(), inputs.links(), inputs.texts())
 
 
 WEIGHTED_VOTES_SQL = f"""
@@ -115,7 +116,7 @@ def knn_top_term_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(query_id, category, word, votes, rank)``.
     """
     inputs = Inputs(spark, data_dir)
-    votes = voting.categorize_by_top_term(inputs.fit_classifier(), inputs.texts())
+    votes = categorize_by_top_term(inputs.fit_classifier(), inputs.texts())
     return votes.select("query_id", "category", "word", "votes", "rank")
 
 
@@ -134,7 +135,7 @@ def prediction_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``(query_id, word, category, contribution, rank)``.
     """
     inputs = Inputs(spark, data_dir)
-    return voting.explain_winners(inputs.fit_classifier(), inputs.texts())
+    return explain_winners(inputs.fit_classifier(), inputs.texts())
 
 
 WORD_CONTRIBUTIONS_SQL = f"""
@@ -154,7 +155,7 @@ def voter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     requests = distinct_requests(inputs.table("query_requests"))
-    return voting.seat_holders(inputs.fit_classifier(), requests)
+    return seat_holders(inputs.fit_classifier(), requests)
 
 
 SEAT_HOLDERS_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexivote.jobs.exports import write_dense, write_index, write_sparse
 from lexivote.jobs.reports import preview_vectors
+from lexivote.operators.dictionary import select_dictionary, term_counts, with_idf, word_statistics
 from lexivote.operators.profiles import keywords, labelled_entries
 from lexivote.operators.projection import compact_vectors
 from lexivote.operators.tfidf import hashed_entries
@@ -22,9 +23,10 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(word, pos, df, n_lines, idf)``.
     """
-    model = Inputs(spark, data_dir).fit_model()
-    n_lines = F.lit(model.n_lines).cast("long").alias("n_lines")
-    return model.dictionary.select("word", "pos", "df", n_lines, "idf")
+    dump = Inputs(spark, data_dir).dump()
+    n_lines = dump.count_lines()
+    rarities = with_idf(select_dictionary(word_statistics(term_counts(dump.pages()))), n_lines)
+    return rarities.select("word", "pos", "df", F.lit(n_lines).cast("long").alias("n_lines"), "idf")
 
 
 IDF_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -16,16 +16,18 @@ class StreamJob(ABC):
     row has to count however late it is.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Fold in batch ``number``, counted from 1. Safe to repeat after stopping at any point."""
 
+    @classmethod
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The table as it stands."""
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
+        """The job's result as it stands. Safe to call from elsewhere while the job runs."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: every ``interval`` (say ``"1 minute"``), or once for what is there."""
@@ -40,4 +42,4 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start(stream).awaitTermination()
-        return self.result()
+        return self.read(self.spark, self.path)

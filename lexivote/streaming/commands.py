@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.jobs.categorize import load_classifier
+from lexivote.jobs.upkeep import current_links, link_table, page_table
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.profiles import LabelledPages, centroid_vectors
 from lexivote.operators.tfidf import Vectorizer
+from lexivote.sources import files
 from lexivote.sources.models import SavedModel
 from lexivote.sources.replay import read_feed
+from lexivote.sources.sinks import write_table
 from lexivote.streaming.corpus import CurrentCentroids, CurrentVectors, GrowingDictionary
 from lexivote.streaming.requests import CategoryDemand, RequestAnswers, UnknownWordRate
 
+TABLE_READERS = {
+    "pages": lambda spark, path: page_table(spark, path).read(),
+    "links": lambda spark, path: current_links(link_table(spark, path)),
+    "dictionary": GrowingDictionary.read,
+    "vectors": CurrentVectors.read,
+    "centroids": CurrentCentroids.read,
+    "answers": RequestAnswers.read,
+    "demand": CategoryDemand.read,
+    "unknown-words": UnknownWordRate.read,
+}
+
 
 def follow_dump(
     spark: SparkSession,
@@ -68,3 +82,10 @@ def follow_link_edits(
     saved = SavedModel.load(spark, model)
     job = CurrentCentroids(saved.vectors, saved.links, output)
     job.start(read_feed(spark, edits, "link_edits"), interval).awaitTermination()
+
+
+def export_table(spark: SparkSession, kind: str, table: str, output: str) -> DataFrame:
+    """Save the current rows of a table that a stream or an update keeps as plain Parquet."""
+    if not files.exists(spark, table):
+        raise FileNotFoundError(f"no table at {table}")
+    return write_table(TABLE_READERS[kind](spark, table), output)

@@ -27,7 +27,7 @@ class GrowingDictionary(StreamJob):
     """Maintains the dictionary and its IDF while the lines of a dump arrive."""
 
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
-        super().__init__(path)
+        super().__init__(spark, path)
         self.words = WordTotals(spark, path, size)
         self.page_words = BatchTable(
             spark, f"{path}/page_words", "doc_id string, word string, n bigint, is_first boolean"
@@ -51,9 +51,10 @@ class GrowingDictionary(StreamJob):
         self.words.record(number, gained, dump.count_lines())
         self.words.publish()
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(word, pos, cnt, df, idf)``."""
-        return self.words.dictionary()
+        return WordTotals(spark, path).dictionary()
 
 
 class CurrentVectors(StreamJob):
@@ -61,17 +62,18 @@ class CurrentVectors(StreamJob):
 
     def __init__(self, vectorizer: Vectorizer, vectors: DataFrame, path: str) -> None:
         """Write ``vectors`` as the starting table, unless the job has run before."""
-        super().__init__(path)
+        super().__init__(vectors.sparkSession, path)
         self.vectorizer = vectorizer
-        self.table = EditedTable(
-            vectors.sparkSession,
-            f"{path}/vectors",
+        self.table = self._table(self.spark, path)
+        self.table.create(vectors)
+
+    @staticmethod
+    def _table(spark: SparkSession, path: str) -> EditedTable:
+        schema = (
             "doc_id string, positions array<int>, weights array<double>, edited_at timestamp, "
-            "edit_id bigint, deleted boolean",
-            ["doc_id"],
-            ["edited_at", "edit_id"],
+            "edit_id bigint, deleted boolean"
         )
-        self.table.create(vectors)
+        return EditedTable(spark, f"{path}/vectors", schema, ["doc_id"], ["edited_at", "edit_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
         edits = materialize(self.table.latest(check_page_edits(batch).valid))
@@ -80,9 +82,10 @@ class CurrentVectors(StreamJob):
         changed = stamps.join(vectors, "doc_id", "left")
         self.table.merge(changed.withColumn("deleted", F.isnull("positions")))
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(doc_id, pos, weight, edit_id)``; ``edit_id`` is null for untouched pages."""
-        return unpack(self.table.read()).select("doc_id", "pos", "weight", "edit_id")
+        return unpack(cls._table(spark, path).read()).select("doc_id", "pos", "weight", "edit_id")
 
 
 class CurrentCentroids(StreamJob):
@@ -93,23 +96,22 @@ class CurrentCentroids(StreamJob):
 
     def __init__(self, vectors: DataFrame, links: DataFrame, path: str) -> None:
         """Write the starting links and centroids, unless the job has run before."""
-        super().__init__(path)
-        spark = vectors.sparkSession
-        self.vectors = materialize(vectors)
-        self.links = link_table(spark, f"{path}/links")
-        self.sums = SummedTable(
-            spark,
-            f"{path}/centroids",
-            "category string, pos int, weight_sum double, n_pages bigint",
-            ["category", "pos"],
-            "n_pages",
-        )
+        super().__init__(vectors.sparkSession, path)
+        self.vectors = vectors
+        self.links = link_table(self.spark, f"{path}/links")
+        self.sums = self._sums(self.spark, path)
         self.links.create(links.distinct())
-        starting = self.links.read(version=0).select("doc_id", "category", F.lit(1).alias("sign"))
-        self.sums.create(self._sums(starting, self.vectors))
+        if not self.sums.exists():
+            starting = self.links.read().select("doc_id", "category", F.lit(1).alias("sign"))
+            self.sums.create(self._effect(starting, vectors))
+
+    @staticmethod
+    def _sums(spark: SparkSession, path: str) -> SummedTable:
+        schema = "category string, pos int, weight_sum double, n_pages bigint"
+        return SummedTable(spark, f"{path}/centroids", schema, ["category", "pos"], "n_pages")
 
     @staticmethod
-    def _sums(moves: DataFrame, vectors: DataFrame) -> DataFrame:
+    def _effect(moves: DataFrame, vectors: DataFrame) -> DataFrame:
         """What pages joining (``sign`` 1) and leaving (-1) categories do to the stored sums."""
         counted = vectors.select(
             "doc_id",
@@ -128,11 +130,12 @@ class CurrentCentroids(StreamJob):
             by_link = self.links.difference(change).groupBy("doc_id", "category")
             moves = materialize(by_link.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0))
             moved = self.vectors.join(broadcast_if_few(moves.select("doc_id")), "doc_id", "semi")
-            self.sums.add(change, self._sums(moves, moved))
+            self.sums.add(change, self._effect(moves, moved))
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(category, pos, weight, n_members)``."""
         n_members = F.max("n_pages").over(Window.partitionBy("category"))
-        sized = self.sums.read().withColumn("n_members", n_members)
+        sized = cls._sums(spark, path).read().withColumn("n_members", n_members)
         weight = (F.col("weight_sum") / F.col("n_members")).alias("weight")
         return sized.where(F.col("pos") != _SIZE_POS).select("category", "pos", weight, "n_members")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.functions.scalars import utc_date
@@ -34,13 +36,14 @@ class RequestAnswers(StreamJob):
     """Gives every request exactly one answer from a classifier fitted beforehand."""
 
     def __init__(self, classifier: Classifier, path: str) -> None:
-        super().__init__(path)
+        super().__init__(classifier.voters.sparkSession, path)
         self.classifier = classifier.materialized()
-        self.answers = BatchTable(
-            classifier.voters.sparkSession,
-            f"{path}/answers",
-            "request_id bigint, category string, votes bigint",
-        )
+        self.answers = self._answers(self.spark, path)
+
+    @staticmethod
+    def _answers(spark: SparkSession, path: str) -> BatchTable:
+        schema = "request_id bigint, category string, votes bigint"
+        return BatchTable(spark, f"{path}/answers", schema)
 
     def _winners(self, texts: DataFrame) -> DataFrame:
         return winners(self.classifier.categorize(texts), "query_id")
@@ -50,31 +53,27 @@ class RequestAnswers(StreamJob):
         answers = answer_each_text_once(requests, self._winners, "left")
         self.answers.write(number, answers.fillna({"votes": 0}))
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(request_id, category, votes)``; a null category with 0 votes if there is no answer."""
-        return self.answers.read()
+        return cls._answers(spark, path).read()
 
 
 class CategoryDemand(StreamJob):
     """Counts, for each UTC day of asking, the requests nearest to each category's centroid."""
 
     def __init__(self, vectorizer: Vectorizer, centroids: DataFrame, path: str) -> None:
-        super().__init__(path)
-        spark = centroids.sparkSession
+        super().__init__(centroids.sparkSession, path)
         self.vectorizer = vectorizer
         self.centroids = materialize(centroids)
-        self.requests = BatchTable(
-            spark,
-            f"{path}/requests",
-            "request_id bigint, asked_day date, category string, score double",
-        )
-        self.days = SummedTable(
-            spark,
-            f"{path}/days",
-            "asked_day date, category string, n_requests bigint, score_sum double",
-            ["asked_day", "category"],
-            "n_requests",
-        )
+        schema = "request_id bigint, asked_day date, category string, score double"
+        self.requests = BatchTable(self.spark, f"{path}/requests", schema)
+        self.days = self._days(self.spark, path)
+
+    @staticmethod
+    def _days(spark: SparkSession, path: str) -> SummedTable:
+        schema = "asked_day date, category string, n_requests bigint, score_sum double"
+        return SummedTable(spark, f"{path}/days", schema, ["asked_day", "category"], "n_requests")
 
     def _nearest(self, texts: DataFrame) -> DataFrame:
         search = Search("query_id", "category", k=1)
@@ -89,10 +88,11 @@ class CategoryDemand(StreamJob):
             number, by_day.agg(F.count("*").alias("n_requests"), F.sum("score").alias("score_sum"))
         )
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(asked_day, category, n_requests, mean_score)``."""
-        mean_score = (F.col("score_sum") / F.col("n_requests")).alias("mean_score")
-        return self.days.read().select(*self.days.key, "n_requests", mean_score)
+        mean_score = F.col("score_sum") / F.col("n_requests")
+        return cls._days(spark, path).read().withColumn("mean_score", mean_score).drop("score_sum")
 
 
 class UnknownWordRate(StreamJob):
@@ -108,30 +108,27 @@ class UnknownWordRate(StreamJob):
         path: str,
         length: str = "24 hours",
         slide: str = "6 hours",
-        max_delay_hours: int = 24,
+        max_delay: timedelta = timedelta(hours=24),
     ) -> None:
-        super().__init__(path)
-        spark = dictionary.sparkSession
+        super().__init__(dictionary.sparkSession, path)
         self.dictionary = dictionary
         self.window = F.window("asked_at", length, slide)
-        self.max_delay_micros = max_delay_hours * 3_600_000_000
-        self.requests = BatchTable(
-            spark,
-            f"{path}/requests",
-            "request_id bigint, asked_at timestamp, n_words bigint, n_unknown bigint",
-        )
-        self.windows = SummedTable(
-            spark,
-            f"{path}/windows",
+        self.max_delay = max_delay
+        schema = "request_id bigint, asked_at timestamp, n_words bigint, n_unknown bigint"
+        self.requests = BatchTable(self.spark, f"{path}/requests", schema)
+        self.windows = self._windows(self.spark, path)
+
+    @staticmethod
+    def _windows(spark: SparkSession, path: str) -> SummedTable:
+        schema = (
             "window_start timestamp, n_requests bigint, n_words bigint, n_unknown bigint, "
-            "n_unanswerable bigint",
-            ["window_start"],
-            "n_requests",
+            "n_unanswerable bigint"
         )
+        return SummedTable(spark, f"{path}/windows", schema, ["window_start"], "n_requests")
 
     def process(self, batch: DataFrame, number: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("asked_at")
-        in_time = batch.where(delay <= self.max_delay_micros)
+        in_time = batch.where(delay <= self.max_delay // timedelta(microseconds=1))
         requests = _first_deliveries(in_time, self.requests, "asked_at")
         self.requests.write(number, dictionary_misses(requests, self.dictionary))
         by_window = self.requests.read([number]).groupBy(self.window)
@@ -143,6 +140,8 @@ class UnknownWordRate(StreamJob):
         )
         self.windows.add(number, figures.withColumn("window_start", F.col("window.start")))
 
-    def result(self) -> DataFrame:
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(window_start, n_requests, n_words, n_unknown, n_unanswerable, unknown_share)``."""
-        return self.windows.read().withColumn("unknown_share", F.try_divide("n_unknown", "n_words"))
+        figures = cls._windows(spark, path).read()
+        return figures.withColumn("unknown_share", F.try_divide("n_unknown", "n_words"))

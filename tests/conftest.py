@@ -19,8 +19,11 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "lexivote tests",
         {
-            "spark.master": "local[3]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "6g",
+            # The tables are tiny, so the optimising compiler would cost more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC and with a clock change inside the feeds, to expose use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -197,25 +197,25 @@ def test_dump_files_count_once_as_they_come_in(spark, tmp_path):
         assert run("summarize-dump", dump, tmp_path / "store", tmp_path / f"idf_{number}") == 0
         assert run("follow-dump", dump, tmp_path / "stream") == 0
     ((word, est_df, est_idf),) = saved(tmp_path / "idf_1", "word", "est_df", "est_idf")
-    exact = GrowingDictionary(spark, str(tmp_path / "stream")).result()
+    exact = GrowingDictionary.read(spark, str(tmp_path / "stream"))
     assert (word, est_df) == ("ball", 2)
     assert rows(exact) == [("ball", 0, 3, 2, est_idf)]
 
 
 @pytest.mark.parametrize(
-    ("command", "feed", "table"),
+    ("command", "feed", "kind", "column", "expected"),
     [
-        ("answer-requests", "requests", "answers"),
-        ("count-demand", "requests", "days/changes"),
-        ("watch-unknown-words", "requests", "windows/changes"),
-        ("follow-page-edits", "page_edits", "vectors/changes"),
-        ("follow-link-edits", "link_edits", "centroids/changes"),
+        ("answer-requests", "requests", "answers", "request_id", {0, 1, 2, 3}),
+        ("count-demand", "requests", "demand", "category", {"Games", "Places"}),
+        ("watch-unknown-words", "requests", "unknown-words", "n_unknown", {0, 1}),
+        ("follow-page-edits", "page_edits", "vectors", "doc_id", {"2", "3", "4"}),
+        ("follow-link-edits", "link_edits", "centroids", "category", {"Sports", "Places"}),
     ],
 )
-def test_streams_run_from_a_saved_model(given, tmp_path, command, feed, table):
-    assert run(command, given.model, getattr(given, feed), tmp_path) == 0
-    (batch,) = (tmp_path / table).glob("batch-000001-*")
-    assert pq.read_table(batch).num_rows > 0
+def test_streams_run_from_a_saved_model(given, tmp_path, command, feed, kind, column, expected):
+    assert run(command, given.model, getattr(given, feed), tmp_path / "kept") == 0
+    assert run("export-table", kind, tmp_path / "kept", tmp_path / "plain") == 0
+    assert {value for (value,) in saved(tmp_path / "plain", column)} == expected
 
 
 def test_a_query_runs_by_name(odd_dir, tmp_path):

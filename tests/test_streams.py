@@ -68,4 +68,5 @@ def test_a_finished_batch_may_be_handed_over_again(inputs, odd_dir, tmp_path):
     requests = inputs.table("query_requests")
     for number, batch in [(1, requests), (1, requests), (2, requests.limit(0)), (3, requests)]:
         job.process(batch, number)
-    assert_same_table(job.result().toArrow(), run_sql(streams.UNKNOWN_WORD_RATE_SQL, odd_dir))
+    result = UnknownWordRate.read(inputs.spark, str(tmp_path))
+    assert_same_table(result.toArrow(), run_sql(streams.UNKNOWN_WORD_RATE_SQL, odd_dir))

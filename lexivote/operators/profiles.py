@@ -60,12 +60,10 @@ class LabelledPages:
 
 def labelled_entries(vectors: DataFrame, links: DataFrame) -> DataFrame:
     """``(doc_id, category, pos, weight)``: a page's whole vector once for each of its links."""
-    counted = links.groupBy("doc_id", "category").agg(F.count("*").alias("copies"))
-    numbered = counted.select(
-        "doc_id", "category", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-    )
+    # The number tells copies of a link apart, so that they can be salted.
+    numbered = materialize(links.withColumn("row", F.monotonically_increasing_id()))
     joined = skew_join(numbered, vectors, "doc_id", rows_per_piece=LINKS_PER_PIECE)
-    return unpack(joined.drop("copy"))
+    return unpack(joined.drop("row"))
 
 
 def centroids(entries: DataFrame) -> DataFrame:

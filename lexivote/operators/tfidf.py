@@ -149,8 +149,8 @@ class TfidfModel:
     def fit(cls, documents: DataFrame, size: int = DICTIONARY_SIZE) -> TfidfModel:
         """Fit on ``(doc_id, body)`` rows. All rows count as lines, even those that are all null.
 
-        One pass counts the words and a second turns each row into counts of the chosen ones. Only
-        word totals and whole vectors are shuffled, never a row for each page and word.
+        One pass counts the words and a second turns each row into counts of the chosen ones. What
+        is shuffled is word totals and whole vectors, and single entries only for repeated ids.
         """
         spark = documents.sparkSession
         unweighted = Vectorizer(spark, select_dictionary(word_counts(documents), size).toArrow())

@@ -34,14 +34,14 @@ def voting_pages(vectors: DataFrame, links: DataFrame, k: int) -> DataFrame:
     return vectors.join(ballots, "doc_id")
 
 
-def tally(neighbours: DataFrame, *key: str) -> DataFrame:
-    """``(*key, category, votes, best_rank, best_score, rank)``: most votes, then best place."""
-    votes = neighbours.groupBy(*key, "category").agg(
+def tally(neighbours: DataFrame, key: str) -> DataFrame:
+    """``(key, category, votes, best_rank, best_score, rank)``: most votes, then best place."""
+    votes = neighbours.groupBy(key, "category").agg(
         F.count("*").alias("votes"),
         F.min("rank").alias("best_rank"),
         F.max("score").alias("best_score"),
     )
-    return rank_per_group(votes, key, [F.desc("votes"), "best_rank"])
+    return rank_per_group(votes, [key], [F.desc("votes"), "best_rank"])
 
 
 def winners(votes: DataFrame, key: str) -> DataFrame:

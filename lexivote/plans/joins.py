@@ -28,8 +28,12 @@ def pieces_for(n_rows: Column | str, rows_per_piece: int | None = None) -> Colum
 
 
 def _one_piece(rows: DataFrame, pieces: Column) -> Column:
-    """Chosen by the row's content, so that a retried task chooses the same."""
-    return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+    """Chosen by the row's content, so that a retried task chooses the same.
+
+    Floating-point columns take no part: a sum computed again may differ in its last digit.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and kind != "vector"]
+    return F.when(pieces > 1, F.pmod(F.hash(*exact), pieces)).otherwise(0)
 
 
 def _every_piece(pieces: Column) -> Column:

@@ -43,6 +43,13 @@ def test_only_the_hot_key_is_split(spark, skewed):
     assert few.count() == 50 + 15
 
 
+def test_a_recomputed_sum_does_not_move_its_row_to_another_piece(skewed):
+    hot = HotKeys.of(skewed, "key", 20)
+    attempts = [skewed.withColumn("total", F.lit(total)) for total in (0.1 + 0.2, 0.3)]
+    first, retried = (rows(hot.salt(a, skewed, "piece")[0], "id", "piece") for a in attempts)
+    assert first == retried
+
+
 def test_both_sides_of_a_join_may_be_hot(skewed, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
     other = skewed.where("id < 150").toDF("other", "key")

@@ -120,3 +120,23 @@ def test_close_pairs_are_true_and_nearly_complete(spark, data_dir):
     assert all(cosine == pytest.approx(true[a, b]) for a, b, cosine in found)
     assert len(missed) <= math.ceil(0.05 * len(true))
     assert all(true[pair] < 0.9 for pair in missed)
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (estimates.approx_dictionary, []),
+        (estimates.approx_idf, []),
+        (estimates.approx_category_vocabulary, [("Numbers", 1, 0, 0)]),
+        (estimates.approx_page_length_quantiles, [("Numbers", 1, 0, 0, 0)]),
+        (approx_related_pages, []),
+        (compact_page_vectors, []),
+    ],
+)
+def test_a_corpus_without_words(spark, wordless_dir, query, expected):
+    assert rows(query(spark, wordless_dir)) == expected
+
+
+def test_all_zero_vectors_are_neither_close_nor_embedded(spark, weightless_dir):
+    assert rows(approx_related_pages(spark, weightless_dir), "doc_id_a", "doc_id_b") == [("3", "5")]
+    assert rows(compact_page_vectors(spark, weightless_dir), "doc_id") == [("3",), ("5",), ("6",)]

@@ -37,16 +37,16 @@ def _shortlists(targets: DataFrame, key: str, length: int) -> DataFrame:
 def _settled_candidates(probes: DataFrame, shortlists: DataFrame, search: Search) -> DataFrame:
     """For each probe that the lists settle, the listed targets that may be among its best."""
     probe, target = search.probe_key, search.target_key
-    asked = unpack(probes).withColumnRenamed("weight", "asked").where(F.col("asked") > 0)
+    asked = unpack(probes).withColumnRenamed("weight", "_asked").where(F.col("_asked") > 0)
     by_probe = Window.partitionBy(probe)
     listed = (
         skew_join(asked, shortlists, "pos", rows_per_piece=_ENTRIES_PER_PIECE)
-        .withColumn("ceiling", F.sum(F.col("asked") * F.col("cut")).over(by_probe))
-        .select(probe, "asked", "cut", "ceiling", F.inline("listed"))
+        .withColumn("ceiling", F.sum(F.col("_asked") * F.col("cut")).over(by_probe))
+        .select(probe, "_asked", "cut", "ceiling", F.inline("listed"))
     )
     bounds = search.eligible(listed).groupBy(probe, target).agg(
-        F.sum(F.col("asked") * F.col("weight")).alias("at_least"),
-        F.sum(F.col("asked") * (F.col("weight") - F.col("cut"))).alias("above_ceiling"),
+        F.sum(F.col("_asked") * F.col("weight")).alias("at_least"),
+        F.sum(F.col("_asked") * (F.col("weight") - F.col("cut"))).alias("above_ceiling"),
         F.max("ceiling").alias("ceiling"),
     )
     ranked = by_probe.orderBy(F.desc("at_least")).rowsBetween(

@@ -5,12 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _new_name() -> str:
+    return f"lexivote-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        name = f"lexivote-{uuid.uuid4().hex}"
-        folder = files.create_temporary_folder(spark, tempfile.gettempdir(), name)
+        folder = files.create_temporary_folder(spark, tempfile.gettempdir(), _new_name())
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -33,11 +39,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    name = f"lexivote-{uuid.uuid4().hex}"
-    return files.create_temporary_folder(spark, shared_folder(spark), name)
+    return files.create_temporary_folder(spark, shared_folder(spark), _new_name())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    """The shuffles behind a finished table are never read again, so Spark may drop them at once."""
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for large or wide rows whose readers prune columns."""
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` rows for the length of a ``with`` block, and then give their space back."""
+    spark = rows.sparkSession
+    with files.passing_folder(spark, shared_folder(spark), _new_name()) as folder:
+        yield _write_and_reread(rows, folder)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,6 +44,18 @@ def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Make the new folder ``name`` in ``parent`` and remove it when the ``with`` block ends."""
+    path = create_temporary_folder(spark, parent, name)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def require_new(spark: SparkSession, *paths: str) -> None:
     """Refuse output paths that exist or coincide, before any work is spent on them."""
     seen = set()

@@ -71,7 +71,7 @@ def _descent(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndar
     return direction
 
 
-def _minimize(
+def minimize(
     evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     point: np.ndarray,
     first_step: np.ndarray,
@@ -120,7 +120,7 @@ def _fit(
     if not len(start):
         return start
     first_step = 1 / (2 * _CONSTANT**2 * share * (1 - share) + 2 * penalty)
-    return _minimize(evaluate, start, first_step, 2 * penalty * _LOG_ODDS_TOLERANCE)
+    return minimize(evaluate, start, first_step, 2 * penalty * _LOG_ODDS_TOLERANCE)
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexivote.llm.chats import format_chats
+from lexivote.llm.language import LanguageFilters
+from lexivote.llm.licences import scan_licences
 from lexivote.llm.near_duplicates import near_duplicate_groups
+from lexivote.llm.neighbours import PermutationIndex
 from lexivote.llm.packing import decompose
+from lexivote.llm.personal_data import replace_personal_data
+from lexivote.llm.pieces import PieceModel
+from lexivote.llm.quality import QualityModel
 from lexivote.llm.shingles import Resemblance
 from lexivote.llm.substrings import remove_repeats
 from lexivote.plans.partitions import spread
 from lexivote.sources.tables import table_path
 
+KEY_SETTING = "spark.lexivote.surrogates.secret"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder, in at least as many partitions as there are cores."""
@@ -28,6 +37,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's ``KEY_SETTING``. The default is public, so set your own for real data."""
+    return spark.conf.get(KEY_SETTING, "lexivote")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 20 or more earlier words, and a digest of the rest."""
     cut = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -60,3 +74,46 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     return pack(read(spark, data_dir, "documents")).drop("ids")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its probability of being good, and whether it is kept."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return QualityModel.fit(docs, read(spark, data_dir, "labels")).judge(docs).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A fifth of them, and those without an id, are not learned from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = LanguageFilters.fit(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    model = PieceModel.load(tokenizer_file("piece_bpe_32k.model"))
+    encoded = model.encode(read(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", F.array_size("ids").alias("n_ids"), "round_trip", "ids")
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and what they allow."""
+    return scan_licences(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations that start no longer one, rendered for training."""
+    return format_chats(read(spark, data_dir, "conversations"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,12 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def first_true(cases: Iterable[tuple[Column, Column]]) -> Column:
+    """The value of the first ``(condition, value)`` case that holds."""
+    first, *others = cases
+    return reduce(lambda chosen, case: chosen.when(*case), others, F.when(*first))
+
+
 def identity() -> Column:
     """What tells documents apart and orders them: ``(id, tie)``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.plans.joins import HotKeys, with_group_totals
+from lexivote.plans.joins import HotKeys
 from lexivote.plans.lineage import materialize
 
 
@@ -14,20 +14,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "other"), turned)))
 
 
+def _with_lowest(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add each node's ``lowest`` neighbour. Unlike a window, this join can be split for any hub."""
+    return hubs.join(edges, materialize(edges.groupBy("node").agg(F.min("other").alias("lowest"))))
+
+
 def _shrink(edges: DataFrame) -> DataFrame:
     """One step on edges that each point from a ``node`` to a lower ``other``."""
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     hubs = HotKeys.of(_both_ways(edges), "node")
     # Every node points its higher neighbours at the lowest node it knows.
-    raised = (
-        with_group_totals(_both_ways(edges), "node", hubs, lowest=F.min(other))
+    raised = materialize(
+        _with_lowest(_both_ways(edges), hubs)
         .where(other > node)
         .select(other.alias("node"), F.least(node, lowest).alias("other"))
         .distinct()
     )
     # Every node points itself and its lower neighbours at the lowest of them.
     return (
-        with_group_totals(raised, "node", hubs, lowest=F.min(other))
+        _with_lowest(raised, hubs)
         .select(F.when(other == lowest, node).otherwise(other).alias("node"), lowest.alias("other"))
         .distinct()
     )

@@ -17,8 +17,9 @@ from lexivote.plans.lineage import materialize
 ROWS_PER_PIECE = 10_000
 # More pieces than a cluster has tasks would only copy the other side more often.
 MAX_PIECES = 20_000
-MAX_HOT_KEYS = 10_000
+MAX_LISTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64_000_000
 
 
 def pieces_for(n_rows: Column | str, rows_per_piece: int | None = None) -> Column:
@@ -27,6 +28,11 @@ def pieces_for(n_rows: Column | str, rows_per_piece: int | None = None) -> Colum
     return F.least(wanted, F.lit(MAX_PIECES)).cast("int")
 
 
+def _hashed(key: str) -> Column:
+    """As text, so that two sides agree even if their integers differ in width."""
+    return F.xxhash64(F.col(key).cast("string"))
+
+
 def _one_piece(rows: DataFrame, pieces: Column) -> Column:
     """Chosen by the row's content, so that a retried task chooses the same.
 
@@ -50,8 +56,9 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], pieces: Colu
 class HotKeys:
     """The values of ``key`` with too many rows for one task, and their numbers of pieces.
 
-    Only the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast. Any other key holds
-    less than one part in that many of the rows and is joined whole.
+    Every such key is split. Keys are listed by a 64-bit hash, so a row's size is fixed, and the
+    list is broadcast up to ``MAX_LISTED_KEYS`` rows. A longer one is joined as a stored table: one
+    row in and one row out, which adaptive execution does split.
     """
 
     key: str
@@ -61,14 +68,16 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str, rows_per_piece: int | None = None) -> HotKeys:
         """Count the rows of each key now."""
         hot = (
-            rows.groupBy(key)
+            rows.groupBy(_hashed(key).alias("_hot"))
             .agg(pieces_for(F.count("*"), rows_per_piece).alias("_pieces"))
             .where(F.col("_pieces") > 1)
-            .orderBy(F.desc("_pieces"), key)
-            .limit(MAX_HOT_KEYS)
         )
-        listed = hot.toArrow()
-        return cls(key, rows.sparkSession.createDataFrame(listed, hot.schema) if listed else None)
+        listed = hot.orderBy("_hot").limit(MAX_LISTED_KEYS + 1).toArrow()
+        if not listed:
+            return cls(key, None)
+        if len(listed) > MAX_LISTED_KEYS:
+            return cls(key, materialize(hot))
+        return cls(key, F.broadcast(rows.sparkSession.createDataFrame(listed, hot.schema)))
 
     def __bool__(self) -> bool:
         return self.pieces is not None
@@ -83,7 +92,8 @@ class HotKeys:
         if not self:
             return many, other, []
         pieces = F.col("_pieces")
-        many, other = (s.join(F.broadcast(self.pieces), self.key, "left") for s in (many, other))
+        is_listed = _hashed(self.key) == F.col("_hot")
+        many, other = (s.join(self.pieces, is_listed, "left").drop("_hot") for s in (many, other))
         scattered = many.withColumn(name, _one_piece(many, pieces)).drop("_pieces")
         copied = other.withColumn(name, _every_piece(pieces)).drop("_pieces")
         # A broadcast join would leave all pieces of a key in the task that made them.
@@ -124,9 +134,22 @@ def with_group_totals(
     return hot.join(rows, summed).select(*rows.columns, *totals)
 
 
+def _size(keys: DataFrame) -> tuple[int, int]:
+    """The rows and bytes of a table of texts and plain values."""
+    texts = (name for name, kind in keys.dtypes if kind in ("string", "binary"))
+    row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
+    n_rows, n_bytes = keys.agg(F.count("*"), F.sum(row + 8 * len(keys.columns))).first()
+    return n_rows, n_bytes or 0
+
+
+def can_broadcast(n_rows: int, n_bytes: int) -> bool:
+    """Whether a table of this size may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_KEYS and n_bytes <= MAX_BROADCAST_BYTES
+
+
 def is_few(keys: DataFrame) -> bool:
-    """Count a narrow table and say whether it is small enough to broadcast."""
-    return keys.count() <= MAX_BROADCAST_KEYS
+    """Measure a narrow table and say whether it is small enough to broadcast."""
+    return can_broadcast(*_size(keys))
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -137,6 +160,27 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_few(keys) else keys
 
 
+def among(key: str, texts: Sequence[str]) -> Column:
+    """``isin`` for thousands of texts, which that method would pass to Spark one by one."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{key}` IN ({literals})" if texts else "false")
+
+
+def with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose text ``key`` occurs in ``keys``, which is read twice.
+
+    Up to ``MAX_LISTED_KEYS`` keys become a filter of the scan, which then skips the row groups
+    without any of them. More keys are joined. The rows are the same either way.
+    """
+    wanted = keys.select(key).dropna().distinct()
+    n_rows, n_bytes = _size(wanted)
+    if not can_broadcast(n_rows, n_bytes):
+        return table.join(wanted, key, "left_semi")
+    if n_rows > MAX_LISTED_KEYS or wanted.dtypes != [(key, "string")]:
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    return table.where(among(key, wanted.toArrow()[key].to_pylist()))
+
+
 def fetch(wanted: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join narrow, distinct rows to their one row in a large table.
 

@@ -6,14 +6,17 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_held: ContextVar[ExitStack | None] = ContextVar("held", default=None)
 
 
 def _new_name() -> str:
@@ -42,8 +45,29 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.create_temporary_folder(spark, shared_folder(spark), _new_name())
 
 
+@contextmanager
+def released() -> Iterator[None]:
+    """Give back, when the ``with`` block ends, all that was materialized, stored or shared in it.
+
+    A job that runs for ever needs this, since Spark by default keeps checkpoints to the end.
+    """
+    with ExitStack() as held:
+        held.callback(_held.reset, _held.set(held))
+        yield
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a Python value whose size the caller has bounded."""
+    shared = spark.sparkContext.broadcast(value)
+    if held := _held.get():
+        held.callback(shared.destroy)
+    return shared
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
+    if _held.get():
+        return store(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -56,12 +80,15 @@ def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        if before != "true":
+            spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large or wide rows whose readers prune columns."""
+    if held := _held.get():
+        return held.enter_context(stored(rows))
     return _write_and_reread(rows, scratch_folder(rows.sparkSession))
 
 

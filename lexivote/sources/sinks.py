@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+ROWS_PER_KEYED_GROUP = 20_000
+
 
 def write_table(rows: DataFrame, path: str, rows_per_group: int | None = None) -> DataFrame:
     """Write a Parquet table and return it as saved.
@@ -17,6 +19,27 @@ def write_table(rows: DataFrame, path: str, rows_per_group: int | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_keyed(
+    rows: DataFrame, path: str, key: str, rows_per_group: int | None = None
+) -> DataFrame:
+    """Write rows that are sorted by ``key`` so that a filter on it reads little else.
+
+    Row groups are small and each has a Bloom filter of its keys, so a scan for a list of keys skips
+    the groups that hold none of them, however the keys are scattered.
+    """
+    rows_per_group = rows_per_group or ROWS_PER_KEYED_GROUP
+    options = {
+        "parquet.block.row.count.limit": rows_per_group,
+        "parquet.block.size": 4 << 20,
+        f"parquet.enable.dictionary#{key}": False,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.expected.ndv#{key}": rows_per_group,
+        f"parquet.bloom.filter.fpp#{key}": 1e-6,
+    }
+    rows.write.options(**options).parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write a report of bounded size as one sorted text file and return it as saved.
 

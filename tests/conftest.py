@@ -28,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
             # Far from UTC and with a clock change inside the feeds, to expose use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            "spark.ui.retainedStages": "100000",
             "spark.log.level": "OFF",
         },
     )
@@ -43,16 +44,22 @@ def fit_each_folder_once() -> Iterator[None]:
         yield
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A hundred lines, with fewer words than the dictionary holds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A thousand lines, with ties at the end of the dictionary."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from lexivote.operators.categories import overlaps
 from lexivote.operators.graph import connected_components
 from lexivote.plans import joins
-from lexivote.plans.joins import HotKeys, broadcast_if_few, skew_join, with_group_totals
-from lexivote.plans.lineage import scratch_folder, shared_folder
+from lexivote.plans.joins import HotKeys, broadcast_if_few, skew_join, with_group_totals, with_keys
+from lexivote.plans.lineage import materialize, released, scratch_folder, share, shared_folder
 from lexivote.plans.partitions import sum_over_batches
 from lexivote.plans.ranking import number_rows, top_overall, top_per_group
 from lexivote.queries.words import dictionary_build
+from lexivote.sources import files
 from tests.checks import physical_plan, rows
 
 
@@ -43,6 +44,14 @@ def test_only_the_hot_key_is_split(spark, skewed):
     assert few.count() == 50 + 15
 
 
+def test_more_hot_keys_than_are_broadcast_are_all_split(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 5)
+    keys, hot = spark.range(51).toDF("key"), HotKeys.of(skewed, "key", 6)
+    copies = Counter(rows(hot.salt(skewed, keys, "piece")[1], "key"))
+    assert copies == {(0,): 50} | {(key,): 2 for key in range(1, 51)}
+    assert rows(hot.join(skewed, keys)) == rows(skewed.join(keys, "key"))
+
+
 def test_a_recomputed_sum_does_not_move_its_row_to_another_piece(skewed):
     hot = HotKeys.of(skewed, "key", 20)
     attempts = [skewed.withColumn("total", F.lit(total)) for total in (0.1 + 0.2, 0.3)]
@@ -73,6 +82,33 @@ def test_broadcasts_stand_behind_a_count(spark, monkeypatch, n_rows, is_marked):
     assert (broadcast_if_few(keys) is not keys) == is_marked
 
 
+@pytest.mark.parametrize(("length", "is_marked"), [(100, True), (1000, False)])
+def test_broadcasts_stand_behind_a_size_in_bytes(spark, monkeypatch, length, is_marked):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    keys = spark.range(2).select(F.lit("x" * length).alias("name"))
+    assert (broadcast_if_few(keys) is not keys) == is_marked
+
+
+@pytest.mark.parametrize("limit", [None, "MAX_LISTED_KEYS", "MAX_BROADCAST_KEYS"])
+def test_rows_are_selected_by_any_keys_in_every_plan(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(joins, limit, 1)
+    wanted = [("",), ("${x}",), ("a'b\\",), ("é",)]
+    table = spark.createDataFrame([*wanted, ("other",), (None,)], "key string")
+    keys = spark.createDataFrame([*wanted, *wanted, (None,)], "key string")
+    assert rows(with_keys(table, keys, "key")) == wanted
+    assert rows(with_keys(table, keys.limit(0), "key")) == []
+
+
+def test_what_a_block_holds_is_released_at_its_end(spark):
+    with released():
+        kept, shared = materialize(spark.range(3)), share(spark, [1])
+        stored_files = kept.inputFiles()
+        assert kept.count() == 3 and stored_files
+    assert not any(files.exists(spark, each) for each in stored_files)
+    assert not shared._jbroadcast.isValid()
+
+
 @pytest.fixture
 def separate_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

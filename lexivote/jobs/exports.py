@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.postings import posting_blocks
 from lexivote.operators.tfidf import TfidfModel
-from lexivote.operators.vectors import dense_vectors
 from lexivote.sources import files
 from lexivote.sources.dump import Dump
-from lexivote.sources.sinks import write_table
+from lexivote.sources.sinks import write_keyed, write_table
 
 FORMS = ("sparse", "dense", "index")
 # Zeros take no room in a file, so dense row groups are limited by their size once decoded.
 _NUMBERS_PER_GROUP = 2_000_000
+# About a megabyte of postings: the least that a search reads for one word.
+BLOCKS_PER_GROUP = 512
 
 
 def write_sparse(model: TfidfModel, output: str) -> DataFrame:
@@ -24,12 +25,12 @@ def write_sparse(model: TfidfModel, output: str) -> DataFrame:
 
 def write_dense(model: TfidfModel, output: str, width: int = DICTIONARY_SIZE) -> DataFrame:
     """Write and return one ``(doc_id, vector)`` row of ``width`` numbers for each page."""
-    return write_table(dense_vectors(model.vectors(), width), output, _NUMBERS_PER_GROUP // width)
+    return write_table(model.dense_vectors(width), output, _NUMBERS_PER_GROUP // width)
 
 
 def write_index(model: TfidfModel, output: str) -> DataFrame:
     """Write and return the inverted index, sorted by word so that a filter on it skips the rest."""
-    return write_table(posting_blocks(model.entries()), output)
+    return write_keyed(posting_blocks(model.entries()), output, "word", BLOCKS_PER_GROUP)
 
 
 def export_vectors(

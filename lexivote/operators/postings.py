@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from lexivote.operators.similarity import dot_products
 from lexivote.operators.tfidf import Vectorizer
+from lexivote.plans.joins import among
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import number_rows
 from lexivote.search.spec import Search
 
 BLOCK_SIZE = 128
-# Up to this many words are named in the scan's filter; more would touch most of the index anyway.
-MAX_FILTER_WORDS = 500
 
 
 def posting_blocks(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -39,12 +38,14 @@ def posting_blocks(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 def search_index(
     index: DataFrame, vectorizer: Vectorizer, texts: DataFrame, k: int = 10
 ) -> DataFrame:
-    """``(query_id, doc_id, score, rank)`` by positive dot product, from the texts' words alone."""
+    """``(query_id, doc_id, score, rank)`` by positive dot product, from the texts' words alone.
+
+    The words, of which there are no more than the dictionary holds, become a filter of the scan.
+    It skips every row group of the written index that has no block of theirs.
+    """
     asked = materialize(vectorizer.spell_out(vectorizer.count(texts, "query_id", "query_text")))
     wanted = asked.select("word", "pos").distinct()
-    named = [row.word for row in wanted.limit(MAX_FILTER_WORDS + 1).collect()]
-    if len(named) <= MAX_FILTER_WORDS:
-        index = index.where(F.col("word").isin(named))
+    index = index.where(among("word", wanted.toArrow()["word"].to_pylist()))
     postings = index.join(F.broadcast(wanted), "word").select(
         "pos", F.inline(F.arrays_zip("doc_ids", "weights")).alias("doc_id", "weight")
     )

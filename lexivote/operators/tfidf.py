@@ -14,6 +14,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,14 +30,10 @@ from lexivote.operators.dictionary import (
     word_counts,
 )
 from lexivote.operators.vectors import from_ml, other_columns, pack, to_ml, unpack
-from lexivote.plans.joins import HotKeys, with_group_totals
-from lexivote.plans.lineage import materialize
-from lexivote.plans.partitions import count_partitions
+from lexivote.plans.joins import can_broadcast
+from lexivote.plans.lineage import materialize, store
 from lexivote.sources.dump import Dump
 
-# Each line is a whole vector, so an id is split as soon as it is on this many.
-LINES_PER_PIECE = 1_000
-
 
 class Vectorizer:
     """Turns texts into vectors under a fixed dictionary, without any shuffle."""
@@ -76,12 +73,23 @@ class Vectorizer:
         """``(key, counts)``: each row's dictionary words as a Spark ML vector, perhaps empty."""
         return self._counter.transform(texts.select(key, words(text).alias("words"))).drop("words")
 
-    def weigh(self, counted: DataFrame) -> DataFrame:
-        """Turn ``counts`` into TF-IDF vectors. Rows without a dictionary word get none."""
+    def _weighted(self, counted: DataFrame) -> DataFrame:
         rarity = Vectors.dense(self.entries["idf"].to_numpy() if len(self) else [0.0])
         shares = Normalizer(p=1.0, inputCol="counts", outputCol="tf").transform(counted)
-        weighting = ElementwiseProduct(scalingVec=rarity, inputCol="tf", outputCol="tfidf")
-        return from_ml(weighting.transform(shares).drop("counts", "tf"), "tfidf")
+        weighting = ElementwiseProduct(scalingVec=rarity, inputCol="tf", outputCol="vector")
+        return weighting.transform(shares).drop("counts", "tf")
+
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Turn ``counts`` into TF-IDF vectors. Rows without a dictionary word get none."""
+        return from_ml(self._weighted(counted), "vector")
+
+    def weigh_densely(self, counted: DataFrame, width: int) -> DataFrame:
+        """Turn ``counts`` into ``vector``, the weights as a zero-filled array of ``width``."""
+        if width < len(self):
+            raise ValueError(f"{len(self)} words do not fit a width of {width}")
+        padding = F.array_repeat(F.lit(0.0), width - len(self))
+        dense = F.slice(vector_to_array("vector"), 1, len(self))
+        return self._weighted(counted).withColumn("vector", F.concat(dense, padding))
 
     def vectorize(
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"
@@ -111,24 +119,29 @@ def document_frequencies(entries: DataFrame, n_lines: int) -> DataFrame:
     return with_idf(entries.groupBy("pos").agg(F.count("*").alias("df")), n_lines)
 
 
-def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
-    """Drop the rows with empty ``counts`` and add up those that share a ``doc_id``.
+def _as_pages(lines: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """One ``(doc_id, counts)`` row for each page of the stored lines, and the number of lines.
 
-    Nearly every id is on one row and passes through untouched. The others are summed by id and
-    position first, so even an id on most rows reaches its task as one entry for each word.
+    One aggregate over the ids alone finds those on several lines. Only their vectors are shuffled,
+    summed by id and position first, so even an id on most lines arrives as one entry for each word.
+    The other pages stay where they lie, as long as the repeated ids can be broadcast.
     """
-    filled = lines.where(F.size(F.unwrap_udt("counts")["indices"]) > 0)
-    # The number tells copies of a line apart, so that they can be salted.
-    numbered = filled.withColumn("row", F.monotonically_increasing_id())
-    hot = HotKeys.of(filled, "doc_id", LINES_PER_PIECE)
-    if not hot:
-        # A fixed count stops Spark from merging partitions that later steps fan out again.
-        numbered = numbered.repartition(max(count_partitions(lines), 1), "doc_id")
-    sized = with_group_totals(numbered, "doc_id", hot, n_rows=F.count("*"))
-    single = sized.where(F.col("n_rows") == 1).select("doc_id", "counts")
-    terms = unpack(from_ml(sized.where(F.col("n_rows") > 1), "counts"))
+    by_id = lines.groupBy("doc_id").count()
+    is_repeated = F.isnotnull("doc_id") & (F.col("count") > 1)
+    n_lines, n_repeated, n_bytes = by_id.agg(
+        F.sum("count"), F.count_if(is_repeated), F.sum(F.when(is_repeated, F.octet_length("doc_id")))
+    ).first()
+    pages = lines.where(F.isnotnull("doc_id"))
+    if not n_repeated:
+        return pages, n_lines or 0
+    repeated = by_id.where(is_repeated).select("doc_id")
+    are_few = can_broadcast(n_repeated, n_bytes)
+    mark = F.broadcast if are_few else lambda ids: ids
+    terms = unpack(from_ml(pages.join(mark(repeated), "doc_id", "left_semi"), "counts"))
     summed = terms.groupBy("doc_id", "pos").agg(F.sum("weight").alias("weight"))
-    return single.unionByName(to_ml(pack(summed, "doc_id"), "counts", width))
+    merged = store(to_ml(pack(summed, "doc_id"), "counts", width))
+    pages = pages.join(mark(merged.select("doc_id")), "doc_id", "left_anti").unionByName(merged)
+    return pages if are_few else store(pages), n_lines
 
 
 @dataclass(frozen=True)
@@ -137,7 +150,7 @@ class TfidfModel:
 
     Attributes:
         vectorizer: holds the dictionary as ``(word, pos, cnt, df, idf)``.
-        counts: materialized ``(doc_id, counts)`` for every page with a dictionary word.
+        counts: stored ``(doc_id, counts)`` for every page with a dictionary word.
         n_lines: the corpus size behind ``idf``.
     """
 
@@ -149,14 +162,15 @@ class TfidfModel:
     def fit(cls, documents: DataFrame, size: int = DICTIONARY_SIZE) -> TfidfModel:
         """Fit on ``(doc_id, body)`` rows. All rows count as lines, even those that are all null.
 
-        One pass counts the words and a second turns each row into counts of the chosen ones. What
-        is shuffled is word totals and whole vectors, and single entries only for repeated ids.
+        One pass counts the words and a second turns each row into counts of the chosen ones. Those
+        are stored once. What is shuffled is word totals, ids, and the entries of repeated ids.
         """
         spark = documents.sparkSession
         unweighted = Vectorizer(spark, select_dictionary(word_counts(documents), size).toArrow())
-        lines = materialize(unweighted.count(documents, "doc_id", "body"))
-        n_lines = lines.count()
-        counts = materialize(_merge_repeated_ids(lines, len(unweighted)))
+        counted = unweighted.count(documents, "doc_id", "body")
+        # A line without a dictionary word loses its id: it counts as a line, but not as a page.
+        page = F.when(F.size(F.unwrap_udt("counts")["indices"]) > 0, F.col("doc_id"))
+        counts, n_lines = _as_pages(store(counted.withColumn("doc_id", page)), len(unweighted))
         frequencies = document_frequencies(unpack(from_ml(counts, "counts")), n_lines)
         entries = unweighted.entries.join(frequencies.toArrow(), "pos")
         vectorizer = Vectorizer(spark, entries.select(["word", "pos", "cnt", "df", "idf"]))
@@ -180,6 +194,10 @@ class TfidfModel:
         """``(doc_id, positions, weights)``; cheap to read again, being derived row by row."""
         return self.vectorizer.weigh(self.counts)
 
+    def dense_vectors(self, width: int) -> DataFrame:
+        """``(doc_id, vector)`` with a zero-filled array of ``width`` numbers."""
+        return self.vectorizer.weigh_densely(self.counts, width)
+
     def entries(self) -> DataFrame:
         """``(doc_id, pos, word, tf, weight)`` for every dictionary word of every page."""
         return self.vectorizer.spell_out(self.counts).drop("n")

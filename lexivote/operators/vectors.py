@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -27,6 +26,11 @@ def other_columns(vectors: DataFrame) -> list[str]:
     return [name for name in vectors.columns if name not in VECTOR_COLUMNS]
 
 
+def fingerprint() -> Column:
+    """128 bits that are the same exactly for equal vectors."""
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(salt), *VECTOR_COLUMNS)) for salt in (1, 2)))
+
+
 def pack(entries: DataFrame, key: str, weight: str = "weight") -> DataFrame:
     """Gather entries, unique by key and ``pos``, into vectors."""
     entry = F.struct("pos", F.col(weight).cast("double").alias("weight"))
@@ -91,11 +95,6 @@ def score_pairs(pairs: DataFrame, left: str, right: str, name: str) -> DataFrame
     return pairs.mapInArrow(score, schema.toNullable())
 
 
-def dense_vectors(vectors: DataFrame, width: int) -> DataFrame:
-    """Replace each sparse vector by ``vector``, a zero-filled array of ``width`` numbers."""
-    return to_ml(vectors, "vector", width).withColumn("vector", vector_to_array("vector"))
-
-
 def dense_checksums(dense: DataFrame, key: str = "doc_id") -> DataFrame:
     """Describe each dense array by figures that change if an entry is lost or misplaced."""
     value, index = F.col("value"), F.col("index")

@@ -12,7 +12,6 @@ from pytest import approx
 from lexivote.operators.profiles import LabelledPages, nearest_centroids
 from lexivote.operators.similarity import cosine_search
 from lexivote.operators.tfidf import TfidfModel
-from lexivote.operators.vectors import dense_vectors
 from lexivote.operators.voting import Classifier
 from lexivote.queries.vectors import hashed_tfidf_vectors
 from lexivote.sources.dump import Dump
@@ -54,7 +53,7 @@ def test_dictionary_breaks_ties_alphabetically_and_counts_the_stray_line(model):
 
 
 def test_pages_without_a_dictionary_word_get_no_vector(model):
-    assert rows(dense_vectors(model.vectors(), 7)) == [
+    assert rows(model.dense_vectors(7)) == [
         ("1", approx([0, 0.139903947, 0, 0.972955075, 0.313190742, 0, 0])),
         ("2", approx([0, 0.139903947, 0.626381484, 0, 0.313190742, 0, 0])),
         ("3", approx([0.751657781, 0.111923158, 0, 0, 0, 0.389182030, 0])),

@@ -1,4 +1,7 @@
-"""The prediction table: every request's votes, split by the day on which it arrived."""
+"""The prediction table: every request's votes, split by the day on which it arrived.
+
+Each load is a batch of a :class:`~lexivote.sources.batches.BatchFolder` with a folder for each day.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +16,24 @@ from lexivote.jobs.categorize import load_classifier
 from lexivote.operators.requests import answer_each_text_once, distinct_requests
 from lexivote.operators.voting import NEIGHBOURS, Classifier
 from lexivote.sources import files
+from lexivote.sources.batches import BatchFolder
 from lexivote.sources.tables import read_as
 
-_SCHEMA = "request_id bigint, category string, votes bigint, rank int, received_day date"
-_COLUMNS = ("request_id", "category", "received_day", "votes", "rank")
+_SCHEMA = "request_id bigint, category string, received_day date, votes bigint, rank int"
 
 
-def read_predictions(spark: SparkSession, table: str) -> DataFrame:
-    """``(request_id, category, received_day, votes, rank)`` for all days loaded so far."""
-    return spark.read.schema(_SCHEMA).parquet(table).select(*_COLUMNS)
+def read_predictions(
+    spark: SparkSession, table: str, days: Sequence[datetime.date] | None = None
+) -> DataFrame:
+    """``(request_id, category, received_day, votes, rank)`` of some days, by default of all."""
+    wanted = None if days is None else {f"day={day}" for day in days}
+    folders = [
+        f"{load}/{name}"
+        for load in BatchFolder(spark, table).committed().values()
+        for name in files.child_names(spark, load)
+        if name.startswith("day=") and (wanted is None or name in wanted)
+    ]
+    return spark.read.schema(_SCHEMA).parquet(*folders)
 
 
 def _received_on(requests: DataFrame, days: Sequence[datetime.date] | None) -> DataFrame:
@@ -46,23 +58,18 @@ def append_predictions(
 ) -> None:
     """Append the votes for the requests received on the given UTC days, by default on all.
 
-    Only requests that the table lacks are answered, and all rows of a request go into one file. So
-    loading a day again adds nothing, and a run that stopped at any point is completed by the next.
+    Only requests that the table lacks are answered, so loading a day again adds no row. A load
+    writes into a folder of its own, which counts only once its marker exists. Whatever a stopped
+    run leaves behind is therefore never read, and the next run answers those requests.
     """
     spark = requests.sparkSession
-    due = _received_on(requests, days)
-    if files.exists(spark, table):
-        stored = read_predictions(spark, table)
-        if days is not None:
-            stored = stored.where(F.col("received_day").isin(list(days)))
-        due = due.join(stored, "request_id", "left_anti")
+    stored = read_predictions(spark, table, days)
+    due = _received_on(requests, days).join(stored, "request_id", "left_anti")
     votes = answer_each_text_once(distinct_requests(due, "received_day"), classifier.categorize)
-    (
-        votes.select(*_COLUMNS)
-        .repartitionByRange("received_day", "request_id")
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(table, mode="append", partitionBy="received_day")
-    )
+    dated = votes.select(*stored.columns, F.col("received_day").alias("day"))
+    writer = dated.hint("rebalance", "day").write.partitionBy("day")
+    loads = BatchFolder(spark, table)
+    loads.commit(loads.last_number() + 1, writer.parquet)
 
 
 def load_days(

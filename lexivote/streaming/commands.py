@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.jobs.categorize import load_classifier
+from lexivote.jobs.daily import read_predictions
 from lexivote.jobs.upkeep import current_links, link_table, page_table
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.profiles import LabelledPages, centroid_vectors
@@ -17,6 +18,7 @@ from lexivote.streaming.corpus import CurrentCentroids, CurrentVectors, GrowingD
 from lexivote.streaming.requests import CategoryDemand, RequestAnswers, UnknownWordRate
 
 TABLE_READERS = {
+    "predictions": read_predictions,
     "pages": lambda spark, path: page_table(spark, path).read(),
     "links": lambda spark, path: current_links(link_table(spark, path)),
     "dictionary": GrowingDictionary.read,

@@ -171,10 +171,14 @@ def test_days_are_appended_once_and_missing_days_are_completed(spark, given, tmp
 
     assert run(*load, "--days", first_day) == 0
     assert stored() == expected[:2]
-    untouched = listing(table / f"received_day={first_day}")
+    untouched = listing(table)
+    with stop_before_commit("predictions"), pytest.raises(Stopped):
+        run(*load)
+    assert list(table.glob(f"*/day={second_day}/*.parquet")) and stored() == expected[:2]
     assert run(*load) == run(*load, "--days", first_day, second_day) == 0
     assert stored() == expected
-    assert listing(table / f"received_day={first_day}") == untouched
+    assert set(untouched) < set(listing(table)) and len(list(table.glob(f"*/day={first_day}"))) == 1
+    assert rows(read_predictions(spark, str(table), [second_day]), "request_id") == [(3,)]
 
 
 def test_edits_reach_the_stored_tables(spark, given, tmp_path):

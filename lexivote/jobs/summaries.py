@@ -6,38 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.operators.dictionary import DICTIONARY_SIZE
-from lexivote.operators.sketches import estimate_idf, word_summaries
+from lexivote.operators.sketches import estimate_idf, merge_summaries, word_summaries
 from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.partitions import spread
-from lexivote.sources.batches import BatchTable
+from lexivote.sources.batches import BatchFolder
 from lexivote.sources.dump import parse_pages, read_lines
 from lexivote.sources.sinks import write_table
 
+_SCHEMAS = {
+    "words": "word string, cnt bigint, pages binary",
+    "files": "dump_file string, n_lines bigint",
+}
+
 
 class FileSummaries:
-    """A summary for each dump file and word. The row with a null word counts the file's lines."""
+    """One summary for each word, and beside it the list of the dump files that went in.
+
+    Every load merges its own summaries into the stored ones and commits both tables together.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "dump_file string, word string, cnt bigint, pages binary"
-        self.table = BatchTable(spark, path, schema)
+        self.loads = BatchFolder(spark, path)
 
-    def _files(self) -> DataFrame:
-        return self.table.read().where(F.isnull("word"))
+    def read(self, name: str) -> DataFrame:
+        """The ``words`` or the ``files`` after the last load."""
+        last = list(self.loads.committed().values())[-1:]
+        reader = self.loads.spark.read.schema(_SCHEMAS[name])
+        return reader.parquet(*(f"{folder}/{name}" for folder in last))
 
     def add(self, lines: DataFrame) -> None:
         """Summarise the files among ``(dump_file, line)`` rows that are not stored yet."""
-        known = broadcast_if_few(self._files().select("dump_file"))
-        words = word_summaries(
-            parse_pages(spread(lines).join(known, "dump_file", "left_anti"), "dump_file")
-        )
-        sizes = lines.groupBy("dump_file").agg(F.count("*").alias("cnt"))
-        rows = words.unionByName(sizes.join(known, "dump_file", "left_anti"), True)
-        self.table.write(self.table.last_number() + 1, rows)
+        known = broadcast_if_few(self.read("files").select("dump_file"))
+        new_pages = parse_pages(spread(lines).join(known, "dump_file", "left_anti"))
+        sizes = lines.groupBy("dump_file").agg(F.count("*").alias("n_lines"))
+        words = merge_summaries(self.read("words"), word_summaries(new_pages))
+        files = self.read("files").unionByName(sizes.join(known, "dump_file", "left_anti"))
+
+        def write(folder: str) -> None:
+            write_table(words, f"{folder}/words")
+            write_table(files, f"{folder}/files")
+
+        self.loads.commit(self.loads.last_number() + 1, write)
 
     def estimate(self, size: int = DICTIONARY_SIZE) -> DataFrame:
         """``(word, pos, est_df, est_idf)`` over all files added so far."""
-        n_lines = self._files().agg(F.sum("cnt")).first()[0] or 0
-        return estimate_idf(self.table.read().where(F.isnotnull("word")), n_lines, size)
+        n_lines = self.read("files").agg(F.sum("n_lines")).first()[0] or 0
+        return estimate_idf(self.read("words"), n_lines, size)
 
 
 def summarize_dump(

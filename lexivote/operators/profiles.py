@@ -19,7 +19,8 @@ from lexivote.operators.vectors import directions, pack, unpack
 from lexivote.plans.joins import pieces_for, salted_join, skew_join, with_group_totals
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
-from lexivote.search.matches import match_corpus, match_texts
+from lexivote.search.corpus import match_corpus
+from lexivote.search.matches import match_texts
 from lexivote.search.spec import Search
 
 # Smaller categories are too noisy to compare or to learn from.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lexivote.operators.dictionary import (
     with_idf,
 )
 from lexivote.plans.joins import skew_join
+from lexivote.plans.partitions import FAN_IN, count_partitions
 
 # Frequent-item summaries: words are dealt into groups by hash, each with its own counters.
 WORD_GROUPS = 16
@@ -29,15 +32,25 @@ def estimate_dictionary(
 ) -> DataFrame:
     """``(word, pos, est_cnt)`` in one pass, in memory that does not grow with the vocabulary.
 
-    Each task keeps a fixed number of counters (Misra and Gries, 1982). Dealing the words into
-    groups lets the tasks' summaries be merged in parallel instead of all in one place.
+    Each task keeps a fixed number of counters (Misra and Gries, 1982). The tasks' summaries meet
+    in a tree, so however many there are, no task merges more than ``FAN_IN`` for a group of words.
     """
-    group = F.pmod(F.hash("word"), F.lit(WORD_GROUPS))
-    frequent = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(size), F.lit(max(size, counters))
+    tracked = F.lit(max(size, counters))
+    group = F.pmod(F.hash("word"), F.lit(WORD_GROUPS)).alias("group")
+    summaries = (
+        occurrences(pages)
+        .select("word", group, F.spark_partition_id().alias("branch"))
+        .groupBy("group", F.floor(F.col("branch") / FAN_IN).alias("branch"))
+        .agg(F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("summary"))
     )
-    summaries = occurrences(pages).groupBy(group).agg(frequent.alias("frequent"))
-    counted = summaries.select(F.inline("frequent").alias("word", "cnt"))
+    n_branches = math.ceil(count_partitions(pages) / FAN_IN)
+    while n_branches > 1:
+        n_branches = math.ceil(n_branches / FAN_IN)
+        merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
+        parents = summaries.groupBy("group", F.floor(F.col("branch") / FAN_IN).alias("branch"))
+        summaries = parents.agg(merged.alias("summary"))
+    frequent = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(size))
+    counted = summaries.select(F.inline(frequent).alias("word", "cnt"))
     return select_dictionary(counted, size).select("word", "pos", F.col("cnt").alias("est_cnt"))
 
 
@@ -50,26 +63,29 @@ def _merged_estimate(sketch: str) -> Column:
 
 
 def word_summaries(pages: DataFrame) -> DataFrame:
-    """``(word, dump_file, cnt, pages)``: each word's occurrences and a sketch of its page ids.
+    """``(word, cnt, pages)``: each word's occurrences and a sketch of its page ids.
 
     All words are kept, because further files can bring any of them into the dictionary.
     """
     # Sketches skip empty strings, and a page id may be empty.
     hashed = pages.withColumn("page", F.xxhash64("doc_id"))
     return (
-        occurrences(hashed, "dump_file", "page")
-        .groupBy("word", "dump_file")
+        occurrences(hashed, "page")
+        .groupBy("word")
         .agg(F.count("*").alias("cnt"), _distinct_sketch(F.col("page")).alias("pages"))
     )
 
 
+def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One summary for each word of two tables of :func:`word_summaries`."""
+    by_word = first.unionByName(second).groupBy("word")
+    return by_word.agg(F.sum("cnt").alias("cnt"), F.hll_union_agg("pages").alias("pages"))
+
+
 def estimate_idf(summaries: DataFrame, n_lines: int, size: int = DICTIONARY_SIZE) -> DataFrame:
-    """``(word, pos, est_df, est_idf)`` from :func:`word_summaries`; ``pos`` is exact."""
-    merged = summaries.groupBy("word").agg(
-        F.sum("cnt").alias("cnt"),
-        F.least(_merged_estimate("pages"), F.sum("cnt"), F.lit(n_lines)).alias("df"),
-    )
-    chosen = with_idf(select_dictionary(merged, size), n_lines)
+    """``(word, pos, est_df, est_idf)`` from one summary for each word; ``pos`` is exact."""
+    df = F.least(F.hll_sketch_estimate("pages"), "cnt", F.lit(n_lines)).alias("df")
+    chosen = with_idf(select_dictionary(summaries.select("word", "cnt", df), size), n_lines)
     return chosen.select("word", "pos", "df", "idf").toDF("word", "pos", "est_df", "est_idf")
 
 

@@ -7,7 +7,7 @@ and fill any spare places.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors
-from lexivote.plans.lineage import materialize
+from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.plans.ranking import rank_per_group, top_per_group
-from lexivote.search.matches import match_corpus, match_texts
+from lexivote.search.corpus import match_corpus
+from lexivote.search.matches import match_log, match_texts
+from lexivote.search.shortlists import build_shortlists
 from lexivote.search.spec import Search
+from lexivote.sources.sinks import write_keyed
 
 NEIGHBOURS = 10
 
@@ -58,12 +61,14 @@ class Classifier:
         voters: the result of :func:`voting_pages`.
         k: how many links vote.
         cosine: compare by cosine. The plain dot product favours very short pages.
+        shortlists: each word's heaviest voters, once :meth:`prepared`.
     """
 
     vectorizer: Vectorizer
     voters: DataFrame
     k: int = NEIGHBOURS
     cosine: bool = False
+    shortlists: DataFrame | None = None
 
     @classmethod
     def train(
@@ -74,7 +79,14 @@ class Classifier:
 
     def materialized(self) -> Classifier:
         """The same classifier with its pages computed once, for repeated use."""
-        return Classifier(self.vectorizer, materialize(self.voters), self.k, self.cosine)
+        return replace(self, voters=materialize(self.voters))
+
+    def prepared(self) -> Classifier:
+        """The same classifier for many small batches, with shortlists and pages stored by id."""
+        path = f"{scratch_folder(self.voters.sparkSession)}/voters"
+        voters = write_keyed(self.voters.sortWithinPartitions("doc_id"), path, "doc_id")
+        shortlists = build_shortlists(self._scaled(voters), self._search("query_id"))
+        return replace(self, voters=voters, shortlists=materialize(shortlists))
 
     def _search(self, key: str, skip_self: bool = False) -> Search:
         decimals = COSINE_DECIMALS if self.cosine else SCORE_DECIMALS
@@ -93,7 +105,11 @@ class Classifier:
 
     def vector_neighbours(self, probes: DataFrame, key: str = "query_id") -> DataFrame:
         """``(key, rank, doc_id, category, score)``: the voting links for vectors of texts."""
-        pages = match_texts(self._scaled(probes), self._scaled(self.voters), self._search(key))
+        probes, voters, search = self._scaled(probes), self._scaled(self.voters), self._search(key)
+        if self.shortlists is None:
+            pages = match_texts(probes, voters, search)
+        else:
+            pages = match_log(materialize(probes), voters, search, shortlists=self.shortlists)
         return self._seat(pages, key)
 
     def page_neighbours(self, vectors: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ popular text makes one task larger than another.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexivote.functions.sparse import SparseRows
 from lexivote.operators.vectors import VECTOR_COLUMNS, other_columns
+from lexivote.plans.lineage import share
 from lexivote.search.kernel import ProbeBlock
 from lexivote.search.spec import Search
 
@@ -28,6 +32,7 @@ BLOCK_ENTRIES = 4_000_000
 SHARD_ENTRIES = 16_000_000
 # With fewer entries times opposite rows than this, a tile costs more to schedule than to compute.
 _MIN_TILE_WORK = 300_000_000
+_BATCH_BYTES = 16_000_000
 
 
 def measure(vectors: DataFrame) -> tuple[int, int]:
@@ -63,7 +68,7 @@ def _candidates(
 def broadcast_matches(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """Search by one pass over the targets where they lie. The caller checks the probes' size."""
     block = probes.select(search.probe_key, *VECTOR_COLUMNS).toArrow()
-    shared = probes.sparkSession.sparkContext.broadcast(block)
+    shared = share(probes.sparkSession, block)
     candidates = targets.mapInArrow(
         lambda batches: _candidates(shared.value, batches, search),
         _candidate_schema(probes, targets, search),
@@ -131,3 +136,55 @@ def tiled_matches(
         lambda batches: _search_tile(batches, search), _candidate_schema(probes, targets, search)
     )
     return search.best(candidates)
+
+
+def can_open(uris: Sequence[str]) -> bool:
+    """Whether Arrow has a client for the store of some files, as for shared disks, S3 and GCS."""
+    try:
+        return all(map(FileSystem.from_uri, uris[:1]))
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _read_targets(uris: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of some Parquet files, in batches that are large enough to be worth indexing."""
+    waiting: list[pa.RecordBatch] = []
+    for file_system, path in map(FileSystem.from_uri, uris):
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for batch in file.iter_batches(500, use_threads=False):
+                waiting.append(batch)
+                if sum(each.nbytes for each in waiting) >= _BATCH_BYTES:
+                    yield pa.concat_batches(waiting)
+                    waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _contenders(found: pa.RecordBatch, search: Search) -> pa.RecordBatch:
+    """Each probe's best rows, with one to spare for the probe itself."""
+    probe = pc.rank(found[search.probe_key], tiebreaker="dense").to_numpy()
+    level = np.rint(found["score"].to_numpy() * 10.0**search.decimals)
+    order = np.lexsort((pc.rank(found[search.target_key]).to_numpy(), -level, probe))
+    grouped = probe[order]
+    return found.take(order[np.arange(len(order)) - np.searchsorted(grouped, grouped) <= search.k])
+
+
+def streamed_matches(
+    probes: DataFrame, targets: DataFrame, search: Search, n_blocks: int
+) -> DataFrame:
+    """Search with each block of probes reading the stored ``targets`` from shared storage itself.
+
+    Probes are shuffled once, targets never, and a task returns its probes' final matches. So what
+    crosses the network is linear, and a probe's score floor holds from one batch to the next.
+    """
+    uris = sorted(targets.inputFiles())
+
+    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[pa.RecordBatch] = []
+        if block := list(batches):
+            for found in _candidates(pa.Table.from_batches(block), _read_targets(uris), search):
+                best = [_contenders(pa.concat_batches([*best, found]), search)]
+        yield from best
+
+    blocks = probes.select(search.probe_key, *VECTOR_COLUMNS).repartition(n_blocks, search.probe_key)
+    return search.best(blocks.mapInArrow(search_block, _candidate_schema(probes, targets, search)))

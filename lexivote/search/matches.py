@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lexivote.plans.lineage import materialize
-from lexivote.search.blocks import broadcast_matches, measure, plan_grid, tiled_matches
+from lexivote.search.blocks import broadcast_matches, measure
+from lexivote.search.corpus import match_corpus
 from lexivote.search.shortlists import SHORTLIST_LENGTH, shortlist_matches
 from lexivote.search.spec import Search
 
@@ -14,40 +15,37 @@ MAX_BROADCAST_PROBES = 30_000
 MAX_BROADCAST_ENTRIES = 2_000_000
 
 
-def _can_broadcast(probes: DataFrame) -> bool:
-    n_rows, n_entries = measure(probes)
+def _can_broadcast(n_rows: int, n_entries: int) -> bool:
     return n_rows <= MAX_BROADCAST_PROBES and n_entries <= MAX_BROADCAST_ENTRIES
 
 
-def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    """Search when both sides grow with the corpus. Both should be materialized."""
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    grid = plan_grid(measure(probes), measure(targets), cores)
-    return tiled_matches(probes, targets, search, grid)
-
-
 def match_batch(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    """Search for any vectors: by broadcast while the probes are few, otherwise in tiles."""
+    """Search for any vectors: by broadcast while the probes are few, otherwise in blocks."""
     probes = materialize(probes)
-    if _can_broadcast(probes):
-        return broadcast_matches(probes, targets, search)
+    n_rows, n_entries = measure(probes)
+    if _can_broadcast(n_rows, n_entries):
+        return broadcast_matches(probes, targets if n_rows else targets.limit(0), search)
     return match_corpus(probes, materialize(targets), search)
 
 
 def match_log(
-    probes: DataFrame, targets: DataFrame, search: Search, length: int = SHORTLIST_LENGTH
+    probes: DataFrame,
+    targets: DataFrame,
+    search: Search,
+    length: int = SHORTLIST_LENGTH,
+    shortlists: DataFrame | None = None,
 ) -> DataFrame:
     """Search for very many short texts. Both sides should be materialized.
 
     Shortlists settle most texts; the others get a full search, so nothing is lost.
     """
-    settled, remaining = shortlist_matches(probes, targets, search, length)
+    settled, remaining = shortlist_matches(probes, targets, search, length, shortlists)
     return settled.unionByName(match_batch(remaining, targets, search))
 
 
 def match_texts(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """Search for TF-IDF vectors of texts: by broadcast while few, otherwise by shortlists."""
     probes = materialize(probes)
-    if _can_broadcast(probes):
+    if _can_broadcast(*measure(probes)):
         return broadcast_matches(probes, targets, search)
     return match_log(probes, materialize(targets), search)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexivote.operators.vectors import VECTOR_COLUMNS, other_columns, score_pairs, unpack
-from lexivote.plans.joins import skew_join
+from lexivote.plans.joins import skew_join, with_keys
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
 from lexivote.search.spec import Search
@@ -21,12 +21,21 @@ from lexivote.search.spec import Search
 SHORTLIST_LENGTH = 100
 # A probe entry fans out into a whole shortlist, so hot words are split early.
 _ENTRIES_PER_PIECE = 20_000
+# Every probe also asks for this word, whose list holds the targets that fill places at score 0.
+_FILLER_POS = -1
 
 
-def _shortlists(targets: DataFrame, key: str, length: int) -> DataFrame:
-    """``(pos, listed, cut)`` for each word with a positive weight."""
+def build_shortlists(
+    targets: DataFrame, search: Search, length: int = SHORTLIST_LENGTH
+) -> DataFrame:
+    """``(pos, listed, cut)`` for each word with a positive weight; the dictionary bounds it."""
+    key = search.target_key
     entries = unpack(targets.select(key, *VECTOR_COLUMNS)).where(F.col("weight") > 0)
     heaviest = top_per_group(entries, ["pos"], [F.desc("weight"), key], length + 1)
+    if not search.positive_only:
+        first = targets.select(key).orderBy(key).limit(search.k + 1)
+        unweighted = {"pos": F.lit(_FILLER_POS), "weight": F.lit(0.0), "rank": F.lit(0)}
+        heaviest = heaviest.unionByName(first.withColumns(unweighted))
     is_listed = F.col("rank") <= length
     return heaviest.groupBy("pos").agg(
         F.collect_list(F.when(is_listed, F.struct(key, "weight"))).alias("listed"),
@@ -38,6 +47,8 @@ def _settled_candidates(probes: DataFrame, shortlists: DataFrame, search: Search
     """For each probe that the lists settle, the listed targets that may be among its best."""
     probe, target = search.probe_key, search.target_key
     asked = unpack(probes).withColumnRenamed("weight", "_asked").where(F.col("_asked") > 0)
+    if not search.positive_only:
+        asked = asked.union(probes.select(probe, F.lit(_FILLER_POS), F.lit(0.0)))
     by_probe = Window.partitionBy(probe)
     listed = (
         skew_join(asked, shortlists, "pos", rows_per_piece=_ENTRIES_PER_PIECE)
@@ -54,9 +65,7 @@ def _settled_candidates(probes: DataFrame, shortlists: DataFrame, search: Search
     )
     kth_best = F.coalesce(F.nth_value("at_least", search.k).over(ranked), F.lit(0.0))
     floor, ceiling = F.col("floor"), F.col("ceiling")
-    settled = floor > ceiling
-    if search.positive_only:
-        settled |= ceiling == 0
+    settled = (floor > ceiling) | (ceiling == 0)
     return (
         bounds.withColumn("floor", kth_best - 2 * 10.0**-search.decimals)
         .where(settled & (ceiling + F.col("above_ceiling") >= floor))
@@ -65,19 +74,27 @@ def _settled_candidates(probes: DataFrame, shortlists: DataFrame, search: Search
 
 
 def shortlist_matches(
-    probes: DataFrame, targets: DataFrame, search: Search, length: int = SHORTLIST_LENGTH
+    probes: DataFrame,
+    targets: DataFrame,
+    search: Search,
+    length: int = SHORTLIST_LENGTH,
+    shortlists: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Return the matches of the probes that shortlists settle, and the probes that remain.
 
-    Both inputs are read several times and should be materialized.
+    Both inputs are read several times and should be materialized. Given ready ``shortlists``, only
+    the targets that they name are read.
     """
     probe, target = search.probe_key, search.target_key
     probes = probes.select(probe, *VECTOR_COLUMNS)
     carried = other_columns(targets)
     vector = F.struct(*VECTOR_COLUMNS)
-    pairs = materialize(_settled_candidates(probes, _shortlists(targets, target, length), search))
+    if shortlists is None:
+        shortlists = build_shortlists(targets, search, length)
+    pairs = materialize(_settled_candidates(probes, shortlists, search))
+    named = with_keys(targets, pairs, target)
     # The short side is attached first, so that target vectors cross the network only once.
     asking = pairs.join(probes.select(probe, vector.alias("_probe")), probe)
-    both = skew_join(asking, targets.select(*carried, vector.alias("_target")), target)
+    both = skew_join(asking, named.select(*carried, vector.alias("_target")), target)
     scored = score_pairs(both, "_probe", "_target", "score").select(probe, *carried, "score")
     return search.best(scored), probes.join(pairs, probe, "left_anti")

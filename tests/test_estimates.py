@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lexivote.jobs.summaries import FileSummaries
+from lexivote.operators import sketches
 from lexivote.operators.sketches import estimate_dictionary
+from lexivote.plans.lineage import materialize
 from lexivote.queries import estimates
 from lexivote.queries.inputs import Inputs
 from lexivote.queries.search import approx_related_pages
 from lexivote.queries.vectors import compact_page_vectors
-from tests.checks import dense_corpus, rows
+from lexivote.search import signatures
+from tests.checks import dense_corpus, physical_plan, rows
 from tests.corpora import numbered_lines, page, write_tables
 
 
@@ -65,6 +72,29 @@ def test_the_commonest_words_survive_too_few_counters(spark, medium_dir):
     assert found.keys() >= {word for word, n in corpus.totals.items() if n > cut + 2 * error}
 
 
+def test_full_counters_merged_in_levels_are_off_by_one_occurrence_in_500_000(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "FAN_IN", 2)
+    n_single, common = 3_000_000, {f"z{'x' * n}": 10 * n for n in range(1, 41)}
+    assert n_single > 2 * sketches.WORD_GROUPS * sketches.COUNTERS_PER_GROUP
+    spelled = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("body")
+    repeats = spark.createDataFrame([(word,) for word in Counter(common).elements()], "body string")
+    estimated = estimate_dictionary(spark.range(0, n_single, 1, 4).select(spelled).union(repeats))
+    assert "approx_top_k_combine" in physical_plan(estimated)
+    found = dict(rows(estimated, "word", "est_cnt"))
+    error = math.ceil((n_single + sum(common.values())) / 500_000)
+    assert all(abs(count - common.get(word, 1)) <= error for word, count in found.items())
+    assert found.keys() >= {word for word, count in common.items() if count > 1 + 2 * error}
+
+
+def test_loads_merge_into_one_summary_for_each_word(spark, odd_dir, tmp_path):
+    lines, totals = Inputs(spark, odd_dir).table("page_lines"), dense_corpus(odd_dir).totals
+    summaries = FileSummaries(spark, str(tmp_path))
+    summaries.add(lines.where(lines.dump_file == lines.first().dump_file))
+    summaries.add(lines)
+    assert rows(summaries.read("words"), "word", "cnt") == sorted(totals.items())
+    assert rows(summaries.read("files")) == rows(lines.groupBy("dump_file").count())
+
+
 def test_document_frequencies(spark, data_dir):
     corpus = dense_corpus(data_dir)
     found = rows(estimates.approx_idf(spark, data_dir), "pos", "word", "est_df", "est_idf")
@@ -122,6 +152,34 @@ def test_close_pairs_are_true_and_nearly_complete(spark, data_dir):
     assert all(true[pair] < 0.9 for pair in missed)
 
 
+def test_ten_times_the_pages_meet_in_far_fewer_than_a_hundred_times_the_pairs(spark):
+    """Each page shares one word with a third of the others, which gives a cosine of a tenth."""
+    width, n_pairs = 20_000, []
+    for n_pages in (200, 2000):
+        words = F.array(F.col("id") % 3, *(9 * F.col("id") + own for own in range(3, 12)))
+        pages = spark.range(n_pages).select(
+            F.col("id").cast("string").alias("content"),
+            words.cast("array<int>").alias("positions"),
+            F.lit([0.1**0.5] * 10).alias("weights"),
+        )
+        hashed = materialize(signatures.hash_vectors(pages, width, signatures.N_BUCKETS, seed=0))
+        sizes = Counter(rows(signatures.uncrowded_buckets(hashed, width), "bucket")).values()
+        n_pairs.append(sum(math.comb(size, 2) for size in sizes))
+    assert n_pairs[1] < 30 * n_pairs[0]
+
+
+def test_the_candidates_of_a_hub_fetch_its_vector_in_many_pieces(spark):
+    name = F.col("id").cast("string")
+    vectors = spark.range(2000).select(
+        name.alias("content"), F.lit([1]).alias("positions"), F.lit([1.0]).alias("weights")
+    )
+    spokes = spark.range(1, 2000).select(F.lit("0").alias("content_a"), name.alias("content_b"))
+    joined = signatures.with_vectors(spokes.union(spokes.select("content_b", "content_a")), vectors)
+    for side in "ab":
+        assert re.search(rf"hashpartitioning\(content_{side}#\d+, _piece", physical_plan(joined))
+    assert joined.count() == 2 * 1999
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [

@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexivote.functions.sparse import SparseRows
-from lexivote.plans.lineage import materialize
-from lexivote.search import blocks, matches
+from lexivote.plans.lineage import materialize, store
+from lexivote.search import blocks, corpus, matches
 from lexivote.search.kernel import ProbeBlock
 from lexivote.search.shortlists import shortlist_matches
 from lexivote.search.spec import Search
-from tests.checks import rows
+from tests.checks import measured, rows
 
 
 def random_vectors(seed, n_rows, width=40, signed=False):
@@ -78,12 +78,15 @@ def test_a_task_finds_the_exact_best_targets(
 STRATEGIES = {
     "broadcast": matches.match_texts,
     "tiles": lambda *given: blocks.tiled_matches(*given, grid=(3, 2)),
+    "streamed": lambda a, b, search: blocks.streamed_matches(a, store(b), search, n_blocks=3),
+    "distinct vectors": corpus.match_corpus,
     "shortlists": lambda *given: matches.match_log(*given, length=8),
 }
 
 
 @pytest.fixture
-def tiny_arrow_batches(spark):
+def tiny_arrow_batches(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BATCH_BYTES", 1)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -111,6 +114,38 @@ def test_shortlists_settle_some_probes_and_hand_on_the_others(spark):
     assert sorted([*done, *left]) == rows(probes, "probe")
 
 
+@pytest.fixture
+def no_broadcast_joins(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("no_broadcast_joins")
+def test_shuffles_grow_with_the_corpus_and_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 4000)
+    monkeypatch.setattr(blocks, "SHARD_ENTRIES", 4000)
+    shuffled = []
+    for n_rows in (100, 1000):
+        pages = np.random.default_rng(1).random((n_rows, 40))
+        sides = table(spark, pages, "probe"), table(spark, pages, "target")
+        with measured(spark) as work:
+            found = corpus.match_corpus(*sides, Search("probe", "target")).collect()
+        assert len(found) == 10 * n_rows
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[0] < shuffled[1] < 11 * shuffled[0]
+
+
+def test_a_store_that_only_spark_reads_is_searched_in_tiles(spark, monkeypatch):
+    assert not blocks.can_open(["unheard://of/part.parquet"])
+    monkeypatch.setattr(blocks, "can_open", lambda uris: False)
+    pages = random_vectors(5, 30)
+    sides = table(spark, pages, "probe"), table(spark, pages, "target")
+    found = corpus.match_corpus(*sides, Search("probe", "target", 3, skip_self=True))
+    expected = brute_force(pages, pages, 3, positive_only=True, skip_self=True)
+    np.testing.assert_allclose(rows(found, "probe", "rank", "target", "score"), expected)
+
+
 def test_tiles_may_lack_probes_or_targets(spark):
     sides = table(spark, np.ones((1, 2)), "probe"), table(spark, np.ones((1, 2)), "target")
     found = blocks.tiled_matches(*sides, Search("probe", "target"), (2, 2))

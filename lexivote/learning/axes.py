@@ -80,6 +80,8 @@ class Axes:
             loadings = mixes[:, leading].T @ basis
             if len(before) == len(values) and np.allclose(before, values, tolerance, 0):
                 break
+        else:
+            raise RuntimeError(f"the axes did not converge in {_MAX_PASSES} passes")
         signs = np.sign(loadings[np.arange(len(loadings)), np.abs(loadings).argmax(axis=1)])
         return cls(values, loadings * signs[:, None])
 

@@ -20,6 +20,7 @@ _MIN_STEPS = 10
 _MAX_STEPS = 100
 # The fit ends once no more than this share of the pages would still change cluster.
 _SETTLED_SHARE = 0.01
+_SCHEMA = "doc_id string, cluster_id int, cosine double"
 
 
 def _first_centres(pages: DataFrame, k: int, width: int) -> np.ndarray:
@@ -51,8 +52,10 @@ def cluster_pages(
     """
     pages = materialize(directions(vectors))
     n_pages = pages.count()
+    if not n_pages:
+        return pages.sparkSession.createDataFrame([], _SCHEMA)
     assigning = means = _first_centres(pages, k, width)
-    for step in range(_MAX_STEPS if n_pages else 0):
+    for step in range(_MAX_STEPS):
         state = (means, assigning if step >= _MIN_STEPS else None)
         totals = sum_over_batches(pages, _cluster_sums, state, (len(means), width + 1))
         sums, n_moved = totals[:, :-1], totals[:, -1].sum()
@@ -60,6 +63,8 @@ def cluster_pages(
             break
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         assigning, means = means, np.divide(sums, lengths, out=means.copy(), where=lengths > 0)
+    else:
+        raise RuntimeError(f"the clusters did not converge in {_MAX_STEPS} steps")
     fitted = pages.sparkSession.sparkContext.broadcast((assigning, means))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,4 +76,4 @@ def cluster_pages(
                 {"doc_id": batch["doc_id"], "cluster_id": cluster, "cosine": cosine}
             )
 
-    return pages.mapInArrow(label, "doc_id string, cluster_id int, cosine double")
+    return pages.mapInArrow(label, _SCHEMA)

@@ -7,16 +7,21 @@ steps this reads the corpus once, as a plain aggregation, and gives the same vec
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexivote.functions.scalars import COSINE_DECIMALS
 from lexivote.functions.text import words
 from lexivote.learning.axes import Axes
-from lexivote.operators.dictionary import look_up
+from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import directions, pack
 from lexivote.plans.lineage import materialize
-from lexivote.search.matches import match_corpus
+from lexivote.search.corpus import match_corpus
 from lexivote.search.spec import Search
 
 EMBEDDING_AXES = 40
@@ -26,13 +31,29 @@ _CONTEXT_POWER = 0.75
 
 
 def nearby_counts(pages: DataFrame, dictionary: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(centre, pos, n)``: how often two dictionary positions lie within ``window`` words."""
-    line = pages.select(words("body").alias("words"))
-    placed = line.select("words", F.posexplode_outer("words").alias("index", "word"))
-    following = F.explode(F.slice("words", F.col("index") + 2, window)).alias("word")
-    firsts = look_up(placed, dictionary, "pos").select(F.col("pos").alias("first"), following)
-    low, high = F.least("first", "pos").alias("low"), F.greatest("first", "pos").alias("high")
-    pairs = look_up(firsts, dictionary, "pos").groupBy(low, high).agg(F.count("*").alias("n"))
+    """``(centre, pos, n)``: how often two dictionary positions lie within ``window`` places.
+
+    Only dictionary words take up a place, so a word among unknown ones still has company.
+    """
+    known = Vectorizer.of(dictionary).entries["word"].combine_chunks()
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pc.index_in(batch["words"].flatten(), known)
+            lines = pc.list_parent_indices(batch["words"]).filter(found.is_valid()).to_numpy()
+            pos = found.drop_null().to_numpy().astype(np.int64)
+            for gap in range(1, window + 1):
+                a, b = (side[lines[gap:] == lines[:-gap]] for side in (pos[gap:], pos[:-gap]))
+                pairs, n = np.unique(np.minimum(a, b) << 32 | np.maximum(a, b), return_counts=True)
+                low, high = (half.astype(np.int32) for half in np.divmod(pairs, 2**32))
+                yield pa.record_batch({"low": low, "high": high, "n": n})
+
+    pairs = (
+        pages.select(words("body").alias("words"))
+        .mapInArrow(count_pairs, "low int, high int, n bigint")
+        .groupBy("low", "high")
+        .agg(F.sum("n").alias("n"))
+    )
     each_end = F.explode(F.array_distinct(F.array("low", "high")))
     other = (F.col("low") + F.col("high") - F.col("centre")).alias("pos")
     return pairs.withColumn("centre", each_end).select("centre", other, "n")
@@ -66,9 +87,13 @@ def word_vectors(
     return directions(points.select("word", positions, F.col("coordinates").alias("weights")))
 
 
-def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """``(word, rank, neighbour, cosine)``: the ``k`` most similar other words of each word."""
+def nearest_words(vectors: DataFrame, dictionary: DataFrame, k: int = 10) -> DataFrame:
+    """``(word, rank, neighbour, cosine)``: the ``k`` most similar others of each dictionary word.
+
+    A word without a context or without any similar word has one row that is null but for ``word``.
+    """
     vectors = materialize(vectors)
     search = Search("word", "neighbour", k, COSINE_DECIMALS, skip_self=True)
     matches = match_corpus(vectors, vectors.withColumnRenamed("word", "neighbour"), search)
-    return matches.select("word", "rank", "neighbour", F.col("score").alias("cosine"))
+    every_word = dictionary.select("word").join(matches, "word", "left")
+    return every_word.select("word", "rank", "neighbour", F.col("score").alias("cosine"))

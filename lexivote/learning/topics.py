@@ -1,12 +1,10 @@
-"""Topics of the corpus by latent Dirichlet allocation, with Spark's online optimiser."""
+"""Topics of the corpus by latent Dirichlet allocation, fitted by variational Bayes."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,48 +13,35 @@ from lexivote.operators.tfidf import TfidfModel
 N_TOPICS = 20
 WORDS_PER_TOPIC = 5
 _STEPS = 20
-# Each step learns from a fresh random share of the pages, so the corpus is seen several times.
-_SHARE_PER_STEP = 0.2
-_MIN_PAGES_PER_STEP = 500
 # Sharper priors commit pages to topics while those are still random.
 _PAGE_PRIOR = 1.0
 _TOPIC_PRIOR = 0.2
 _SCHEMA = "doc_id string, topic_id int, share double, words array<string>"
 
 
-def _weighted_counts(corpus: TfidfModel) -> DataFrame:
-    """Word counts times relative IDF (Wilson and Chew, 2010).
-
-    The dictionary has no stop list, and unweighted, its commonest words would lead every topic.
-    """
-    rarity = corpus.vectorizer.entries["idf"].to_numpy()
-    scaling = Vectors.dense(rarity / (rarity.mean() or 1))
-    weighting = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features")
-    return weighting.transform(corpus.counts)
-
-
 def page_topics(
     corpus: TfidfModel, n_topics: int = N_TOPICS, steps: int = _STEPS, seed: int = 0
 ) -> DataFrame:
     """``(doc_id, topic_id, share, words)`` for every page with a vector and every topic.
 
-    A page's shares sum to 1, and ``words`` are the topic's heaviest words.
+    Every step reads the plain word counts of every page. A page's shares sum to 1. ``words`` are
+    the topic's words with the highest weight times IDF, since the commonest words lead every topic.
     """
-    n_pages = corpus.counts.count()
-    if not n_pages:
-        return corpus.counts.sparkSession.createDataFrame([], _SCHEMA)
-    pages = _weighted_counts(corpus)
+    pages = corpus.counts.withColumnRenamed("counts", "features")
+    if pages.isEmpty():
+        return pages.sparkSession.createDataFrame([], _SCHEMA)
     model = LDA(
         k=n_topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, max(_SHARE_PER_STEP, _MIN_PAGES_PER_STEP / n_pages)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[_PAGE_PRIOR],
         optimizeDocConcentration=False,
         topicConcentration=_TOPIC_PRIOR,
         seed=seed,
     ).fit(pages)
-    heaviest = np.argsort(-model.topicsMatrix().toArray().T)[:, :WORDS_PER_TOPIC]
+    rarity = corpus.vectorizer.entries["idf"].to_numpy()
+    heaviest = np.argsort(-model.topicsMatrix().toArray().T * rarity)[:, :WORDS_PER_TOPIC]
     words = [corpus.vectorizer.entries["word"].take(topic).to_pylist() for topic in heaviest]
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
     mixtures = model.transform(pages).select("doc_id", shares)

@@ -91,7 +91,8 @@ def page_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List ten words that are used like each dictionary word, for widening short texts.
 
-    Returns ``(word, rank, neighbour, cosine)``.
+    Returns ``(word, rank, neighbour, cosine)``; a word that is like no other has a null neighbour.
     """
     inputs = Inputs(spark, data_dir)
-    return nearest_words(word_vectors(inputs.pages(), inputs.fit_dictionary()))
+    dictionary = inputs.fit_dictionary()
+    return nearest_words(word_vectors(inputs.pages(), dictionary), dictionary)

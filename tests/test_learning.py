@@ -10,11 +10,14 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
+from lexivote.learning import axes as latent_axes
+from lexivote.learning import clusters
 from lexivote.queries import learning
 from tests.checks import dense_corpus, rows
 from tests.corpora import numbered_lines, page, write_tables
 
 N_SUBJECTS = 6
+PAGES_PER_SUBJECT = 450
 
 
 @pytest.fixture(params=["odd_dir", "weightless_dir", "medium_dir"])
@@ -27,7 +30,7 @@ def planted_dir(tmp_path_factory):
     """Pages whose id, like most of their words, starts with the letter of their subject."""
     dice = random.Random(3)
     lines = ["stray", page("wordless", "123")]
-    for subject, number in product(ascii_lowercase[:N_SUBJECTS], range(50)):
+    for subject, number in product(ascii_lowercase[:N_SUBJECTS], range(PAGES_PER_SUBJECT)):
         vocabulary = [subject + letter for letter in ascii_lowercase] + ["the", "of"] * 3
         lines.append(page(f"{subject}{number}", " ".join(dice.choices(vocabulary, k=60))))
     return write_tables(tmp_path_factory.mktemp("planted"), {"page_lines": numbered_lines(lines)})
@@ -119,7 +122,7 @@ def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, data_dir
 def test_topics_separate_the_planted_subjects(spark, planted_dir):
     found = learning.page_topic_model(spark, planted_dir).toArrow().to_pandas()
     shares = found.pivot(index="doc_id", columns="topic_id", values="share")
-    assert shares.shape == (N_SUBJECTS * 50, 20)
+    assert shares.shape == (N_SUBJECTS * PAGES_PER_SUBJECT, 20)
     np.testing.assert_allclose(shares.sum(axis=1), 1)
     leading = found.loc[found.groupby("doc_id").share.idxmax()]
     subjects = [Counter(word[0] for word in words).most_common(1)[0][0] for words in leading.words]
@@ -135,6 +138,31 @@ def test_nearest_words_share_the_planted_subject(spark, planted_dir):
     assert np.mean(alike) >= 0.95
 
 
+@pytest.mark.parametrize("data_dir", ["weightless_dir", "medium_dir"], indirect=True)
+def test_every_dictionary_word_is_listed_with_its_nearest_words(spark, data_dir):
+    found = learning.word_embedding_neighbours(spark, data_dir).select("word").distinct()
+    assert [word for (word,) in rows(found)] == sorted(dense_corpus(data_dir).words)
+
+
+def test_a_word_that_never_has_company_gets_a_null_neighbour(spark, tmp_path):
+    lines = numbered_lines([page(1, "hermit"), page(2, "a b c a d c e b")])
+    found = learning.word_embedding_neighbours(spark, write_tables(tmp_path, {"page_lines": lines}))
+    assert rows(found.where("word = 'hermit'")) == [("hermit", None, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "limit"),
+    [
+        (learning.page_clusters, clusters, "_MAX_STEPS"),
+        (learning.latent_word_axes, latent_axes, "_MAX_PASSES"),
+    ],
+)
+def test_an_unconverged_model_is_refused(spark, planted_dir, monkeypatch, query, module, limit):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, planted_dir)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -24,42 +24,50 @@ from lexivote.sources.tables import read_as
 class WordTotals:
     """Stored ``cnt`` and ``df`` of every word, and the dictionary that follows from them.
 
-    All words are kept, because any of them may still enter the dictionary. The line count is stored
-    as the ``cnt`` of the null word, so it changes in the same commit as the words do.
+    All words are kept, because any of them may still enter the dictionary. The line count after
+    each change is stored first and counts only with that change of the words.
     """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
         self.size = size
-        self.totals = SummedTable(
-            spark, f"{path}/words", "word string, cnt bigint, df bigint", ["word"], "cnt"
-        )
+        schema = "word string, cnt bigint, df bigint"
+        self.totals = SummedTable(spark, f"{path}/words", schema, ["word"], "cnt", by="word")
+        self.lines = BatchTable(spark, f"{path}/lines", "n_lines bigint")
         self.dictionaries = BatchTable(
             spark, f"{path}/dictionary", "word string, pos int, cnt bigint, df bigint, idf double"
         )
 
     def record(self, number: int, statistics: DataFrame, n_lines: int) -> None:
         """Add ``(word, cnt, df)`` rows and lines as change ``number``; 0 is the starting state."""
-        lines = statistics.sparkSession.range(0, 1, 1, 1).select(F.lit(n_lines).alias("cnt"))
-        rows = statistics.unionByName(lines, allowMissingColumns=True)
+        total = F.lit(self._lines_after(number - 1) + n_lines).alias("n_lines")
+        self.lines.write(number, statistics.sparkSession.range(0, 1, 1, 1).select(total))
         if number == 0:
-            self.totals.create(rows)
+            self.totals.create(statistics)
         else:
-            self.totals.add(number, rows)
+            self.totals.add(number, statistics)
 
     def statistics(self) -> DataFrame:
         """The current ``(word, cnt, df)`` of every word in the corpus."""
-        return self.totals.read().where(F.isnotnull("word"))
+        return self.totals.read()
 
-    def n_lines(self) -> int:
-        """The current number of lines."""
-        return self.totals.read().where(F.isnull("word")).agg(F.sum("cnt")).first()[0] or 0
+    def _lines_after(self, number: int) -> int:
+        return self.lines.read([number]).first()[0] if number in self.lines.committed() else 0
 
-    def publish(self) -> None:
-        """Write the dictionary of the current totals, unless that has been done."""
+    def _publish(self, candidates: DataFrame) -> None:
         version = self.totals.version()
         if version not in self.dictionaries.committed():
-            chosen = select_dictionary(self.statistics(), self.size)
-            self.dictionaries.write(version, with_idf(chosen, self.n_lines()))
+            chosen = select_dictionary(candidates, self.size)
+            self.dictionaries.write(version, with_idf(chosen, self._lines_after(version)))
+
+    def publish(self) -> None:
+        """Write the dictionary of the current totals, unless that has been done."""
+        self._publish(self.statistics())
+
+    def publish_growth(self) -> None:
+        """:meth:`publish` after one change that lowered no count; only its own words can enter."""
+        gained = self.totals.changes.read_last()
+        untouched = self.dictionary().join(gained, "word", "left_anti").drop("pos", "idf")
+        self._publish(self.totals.look_up(gained).unionByName(untouched))
 
     def dictionary(self) -> DataFrame:
         """``(word, pos, cnt, df, idf)`` as last published."""

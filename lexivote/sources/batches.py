@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexivote.sources import files
+from lexivote.sources.sinks import write_keyed
 
 _ATTEMPT = re.compile(r"batch-(\d+)-[0-9a-f]+")
 
@@ -46,16 +47,21 @@ class BatchFolder:
 
 
 class BatchTable(BatchFolder):
-    """Batches of Parquet rows with one schema."""
+    """Batches of Parquet rows with one schema, laid out for looking rows up ``by`` a column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str | None = None) -> None:
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self.by = by
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number``. Writing a finished batch again does nothing."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self.commit(number, typed.write.parquet)
+        if self.by:
+            ordered = typed.hint("rebalance", self.by).sortWithinPartitions(self.by)
+            self.commit(number, lambda folder: write_keyed(ordered, folder, self.by))
+        else:
+            self.commit(number, typed.write.parquet)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexivote.plans.joins import broadcast_if_few
+from lexivote.plans.joins import broadcast_if_few, with_keys
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
 from lexivote.sources.batches import BatchTable
@@ -24,10 +24,10 @@ MAX_PENDING_BATCHES = 64
 class ChangingTable(ABC):
     """Snapshot ``n`` holds the table after change ``n``; snapshot 0 holds its starting rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str | None = None) -> None:
         self.path = path
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, by)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, by)
 
     @abstractmethod
     def _fold(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -61,6 +61,22 @@ class ChangingTable(ABC):
         rows = self.snapshots.read(snapshot)
         return self._fold(rows, self.changes.read(pending)) if pending else rows
 
+    def _history(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Every stored row, superseded or not, with one of the ``keys`` in the column ``by``.
+
+        ``_changed`` tells the rows of changes from those of the snapshot.
+        """
+        snapshot, pending = self._parts(version)
+        start = self.snapshots.read(snapshot).withColumn("_changed", F.lit(False))
+        since = self.changes.read(pending).withColumn("_changed", F.lit(True))
+        return with_keys(start.unionByName(since), keys, self.changes.by)
+
+    def look_up(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with one of the ``keys`` in the column ``by``, without reading the others."""
+        rows = self._history(keys, version)
+        sides = (rows.where(F.col("_changed") == side).drop("_changed") for side in (False, True))
+        return self._fold(*sides)
+
     def _record(self, number: int, rows: DataFrame) -> None:
         self.changes.write(number, rows)
         _, pending = self._parts()
@@ -72,9 +88,15 @@ class SummedTable(ChangingTable):
     """Totals by key. Changes are added to them, and a key whose ``support`` falls to 0 is gone."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], support: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        support: str,
+        by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, by)
         self.key = list(key)
         self.support = support
 
@@ -102,7 +124,7 @@ class EditedTable(ChangingTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, by=key[0])
         self.key = list(key)
         self.order = list(order)
 
@@ -119,12 +141,6 @@ class EditedTable(ChangingTable):
         edited = broadcast_if_few(changes.select(*self.key))
         return snapshot.join(edited, self.key, "left_anti").unionByName(self.latest(changes))
 
-    def _history(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """Every stored row of the given keys, superseded or not, from one scan."""
-        snapshot, pending = self._parts(version)
-        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(pending))
-        return rows.join(broadcast_if_few(keys.select(*self.key)), self.key, "left_semi")
-
     def merge(self, edits: DataFrame) -> None:
         """Store the edits that are newer than all stored for their key; often that is none."""
         if not self.exists():
@@ -148,7 +164,7 @@ class EditedTable(ChangingTable):
     def difference(self, number: int) -> DataFrame:
         """What change ``number`` did: the rows it removed, with ``sign`` -1, and added, with 1."""
         change = self.changes.read([number])
-        keys = broadcast_if_few(change.select(*self.key))
-        removed = self.read(number - 1).join(keys, self.key, "left_semi")
+        before = self.look_up(change, number - 1).where(~F.col("deleted")).drop("deleted")
+        removed = before.join(change, self.key, "left_semi")
         added = change.where(~F.col("deleted")).drop("deleted")
         return removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lexivote.plans.lineage import released
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables under ``path``.
@@ -29,11 +31,15 @@ class StreamJob(ABC):
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """The job's result as it stands. Safe to call from elsewhere while the job runs."""
 
+    def _process_and_release(self, batch: DataFrame, index: int) -> None:
+        with released():
+            self.process(batch, index + 1)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: every ``interval`` (say ``"1 minute"``), or once for what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, index: self.process(batch, index + 1))
+            stream.writeStream.foreachBatch(self._process_and_release)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**trigger)
             .start()

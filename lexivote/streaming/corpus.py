@@ -12,11 +12,11 @@ from lexivote.operators.edits import check_link_edits, check_page_edits
 from lexivote.operators.profiles import LINKS_PER_PIECE
 from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import unpack
-from lexivote.plans.joins import broadcast_if_few, skew_join
+from lexivote.plans.joins import skew_join, with_keys
 from lexivote.plans.lineage import materialize
 from lexivote.sources.batches import BatchTable
 from lexivote.sources.changing import EditedTable, SummedTable
-from lexivote.sources.dump import Dump, parse_pages
+from lexivote.sources.dump import Dump
 from lexivote.streaming.base import StreamJob
 
 # Every member also counts at this position, so a category's size is committed with its sums.
@@ -24,32 +24,29 @@ _SIZE_POS = -1
 
 
 class GrowingDictionary(StreamJob):
-    """Maintains the dictionary and its IDF while the lines of a dump arrive."""
+    """Maintains the dictionary and its IDF while the lines of a dump arrive.
+
+    A batch looks up the earlier words of its own pages and the totals of its own words, no others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
         super().__init__(spark, path)
         self.words = WordTotals(spark, path, size)
-        self.page_words = BatchTable(
-            spark, f"{path}/page_words", "doc_id string, word string, n bigint, is_first boolean"
-        )
-
-    def _count_words(self, dump: Dump) -> DataFrame:
-        """Term counts, marking the words that no earlier line of the same page had."""
-        counts = term_counts(dump.pages())
-        if not self.page_words.committed():
-            return counts.withColumn("is_first", F.lit(True))
-        ids = broadcast_if_few(parse_pages(dump.lines).select("doc_id"))
-        earlier = self.page_words.read().where("is_first").join(ids, "doc_id", "left_semi")
-        marked = counts.join(earlier.drop("n"), ["doc_id", "word"], "left")
-        return marked.withColumn("is_first", F.isnull("is_first"))
+        schema, key = "doc_id string, word string, n bigint", ["doc_id", "word"]
+        self.page_words = SummedTable(spark, f"{path}/page_words", schema, key, "n", by="doc_id")
 
     def process(self, batch: DataFrame, number: int) -> None:
         dump = Dump(batch)
-        self.page_words.write(number, self._count_words(dump))
-        by_word = self.page_words.read([number]).groupBy("word")
-        gained = by_word.agg(F.sum("n").alias("cnt"), F.count_if("is_first").alias("df"))
+        self.page_words.add(number, term_counts(dump.pages()))
+        counts = self.page_words.changes.read([number])
+        earlier = self.page_words.look_up(counts, number - 1).withColumnRenamed("n", "before")
+        gained = (
+            counts.join(earlier, self.page_words.key, "left")
+            .groupBy("word")
+            .agg(F.sum("n").alias("cnt"), F.count_if(F.isnull("before")).alias("df"))
+        )
         self.words.record(number, gained, dump.count_lines())
-        self.words.publish()
+        self.words.publish_growth()
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
@@ -95,9 +92,11 @@ class CurrentCentroids(StreamJob):
     """
 
     def __init__(self, vectors: DataFrame, links: DataFrame, path: str) -> None:
-        """Write the starting links and centroids, unless the job has run before."""
+        """Write the vectors and the starting links and centroids, unless the job has run before."""
         super().__init__(vectors.sparkSession, path)
-        self.vectors = vectors
+        schema = "doc_id string, positions array<int>, weights array<double>"
+        self.vectors = BatchTable(self.spark, f"{path}/vectors", schema, by="doc_id")
+        self.vectors.write(0, vectors)
         self.links = link_table(self.spark, f"{path}/links")
         self.sums = self._sums(self.spark, path)
         self.links.create(links.distinct())
@@ -129,7 +128,7 @@ class CurrentCentroids(StreamJob):
         for change in range(self.sums.version() + 1, self.links.version() + 1):
             by_link = self.links.difference(change).groupBy("doc_id", "category")
             moves = materialize(by_link.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0))
-            moved = self.vectors.join(broadcast_if_few(moves.select("doc_id")), "doc_id", "semi")
+            moved = with_keys(self.vectors.read(), moves, "doc_id")
             self.sums.add(change, self._effect(moves, moved))
 
     @classmethod

@@ -33,11 +33,14 @@ def _first_deliveries(batch: DataFrame, handled: BatchTable, *columns: str) -> D
 
 
 class RequestAnswers(StreamJob):
-    """Gives every request exactly one answer from a classifier fitted beforehand."""
+    """Gives every request exactly one answer from a classifier fitted beforehand.
+
+    Its shortlists are built once, so a batch reads the pages that they name and not the corpus.
+    """
 
     def __init__(self, classifier: Classifier, path: str) -> None:
         super().__init__(classifier.voters.sparkSession, path)
-        self.classifier = classifier.materialized()
+        self.classifier = classifier.prepared()
         self.answers = self._answers(self.spark, path)
 
     @staticmethod

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,18 @@ from lexivote.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_held: ContextVar[ExitStack | None] = ContextVar("held", default=None)
+
+
+class _Scope(threading.local):
+    """What this thread's ``released`` block holds. Code that is sent to tasks gets an empty one."""
+
+    held: ExitStack | None = None
+
+    def __reduce__(self) -> tuple:
+        return _Scope, ()
+
+
+_scope = _Scope()
 
 
 def _new_name() -> str:
@@ -52,21 +63,22 @@ def released() -> Iterator[None]:
     A job that runs for ever needs this, since Spark by default keeps checkpoints to the end.
     """
     with ExitStack() as held:
-        held.callback(_held.reset, _held.set(held))
+        held.callback(setattr, _scope, "held", _scope.held)
+        _scope.held = held
         yield
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a Python value whose size the caller has bounded."""
     shared = spark.sparkContext.broadcast(value)
-    if held := _held.get():
-        held.callback(shared.destroy)
+    if _scope.held:
+        _scope.held.callback(shared.destroy)
     return shared
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
-    if _held.get():
+    if _scope.held:
         return store(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
@@ -87,8 +99,8 @@ def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large or wide rows whose readers prune columns."""
-    if held := _held.get():
-        return held.enter_context(stored(rows))
+    if _scope.held:
+        return _scope.held.enter_context(stored(rows))
     return _write_and_reread(rows, scratch_folder(rows.sparkSession))
 
 

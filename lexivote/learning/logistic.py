@@ -76,6 +76,7 @@ def minimize(
     point: np.ndarray,
     first_step: np.ndarray,
     tolerance: float,
+    max_passes: int = _MAX_PASSES,
 ) -> np.ndarray:
     """Minimise one convex function for each row of ``point``, with one evaluation in each step.
 
@@ -84,7 +85,7 @@ def minimize(
     loss, gradient = evaluate(point)
     history: deque = deque(maxlen=_MEMORY)
     scale, length = first_step, np.ones_like(loss)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         if np.linalg.norm(gradient, axis=1).max() <= tolerance:
             return point
         move = length * _descent(gradient, history, scale)
@@ -100,7 +101,7 @@ def minimize(
         loss = np.where(better, trial_loss, loss)
         gradient = np.where(better, trial_gradient, gradient)
         length = np.where(better, 1.0, length / 2)
-    raise RuntimeError(f"logistic regression did not converge in {_MAX_PASSES} passes")
+    raise RuntimeError(f"logistic regression did not converge in {max_passes} passes")
 
 
 def _fit(

@@ -94,7 +94,8 @@ def _regress(features: SparseRows, targets: np.ndarray, width: int, penalty: flo
         gradient = features.combine((_logistic(margins) - targets) / len(targets), width)
         return loss + penalty / 2 * (weights**2).sum(), gradient + penalty * weights
 
-    return minimize(evaluate, np.zeros((1, width)), np.ones((1, 1)), tolerance=5e-5)[0]
+    start = np.zeros((1, width))
+    return minimize(evaluate, start, np.ones((1, 1)), tolerance=5e-5, max_passes=2000)[0]
 
 
 def _averaged_weights(training: DataFrame, penalty: float) -> np.ndarray:

@@ -79,7 +79,9 @@ def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its probability of being good, and whether it is kept."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return QualityModel.fit(docs, read(spark, data_dir, "labels")).judge(docs).drop("text")
+    judged = QualityModel.fit(docs, read(spark, data_dir, "labels")).judge(docs)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ blocks, and each visit returns ``k`` rows for a query.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ from lexivote.llm.rows import Columns, expand
 from lexivote.plans.lineage import store
 from lexivote.plans.ranking import top_per_group
 
+DEPTH = 200
+
 _BLOCK_ROWS = 512
 _TWIN_COSINE = 0.95
 _MEMBERS = "ids array<bigint>, vectors array<double>"
@@ -149,7 +152,7 @@ class PermutationIndex:
         shards = _dealt(vectors, n_shards).groupBy("group").applyInArrow(post, schema)
         return cls(pivots, prefix, n_shards, store(shards))
 
-    def search(self, rows: DataFrame, k: int, depth: int = 200) -> DataFrame:
+    def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
 
         In each shard, the first ``depth`` vectors by footrule and all that tie with them are
@@ -177,3 +180,14 @@ class PermutationIndex:
         found = expand(visits, visit, "query_id bigint, vec_id bigint, score double", n_bytes=1)
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def recall(self, rows: DataFrame, k: int, depth: int = DEPTH) -> float:
+        """The share of the true ``k`` nearest that :meth:`search` finds, or 1 if there are none.
+
+        It scores every vector for comparison, so run it on a few queries to choose a ``depth``.
+        """
+        pair = ["query_id", "vec_id"]
+        found = self.search(rows, k, depth).select(*pair, F.lit(1).alias("hit"))
+        judged = self.search(rows, k, sys.maxsize).join(found, pair, "left")
+        n_hits, n_true = judged.agg(F.count("hit"), F.count("*")).first()
+        return n_hits / n_true if n_true else 1.0

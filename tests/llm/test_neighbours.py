@@ -35,6 +35,14 @@ def test_recall_of_the_query(spark, medium_dir):
     assert recall(found, table(medium_dir, "embeddings", "vec_id", "embedding")) >= 0.95
 
 
+def test_the_index_measures_its_own_recall(spark, medium_dir):
+    frame = queries.read(spark, medium_dir, "embeddings")
+    index, asked = PermutationIndex.build(frame), frame.where("vec_id % 50 = 0")
+    shallow = index.search(asked, k=5, depth=5).collect()
+    true = recall(shallow, table(medium_dir, "embeddings", "vec_id", "embedding"))
+    assert index.recall(asked, k=5, depth=5) == true < 1
+
+
 def test_recall_over_several_shards_when_a_third_of_the_vectors_crowd_together(spark):
     vectors = np.random.default_rng(1).normal(size=(12_000, 64))
     vectors[::3] = vectors[0] + vectors[::3] * 0.05

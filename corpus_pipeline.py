@@ -7,17 +7,24 @@ a lost executor costs only its running tasks. An empty table passes through ever
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.llm import queries
 from lexivote.llm.language import LanguageFilters
 from lexivote.llm.near_duplicates import drop_near_duplicates
+from lexivote.llm.packing import write_buckets
 from lexivote.llm.personal_data import replace_personal_data
 from lexivote.llm.substrings import remove_repeats
 from lexivote.plans.lineage import store
+from lexivote.session import build_session
+from lexivote.sources import files
 
-MIN_LANGUAGE_SCORE = 0.25
+# A text is in a language if at least half of its n-grams are.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -86,3 +93,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder and save the sequences, with a folder for each length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    given = parser.parse_args(arguments)
+    spark = build_session("lexivote corpus pipeline")
+    files.require_new(spark, given.output)
+    write_buckets(run(spark, given.data_dir), given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from lexivote.llm.__main__ import main
 from tests.llm.samples import keeps_clashes, prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -51,7 +52,13 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_a_whole_run_packs_most_documents_completely(spark, small_dir):
-    sequences = corpus_pipeline.run(spark, small_dir)
+def test_a_whole_run_packs_most_documents_completely(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, str(tmp_path / "out")])
+    sequences = spark.read.parquet(str(tmp_path / "out"))
     packed = sequences.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert 160 < len(packed) < 200 and all(row[1] == row[2] for row in packed)
+
+
+def test_a_single_query_runs_by_name(spark, small_dir, tmp_path):
+    main(["licence_scan", small_dir, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200

@@ -77,7 +77,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
-        """Read the vocabulary of a ``.model`` file with byte fallback. Only this machine needs it."""
+        """Read a ``.model`` file with byte fallback. Only this machine needs the file."""
         model = SentencePieceProcessor(model_file=path)
         surfaces, fallback, ordinary = [], [], []
         for index in range(len(model)):

@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lexivote.llm import texts
-
 # Each slice looks the whole cache up once, so slices for it are larger than usual.
 CACHED_SLICE_BYTES = 1 << 22
 

@@ -67,7 +67,8 @@ def test_surrogates_keep_type_and_format_and_follow_the_key(spark):
 
 
 def test_people_keep_gender_script_and_coreference(spark):
-    texts = ["Mary Quillon met John Quillon. Quillon left.", "Dr. Quillon", "Ольга Петрова", "Quillon"]
+    story = "Mary Quillon met John Quillon. Quillon left."
+    texts = [story, "Dr. Quillon", "Ольга Петрова", "Quillon"]
     family, doctor, russian, alone = rewritten(spark, texts)
     wife, surname, _, husband, again, bare, _ = re.findall(r"\w+", family)
     assert wife in set(GIVEN_NAMES["latin", "female"]) - {"Mary"}

@@ -186,5 +186,6 @@ def streamed_matches(
                 best = [_contenders(pa.concat_batches([*best, found]), search)]
         yield from best
 
-    blocks = probes.select(search.probe_key, *VECTOR_COLUMNS).repartition(n_blocks, search.probe_key)
+    key = search.probe_key
+    blocks = probes.select(key, *VECTOR_COLUMNS).repartition(n_blocks, key)
     return search.best(blocks.mapInArrow(search_block, _candidate_schema(probes, targets, search)))

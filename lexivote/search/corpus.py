@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lexivote.operators.vectors import VECTOR_COLUMNS, fingerprint
 from lexivote.plans.joins import skew_join

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a checkpoint as soon as no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # From 2,000 partitions on, Spark otherwise reports only average sizes and sees no skewed join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A fit alone nearly fills the default cache, so loops and streams would recompile every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Only ASCII is ever lower-cased, so loading the Unicode case tables would be wasted.

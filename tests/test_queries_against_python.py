@@ -22,6 +22,10 @@ def ranked(scores: dict, decimals: int = 12, n: int | None = None) -> list[tuple
     return [(rank, name, scores[name]) for rank, name in enumerate(names, 1)]
 
 
+def roughly(value):
+    return pytest.approx(value) if isinstance(value, float) else value
+
+
 def positive(scores: dict) -> dict:
     return {name: score for name, score in scores.items() if score > 0}
 
@@ -227,7 +231,7 @@ class Rules:
         for category, pages in self.classes.items():
             size, inside = len(pages), sum(self.counts[i] > 0 for i in pages)
             chi2 = {
-                word: total * (a * total - size * d) ** 2 / (size * (total - size) * d * (total - d))
+                word: total * (a * total - size * d) ** 2 / size / (total - size) / d / (total - d)
                 for word, a, d in zip(self.corpus.words, inside, overall)
                 if a * total > size * d
             }
@@ -273,11 +277,11 @@ def results(spark, odd_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_follows_its_rule(rules, results, name):
     expected = sorted(getattr(rules, name)())
-    close = [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in expected]
-    assert expected and results[name].result() == close
+    assert expected and results[name].result() == [tuple(map(roughly, row)) for row in expected]
 
 
 def test_falling_hit_rates_are_pooled_by_their_pages(spark):
     levels = [(1, 10, 1), (2, 10, 6), (4, 30, 6), (5, 10, 2), (9, 4, 4)]
-    found = isotonic_rates(spark.createDataFrame(levels[::-1], "votes int, n_pages int, n_hits int"))
+    schema = "votes int, n_pages int, n_hits int"
+    found = isotonic_rates(spark.createDataFrame(levels[::-1], schema))
     assert [row[-1] for row in rows(found)] == pytest.approx([0.1, 0.28, 0.28, 0.28, 1])

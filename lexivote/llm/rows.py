@@ -44,10 +44,13 @@ def identity() -> Column:
 
 
 def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Give each row, as the struct ``name``, the row of ``facts`` whose ``doc`` is its identity."""
+    """Give each row, as the struct ``name``, the row of ``facts`` whose ``doc`` is its identity.
+
+    The facts grow with the corpus, so they are never broadcast, however well they compress.
+    """
     key = unused_name()
     packed = facts.select(F.col("doc").alias(key), F.struct("*").dropFields("doc").alias(name))
-    return docs.join(packed, identity() == F.col(key), how).drop(key)
+    return docs.join(packed.hint("merge"), identity() == F.col(key), how).drop(key)
 
 
 def _sizes(values: pa.Array) -> np.ndarray:

@@ -43,9 +43,14 @@ class LabelledPages:
     members: DataFrame
 
     @classmethod
-    def of(cls, vectors: DataFrame, links: DataFrame) -> LabelledPages:
-        """Match usable links with vectors; links to pages without a vector are dropped."""
-        members = materialize(page_links(links, vectors))
+    def of(
+        cls, vectors: DataFrame, links: DataFrame, ids: DataFrame | None = None
+    ) -> LabelledPages:
+        """Match usable links with vectors; links to pages without a vector are dropped.
+
+        ``ids`` may be a table with the same ``doc_id`` values that is cheaper to read.
+        """
+        members = materialize(page_links(links, vectors if ids is None else ids))
         return cls(vectors, materialize(with_group_totals(members, "category", **size_totals())))
 
     def at_least(self, size: int, by: str = "n_members") -> LabelledPages:

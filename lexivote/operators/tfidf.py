@@ -30,7 +30,7 @@ from lexivote.operators.dictionary import (
     word_counts,
 )
 from lexivote.operators.vectors import from_ml, other_columns, pack, to_ml, unpack
-from lexivote.plans.joins import can_broadcast
+from lexivote.plans import joins
 from lexivote.plans.lineage import materialize, store
 from lexivote.sources.dump import Dump
 
@@ -119,29 +119,26 @@ def document_frequencies(entries: DataFrame, n_lines: int) -> DataFrame:
     return with_idf(entries.groupBy("pos").agg(F.count("*").alias("df")), n_lines)
 
 
-def _as_pages(lines: DataFrame, width: int) -> tuple[DataFrame, int]:
-    """One ``(doc_id, counts)`` row for each page of the stored lines, and the number of lines.
+def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
+    """Add up the stored ``(doc_id, counts)`` rows that share an id.
 
-    One aggregate over the ids alone finds those on several lines. Only their vectors are shuffled,
-    summed by id and position first, so even an id on most lines arrives as one entry for each word.
-    The other pages stay where they lie, as long as the repeated ids can be broadcast.
+    One aggregate over the ids alone finds them. Only their vectors are shuffled, summed by id and
+    position first, so even an id on most lines arrives as one entry for each word. The other pages
+    stay where they lie, as long as the hashes of the repeated ids are few enough to broadcast.
     """
-    by_id = lines.groupBy("doc_id").count()
-    is_repeated = F.isnotnull("doc_id") & (F.col("count") > 1)
-    n_lines, n_repeated, n_bytes = by_id.agg(
-        F.sum("count"), F.count_if(is_repeated), F.sum(F.when(is_repeated, F.octet_length("doc_id")))
-    ).first()
-    pages = lines.where(F.isnotnull("doc_id"))
-    if not n_repeated:
-        return pages, n_lines or 0
-    repeated = by_id.where(is_repeated).select("doc_id")
-    are_few = can_broadcast(n_repeated, n_bytes)
-    mark = F.broadcast if are_few else lambda ids: ids
-    terms = unpack(from_ml(pages.join(mark(repeated), "doc_id", "left_semi"), "counts"))
+    page = F.xxhash64("doc_id")
+    repeated = lines.groupBy(page.alias("page")).count().where(F.col("count") > 1).select("page")
+    listed = repeated.limit(joins.MAX_BROADCAST_KEYS + 1).toArrow()
+    if not listed:
+        return lines
+    are_few = joins.can_broadcast(len(listed), listed.nbytes)
+    if are_few:
+        repeated = F.broadcast(lines.sparkSession.createDataFrame(listed, repeated.schema))
+    single, several = (lines.join(repeated, page == F.col("page"), how) for how in ("anti", "semi"))
+    terms = unpack(from_ml(several, "counts"))
     summed = terms.groupBy("doc_id", "pos").agg(F.sum("weight").alias("weight"))
-    merged = store(to_ml(pack(summed, "doc_id"), "counts", width))
-    pages = pages.join(mark(merged.select("doc_id")), "doc_id", "left_anti").unionByName(merged)
-    return pages if are_few else store(pages), n_lines
+    merged = to_ml(pack(summed, "doc_id"), "counts", width)
+    return single.union(materialize(merged)) if are_few else store(single.union(merged))
 
 
 @dataclass(frozen=True)
@@ -167,10 +164,11 @@ class TfidfModel:
         """
         spark = documents.sparkSession
         unweighted = Vectorizer(spark, select_dictionary(word_counts(documents), size).toArrow())
-        counted = unweighted.count(documents, "doc_id", "body")
         # A line without a dictionary word loses its id: it counts as a line, but not as a page.
         page = F.when(F.size(F.unwrap_udt("counts")["indices"]) > 0, F.col("doc_id"))
-        counts, n_lines = _as_pages(store(counted.withColumn("doc_id", page)), len(unweighted))
+        lines = store(unweighted.count(documents, "doc_id", "body").withColumn("doc_id", page))
+        n_lines = lines.count()
+        counts = _merge_repeated_ids(lines.where(F.isnotnull("doc_id")), len(unweighted))
         frequencies = document_frequencies(unpack(from_ml(counts, "counts")), n_lines)
         entries = unweighted.entries.join(frequencies.toArrow(), "pos")
         vectorizer = Vectorizer(spark, entries.select(["word", "pos", "cnt", "df", "idf"]))

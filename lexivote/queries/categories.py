@@ -51,7 +51,7 @@ def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
-    labelled = LabelledPages.of(model.vectors(), inputs.links())
+    labelled = LabelledPages.of(model.vectors(), inputs.links(), model.counts)
     nearest = profiles.nearest_centroids(model.vectorizer.vectorize(inputs.texts()), labelled)
     return nearest.select("query_id", "rank", "category", "score")
 
@@ -68,7 +68,8 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
-    means = profiles.centroids(LabelledPages.of(model.vectors(), inputs.links()).entries())
+    labelled = LabelledPages.of(model.vectors(), inputs.links(), model.counts)
+    means = profiles.centroids(labelled.entries())
     heaviest = profiles.keywords(with_words(means, model.dictionary), "category")
     return heaviest.select("category", "rank", "word", "weight", "n_pages")
 
@@ -88,7 +89,7 @@ def category_word_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
-    labelled = LabelledPages.of(model.vectors(), inputs.links())
+    labelled = LabelledPages.of(model.vectors(), inputs.links(), model.counts)
     return profiles.telling_words(labelled, model.dictionary)
 
 

@@ -52,7 +52,8 @@ class Inputs:
 
     def fit_labelled(self) -> LabelledPages:
         """Page vectors with their links."""
-        return LabelledPages.of(self.fit_model().vectors(), self.links())
+        model = self.fit_model()
+        return LabelledPages.of(model.vectors(), self.links(), model.counts)
 
     def fit_classifier(self) -> Classifier:
         """The standard classifier: ten links vote, by dot product."""

@@ -49,7 +49,7 @@ def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
-    centroids = centroid_vectors(LabelledPages.of(model.vectors(), inputs.links()))
+    centroids = centroid_vectors(LabelledPages.of(model.vectors(), inputs.links(), model.counts))
     job = CategoryDemand(model.vectorizer, centroids, scratch_folder(spark))
     return job.catch_up(as_stream(spark, data_dir, "query_requests"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexivote.llm import texts
-from lexivote.llm.rows import Columns, annotate, slices
+from lexivote.llm.rows import Columns, annotate, task_slices
 from lexivote.plans.lineage import materialize
 
 UNDETERMINED = "und"
@@ -63,7 +63,7 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a task's n-grams before they are shuffled. A ``key`` is a language and a hash."""
     counts: list[pa.Table] = []
-    for part in slices(batch.to_struct_array() for batch in batches):
+    for part in task_slices(batch.to_struct_array() for batch in batches):
         points, offsets, _ = _letters(part.field("text"))
         for hashes, tags in _ngrams(points, offsets, part.field("language").to_numpy() << 32):
             keys = np.sort(tags | hashes)

@@ -72,6 +72,19 @@ def slices(arrays: Iterable[pa.Array], n_bytes: int = SLICE_BYTES) -> Iterator[p
             yield values[start:stop]
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and the allocators would hold on to what earlier ones freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def task_slices(arrays: Iterable[pa.Array], n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The ``slices`` of a task's whole input. Free memory goes back to the machine around them."""
+    _return_free_memory()
+    yield from slices(arrays, n_bytes)
+    _return_free_memory()
+
+
 def _as_struct(columns: Columns, kind: pa.StructType) -> pa.StructArray:
     arrays = [pa.array(columns[field.name], field.type) for field in kind]
     return pa.StructArray.from_arrays(arrays, fields=list(kind))
@@ -92,7 +105,7 @@ def annotate(
     kind = to_arrow_type(fields)
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_as_struct(compute(part), kind) for part in slices(arrays, n_bytes))
+        return (_as_struct(compute(part), kind) for part in task_slices(arrays, n_bytes))
 
     # Unless it is marked, a filter on the result makes Spark run the function a second time.
     once = F.arrow_udf(run, fields).asNondeterministic()
@@ -111,7 +124,7 @@ def expand(
     kind = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices((batch.to_struct_array() for batch in batches), n_bytes):
+        for part in task_slices((batch.to_struct_array() for batch in batches), n_bytes):
             yield pa.RecordBatch.from_struct_array(_as_struct(compute(part), kind))
 
     return rows.mapInArrow(run, schema)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexivote.llm import texts
-from lexivote.llm.rows import Columns, expand, slices
-from lexivote.llm.texts import Words
-from lexivote.llm.word_cache import CACHED_SLICE_BYTES, WordCache
+from lexivote.llm.rows import Columns, expand
+from lexivote.llm.token_ids import TextEncoder
+from lexivote.llm.word_cache import CACHED_SLICE_BYTES
 from lexivote.plans.lineage import store
 
-_SPACING_PROBE = " It's 12,5%\tof  a\r\nword.\vÜber (all)\f x "
-_ENCODED_AT_ONCE = 1 << 16
-
 
 class _Cutter:
     """Tokenises and cuts the documents of one task."""
@@ -34,35 +30,11 @@ class _Cutter:
         self._definition, self._max_length, self._end_id = definition, max_length, end_id
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache | None:
-        """A cache, if the tokenizer drops white space and so sees each word on its own."""
-        whole, *words = self._encode(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).tolist()
-        return WordCache(self._encode) if whole == list(chain(*words)) else None
-
-    def _encode(self, strings: pa.Array) -> pa.ListArray:
-        parts = []
-        for part in slices([strings.cast(pa.binary()).fill_null(b"")], _ENCODED_AT_ONCE):
-            decoded = [raw.decode(errors="replace") for raw in part.to_numpy(zero_copy_only=False)]
-            encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    def _ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._cache is None:
-            encoded = self._encode(column)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words = Words.of(column)
-        return self._cache.encode(words.column(), words.offsets)
+    def _encoder(self) -> TextEncoder:
+        return TextEncoder(self._definition)
 
     def __call__(self, docs: pa.StructArray) -> Columns:
-        ids, offsets = self._ids(docs.field("text"))
+        ids, offsets = self._encoder.encode(docs.field("text"))
         ids = np.insert(ids, offsets[1:], self._end_id).astype("<u4")
         totals = np.diff(offsets).astype(np.int64) + 1
         sizes = self._max_length >> np.arange(self._max_length.bit_length())

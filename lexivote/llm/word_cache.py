@@ -27,10 +27,13 @@ class WordCache:
         """The ids of all ``words`` in a row, and the texts' ``offsets`` counted in ids."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        found = self._ids.take(numbered.indices[known:])
+        places = pc.index_in(words, self._words)
+        is_new = places.is_null()
+        new = pc.dictionary_encode(words.filter(is_new))
+        places = places.fill_null(0).to_numpy().copy()
+        places[is_new.to_numpy(zero_copy_only=False)] = new.indices.to_numpy() + len(self._words)
+        if len(new):
+            self._words = pa.concat_arrays([self._words, new.dictionary])
+            self._ids = pa.concat_arrays([self._ids, self._encode(new.dictionary)])
+        found = self._ids.take(places)
         return found.values.to_numpy(), found.offsets.to_numpy()[offsets].astype(np.int64)

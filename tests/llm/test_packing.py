@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lexivote.llm import queries
 from lexivote.llm.packing import decompose, write_buckets
+from lexivote.llm.token_ids import TextEncoder
 from tests.llm.samples import ODD_TEXTS, corpus, prose, table, with_clashes
 
 AWKWARD_TEXTS = [
@@ -55,6 +57,16 @@ def test_odd_long_and_repeated_rows(spark, name):
     assert sorted(row.sequence_id for row in found) == list(range(len(found)))
 
 
+def test_encoding_word_by_word_equals_the_tokenizer_on_any_mix_of_characters():
+    rng = random.Random(3)
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
+    signs = [*map(chr, range(0x180)), *"aesStÉß.,!' " * 40, *"\u0301\u030c\u2003Σ"]
+    texts = ["".join(rng.choices(signs, k=30)) for _ in range(5000)]
+    ids, offsets = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_numbers_do_not_depend_on_partitions_and_buckets_are_folders(spark, tmp_path):
     rng = random.Random(2)
     docs = corpus(spark, enumerate(prose(rng, rng.randrange(40)) for _ in range(60)))

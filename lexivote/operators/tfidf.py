@@ -132,9 +132,14 @@ def _merge_repeated_ids(lines: DataFrame, width: int) -> DataFrame:
     if not listed:
         return lines
     are_few = joins.can_broadcast(len(listed), listed.nbytes)
-    if are_few:
-        repeated = F.broadcast(lines.sparkSession.createDataFrame(listed, repeated.schema))
-    single, several = (lines.join(repeated, page == F.col("page"), how) for how in ("anti", "semi"))
+    if are_few and len(listed) <= joins.MAX_LISTED_KEYS:
+        hashes = ", ".join(f"{each}L" for each in listed["page"].to_pylist())
+        is_repeated = F.expr(f"xxhash64(doc_id) IN ({hashes})")
+        single, several = lines.where(~is_repeated), lines.where(is_repeated)
+    else:
+        if are_few:
+            repeated = F.broadcast(lines.sparkSession.createDataFrame(listed, repeated.schema))
+        single, several = (lines.join(repeated, page == F.col("page"), h) for h in ("anti", "semi"))
     terms = unpack(from_ml(several, "counts"))
     summed = terms.groupBy("doc_id", "pos").agg(F.sum("weight").alias("weight"))
     merged = to_ml(pack(summed, "doc_id"), "counts", width)

@@ -13,6 +13,7 @@ from lexivote.operators.profiles import LabelledPages, nearest_centroids
 from lexivote.operators.similarity import cosine_search
 from lexivote.operators.tfidf import TfidfModel
 from lexivote.operators.voting import Classifier
+from lexivote.plans import joins
 from lexivote.queries.vectors import hashed_tfidf_vectors
 from lexivote.sources.dump import Dump
 from lexivote.sources.tables import texts_from_list
@@ -61,6 +62,16 @@ def test_pages_without_a_dictionary_word_get_no_vector(model):
     ]
 
 
+@pytest.mark.parametrize("limit", [None, "MAX_LISTED_KEYS", "MAX_BROADCAST_KEYS"])
+def test_lines_with_one_id_merge_in_every_plan(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(joins, limit, 0)
+    lines = [("1", "a b"), ("1", "a"), ("1", ""), ("2", "b a"), (None, None)]
+    fitted = TfidfModel.fit(spark.createDataFrame(lines, "doc_id string, body string"))
+    assert rows(fitted.count_vectors()) == [("1", [0, 1], [2, 1]), ("2", [0, 1], [1, 1])]
+    assert fitted.n_lines == 5
+
+
 def test_one_page_takes_several_places_and_zeros_fill_the_rest(model, links, texts):
     assert rows(Classifier.train(model, links, k=3).neighbours(texts)) == [
         (1, 1, "1", "Games", approx(1.142818458953)),

@@ -5,29 +5,35 @@
    sets that resemble something pay for the many tables.
 3. Each set is compared with one **hub**, the most central set in any of its buckets. That settles
    a group of near copies, however large, with one comparison for each member.
-4. Buckets that still hold sets of different hubs are finished exactly, in tiles of bounded size.
-   Sets of a bucket's largest hub are not compared with each other again, and a tile returns a
-   spanning forest, never its pairs.
-5. The confirmed links are closed into components.
+4. Buckets that still hold sets of different hubs are finished exactly, in tiles of bounded size
+   that return a spanning forest, never pairs. Sets that are already connected to the largest hub
+   are not compared with each other, and large crowds are first thinned by linear passes. Only sets
+   that keep meeting in buckets without being linked cost the square of their number.
 
 Both sides of the joins on keys that can be hot are stored, so adaptive execution splits them.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.llm.rows import annotate, attach, identity, unused_name
+from lexivote.llm.rows import annotate, identity, unused_name
 from lexivote.llm.shingles import Resemblance
 from lexivote.operators.graph import connected_components
 from lexivote.plans.lineage import materialize, store, stored
+from lexivote.plans.ranking import top_per_group
 
 # A tile is two blocks. Each text also weighs a fixed amount, which bounds the texts in a block.
 BLOCK_BYTES = 2_000_000
 _BYTES_FOR_A_ROW = 6_000
+# A crowd with more loose blocks than this is thinned before all its blocks meet.
+_FEW_BLOCKS = 8
 _DOC = "struct<id: bigint, tie: bigint>"
 
 
@@ -50,7 +56,7 @@ def _suspects(docs: DataFrame, sets: DataFrame) -> DataFrame:
     )
     bodies = docs.select(identity().alias("doc"), "text").dropDuplicates(["doc"])
     weight = F.octet_length("text").cast("bigint") + _BYTES_FOR_A_ROW
-    return suspects.join(bodies, "doc").withColumn("weight", weight)
+    return suspects.hint("merge").join(bodies, "doc").withColumn("weight", weight)
 
 
 def _table_keys(sets: DataFrame, *carried: str) -> DataFrame:
@@ -80,57 +86,65 @@ def _hub_links(suspects: DataFrame, rule: Resemblance) -> DataFrame:
         .where(100 * F.least(*sizes) >= rule.percent * F.greatest(*sizes))
     )
     checked = annotate(pairs, F.struct("text", "hub_text"), rule.confirm, "linked boolean")
-    return materialize(checked.where("linked").select("doc", "hub"))
+    return store(checked.where("linked").select("doc", "hub"))
 
 
-def _unsettled(suspects: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The sets in buckets with more than one hub. A set without a hub is its own.
+def _crowds(suspects: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """``(crowd, doc, hub, weight)`` for the sets in buckets with more than one hub.
 
-    Buckets with the same lower half go together, so a text travels once for each half at most.
+    A set without a hub is its own. Buckets that share their lower half go together, and then those
+    with the same largest hub, so that a text does not travel once for every table.
     """
     sets = suspects.select("doc", "halves", "weight").join(hub_links, "doc", "left")
     keys = _table_keys(sets.withColumn("hub", F.coalesce("hub", "doc")), "doc", "hub", "weight")
     mixed = (F.min("hub.tie") != F.max("hub.tie")).alias("mixed")
     buckets = materialize(keys.groupBy("key").agg(mixed).where("mixed").select("key"))
-    return materialize(keys.join(buckets, "key", "left_semi").drop("key").distinct())
-
-
-def _n_blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_BYTES)
+    unsettled = store(keys.join(buckets, "key", "left_semi").drop("key").distinct())
+    names = _by_largest_hub(unsettled, "half").select("half", F.col("largest.hub").alias("crowd"))
+    return materialize(unsettled.join(materialize(names), "half").drop("half").distinct())
 
 
-def _tiles(unsettled: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Deal each group into blocks, and copy each block to the tiles where it meets another.
-
-    The blocks of the group's largest hub come after the ``n_loose`` others and meet only those.
-    Of groups with the very same members, one is enough.
-    """
-    by_hub = unsettled.groupBy("half", "hub").agg(
-        F.sum("weight").alias("weight"), F.bit_xor("doc.tie").alias("members")
-    )
-    groups = by_hub.groupBy("half").agg(
+def _by_largest_hub(members: DataFrame, group: str) -> DataFrame:
+    by_hub = members.groupBy(group, "hub").agg(F.sum("weight").alias("weight"))
+    return by_hub.groupBy(group).agg(
         F.max(F.struct("weight", "hub")).alias("largest"),
         F.sum("weight").alias("total"),
-        F.bit_xor("members").alias("members"),
+        F.count("*").alias("n_hubs"),
     )
-    layouts = groups.groupBy("members", "largest", "total").agg(F.min("half").alias("half")).select(
-        "half",
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """How many blocks a crowd needs for the sets of its ``main_hub``, and for the loose rest."""
+    main = F.col("largest.weight")
+    return _by_largest_hub(members, "crowd").where(F.col("n_hubs") > 1).select(
+        "crowd",
+        "n_hubs",
         F.col("largest.hub").alias("main_hub"),
-        _n_blocks(F.col("largest.weight")).alias("n_main"),
-        _n_blocks(F.col("total") - F.col("largest.weight")).alias("n_loose"),
-    )
-    n_main, n_loose = F.col("n_main"), F.col("n_loose")
-    in_main = F.col("hub") == F.col("main_hub")
-    main_block, loose_block = n_loose + F.pmod("doc.tie", n_main), F.pmod("doc.tie", n_loose)
-    n_partners = n_loose + F.when(in_main, 0).otherwise(n_main)
-    copies = (
-        unsettled.join(materialize(layouts), "half")
-        .join(suspects.select("doc", "text"), "doc")
-        .withColumn("block", F.when(in_main, main_block).otherwise(loose_block))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        F.ceil(main / BLOCK_BYTES).alias("n_main"),
+        F.ceil((F.col("total") - main) / BLOCK_BYTES).alias("n_loose"),
     )
+
+
+def _tiles(members: DataFrame, seed: int, complete: bool) -> DataFrame:
+    """Deal each crowd into blocks, loose ones first, and copy them to the tiles where they meet.
+
+    In a ``complete`` pass a loose block meets every other block, otherwise just one main block.
+    """
+    n_main, n_loose, block = F.col("n_main"), F.col("n_loose"), F.col("block")
+    in_main, lot = F.col("hub") == F.col("main_hub"), F.xxhash64("doc", F.lit(seed))
+
+    def from_to(first: Column, stop: Column, step: Column) -> Column:
+        return F.when(first < stop, F.sequence(first, stop - 1, step))
+
+    if complete:
+        partners = from_to(F.lit(0), n_loose + F.when(in_main, 0).otherwise(n_main), F.lit(1))
+    else:
+        its_turns = from_to(block - n_loose, n_loose, n_main)
+        partners = F.when(in_main, its_turns).otherwise(F.array(n_loose + block % n_main))
+    own = F.when(in_main, n_loose + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_loose))
+    copies = members.withColumn("block", own).withColumn("partner", F.explode(partners))
     blocks = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return copies.select("half", *blocks, "hub", "text")
+    return copies.where(block != F.col("partner")).select("crowd", *blocks, "hub", "text")
 
 
 def _tile_links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
@@ -148,7 +162,30 @@ def _tile_links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
         joined = np.flatnonzero((same_hub.argmax(axis=1) == own) & (roots != own))
         return pa.table({"doc": hubs.take(joined), "hub": hubs.take(roots[joined])})
 
-    return tiles.groupBy("half", "low", "high").applyInArrow(forest, f"doc {_DOC}, hub {_DOC}")
+    return tiles.groupBy("crowd", "low", "high").applyInArrow(forest, f"doc {_DOC}, hub {_DOC}")
+
+
+def _components(suspects: DataFrame, rule: Resemblance) -> DataFrame:
+    """``(node, lowest)`` for each set that links connect to a lower one.
+
+    Thinning goes on while it merges a quarter of the hubs in large crowds. It only saves work: the
+    complete pass that follows finds whatever it has not.
+    """
+    links = _hub_links(suspects, rule)
+    members, hubs_before = _crowds(suspects, links), math.inf
+    for seed in count():
+        layouts = materialize(_layouts(members))
+        large = layouts.where(F.col("n_loose") > _FEW_BLOCKS)
+        n_hubs = large.agg(F.sum("n_hubs")).first()[0]
+        complete = not n_hubs or n_hubs > 0.75 * hubs_before
+        placed = members.join(layouts if complete else large, "crowd")
+        tiles = _tiles(placed.join(suspects.select("doc", "text"), "doc"), seed, complete)
+        links = connected_components(links.union(store(_tile_links(tiles, rule))))
+        if complete:
+            return links
+        merged = members.join(links.withColumnRenamed("node", "doc"), "doc", "left")
+        members = materialize(merged.withColumn("hub", F.coalesce("lowest", "doc")).drop("lowest"))
+        hubs_before = n_hubs
 
 
 def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -162,10 +199,7 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
         stored(worded.groupBy("digest").agg(F.min("doc").alias("doc"), *same_for_all)) as sets,
         stored(_suspects(docs, sets)) as suspects,
     ):
-        hub_links = _hub_links(suspects, rule)
-        tiles = _tiles(_unsettled(suspects, hub_links), suspects)
-        components = connected_components(hub_links.union(_tile_links(tiles, rule)))
-        placed = sets.join(components, F.col("doc") == F.col("node"), "left")
+        placed = sets.join(_components(suspects, rule), F.col("doc") == F.col("node"), "left")
         lowest = materialize(placed.select("digest", F.coalesce("lowest", "doc").alias("lowest")))
     wordless = signed.where(F.col("n_shingles") == 0).withColumn("lowest", F.col("doc"))
     return worded.join(lowest, "digest").unionByName(wordless)
@@ -188,10 +222,11 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep, with all its columns, one row of each group of ``near_duplicate_groups``.
 
-    That is the row with the smallest id; of several with that id, exactly one stays.
+    That is the row with the smallest id. Of rows equal in id and text, a hash of their other
+    columns picks one, which each task does before the shuffle as well.
     """
-    leaders = _groups(docs, rule).where(F.col("doc") == F.col("lowest"))
-    found, place = unused_name(), unused_name()
-    kept = attach(docs, leaders.groupBy("doc").count(), found, "left_semi")
-    copies = Window.partitionBy(identity()).orderBy(F.lit(0))
-    return kept.withColumn(place, F.row_number().over(copies)).where(F.col(place) == 1).drop(place)
+    key, place = unused_name(), unused_name()
+    leaders = _groups(docs, rule).where(F.col("doc") == F.col("lowest")).select("doc").toDF(key)
+    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    single = top_per_group(docs.withColumn(key, identity()), [key], [others], 1, place)
+    return single.join(leaders.distinct().hint("merge"), key, "left_semi").drop(key, place)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,11 @@ def test_the_query_equals_brute_force(spark, medium_dir):
     assert set(map(tuple, found)) == groups(table(medium_dir, "documents", "doc_id", "text"), 4)
 
 
-def test_chains_and_a_crowd_around_the_threshold_in_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 200_000)
+@pytest.mark.parametrize(("block_bytes", "is_thinned"), [(200_000, False), (60_000, True)])
+def test_chains_and_a_crowd_around_the_threshold(spark, monkeypatch, block_bytes, is_thinned):
+    passes = mock.Mock(wraps=near_duplicates._tiles)
+    monkeypatch.setattr(near_duplicates, "_tiles", passes)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
     rng = random.Random(2)
     centre, chain = prose(rng, 120), [prose(rng, 100)]
     while len(chain) < 40:
@@ -55,6 +59,7 @@ def test_chains_and_a_crowd_around_the_threshold_in_many_tiles(spark, monkeypatc
     expected = groups(rows, 5)
     assert 10 < sum(kept for *_, kept in expected) < 200
     assert set(map(tuple, near_duplicate_groups(corpus(spark, rows)).collect())) == expected
+    assert (passes.call_count > 1) == is_thinned
 
 
 def test_odd_texts_long_texts_and_the_exact_threshold(spark):

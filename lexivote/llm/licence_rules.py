@@ -20,10 +20,11 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_UNDER = (
-    r"(?<!not )(?<!not be )(?<!never )(?<!no longer )"
+# The ways to put a work under a licence, unless they are negated. All are normalised to "UNDER".
+GRANTING_PHRASES = (
+    r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
     r"(?:(?:licensed|released|distributed|available|published|modify it) under"
-    r"(?: the terms of)?(?: the| an?)?|spdx license identifier)"
+    r"(?: the terms of)?(?: the| an?)?|spdx license identifier)\b"
 )
 
 SENTENCES = {
@@ -32,29 +33,29 @@ SENTENCES = {
     "AS_IS": r"(?:provided|distributed)(?: by [a-z0-9 ]{1,80}| on an)? as is",
     "NO_LIABILITY": "in no event (?:shall|will)",
     "NO_WARRANTY": "in the hope that it will be useful but without any warranty",
-    "MIT_NAME": f"{_UNDER} (?:mit|expat)(?! 0)",
+    "MIT_NAME": "UNDER (?:mit|expat)(?! 0)",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "above copyright notice and this permission notice shall be included",
-    "ISC_NAME": f"{_UNDER} isc",
+    "ISC_NAME": "UNDER isc",
     "ISC_GRANT": "distribute this software for any purpose with or without fee is hereby granted",
     "ISC_NOTICE": "above copyright notice and this permission notice appear in all copies",
-    "BSD_2_NAME": f"{_UNDER} (?:bsd 2 clause|(?:2 clause|simplified) bsd)",
-    "BSD_3_NAME": f"{_UNDER} (?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
+    "BSD_2_NAME": "UNDER (?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "BSD_3_NAME": "UNDER (?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "BSD_GRANT": "redistribution and use in source and binary forms",
     "BSD_SOURCE": "redistributions of source code must retain",
     "BSD_BINARY": "redistributions in binary form must reproduce",
     "BSD_ADVERTISING": "all advertising materials mentioning features",
     "BSD_ENDORSE": "used to endorse or promote products derived",
-    "APACHE_2_NAME": f"{_UNDER} apache(?: software)?(?: license)? 2",
+    "APACHE_2_NAME": "UNDER apache(?: software)?(?: license)? 2",
     "APACHE_COMPLY": "may not use this file except in compliance with the license",
     "APACHE_OBTAIN": "you may obtain a copy of the license at",
     "APACHE_SEE": "see the license for the specific language governing",
-    "MPL_2_NAME": f"(?:{_UNDER}|subject to the terms of the) (?:mozilla public license|mpl) 2",
+    "MPL_2_NAME": "(?:UNDER|subject to the terms of the) (?:mozilla public license|mpl) 2",
     "GNU_LATER": r"or (?:at your option )?any later version|\d or later",
     "GNU_DETAILS": r"see the gnu (?:\w+ )?general public license for more details",
     "GNU_COPY": "you should have received a copy of the gnu",
-    "UNLICENSE": f"{_UNDER} unlicense|free and unencumbered software",
-    "CC0_NAME": f"{_UNDER} (?:cc0|creative commons (?:cc0|zero))",
+    "UNLICENSE": "UNDER unlicense|free and unencumbered software",
+    "CC0_NAME": "UNDER (?:cc0|creative commons (?:cc0|zero))",
     "DEDICATION": "(?<!not )(?:released|placed|dedicated) (?:into|in|to) the public domain",
 }
 
@@ -108,7 +109,7 @@ def _add_name(licence: str, wording: str, version: str) -> str:
     """Make the sentence that puts a work under a version of a licence known, and return its id."""
     identifier = f"{licence}_{version}_NAME".replace("-", "_").replace(".", "_")
     number = version.removesuffix(".0").replace(".", r"\.")
-    SENTENCES[identifier] = rf"{_UNDER} {wording} {number}(?!\.)"
+    SENTENCES[identifier] = rf"UNDER {wording} {number}(?!\.)"
     return identifier
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.llm.licence_rules import RULES, SENTENCES, USAGES, Rule
+from lexivote.llm.licence_rules import GRANTING_PHRASES, RULES, SENTENCES, USAGES, Rule
 from lexivote.llm.rows import first_true, unused_name
 
 # Every rule needs a sentence with one of these words, so a text without any is not even split.
 _CUES = (
-    "licen copyright © reserved permission granted redistribution under domain unencumbered"
+    "licen copyright © reserved granted distribut released available published modify domain "
+    "unencumbered"
 ).split()
 _SENTENCE_END = r"""(?<=[.!?])["')*/]{0,4}\s++(?!\d+\.\d)|\n[ \t\r#*/]*+\n"""
 _NORMALISATION = (
@@ -27,6 +28,7 @@ _NORMALISATION = (
     (r"(?<=\d)\.0\b|(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\d.]++", " "),
     (r" version (?=\d)", " "),
+    (GRANTING_PHRASES, "UNDER"),
 )
 _ANY_KNOWN = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
 _LEGAL = r"\b(?:licens|copyright|redistribut|warrant)"

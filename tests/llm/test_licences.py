@@ -20,8 +20,8 @@ ENDORSE = " * 3. Its name may not be used to endorse or promote\n *    products
 GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS".'
-GNU = """# This is free software; you can redistribute it and/or modify it under the terms of the GNU
-# {}General Public License as published by the Free Software Foundation; either version {} of
+GNU = """# This is free software; you can redistribute it and/or modify it under the terms of the
+# GNU {}General Public License as published by the Free Software Foundation; either version {} of
 # the License, or (at your option) any later version."""
 
 NOTICES = {
@@ -64,7 +64,8 @@ LINES = {
 def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
     found = scan_licences(corpus(spark, enumerate(NOTICES))).collect()
     assert {row.text: (row.licences, row.usage) for row in found} == NOTICES
-    assert found[0].licence_sentences == "COPYRIGHT RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY".split()
+    sentences = " ".join(found[0].licence_sentences)
+    assert sentences == "COPYRIGHT RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY"
 
 
 def test_the_query_finds_exactly_the_licence_lines(spark, medium_dir):

@@ -10,7 +10,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 
-from lexivote.jobs import categorize, daily, exports, ingest, refresh, reports, summaries, upkeep
+from lexivote.jobs import (
+    categorize,
+    daily,
+    exports,
+    ingest,
+    refresh,
+    reports,
+    selection,
+    summaries,
+    upkeep,
+)
 from lexivote.queries import catalogue
 from lexivote.session import build_session
 from lexivote.sources.links import DIALECTS
@@ -27,6 +37,7 @@ _JOBS = (
     categorize.categorize_table,
     categorize.fit_model,
     categorize.predict,
+    selection.select_classifier,
     daily.load_days,
     upkeep.update_pages,
     upkeep.update_links,
@@ -64,6 +75,7 @@ _ARGUMENTS = {
     "tfidf_output": {"help": "new folder for the TF-IDF vectors"},
     "size": {"help": "words in the dictionary (default %(default)s)", "type": int},
     "k": {"help": "links that vote (default %(default)s)", "type": int},
+    "folds": {"help": "parts that are held out in turn (default %(default)s)", "type": int},
     "dialect": {"help": "how to read link lines (default %(default)s)", "choices": DIALECTS},
     "form": {"help": "layout of the vectors (default %(default)s)", "choices": exports.FORMS},
     "strict": {"help": "fail on a malformed line", "action": "store_true"},

@@ -73,6 +73,10 @@ class Vectorizer:
         """``(key, counts)``: each row's dictionary words as a Spark ML vector, perhaps empty."""
         return self._counter.transform(texts.select(key, words(text).alias("words"))).drop("words")
 
+    def merge_lines(self, lines: DataFrame) -> DataFrame:
+        """Add up stored ``(doc_id, counts)`` rows into at most one for each page."""
+        return _merge_repeated_ids(lines, len(self))
+
     def _weighted(self, counted: DataFrame) -> DataFrame:
         rarity = Vectors.dense(self.entries["idf"].to_numpy() if len(self) else [0.0])
         shares = Normalizer(p=1.0, inputCol="counts", outputCol="tf").transform(counted)
@@ -173,7 +177,7 @@ class TfidfModel:
         page = F.when(F.size(F.unwrap_udt("counts")["indices"]) > 0, F.col("doc_id"))
         lines = store(unweighted.count(documents, "doc_id", "body").withColumn("doc_id", page))
         n_lines = lines.count()
-        counts = _merge_repeated_ids(lines.where(F.isnotnull("doc_id")), len(unweighted))
+        counts = unweighted.merge_lines(lines.where(F.isnotnull("doc_id")))
         frequencies = document_frequencies(unpack(from_ml(counts, "counts")), n_lines)
         entries = unweighted.entries.join(frequencies.toArrow(), "pos")
         vectorizer = Vectorizer(spark, entries.select(["word", "pos", "cnt", "df", "idf"]))

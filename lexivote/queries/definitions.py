@@ -135,6 +135,22 @@ nearest AS (
     FROM (SELECT query_id, category, sum(q.weight * c.weight) AS score
           FROM asked q JOIN centroids c USING (pos) GROUP BY ALL HAVING score > 0))"""
 
+LIKELIEST = """
+used AS MATERIALIZED (
+    SELECT category, n_members, pos, sum(n) AS n_used
+    FROM members JOIN weights USING (doc_id) WHERE n_members >= 5 GROUP BY ALL),
+classes AS (
+    SELECT category, n_members / sum(n_members) OVER () AS prior,
+           sum(n_used) + (SELECT count(*) FROM dictionary) AS total
+    FROM used GROUP BY category, n_members),
+likeliest AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY query_id ORDER BY round(log_score, 6) DESC, category)::INT AS rank
+    FROM (SELECT query_id, category,
+                 ln(prior) + sum(n * ln((coalesce(n_used, 0) + 1) / total)) AS log_score
+          FROM asked JOIN classes ON true LEFT JOIN used USING (category, pos)
+          GROUP BY query_id, category, prior))"""
+
 RELATED = f"""
 related AS MATERIALIZED (
     SELECT query_id AS doc_id, rank, doc_id AS related_id, cosine

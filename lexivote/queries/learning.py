@@ -52,23 +52,8 @@ def naive_bayes_categorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIKELIEST_CLASSES_SQL = f"""
-WITH {sql.MODEL}, {sql.LINKS}, {sql.MEMBERS}, {sql.TEXTS},
-used AS MATERIALIZED (
-    SELECT category, n_members, pos, sum(n) AS n_used
-    FROM members JOIN weights USING (doc_id) WHERE n_members >= 5 GROUP BY ALL),
-classes AS (
-    SELECT category, n_members / sum(n_members) OVER () AS prior,
-           sum(n_used) + (SELECT count(*) FROM dictionary) AS total
-    FROM used GROUP BY category, n_members)
-SELECT query_id,
-       row_number() OVER (
-           PARTITION BY query_id ORDER BY round(log_score, 6) DESC, category)::INT AS rank,
-       category, log_score
-FROM (SELECT query_id, category,
-             ln(prior) + sum(n * ln((coalesce(n_used, 0) + 1) / total)) AS log_score
-      FROM asked JOIN classes ON true LEFT JOIN used USING (category, pos)
-      GROUP BY query_id, category, prior)
-QUALIFY rank <= 3"""
+WITH {sql.MODEL}, {sql.LINKS}, {sql.MEMBERS}, {sql.TEXTS}, {sql.LIKELIEST}
+SELECT query_id, rank, category, log_score FROM likeliest WHERE rank <= 3"""
 
 
 def logistic_categorize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ from lexivote.operators.dictionary import (
     with_words,
     word_counts,
 )
-from lexivote.operators.requests import distinct_requests, missing_words
+from lexivote.operators.phrases import pair_counts, phrases
+from lexivote.operators.requests import distinct_requests, missing_words, unknown_words
+from lexivote.operators.spelling import correct_spelling
 from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.queries import definitions as sql
 from lexivote.queries.inputs import Inputs
@@ -187,3 +189,51 @@ SELECT word, count(*) AS n_requests,
 FROM (SELECT DISTINCT query_id, unnest({sql.words_of("query_text")}) AS word FROM requests)
 LEFT JOIN vocabulary USING (word)
 WHERE word NOT IN (SELECT word FROM dictionary) GROUP BY word"""
+
+
+def request_spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer a dictionary word within two edits for each unknown word that requests use.
+
+    Returns ``(word, n_requests, correction, distance, n_candidates)``.
+    """
+    inputs = Inputs(spark, data_dir)
+    dictionary = inputs.fit_dictionary()
+    unknown = unknown_words(distinct_requests(inputs.table("query_requests")), dictionary)
+    return correct_spelling(unknown, dictionary)
+
+
+CLOSEST_SPELLINGS_SQL = f"""
+WITH {sql.MODEL}, {sql.REQUESTS},
+unknown AS MATERIALIZED (
+    SELECT word, count(*) AS n_requests
+    FROM (SELECT DISTINCT query_id, unnest({sql.words_of("query_text")}) AS word FROM requests)
+    ANTI JOIN dictionary USING (word) GROUP BY word),
+closest AS (
+    SELECT u.word, d.word AS entry, pos, levenshtein(u.word, d.word)::INT AS distance
+    FROM unknown u JOIN dictionary d ON abs(length(u.word) - length(d.word)) <= 2
+    WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY u.word))
+SELECT word, n_requests, arg_min(entry, pos) AS correction, distance, count(pos) AS n_candidates
+FROM unknown LEFT JOIN closest USING (word) GROUP BY ALL"""
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose phrases: word pairs on five or more pages that are over twice as common as chance.
+
+    Returns ``(first_word, second_word, cnt, n_pages, pmi)``.
+    """
+    return phrases(pair_counts(Inputs(spark, data_dir).pages()))
+
+
+PHRASES_SQL = f"""
+WITH {sql.PAGES},
+pairs AS (
+    SELECT first_word, second_word, count(*) AS cnt, count(DISTINCT doc_id) AS n_pages
+    FROM (SELECT doc_id, unnest(words[:-2]) AS first_word, unnest(words[2:]) AS second_word
+          FROM (SELECT doc_id, {sql.words_of("body")} AS words FROM parsed))
+    GROUP BY ALL)
+SELECT first_word, second_word, cnt, n_pages, ln(seen / by_chance) AS pmi
+FROM (SELECT *, cnt * sum(cnt) OVER () AS seen,
+             sum(cnt) OVER (PARTITION BY first_word)
+             * sum(cnt) OVER (PARTITION BY second_word) AS by_chance
+      FROM pairs)
+WHERE n_pages >= 5 AND seen > 2 * by_chance"""

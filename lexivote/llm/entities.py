@@ -33,9 +33,17 @@ GIVEN_NAMES = {
     ("greek", "female"): "Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
 }
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# The length of an international bank account number in each country.
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25,
+    "SE": 24,
+}
 
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
+_ACCOUNT = "|".join(f"{code}(?: ?[A-Z0-9]){{{n - 2}}}" for code, n in IBAN_LENGTHS.items())
 _GIVEN = "|".join(chain(*GIVEN_NAMES.values()))
 _SURNAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 
@@ -44,6 +52,10 @@ def _digits(body: Column) -> Column:
     return F.regexp_replace(body, r"\D", "")
 
 
+def _unpunctuated(body: Column) -> Column:
+    return F.upper(F.regexp_replace(body, r"\P{Alnum}", ""))
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of entity. No pattern backtracks without bound, so a scan takes linear time."""
@@ -74,7 +86,20 @@ KINDS = (
         r"|(?:AKIA|gh[opsu]_|sk-|xox[bp]-)(?=[\w-]{16})",
     ),
     Kind("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    # The check digit is not tested: a mistyped card number still gives most of a real one away.
+    # Only public, private and link-local addresses, which keeps names in source code out.
+    Kind(
+        "ipv6",
+        r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+        rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+        value=F.upper,
+    ),
+    Kind(
+        "mac",
+        r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})",
+        value=_unpunctuated,
+    ),
+    # Check digits are not tested: a mistyped number still gives most of a real one away.
+    Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT})", value=_unpunctuated),
     Kind("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", value=_digits),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", value=_digits),
     Kind(
@@ -111,6 +136,15 @@ def describe(mention: Column) -> Column:
     return first_true(map(case, (*KINDS, _SURNAME_ALONE)))
 
 
+def describe_among(mention: Column, known_surnames: Column) -> Column:
+    """Like ``describe``, but a given name alone is all lead, unless it is a known surname."""
+    is_surname = F.array_contains(F.split(known_surnames, r"\|"), mention)
+    parts = {"kind": F.lit("person"), "lead": mention, "body": F.lit(""), "value": F.lit("")}
+    alone = F.struct(*(part.alias(name) for name, part in parts.items()))
+    is_given = mention.rlike(rf"\A(?:{_GIVEN})\z") & ~is_surname
+    return F.when(is_given, alone).otherwise(describe(mention))
+
+
 def surnames(mentions: Column) -> Column:
     """The surnames among some mentions as alternatives of a pattern, or null if there are none."""
     people = F.filter(F.transform(mentions, describe), lambda each: each["kind"] == "person")
@@ -119,5 +153,6 @@ def surnames(mentions: Column) -> Column:
 
 
 def pattern_with(known_surnames: Column) -> Column:
-    """``PATTERN``, widened to some surnames where they stand alone."""
-    return F.concat(F.lit(f"{_BEFORE}(?:{_ANY_KIND}|"), known_surnames, F.lit(f"){_AFTER}"))
+    """``PATTERN``, widened to some surnames and all given names where they stand alone."""
+    opening, closing = f"{_BEFORE}(?:{_ANY_KIND}|(?=\\p{{Lu}})(?:", f"|{_GIVEN})){_AFTER}"
+    return F.concat(F.lit(opening), known_surnames, F.lit(closing))

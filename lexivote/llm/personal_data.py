@@ -21,7 +21,8 @@ _MAX_ATTEMPTS = 60
 def find_mentions(docs: DataFrame) -> DataFrame:
     """``(doc, place, surnames, kind, lead, body, value)`` for each mention, in the text's order.
 
-    A text that names people is read again for their ``surnames`` alone, which its first row lists.
+    A text that names people is read again for given names that stand alone, and for those people's
+    ``surnames``, which its first row lists.
     """
     found = docs.select(
         identity().alias("doc"),
@@ -36,7 +37,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         "doc",
         "place",
         F.when(F.col("place") == 0, F.col("surnames")).alias("surnames"),
-        F.inline(F.array(entities.describe(F.col("mention")))),
+        F.inline(F.array(entities.describe_among(F.col("mention"), F.col("surnames")))),
     )
 
 
@@ -44,17 +45,19 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for each distinct entity.
 
     No surrogate equals a real value or another surrogate. Of the entities that draw the same free
-    one the least gets it, and the others draw again.
+    one the least gets it, and the others draw again. A mention without a body needs none.
     """
-    waiting = real = materialize(mentions.select(*_ENTITY).distinct())
-    settled = real.withColumn("surrogate", F.col("value")).limit(0)
+    real = materialize(mentions.select(*_ENTITY).distinct())
+    waiting = real.where(F.col("value") != "")
+    settled = real.where(F.col("value") == "").withColumn("surrogate", F.col("value"))
+    drawn = surrogates.draw(key, F.col("kind"), F.col("value"), F.col("attempt"))
     for attempt in range(_MAX_ATTEMPTS):
         if waiting.isEmpty():
             return settled
         taken = real.toDF("kind", "surrogate").union(settled.select("kind", "surrogate"))
-        drawn = surrogates.draw(key, F.col("kind"), F.col("value"), F.lit(attempt))
         winners = materialize(
-            waiting.withColumn("surrogate", F.explode(F.array(drawn)))
+            waiting.withColumn("attempt", F.lit(attempt))
+            .select(*_ENTITY, F.explode(F.array(drawn)).alias("surrogate"))
             .join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")
             .agg(F.min("value").alias("value"))
@@ -85,10 +88,11 @@ def _replacements(docs: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text``, and add ``n_replaced`` and the sorted ``entity_kinds`` found in it.
 
-    The kinds are ``email``, ``phone``, ``ip``, ``card``, ``ssn``, ``secret`` and ``person``. A
-    person is a surname after a title or a listed given name, and that surname anywhere else in the
-    same text. The same ``key`` and corpus give the same result. Whoever has the key can test
-    guesses at the originals, and Spark's plans and event logs show it, so guard those too.
+    The kinds are ``email``, ``phone``, ``ip``, ``ipv6``, ``mac``, ``card``, ``iban``, ``ssn``,
+    ``secret`` and ``person``. A person is a surname after a title or a listed given name. In a text
+    that has one, that surname and all listed given names are also replaced where they stand alone.
+    The same ``key`` and corpus give the same result. Whoever has the key can test guesses at the
+    originals, and Spark's plans and event logs show it, so guard those too.
 
     A null or empty text, or one without a mention, is unchanged. Every row comes back whatever its
     id, and repeated rows agree.

@@ -40,6 +40,12 @@ _ALPHABETS = (
 )
 # Endings of surnames that tell the bearer's gender.
 _GENDERED_ENDING = r"(?<=\p{L}{2})(?:[oe]va?|sk[ia]|[оеё]ва?|ина?|ский|ская|[οόηήαά]ς|ο[υύ])\z"
+# The digits that make a number one that is never issued. A 2 can stand in for any of them.
+_NEVER_ISSUED = {
+    "phone": r"\A[01]|(?<=\A\d{3})[01](?=\d{6}\z)",
+    "ssn": r"\A(?:9|0(?=00)|6(?=66))|(?<=\A\d{3})0(?=0)|0(?=000\z)",
+}
+_HEXADECIMAL = "0123456789ABCDEF"
 
 
 def characters(text: Column) -> Column:
@@ -61,7 +67,7 @@ def _scrambled(model: Column, seed: Column, attempt: Column, only: Column | None
 
     def drawn(old: Column, place: Column) -> Column:
         by_class = first_true((old.rlike(kind), F.lit(signs)) for kind, signs in _ALPHABETS)
-        signs = F.coalesce(F.lit(only), by_class, old)
+        signs = F.coalesce(F.when(old.rlike(r"\p{Alnum}"), only), by_class, old)
         return F.substr(signs, _pick(seed, place, F.length(signs)) + 1, F.lit(1))
 
     growth = F.repeat(F.left(model, F.lit(1)), (attempt / _ATTEMPTS_FOR_A_LENGTH).cast("int"))
@@ -76,7 +82,7 @@ def _keeping(ending: str, value: Column, seed: Column, attempt: Column) -> Colum
 def _secret(value: Column, seed: Column, attempt: Column) -> Column:
     hexadecimal = first_true(
         (value.rlike(rf"\A[{signs}]+\z"), F.lit(signs))
-        for signs in ("0123456789abcdef", "0123456789ABCDEF")
+        for signs in (_HEXADECIMAL.lower(), _HEXADECIMAL)
     )
     return _scrambled(value, seed, attempt, hexadecimal)
 
@@ -92,6 +98,25 @@ def _address(value: Column, seed: Column, attempt: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _long_address(value: Column, seed: Column, attempt: Column) -> Column:
+    """The same first group, and others as wide as before, or full ones after many collisions."""
+    groups = F.substr(value, F.lit(5))
+    widened = F.regexp_replace(groups, r"\p{XDigit}+", "0000")
+    model = F.when(attempt < _ATTEMPTS_FOR_A_LENGTH, groups).otherwise(widened)
+    return F.concat(F.left(value, F.lit(4)), _scrambled(model, seed, F.lit(0), F.lit(_HEXADECIMAL)))
+
+
+def _account(value: Column, seed: Column) -> Column:
+    """The same country, a new bank and account, and the check digits of the modulo 97 rule."""
+    country, number = F.left(value, F.lit(2)), _scrambled(F.substr(value, F.lit(5)), seed, F.lit(0))
+
+    def carried(remainder: Column, sign: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(sign, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(characters(F.concat(number, country, F.lit("00"))), F.lit(0), carried)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), number)
+
+
 def _card(value: Column, seed: Column, attempt: Column) -> Column:
     """The same network digit, new account digits, and the check digit of Luhn's rule."""
     account = _scrambled(F.substr(value, F.lit(3)), seed, attempt)
@@ -109,18 +134,23 @@ def _card(value: Column, seed: Column, attempt: Column) -> Column:
 def draw(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     """A value of the same kind, script and format, which only ``key`` ties to the original.
 
-    Addresses keep their top-level domain and surnames an ending that tells gender.
+    Addresses keep their top-level domain and surnames an ending that tells gender. Numbers are ones
+    that could have been issued.
     """
     seed = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 256)
-    special = {
+    plain = _scrambled(value, seed, attempt)
+    by_kind = {
         "email": _keeping(r"\.\p{L}+\z", value, seed, attempt),
         "person": _keeping(_GENDERED_ENDING, value, seed, attempt),
         "secret": _secret(value, seed, attempt),
         "ip": _address(value, seed, attempt),
+        "ipv6": _long_address(value, seed, attempt),
+        "mac": _scrambled(value, seed, F.lit(0), F.lit(_HEXADECIMAL)),
         "card": _card(value, seed, attempt),
+        "iban": _account(value, seed),
+        **{name: F.regexp_replace(plain, digits, "2") for name, digits in _NEVER_ISSUED.items()},
     }
-    chosen = first_true((kind == name, drawn) for name, drawn in special.items())
-    return chosen.otherwise(_scrambled(value, seed, attempt))
+    return first_true((kind == name, drawn) for name, drawn in by_kind.items())
 
 
 def given_name_swaps(key: str) -> dict[str, str]:
@@ -143,9 +173,11 @@ def dress(key: str, kind: Column, lead: Column, body: Column, surrogate: Column)
         characters(surrogate),
         lambda old, new: F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new),
     )
+    signs = F.when(body.rlike("[A-Z]"), surrogate).otherwise(F.lower(surrogate))
     new_body = (
         F.when(kind.isin("email", "person"), F.array_join(cased, ""))
         .when(kind.isin("ip", "secret"), surrogate)
-        .otherwise(interleave(F.split(body, r"\d"), characters(surrogate)))
+        .when(kind == "ipv6", signs)
+        .otherwise(interleave(F.split(body, r"\p{Alnum}"), characters(signs)))
     )
     return F.concat(F.when(kind == "person", F.array_join(swapped, " ")).otherwise(lead), new_body)

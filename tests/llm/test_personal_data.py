@@ -80,11 +80,50 @@ def test_people_keep_gender_script_and_coreference(spark):
     assert re.fullmatch("[А-Я][а-я]{3}ова", last) and last != "Петрова"
 
 
+def test_a_given_name_alone_follows_the_full_name_and_stays_apart_from_others(spark):
+    everyone = GIVEN_NAMES["latin", "female"]
+    texts = [f"Mary Quillon: {', '.join(everyone)}", "Dr. James came. James left.", "Mary left."]
+    party, doctor, nobody = rewritten(spark, texts)
+    host, _, *guests = re.findall(r"\w+", party)
+    assert guests[everyone.index("Mary")] == host != "Mary" and sorted(guests) == sorted(everyone)
+    _, surname, _, again, _ = re.findall(r"\w+", doctor)
+    assert surname == again != "James" and nobody == texts[2]
+
+
+def test_accounts_and_network_addresses_stay_valid_and_agree_across_spellings(spark):
+    texts = [
+        "GB82 WEST 1234 5698 7654 32",
+        "GB82WEST12345698765432",
+        "2001:db8::8a2e:370:7334",
+        "2001:DB8::8A2E:370:7334",
+        "00:00:5e:00:53:af",
+        "00-00-5E-00-53-AF",
+        "face::add at 12:30:45 in DE12",
+    ]
+    spaced, account, address, loud, device, dashed, clean = new = rewritten(spark, texts)
+    assert set(new) & set(texts) == {clean}
+    assert shape(spaced) == shape(texts[0]) and spaced.replace(" ", "") == account
+    turned = "".join(str(int(sign, 36)) for sign in account[4:] + account[:4])
+    assert account.startswith("GB") and int(turned) % 97 == 1
+    assert ipaddress.ip_address(address).version == 6 and address.startswith("2001:")
+    assert (len(address), address.upper()) == (len(texts[2]), loud)
+    assert re.fullmatch("[0-9a-f]{2}(:[0-9a-f]{2}){5}", device)
+    assert device.upper().replace(":", "-") == dashed
+
+
+def test_drawn_numbers_could_have_been_issued(spark):
+    texts = [f"(202) 555-{n:04} 078-05-{n:04}" for n in range(600)]
+    issued = r"\([2-9]\d\d\) [2-9]\d\d-\d{4} (?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
+    assert all(re.fullmatch(issued, text) for text in rewritten(spark, texts))
+
+
 def test_entities_stay_distinct_where_their_format_leaves_little_room(spark):
     addresses = [f"1.{a}.{b}.{c}" for a in range(1, 10) for b in range(1, 10) for c in range(1, 5)]
+    addresses += [f"fe80::{n:x}" for n in range(16)]
     people = [f"Mr {first}{second}" for first in "AEIOU" for second in "aeiou"]
     new = rewritten(spark, addresses + people)
     assert len(set(new)) == len(new) and not set(new) & {*addresses, *people}
+    assert all(map(ipaddress.ip_address, new[: len(addresses)]))
 
 
 def test_odd_long_and_repeated_rows(spark):

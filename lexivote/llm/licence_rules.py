@@ -20,10 +20,10 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# The ways to put a work under a licence, unless they are negated. All are normalised to "UNDER".
+# The ways to put a work under a licence, unless they are negated. Normalising adds "UNDER" to each.
 GRANTING_PHRASES = (
     r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
-    r"(?:(?:licensed|released|distributed|available|published|modify it) under"
+    r"(?:(?:licensed|released|distributed|available|published|modify (?:it|this \w+)) under"
     r"(?: the terms of)?(?: the| an?)?|spdx license identifier)\b"
 )
 
@@ -46,6 +46,13 @@ SENTENCES = {
     "BSD_BINARY": "redistributions in binary form must reproduce",
     "BSD_ADVERTISING": "all advertising materials mentioning features",
     "BSD_ENDORSE": "used to endorse or promote products derived",
+    "ZLIB_NAME": "UNDER zlib",
+    "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
+    "ZLIB_ORIGIN": "origin of this software must not be misrepresented",
+    "ZLIB_ALTERED": "altered source versions must be plainly marked",
+    "ZLIB_NOTICE": "this notice may not be removed or altered",
+    "BOOST_GRANT": "permission is hereby granted free of charge to any person or organization",
+    "BOOST_NOTICE": "copyright notices in the software and this entire statement",
     "APACHE_2_NAME": "UNDER apache(?: software)?(?: license)? 2",
     "APACHE_COMPLY": "may not use this file except in compliance with the license",
     "APACHE_OBTAIN": "you may obtain a copy of the license at",
@@ -74,6 +81,9 @@ RULES = [
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("BSD-3-Clause", "permissive", "BSD_3_NAME"),
     Rule("BSD-2-Clause", "permissive", "BSD_2_NAME"),
+    Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN OTHER? ZLIB_ALTERED ZLIB_NOTICE"),
+    Rule("Zlib", "permissive", "ZLIB_NAME"),
+    Rule("BSL-1.0", "permissive", "BOOST_GRANT BOOST_NOTICE"),
     Rule("Apache-2.0", "permissive", "APACHE_2_NAME"),
     Rule("MPL-2.0", "copyleft", "MPL_2_NAME"),
     Rule("Unlicense", "public-domain", "UNLICENSE DEDICATION?"),
@@ -81,11 +91,21 @@ RULES = [
     Rule("LicenseRef-Public-Domain", "public-domain", "DEDICATION"),
 ]
 
-# The GNU licences: the word before "General Public License", and the published versions.
+# The GNU licences: their full names, and the published versions.
 _GNU = {
-    "GPL": ("", ("2.0", "3.0")),
-    "LGPL": ("(?:lesser|library) ", ("2.0", "2.1", "3.0")),
-    "AGPL": ("affero ", ("3.0",)),
+    "GPL": ("general public license", ("2.0", "3.0")),
+    "LGPL": ("(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
+    "AGPL": ("affero general public license", ("3.0",)),
+    "GFDL": ("free documentation license", ("1.1", "1.2", "1.3")),
+}
+# Other licences that a notice only names: their full names, what they allow, and their versions.
+_NAMED = {
+    "Artistic": ("artistic license", "permissive", ("1.0", "2.0")),
+    "BSL": ("boost software license", "permissive", ("1.0",)),
+    "CDDL": ("common development and distribution license", "copyleft", ("1.0", "1.1")),
+    "EPL": ("eclipse public license", "copyleft", ("1.0", "2.0")),
+    "EUPL": ("european union public license", "copyleft", ("1.1", "1.2")),
+    "ODbL": ("open database license", "copyleft", ("1.0",)),
 }
 # The Creative Commons licences: their conditions as spelled out, and the published versions.
 _CC_CONDITIONS = {
@@ -114,15 +134,19 @@ def _add_name(licence: str, wording: str, version: str) -> str:
 
 
 def _add_families() -> None:
-    for family, (adjective, versions) in _GNU.items():
+    for family, (title, versions) in _GNU.items():
         wording = (
-            f"(?:gnu )?(?:{adjective}general public license(?: {family.lower()})?|{family.lower()})"
+            f"(?:gnu )?(?:{title}(?: {family.lower()})?|{family.lower()})"
             "(?: as published by the free software foundation)?(?: either)?"
         )
         for version in versions:
             name = _add_name(family, wording, version)
             RULES.append(Rule(f"{family}-{version}-or-later", "copyleft", f"{name} GNU_LATER"))
             RULES.append(Rule(f"{family}-{version}-only", "copyleft", name))
+    for family, (title, usage, versions) in _NAMED.items():
+        wording = f"(?:{title}(?: {family.lower()})?|{family.lower()})"
+        for version in versions:
+            RULES.append(Rule(f"{family}-{version}", usage, _add_name(family, wording, version)))
     for conditions, usage in _CC.items():
         spelled = (f"(?:{each.lower()}|{_CC_CONDITIONS[each]})" for each in conditions.split("-"))
         wording = f"(?:cc|creative commons(?: cc)?) {' '.join(spelled)}(?: license)?"

@@ -28,7 +28,7 @@ _NORMALISATION = (
     (r"(?<=\d)\.0\b|(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\d.]++", " "),
     (r" version (?=\d)", " "),
-    (GRANTING_PHRASES, "UNDER"),
+    (GRANTING_PHRASES, "$0 UNDER"),
 )
 _ANY_KNOWN = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
 _LEGAL = r"\b(?:licens|copyright|redistribut|warrant)"

@@ -23,6 +23,15 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS".'
 GNU = """# This is free software; you can redistribute it and/or modify it under the terms of the
 # GNU {}General Public License as published by the Free Software Foundation; either version {} of
 # the License, or (at your option) any later version."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these:
+1. The origin of this software must not be misrepresented. An acknowledgment is appreciated.
+2. Altered source versions must be plainly marked as such.
+3. This notice may not be removed or altered from any source distribution."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization, subject to:
+
+The copyright notices in the Software and this entire statement must be included in all copies."""
+WIKI = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version 1.3 or any later version."""
 
 NOTICES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -34,6 +43,14 @@ NOTICES = {
     GRANT + "Only on Sundays. " + NOTICE: ([], "unknown"),
     GNU.format("", 2): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser ", 2.1): (["LGPL-2.1-or-later"], "copyleft"),
+    ZLIB: (["Zlib"], "permissive"),
+    ZLIB.rpartition("3.")[0]: ([], "unknown"),
+    BOOST: (["BSL-1.0"], "permissive"),
+    WIKI: (["GFDL-1.3-or-later"], "copyleft"),
+    "Made available under the terms of the Eclipse Public License v2.0": (["EPL-2.0"], "copyleft"),
+    "Licensed under the EUPL, Version 1.2.": (["EUPL-1.2"], "copyleft"),
+    "Licensed under BSL 1.1.": ([], "unknown"),
+    "SPDX-License-Identifier: SSPL-1.0": ([], "unknown"),
     "Distributed under GPLv3+.": (["GPL-3.0-or-later"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0-only"], "copyleft"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),

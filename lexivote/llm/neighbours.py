@@ -6,15 +6,18 @@ order. A query reads only the files of its own nearest pivots, ranks by Spearman
 the two orders, and computes true cosines for the front of that ranking.
 
 The index is cut into shards by id, each with inverted files of its own. A crowd of similar vectors
-therefore spreads over all shards, and postings never cross the network. Queries visit the shards in
-blocks, and each visit returns ``k`` rows for a query.
+therefore spreads over all shards. A task holds one *rack* of shards, of bounded size, and streams
+the queries past it in blocks. So a block is copied once for each rack, and returns from it with
+``k`` rows for a query.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,12 @@ from pyspark.sql import functions as F
 
 from lexivote.functions.sparse import ranges
 from lexivote.llm import texts
-from lexivote.llm.rows import Columns, expand
+from lexivote.llm.rows import Columns
 from lexivote.plans.lineage import store
 from lexivote.plans.ranking import top_per_group
 
 DEPTH = 200
+RACK_BYTES = 64_000_000
 
 _BLOCK_ROWS = 512
 _TWIN_COSINE = 0.95
@@ -99,6 +103,19 @@ def _search_shard(visit: pa.StructScalar, prefix: int, k: int, depth: int) -> Co
     }
 
 
+def _search_rack(
+    batches: Iterator[pa.RecordBatch], prefix: int, k: int, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Answer each block from the shards that it meets in a row, and keep its ``k`` best of all."""
+    visits = (visit for batch in batches for visit in batch.to_struct_array())
+    for _, stay in groupby(visits, lambda visit: visit["block"]["ids"][0].as_py()):
+        found = pa.concat_tables(pa.table(_search_shard(each, prefix, k, depth)) for each in stay)
+        queries, ids, scores = (column.to_numpy() for column in found.columns)
+        order = np.lexsort((ids, -scores, queries))
+        places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        yield from found.take(order[places < k]).to_batches()
+
+
 def _dealt(vectors: DataFrame, n_groups: int) -> DataFrame:
     """One vector for each id, the least of several, with the ``group`` that the id falls in."""
     single = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -116,6 +133,7 @@ class PermutationIndex:
     pivots: np.ndarray
     prefix: int
     n_shards: int
+    shard_bytes: int
     shards: DataFrame
 
     @classmethod
@@ -150,7 +168,20 @@ class PermutationIndex:
         )
         n_shards = math.ceil(n_rows / shard_rows)
         shards = _dealt(vectors, n_shards).groupBy("group").applyInArrow(post, schema)
-        return cls(pivots, prefix, n_shards, store(shards))
+        return cls(pivots, prefix, n_shards, 8 * shard_rows * (1 + width + prefix), store(shards))
+
+    def _visits(self, blocks: DataFrame) -> DataFrame:
+        """Each ``block`` with each ``shard``, rack by rack. Racks shrink to keep all cores busy."""
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        needed = math.ceil(self.n_shards * self.shard_bytes / RACK_BYTES)
+        n_racks = min(self.n_shards, max(needed, cores))
+        every_rack = F.explode(F.sequence(F.lit(0), F.lit(n_racks - 1))).alias("rack")
+        own_rack = (F.col("group") % n_racks).alias("rack")
+        asking = blocks.select(every_rack, F.struct("*").alias("block"))
+        racked = self.shards.select(own_rack, F.struct("*").dropFields("group").alias("shard"))
+        asking, racked = (side.repartitionById(n_racks, "rack") for side in (asking, racked))
+        # A merge join keeps a key's right side in memory, so that must be the bounded one.
+        return asking.hint("merge").join(racked, "rack")
 
     def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
@@ -167,17 +198,12 @@ class PermutationIndex:
             orders = _nearest_pivots(matrix, pivots, prefix)
             return pa.table(_one_row(ids=block["vec_id"].to_numpy(), vectors=matrix, orders=orders))
 
-        def visit(visits: pa.StructArray) -> Columns:
-            return _search_shard(visits[0], prefix, k, max(depth, k))
-
         dealt = _dealt(queries, max(math.ceil(queries.count() / _BLOCK_ROWS), 1))
         blocks = dealt.groupBy("group").applyInArrow(order, f"{_MEMBERS}, orders array<int>")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
-        asking = blocks.select(F.struct("*").alias("block"), every_shard.alias("group"))
-        shards = self.shards.select("group", F.struct("*").dropFields("group").alias("shard"))
-        sides = (side.repartitionById(self.n_shards, "group") for side in (shards, asking))
-        visits = next(sides).hint("merge").join(next(sides), "group")
-        found = expand(visits, visit, "query_id bigint, vec_id bigint, score double", n_bytes=1)
+        found = self._visits(blocks).mapInArrow(
+            lambda batches: _search_rack(batches, prefix, k, max(depth, k)),
+            "query_id bigint, vec_id bigint, score double",
+        )
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 

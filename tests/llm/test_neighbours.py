@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from lexivote.llm import queries
+from lexivote.llm import neighbours, queries
 from lexivote.llm.neighbours import PermutationIndex
+from tests.checks import measured
 from tests.llm.samples import table, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -53,6 +54,19 @@ def test_recall_over_several_shards_when_a_third_of_the_vectors_crowd_together(s
     assert recall(index.search(frame.where("vec_id % 50 = 0"), k=5).collect(), rows) >= 0.9
 
 
+def test_racks_of_many_shards_give_the_same_rows_for_less_shuffle(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(600, 16)).tolist()))
+    frame = spark.createDataFrame(rows, VECTORS)
+    index = PermutationIndex.build(frame, shard_rows=25)
+    with measured(spark) as racked:
+        found = index.search(frame, k=5).collect()
+    monkeypatch.setattr(neighbours, "RACK_BYTES", 1)
+    with measured(spark) as shard_by_shard:
+        assert sorted(index.search(frame, k=5).collect()) == sorted(found)
+    assert recall(found, rows) == 1
+    assert 3 * racked["bytes_shuffled"] < shard_by_shard["bytes_shuffled"]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     copies = [(i, [2.0, 0.0]) for i in range(100, 500)]

@@ -3,7 +3,9 @@
 Vectors that lie close together see a fixed set of pivots in nearly the same order. So each vector
 is posted in the inverted files of its nearest pivots, with the place that the pivot has in its
 order. A query reads only the files of its own nearest pivots, ranks by Spearman's footrule between
-the two orders, and computes true cosines for the front of that ranking.
+the two orders, and computes true cosines for the front of that ranking. The front grows for as long
+as its far half holds one of the best. Near twins have almost the same order, so the footrule cannot
+rank them, and they are always scored.
 
 The index is cut into shards by id, each with inverted files of its own. A crowd of similar vectors
 therefore spreads over all shards. A task holds one *rack* of shards, of bounded size, and streams
@@ -71,18 +73,36 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.
     return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
 
 
+def _twins(vectors: np.ndarray) -> np.ndarray:
+    """The positions of the vectors that have a near twin among the others."""
+    units = (vectors / _norms(vectors)[:, None]).astype(np.float32)
+    blocks = np.split(units, range(_BLOCK_ROWS, len(units), _BLOCK_ROWS))
+    n_close = np.concatenate([(each @ units.T > _TWIN_COSINE).sum(axis=1) for each in blocks])
+    return np.flatnonzero(n_close > 1).astype(np.int32)
+
+
+def _fronts(footrule: np.ndarray, depth: int) -> Iterator[tuple[float, float]]:
+    """The footrule at the middle and at the end of a front that doubles until it holds all."""
+    while depth < len(footrule):
+        places = [(depth - 1) // 2, depth - 1]
+        yield tuple(np.partition(footrule, places)[places])
+        depth *= 2
+    yield math.inf, math.inf
+
+
 def _one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
     return {name: pa.array([values.ravel()]) for name, values in arrays.items()}
 
 
 def _search_shard(visit: pa.StructScalar, prefix: int, k: int, depth: int) -> Columns:
     """Answer one block of queries from one shard."""
-    ids, vectors, starts, members, places = (
+    ids, vectors, starts, members, places, twins = (
         part.values.to_numpy() for part in visit["shard"].values()
     )
     query_ids, queries, orders = (part.values.to_numpy() for part in visit["block"].values())
     vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
-    norms, sizes, cut = _norms(vectors), np.diff(starts), min(depth, len(ids)) - 1
+    norms, sizes = _norms(vectors), np.diff(starts)
+    is_twin = np.isin(np.arange(len(ids)), twins)
     found, cosines = [], []
     for query_id, query, order in zip(query_ids, queries, orders.reshape(-1, prefix)):
         postings = ranges(starts[order], sizes[order])
@@ -90,10 +110,13 @@ def _search_shard(visit: pa.StructScalar, prefix: int, k: int, depth: int) -> Co
         later_place = np.maximum(places[postings], np.repeat(np.arange(prefix), sizes[order]))
         saved = np.bincount(members[postings], prefix - later_place, len(ids))
         others = ids != query_id
-        footrule = np.where(others, prefix * (prefix + 1) - 2 * saved, np.inf)
-        front = np.flatnonzero(others & (footrule <= np.partition(footrule, cut)[cut]))
-        cosine = (vectors[front] * query).sum(axis=1) / (norms[front] * _norms(query))
-        best = np.lexsort((ids[front], -cosine))[:k]
+        footrule = prefix * (prefix + 1) - 2 * saved
+        for middle, end in _fronts(footrule[others & ~is_twin], depth):
+            front = np.flatnonzero(others & (is_twin | (footrule <= end)))
+            cosine = (vectors[front] * query).sum(axis=1) / (norms[front] * _norms(query))
+            best = np.lexsort((ids[front], -cosine))[:k]
+            if np.all(footrule[front[best]] <= middle):
+                break
         found.append(ids[front[best]])
         cosines.append(cosine[best])
     return {
@@ -161,10 +184,11 @@ class PermutationIndex:
             starts = texts.offsets_of(np.bincount(orders, minlength=len(pivots)))
             ids = shard["vec_id"].to_numpy()
             row = _one_row(ids=ids, vectors=matrix, starts=starts, members=members, places=places)
-            return pa.table({"group": shard["group"][:1], **row})
+            return pa.table({"group": shard["group"][:1], **row, **_one_row(twins=_twins(matrix))})
 
         schema = (
-            f"group int, {_MEMBERS}, starts array<bigint>, members array<int>, places array<int>"
+            f"group int, {_MEMBERS}, starts array<bigint>, members array<int>, places array<int>, "
+            "twins array<int>"
         )
         n_shards = math.ceil(n_rows / shard_rows)
         shards = _dealt(vectors, n_shards).groupBy("group").applyInArrow(post, schema)
@@ -186,9 +210,10 @@ class PermutationIndex:
     def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
 
-        In each shard, the first ``depth`` vectors by footrule and all that tie with them are
-        scored by their exact cosine, so a ``depth`` of a whole shard is an exact search. A query
-        never finds its own id, and ties go to the smaller id. Queries are read like indexed rows.
+        In each shard, every vector with a near twin there is scored by its exact cosine, and so are
+        the first ``depth`` others by footrule, with ties. That depth doubles until the ``k`` best
+        lie in its first half, and a ``depth`` of a whole shard is an exact search. A query never
+        finds its own id, and ties go to the smaller id. Queries are read like indexed rows.
         """
         pivots, prefix, width = self.pivots, self.prefix, self.pivots.shape[1]
         queries = _usable(rows).where((F.size("embedding") == width) & F.lit(prefix > 0))

@@ -54,6 +54,24 @@ def test_recall_over_several_shards_when_a_third_of_the_vectors_crowd_together(s
     assert recall(index.search(frame.where("vec_id % 50 = 0"), k=5).collect(), rows) >= 0.9
 
 
+@pytest.mark.parametrize("noise", [0.003, 0.001])
+def test_members_of_a_tight_crowd_find_their_true_nearest(spark, noise):
+    vectors = np.random.default_rng(1).normal(size=(12_000, 64))
+    vectors[::3] = vectors[0] + vectors[::3] * noise
+    rows = list(enumerate(vectors.tolist()))
+    frame = spark.createDataFrame(rows, VECTORS)
+    index = PermutationIndex.build(frame)
+    assert recall(index.search(frame.where("vec_id % 50 = 0"), k=5).collect(), rows) >= 0.99
+    assert index.recall(frame.where("vec_id % 150 = 0"), k=5) == 1
+
+
+def test_a_front_that_is_too_short_grows(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(2000, 64)).tolist()))
+    frame = spark.createDataFrame(rows, VECTORS)
+    found = PermutationIndex.build(frame).search(frame.where("vec_id % 50 = 0"), k=5, depth=10)
+    assert recall(found.collect(), rows) >= 0.9
+
+
 def test_racks_of_many_shards_give_the_same_rows_for_less_shuffle(spark, monkeypatch):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(600, 16)).tolist()))
     frame = spark.createDataFrame(rows, VECTORS)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from lexivote.llm.licence_rules import GRANTING_PHRASES, RULES, SENTENCES, USAGES, Rule
 from lexivote.llm.rows import first_true, unused_name
 
-# Every rule needs a sentence with one of these words, so a text without any is not even split.
+# Every known or legal sentence holds one of these, so a text without any is not even split.
 _CUES = (
     "licen copyright © reserved granted distribut released available published modify domain "
-    "unencumbered"
+    "unencumbered subject warrant provided event advertising endorse misrepresented altered gnu "
+    "later +"
 ).split()
 _SENTENCE_END = r"""(?<=[.!?])["')*/]{0,4}\s++(?!\d+\.\d)|\n[ \t\r#*/]*+\n"""
 _NORMALISATION = (
@@ -97,10 +98,12 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     sentences = F.transform(F.split(lowered, _SENTENCE_END), normalise)
     found = F.when(has_cue, F.flatten(F.transform(sentences, _identifiers))).otherwise(F.array())
     legal = F.array_remove(identifiers, _OTHER)
+    # On its own, "18+" or "3 or later" says nothing about a licence.
+    telling = F.array_remove(legal, "GNU_LATER")
     strictest = F.get(F.lit(list(USAGES)), F.array_min(F.col(rules)["strictness"]))
     columns = {
         "licences": F.array_distinct(F.col(rules)["licence"]),
-        "usage": F.coalesce(strictest, F.when(F.size(legal) > 0, "unknown").otherwise("none")),
+        "usage": F.coalesce(strictest, F.when(F.size(telling) > 0, "unknown").otherwise("none")),
         "licence_sentences": legal,
     }
     return (

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from lexivote.llm import queries
+from lexivote.llm import licences, queries
+from lexivote.llm.licence_rules import SENTENCES
 from lexivote.llm.licences import scan_licences
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes
 
@@ -68,7 +69,30 @@ NOTICES = {
     "This is not licensed under the MIT License.": ([], "unknown"),
     "The MIT License is short.": ([], "unknown"),
     "The cat is under the table.": ([], "none"),
+    "This file is subject to the terms of the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "It comes with no warranty.": ([], "unknown"),
+    "In no event shall the authors be liable.": ([], "unknown"),
+    "For ages 18+ only. Come at 9 or later.": ([], "none"),
 }
+# Made up for the test: the barest wordings of the sentences whose patterns are not plain text.
+WORDINGS = [
+    *(f"{verb} under MIT" for verb in "licenced released distributed available published".split()),
+    *(f"{verb} to the public domain" for verb in ("released", "placed", "dedicated")),
+    "modify it under MIT",
+    "SPDX-License-Identifier: MIT",
+    "Copyright 2020",
+    "© 2020",
+    "provided as is",
+    "distributed as is",
+    "in no event will",
+    "subject to the terms of the MPL 2.0",
+    "or any later version",
+    "2+",
+    "see the GNU General Public License for more details",
+    "free and unencumbered software",
+    "warranted",
+    "redistributable",
+]
 LINES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -85,6 +109,17 @@ def test_notices_are_told_apart_by_their_sentences_and_their_order(spark):
     assert sentences == "COPYRIGHT RESERVED BSD_GRANT BSD_SOURCE BSD_BINARY"
 
 
+def test_no_known_sentence_is_skipped_for_lack_of_a_cue(spark, monkeypatch):
+    plain = [pattern for pattern in SENTENCES.values() if pattern.replace(" ", "").isalpha()]
+    docs = corpus(spark, enumerate([*plain, *WORDINGS, *NOTICES]))
+    filtered = scan_licences(docs).collect()
+    monkeypatch.setattr(licences, "_CUES", [""])
+    assert filtered == scan_licences(docs).collect()
+    # A licence's name counts only after a granting phrase, and each of those is tried with MIT.
+    unseen = SENTENCES.keys() - {name for row in filtered for name in row.licence_sentences}
+    assert all(SENTENCES[name].startswith("UNDER ") for name in unseen)
+
+
 def test_the_query_finds_exactly_the_licence_lines(spark, medium_dir):
     expected = {
         doc_id: {licence for line, licence in LINES.items() if line in text}

@@ -168,6 +168,25 @@ def test_ten_times_the_pages_meet_in_far_fewer_than_a_hundred_times_the_pairs(sp
     assert n_pairs[1] < 30 * n_pairs[0]
 
 
+def test_borderline_pairs_stay_together_in_buckets_that_branch_four_times(spark, monkeypatch):
+    """Each pair is a page of 4 words within one of 14 to 16, so its cosine is 0.5 to 0.53."""
+    n_pairs, pages = 900, []
+    for pair in range(n_pairs):
+        for side, n_words in enumerate([4, 14 + pair % 3]):
+            words = list(range(16 * pair, 16 * pair + n_words))
+            pages.append((2 * pair + side, words, [n_words**-0.5] * n_words))
+    # Every bucket branches for four levels, as it would among very many pages.
+    stops = iter([False] * 4 + [True])
+    monkeypatch.setattr(signatures, "_CROWD", 1)
+    monkeypatch.setattr(
+        signatures, "_alike", lambda crowded, _: crowded.select("bucket").where(F.lit(next(stops)))
+    )
+    frame = spark.createDataFrame(pages, "doc_id int, positions array<int>, weights array<double>")
+    found = rows(signatures.similar_pairs(frame, 0.5, 9, 16 * n_pairs), "doc_id_a", "doc_id_b")
+    assert set(found) <= {(2 * pair, 2 * pair + 1) for pair in range(n_pairs)}
+    assert len(found) >= 0.95 * n_pairs
+
+
 def test_the_candidates_of_a_hub_fetch_its_vector_in_many_pieces(spark):
     name = F.col("id").cast("string")
     vectors = spark.range(2000).select(

@@ -21,6 +21,9 @@ QUERIES = (
     queries.piece_encoding,
     queries.power_of_two_packing,
     queries.maximal_chats,
+    queries.exact_duplicates,
+    queries.whitened_embeddings,
+    queries.filter_interactions,
 )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.llm.chats import format_chats
+from lexivote.llm.filter_audit import audit_filters, text_filters
 from lexivote.llm.language import LanguageFilters
 from lexivote.llm.licences import scan_licences
 from lexivote.llm.near_duplicates import near_duplicate_groups
@@ -16,8 +17,10 @@ from lexivote.llm.packing import decompose
 from lexivote.llm.personal_data import replace_personal_data
 from lexivote.llm.pieces import PieceModel
 from lexivote.llm.quality import QualityModel
+from lexivote.llm.recipes import exact_duplicate_groups
 from lexivote.llm.shingles import Resemblance
 from lexivote.llm.substrings import remove_repeats
+from lexivote.llm.whitening import Whitening
 from lexivote.plans.partitions import spread
 from lexivote.sources.tables import table_path
 
@@ -119,3 +122,61 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that start no longer one, rendered for training."""
     return format_chats(read(spark, data_dir, "conversations"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ in white space alone, and the one that stays."""
+    groups = exact_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
+    return groups.withColumn("n_chunks", F.size("recipe")).drop("recipe")
+
+
+EQUAL_TEXTS_SQL = r"""
+SELECT doc_id, first(doc_id) OVER ranked AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = keep_id AS kept, sha256(cleaned) AS text_sha256
+FROM (SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+             regexp_replace(coalesce(text, ''), '[ \x09-\x0D]', '', 'g') AS cleaned FROM documents)
+WINDOW equal AS (PARTITION BY cleaned), ranked AS (equal ORDER BY n_chars DESC, doc_id)"""
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry in fixed point: whole 64ths above a bias. Null if it is not finite or too large."""
+    scaled = entry.cast("double") * 64
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 1_000_000)
+
+
+def _deviation(rows: DataFrame, n_rows: int) -> Column:
+    """A vector's squared distance from the mean, times ``n_rows`` squared; null beyond 64 bits."""
+    entries = rows.select(F.posexplode("embedding").alias("place", "entry"))
+    sums = entries.groupBy("place").agg(F.try_sum("entry")).orderBy("place").collect()
+    distances = F.zip_with(
+        "embedding",
+        F.lit([total for _, total in sums]).cast("array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(n_rows)), total),
+    )
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(distances, zero, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of each embedding in fixed point, one in each row."""
+    embeddings = read(spark, data_dir, "embeddings")
+    rows = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("embedding"))
+    model = Whitening.fit(rows, n_components=32)
+    whitened = model.apply(rows).withColumn("deviation", _deviation(model.usable(rows), model.n_rows))
+    flat = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return flat.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n_rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("index")).alias("explained"),
+        F.lit(model.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove from each language, in each of their 120 orders."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return audit_filters(docs, text_filters(), labels)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 # Small enough that the arrays made from one slice stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 _LAST_ID = 2**63 - 1
+_SALTS = 1024
 
 
 def unused_name() -> str:
@@ -53,6 +54,25 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> D
     return docs.join(packed.hint("merge"), identity() == F.col(key), how).drop(key)
 
 
+def with_salted_totals(
+    rows: DataFrame,
+    key: Sequence[str],
+    member: Column,
+    **totals: tuple[Column, Callable[[str], Column]],
+) -> DataFrame:
+    """Give each stored row some aggregates of the rows with its ``key``, however many those are.
+
+    A group is split into up to ``_SALTS`` parts by what tells its ``member`` rows apart. Each total
+    is an aggregate of one part and the function that combines those of all parts.
+    """
+    salt = unused_name()
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(member), F.lit(_SALTS)))
+    parts = salted.groupBy(*key, salt).agg(*(own.alias(name) for name, (own, _) in totals.items()))
+    group = Window.partitionBy(*key)
+    combined = {name: combine(name).over(group) for name, (_, combine) in totals.items()}
+    return salted.join(parts.withColumns(combined).hint("merge"), [*key, salt]).drop(salt)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
-from lexivote.operators.voting import NEIGHBOURS, Classifier, voting_pages
+from lexivote.operators.voting import NEIGHBOURS, Classifier
 from lexivote.plans.lineage import materialize
 from lexivote.sources import files
 from lexivote.sources.dump import Dump
@@ -102,8 +102,7 @@ def fit_model(
 def load_classifier(spark: SparkSession, model: str, k: int = NEIGHBOURS) -> Classifier:
     """The classifier of a saved model."""
     saved = SavedModel.load(spark, model)
-    voters = voting_pages(saved.vectors, saved.links, k)
-    return Classifier(Vectorizer.of(saved.dictionary), voters, k)
+    return Classifier(Vectorizer.of(saved.dictionary), saved.vectors, saved.links, k)
 
 
 def predict(

@@ -21,7 +21,7 @@ from lexivote.learning.axes import Axes
 from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import directions, pack
 from lexivote.plans.lineage import materialize
-from lexivote.search.corpus import match_corpus
+from lexivote.search.corpus import match_within
 from lexivote.search.spec import Search
 
 EMBEDDING_AXES = 40
@@ -94,6 +94,6 @@ def nearest_words(vectors: DataFrame, dictionary: DataFrame, k: int = 10) -> Dat
     """
     vectors = materialize(vectors)
     search = Search("word", "neighbour", k, COSINE_DECIMALS, skip_self=True)
-    matches = match_corpus(vectors, vectors.withColumnRenamed("word", "neighbour"), search)
+    matches = match_within(vectors.withColumnRenamed("word", "neighbour"), search)
     every_word = dictionary.select("word").join(matches, "word", "left")
     return every_word.select("word", "rank", "neighbour", F.col("score").alias("cosine"))

@@ -23,7 +23,7 @@ def explain_winners(classifier: Classifier, texts: DataFrame) -> DataFrame:
     won = top_per_group(votes, ["query_id"], [F.size("pages").desc(), "best_rank"], 1)
     backers = won.select("query_id", "category", F.explode("pages").alias("doc_id"))
 
-    pages = fetch(backers, classifier.voters.drop("ballots"), "doc_id")
+    pages = fetch(backers, classifier.pages, "doc_id")
     asked = unpack(probes).withColumnRenamed("weight", "asked")
     shares = (
         unpack(pages)

@@ -19,7 +19,7 @@ from lexivote.operators.vectors import directions, pack, unpack
 from lexivote.plans.joins import pieces_for, salted_join, skew_join, with_group_totals
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
-from lexivote.search.corpus import match_corpus
+from lexivote.search.corpus import match_within
 from lexivote.search.matches import match_texts
 from lexivote.search.spec import Search
 
@@ -109,9 +109,8 @@ def keywords(entries: DataFrame, key: str, n: int = 10) -> DataFrame:
 def similar_categories(labelled: LabelledPages, k: int = 5) -> DataFrame:
     """``(category, rank, other_category, cosine)``: the ``k`` most similar mean vectors."""
     means = materialize(directions(centroid_vectors(labelled)))
-    others = means.withColumnRenamed("category", "other_category")
     search = Search("category", "other_category", k, COSINE_DECIMALS, skip_self=True)
-    matches = match_corpus(means, others, search)
+    matches = match_within(means.withColumnRenamed("category", "other_category"), search)
     return matches.select("category", "rank", "other_category", F.col("score").alias("cosine"))
 
 

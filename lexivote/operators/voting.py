@@ -3,6 +3,8 @@
 The neighbours of a text are *links*, not pages: a page with ten categories can take all ten
 places, and a link given twice votes twice. Links of pages that share no word with the text score 0
 and fill any spare places.
+
+Each page is scored once, as a bare vector. Only the pages that win are then joined to their links.
 """
 
 from __future__ import annotations
@@ -15,26 +17,24 @@ from pyspark.sql import functions as F
 from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors
+from lexivote.plans.joins import is_few, skew_join, with_keys
 from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.plans.ranking import rank_per_group, top_per_group
-from lexivote.search.corpus import match_corpus
-from lexivote.search.matches import match_log, match_texts
+from lexivote.search.blocks import broadcast_matches
+from lexivote.search.corpus import match_corpus, match_within
+from lexivote.search.matches import are_few, match_log
 from lexivote.search.shortlists import build_shortlists
 from lexivote.search.spec import Search
 from lexivote.sources.sinks import write_keyed
 
 NEIGHBOURS = 10
+# A search among all pages takes this many more, in case some of the best have no link.
+SPARE_PAGES = 10
 
 
-def voting_pages(vectors: DataFrame, links: DataFrame, k: int) -> DataFrame:
-    """The vectors of linked pages, each with ``ballots``, its first ``k`` links' categories.
-
-    A page's links tie and are taken by name, so no later one can be a neighbour. Each page is thus
-    scored once and carries little, however many links it has.
-    """
-    first = top_per_group(links, ["doc_id"], ["category"], k)
-    ballots = first.groupBy("doc_id").agg(F.sort_array(F.collect_list("category")).alias("ballots"))
-    return vectors.join(ballots, "doc_id")
+def ballots(links: DataFrame, k: int) -> DataFrame:
+    """Each page's first ``k`` links. They tie and are taken by name, so no later one can vote."""
+    return top_per_group(links.select("doc_id", "category"), ["doc_id"], ["category"], k).drop("rank")
 
 
 def tally(neighbours: DataFrame, key: str) -> DataFrame:
@@ -58,16 +58,20 @@ class Classifier:
 
     Attributes:
         vectorizer: turns texts into vectors.
-        voters: the result of :func:`voting_pages`.
+        pages: the vectors of the corpus.
+        links: its usable ``(doc_id, category)`` links.
         k: how many links vote.
         cosine: compare by cosine. The plain dot product favours very short pages.
+        all_linked: whether the pages are stored and known to have a link each.
         shortlists: each word's heaviest voters, once :meth:`prepared`.
     """
 
     vectorizer: Vectorizer
-    voters: DataFrame
+    pages: DataFrame
+    links: DataFrame
     k: int = NEIGHBOURS
     cosine: bool = False
+    all_linked: bool = False
     shortlists: DataFrame | None = None
 
     @classmethod
@@ -75,18 +79,30 @@ class Classifier:
         cls, model: TfidfModel, links: DataFrame, k: int = NEIGHBOURS, cosine: bool = False
     ) -> Classifier:
         """Label a fitted corpus with usable links."""
-        return cls(model.vectorizer, voting_pages(model.vectors(), links, k), k, cosine)
+        return cls(model.vectorizer, model.vectors(), links, k, cosine)
+
+    @property
+    def voters(self) -> DataFrame:
+        """The vectors of the pages that have a link."""
+        if self.all_linked:
+            return self.pages
+        return self.pages.join(self.links.select("doc_id").distinct(), "doc_id")
 
     def materialized(self) -> Classifier:
-        """The same classifier with its pages computed once, for repeated use."""
-        return replace(self, voters=materialize(self.voters))
+        """The same classifier with its voters computed once, for repeated use."""
+        if self.all_linked:
+            return self
+        return replace(self, pages=materialize(self.voters), all_linked=True)
 
     def prepared(self) -> Classifier:
-        """The same classifier for many small batches, with shortlists and pages stored by id."""
-        path = f"{scratch_folder(self.voters.sparkSession)}/voters"
-        voters = write_keyed(self.voters.sortWithinPartitions("doc_id"), path, "doc_id")
-        shortlists = build_shortlists(self._scaled(voters), self._search("query_id"))
-        return replace(self, voters=voters, shortlists=materialize(shortlists))
+        """The same classifier for many small batches, with shortlists and tables sorted by id."""
+        folder = scratch_folder(self.pages.sparkSession)
+        pages, links = (
+            write_keyed(rows.sortWithinPartitions("doc_id"), f"{folder}/{name}", "doc_id")
+            for name, rows in {"pages": self.voters, "links": ballots(self.links, self.k)}.items()
+        )
+        shortlists = materialize(build_shortlists(self._scaled(pages), self._search("query_id")))
+        return replace(self, pages=pages, links=links, all_linked=True, shortlists=shortlists)
 
     def _search(self, key: str, skip_self: bool = False) -> Search:
         decimals = COSINE_DECIMALS if self.cosine else SCORE_DECIMALS
@@ -95,32 +111,66 @@ class Classifier:
     def _scaled(self, vectors: DataFrame) -> DataFrame:
         return unit_vectors(vectors) if self.cosine else vectors
 
-    def _seat(self, pages: DataFrame, key: str) -> DataFrame:
-        """Fill the ``k`` places with the links of the ``k`` best pages, in order."""
-        links = pages.withColumnRenamed("rank", "page_rank").select(
-            key, "page_rank", "doc_id", F.explode("ballots").alias("category"), "score"
-        )
+    def _with_ballots(self, won: DataFrame) -> DataFrame:
+        """Join stored winners to their ballots. While they are few, no other link is shuffled."""
+        if not is_few(won):
+            return skew_join(won, ballots(self.links, self.k), "doc_id")
+        if self.shortlists is None:
+            theirs = self.links.join(F.broadcast(won.select("doc_id")), "doc_id", "left_semi")
+        else:
+            theirs = with_keys(self.links, won, "doc_id")
+        return ballots(theirs, self.k).join(F.broadcast(won), "doc_id")
+
+    def _seat(self, matches: DataFrame, key: str) -> DataFrame:
+        """Fill the ``k`` places with the links of the best pages, in order."""
+        links = self._with_ballots(materialize(matches.withColumnRenamed("rank", "page_rank")))
         seated = top_per_group(links, [key], ["page_rank", "category"], self.k)
         return seated.select(key, "rank", "doc_id", "category", "score")
 
+    def _seat_few(self, probes: DataFrame, key: str) -> DataFrame:
+        """Search all pages where they lie, since picking out the voters would shuffle them.
+
+        Only a probe whose best pages have too few links is searched again, among the voters.
+        """
+        search = self._search(key)
+        if self.all_linked:
+            return self._seat(broadcast_matches(probes, self._scaled(self.pages), search), key)
+        wider = replace(search, k=self.k + SPARE_PAGES)
+        found = broadcast_matches(probes, self._scaled(self.pages), wider)
+        seated = materialize(self._seat(found, key))
+        filled = F.broadcast(seated.where(F.col("rank") == self.k).select(key))
+        short = probes.join(filled, key, "left_anti")
+        if not short.count():
+            return seated
+        again = broadcast_matches(short, self._scaled(self.voters), search)
+        return seated.join(filled, key, "left_semi").unionByName(self._seat(again, key))
+
     def vector_neighbours(self, probes: DataFrame, key: str = "query_id") -> DataFrame:
-        """``(key, rank, doc_id, category, score)``: the voting links for vectors of texts."""
-        probes, voters, search = self._scaled(probes), self._scaled(self.voters), self._search(key)
-        if self.shortlists is None:
-            pages = match_texts(probes, voters, search)
-        else:
-            pages = match_log(materialize(probes), voters, search, shortlists=self.shortlists)
-        return self._seat(pages, key)
+        """``(key, rank, doc_id, category, score)``: the voting links for vectors of texts.
+
+        A small batch is broadcast. A large one goes to the shortlists, and the rest of it to tiles.
+        """
+        probes = materialize(self._scaled(probes))
+        if self.shortlists is None and are_few(probes):
+            return self._seat_few(probes, key)
+        voters = self._scaled(self.materialized().pages)
+        found = match_log(probes, voters, self._search(key), shortlists=self.shortlists)
+        return self._seat(found, key)
 
     def page_neighbours(self, vectors: DataFrame) -> DataFrame:
         """The voting links for materialized page vectors, keyed by ``page_id``.
 
-        A page's own links never vote for it. Call this on a :meth:`materialized` classifier.
+        A page's own links never vote for it.
         """
         probes = self._scaled(vectors.select(F.col("doc_id").alias("page_id"), *VECTOR_COLUMNS))
         search = self._search("page_id", skip_self=True)
         return self._seat(match_corpus(probes, self._scaled(self.voters), search), "page_id")
 
+    def own_neighbours(self) -> DataFrame:
+        """The :meth:`page_neighbours` of all voters, at half the cost."""
+        voters = self._scaled(self.materialized().pages)
+        return self._seat(match_within(voters, self._search("page_id", skip_self=True)), "page_id")
+
     def neighbours(
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"
     ) -> DataFrame:

@@ -1,22 +1,23 @@
 """Exact search in which Spark brings blocks of probes to shards of targets.
 
 Joining entries on ``pos`` would give a row for every probe, target and shared word, and common
-words are shared by nearly all. Here a task indexes its own targets and returns only ``k`` rows for
-each probe, which one window then merges. Work is divided by key hash, so no word, category or
-popular text makes one task larger than another.
+words are shared by nearly all. Here Spark deals the vectors into *tiles* of bounded size. A task
+indexes a tile's targets and returns only ``k`` rows for each probe, which one window then merges.
+Work is divided by key hash, so no word, category or popular text makes one tile larger than another,
+and a lost executor repeats only its own tiles.
+
+Where probes and targets differ, the tiles form a rectangle. Where a table is searched against
+itself they form a triangle: two blocks meet once, and their scores answer both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -24,15 +25,18 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lexivote.functions.sparse import SparseRows
 from lexivote.operators.vectors import VECTOR_COLUMNS, other_columns
 from lexivote.plans.lineage import share
-from lexivote.search.kernel import ProbeBlock
+from lexivote.search.kernel import Matches, ProbeBlock
 from lexivote.search.spec import Search
 
 # An entry takes 12 bytes. A task holds one block in memory and streams one shard past it.
 BLOCK_ENTRIES = 4_000_000
 SHARD_ENTRIES = 16_000_000
+# Beyond this many tiles, each task works through several, one at a time.
+MAX_TASKS = 1_000_000
+# Very short vectors count as this long, which bounds the pairs in a tile as well.
+_MIN_ENTRIES_PER_ROW = 40
 # With fewer entries times opposite rows than this, a tile costs more to schedule than to compute.
 _MIN_TILE_WORK = 300_000_000
-_BATCH_BYTES = 16_000_000
 
 
 def measure(vectors: DataFrame) -> tuple[int, int]:
@@ -42,27 +46,43 @@ def measure(vectors: DataFrame) -> tuple[int, int]:
 
 
 def _candidate_schema(probes: DataFrame, targets: DataFrame, search: Search) -> StructType:
-    carried = [targets.schema[name] for name in other_columns(targets)]
+    carried = [targets.schema[name] for name in other_columns(targets.drop(search.probe_key))]
     score = StructField("score", DoubleType())
     return StructType([probes.schema[search.probe_key], *carried, score]).toNullable()
 
 
+def _as_rows(
+    askers: pa.RecordBatch, offered: pa.RecordBatch, matches: Matches, search: Search
+) -> pa.RecordBatch:
+    asker, match, score = matches
+    key = search.probe_key
+    carried = [name for name in offered.column_names if name not in (key, *VECTOR_COLUMNS)]
+    found = offered.select(carried).take(match).add_column(0, key, askers[key].take(asker))
+    return found.append_column("score", pa.array(score))
+
+
 def _candidates(
-    probes: pa.Table, targets: Iterable[pa.RecordBatch], search: Search
+    block: list[pa.RecordBatch],
+    targets: Iterable[pa.RecordBatch],
+    search: Search,
+    both_ways: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Each probe's best targets in each batch."""
-    if not probes.num_rows:
+    """Each probe's best targets in each batch and, ``both_ways``, each target's best probes."""
+    if not any(map(len, block)):
         return
-    keys = probes[search.probe_key].combine_chunks()
+    probes = pa.concat_batches(block)
+    probes = probes.sort_by(search.target_key) if both_ways else probes
     k = search.k + 1 if search.skip_self else search.k
-    block = ProbeBlock(SparseRows.of(probes), k, search.decimals, search.positive_only)
-    for batch in targets:
-        if batch.num_rows:
-            batch = batch.sort_by(search.target_key)
-            probe, target, score = block.best(SparseRows.of(batch))
-            found = batch.drop_columns(list(VECTOR_COLUMNS)).take(target)
-            found = found.add_column(0, search.probe_key, keys.take(probe))
-            yield found.append_column("score", pa.array(score))
+    held = ProbeBlock(SparseRows.of(probes), k, search.decimals, search.positive_only)
+    probes = probes.drop_columns(list(VECTOR_COLUMNS))
+    for batch in filter(len, targets):
+        batch = batch.sort_by(search.target_key)
+        if both_ways:
+            forward, backward = held.best_both_ways(SparseRows.of(batch))
+            yield _as_rows(batch, probes, backward, search)
+        else:
+            forward = held.best(SparseRows.of(batch))
+        yield _as_rows(probes, batch, forward, search)
 
 
 def broadcast_matches(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
@@ -70,19 +90,23 @@ def broadcast_matches(probes: DataFrame, targets: DataFrame, search: Search) ->
     block = probes.select(search.probe_key, *VECTOR_COLUMNS).toArrow()
     shared = share(probes.sparkSession, block)
     candidates = targets.mapInArrow(
-        lambda batches: _candidates(shared.value, batches, search),
+        lambda batches: _candidates(shared.value.to_batches(), batches, search),
         _candidate_schema(probes, targets, search),
     )
     return search.best(candidates)
 
 
+def _parts(size: tuple[int, int], entries_per_part: int) -> int:
+    n_rows, n_entries = size
+    return max(1, math.ceil(max(n_entries, _MIN_ENTRIES_PER_ROW * n_rows) / entries_per_part))
+
+
 def plan_grid(
     probe_size: tuple[int, int], target_size: tuple[int, int], cores: int
 ) -> tuple[int, int]:
     """How many probe blocks and target shards keep tiles in memory and all cores busy."""
     (n_probes, probe_entries), (n_targets, target_entries) = probe_size, target_size
-    n_blocks = max(1, math.ceil(probe_entries / BLOCK_ENTRIES))
-    n_shards = max(1, math.ceil(target_entries / SHARD_ENTRIES))
+    n_blocks, n_shards = _parts(probe_size, BLOCK_ENTRIES), _parts(target_size, SHARD_ENTRIES)
     work = probe_entries * n_targets + target_entries * n_probes
     while n_blocks * n_shards < min(cores, work // _MIN_TILE_WORK):
         # Each further shard returns k more rows for every probe, so shards stay the longer side.
@@ -96,96 +120,94 @@ def plan_grid(
     return n_blocks, n_shards
 
 
-def _search_tile(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """Search one tile, whose probe rows come before its target rows."""
+def plan_triangle(size: tuple[int, int], cores: int) -> int:
+    """How many blocks keep tiles in memory. Given enough work, the tiles fill two waves of tasks."""
+    n_rows, n_entries = size
+    wanted = min(2 * cores, 2 * n_rows * n_entries // _MIN_TILE_WORK)
+    return max(_parts(size, BLOCK_ENTRIES), (math.isqrt(8 * wanted + 1) - 1) // 2)
 
-    def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pc.drop_null(batch[name]))
 
-    probes = []
-    for batch in batches:
-        probes.append(side(batch, "probe"))
-        if batch["probe"].null_count:
-            targets = (side(rest, "target") for rest in chain([batch], batches))
-            yield from _candidates(pa.Table.from_batches(probes), targets, search)
+def _slot(tile: Column, is_target: Column) -> Column:
+    """Sorts the rows of a task by tile, and a tile's probes before its targets."""
+    return (2 * tile + is_target.cast("bigint")).alias("_slot")
 
 
-def tiled_matches(
-    probes: DataFrame, targets: DataFrame, search: Search, grid: tuple[int, int]
-) -> DataFrame:
-    """Search when neither side fits in one task, as a sparse matrix product cut into tiles.
+def _numbers_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
 
-    ``grid`` is the number of probe blocks and target shards, normally from :func:`plan_grid`.
-    """
-    n_blocks, n_shards = grid
 
-    def to_tiles(rows: DataFrame, name: str, first: Column, count: int, step: int) -> DataFrame:
-        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        return rows.select(F.explode(tiles).alias("tile"), F.struct(*rows.columns).alias(name))
-
-    block = F.pmod(F.hash(search.probe_key), F.lit(n_blocks))
-    shard = F.pmod(F.hash(search.target_key), F.lit(n_shards))
-    lean_probes = probes.select(search.probe_key, *VECTOR_COLUMNS)
-    tiles = (
-        to_tiles(lean_probes, "probe", block * n_shards, n_shards, 1)
-        .unionByName(to_tiles(targets, "target", shard, n_blocks, n_shards), True)
-        .repartitionById(n_blocks * n_shards, "tile")
-        .sortWithinPartitions(F.isnull("probe"))
-    )
-    candidates = tiles.mapInArrow(
-        lambda batches: _search_tile(batches, search), _candidate_schema(probes, targets, search)
-    )
-    return search.best(candidates)
+def _part_of(key: str, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_parts))
 
 
-def can_open(uris: Sequence[str]) -> bool:
-    """Whether Arrow has a client for the store of some files, as for shared disks, S3 and GCS."""
-    try:
-        return all(map(FileSystem.from_uri, uris[:1]))
-    except (pa.ArrowException, OSError):
-        return False
+def _by_slot(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Regroup sorted batches into the batches of each slot, which must be read in turn."""
 
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(np.diff(batch["_slot"].to_numpy(), prepend=-1)).tolist()
+            yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
 
-def _read_targets(uris: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of some Parquet files, in batches that are large enough to be worth indexing."""
-    waiting: list[pa.RecordBatch] = []
-    for file_system, path in map(FileSystem.from_uri, uris):
-        with pq.ParquetFile(path, filesystem=file_system) as file:
-            for batch in file.iter_batches(500, use_threads=False):
-                waiting.append(batch)
-                if sum(each.nbytes for each in waiting) >= _BATCH_BYTES:
-                    yield pa.concat_batches(waiting)
-                    waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
+    for slot, parts in groupby(runs(), lambda run: run["_slot"][0].as_py()):
+        yield slot, (part.drop_columns("_slot") for part in parts)
 
 
-def _contenders(found: pa.RecordBatch, search: Search) -> pa.RecordBatch:
-    """Each probe's best rows, with one to spare for the probe itself."""
-    probe = pc.rank(found[search.probe_key], tiebreaker="dense").to_numpy()
-    level = np.rint(found["score"].to_numpy() * 10.0**search.decimals)
-    order = np.lexsort((pc.rank(found[search.target_key]).to_numpy(), -level, probe))
-    grouped = probe[order]
-    return found.take(order[np.arange(len(order)) - np.searchsorted(grouped, grouped) <= search.k])
+def _search_tiles(
+    batches: Iterator[pa.RecordBatch], search: Search, n_diagonal: int
+) -> Iterator[pa.RecordBatch]:
+    """Search a task's tiles. A triangle starts with ``n_diagonal`` tiles of one block each."""
+    block, block_tile = [], None
+    for slot, parts in _by_slot(batches):
+        tile, are_targets = divmod(slot, 2)
+        if not are_targets:
+            block, block_tile = list(parts), tile
+        if tile < n_diagonal:
+            yield from _candidates(block, block, search)
+        elif are_targets and tile == block_tile:
+            yield from _candidates(block, parts, search, both_ways=n_diagonal > 0)
+
+
+def _run_tiles(
+    slotted: DataFrame, n_tiles: int, schema: StructType, search: Search, n_diagonal: int = 0
+) -> DataFrame:
+    n_tasks = min(n_tiles, MAX_TASKS)
+    task = (F.shiftright("_slot", 1) % n_tasks).cast("int")
+    dealt = slotted.repartitionById(n_tasks, task).sortWithinPartitions("_slot")
+    found = dealt.mapInArrow(lambda batches: _search_tiles(batches, search, n_diagonal), schema)
+    return search.best(found)
 
 
-def streamed_matches(
-    probes: DataFrame, targets: DataFrame, search: Search, n_blocks: int
+def tiled_matches(
+    probes: DataFrame, targets: DataFrame, search: Search, grid: tuple[int, int]
 ) -> DataFrame:
-    """Search with each block of probes reading the stored ``targets`` from shared storage itself.
+    """Search when neither side fits in one task, as a sparse matrix product cut into tiles.
 
-    Probes are shuffled once, targets never, and a task returns its probes' final matches. So what
-    crosses the network is linear, and a probe's score floor holds from one batch to the next.
+    ``grid`` is the number of probe blocks and target shards, normally from :func:`plan_grid`.
     """
-    uris = sorted(targets.inputFiles())
+    n_blocks, n_shards = grid
+    block, shard = _part_of(search.probe_key, n_blocks), _part_of(search.target_key, n_shards)
+    other = F.col("_other")
+    asking = probes.withColumn("_other", _numbers_below(n_shards)).select(
+        _slot(block * n_shards + other, F.lit(False)), search.probe_key, *VECTOR_COLUMNS
+    )
+    offered = targets.withColumn("_other", _numbers_below(n_blocks)).select(
+        _slot(other * n_shards + shard, F.lit(True)), *targets.columns
+    )
+    slotted = asking.unionByName(offered, allowMissingColumns=True)
+    schema = _candidate_schema(probes, targets, search)
+    return _run_tiles(slotted, n_blocks * n_shards, schema, search)
 
-    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: list[pa.RecordBatch] = []
-        if block := list(batches):
-            for found in _candidates(pa.Table.from_batches(block), _read_targets(uris), search):
-                best = [_contenders(pa.concat_batches([*best, found]), search)]
-        yield from best
 
-    key = search.probe_key
-    blocks = probes.select(key, *VECTOR_COLUMNS).repartition(n_blocks, key)
-    return search.best(blocks.mapInArrow(search_block, _candidate_schema(probes, targets, search)))
+def triangle_matches(vectors: DataFrame, search: Search, n_blocks: int) -> DataFrame:
+    """Search a table against itself, at half the arithmetic of a rectangle.
+
+    Every row has both keys of ``search``, and travels to one tile for each of the ``n_blocks``,
+    which normally come from :func:`plan_triangle`.
+    """
+    own, other = _part_of(search.target_key, n_blocks), F.col("_other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    tile = F.when(low == high, low).otherwise(n_blocks + F.shiftright(high * (high - 1), 1) + low)
+    copies = vectors.withColumn("_other", _numbers_below(n_blocks))
+    slotted = copies.select(_slot(tile, own > other), *vectors.columns)
+    schema = _candidate_schema(vectors, vectors, search)
+    return _run_tiles(slotted, math.comb(n_blocks + 1, 2), schema, search, n_diagonal=n_blocks)

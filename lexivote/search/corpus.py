@@ -1,7 +1,8 @@
 """Exact search when both probes and targets grow with the corpus.
 
-Equal vectors are searched once, and the others meet in blocks. The arithmetic and the reading of
-targets grow with the product of both sides, as they must for exact results; shuffles do not.
+Equal vectors are searched once, so a text that fills a third of the corpus costs no more than any
+other. The distinct ones meet in tiles. Arithmetic and shuffle grow with the product of both sides,
+as they must for exact results, but no task grows at all.
 """
 
 from __future__ import annotations
@@ -9,30 +10,57 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lexivote.operators.vectors import VECTOR_COLUMNS, fingerprint
+from lexivote.operators.vectors import VECTOR_COLUMNS, fingerprint, other_columns
 from lexivote.plans.joins import skew_join
-from lexivote.plans.lineage import store
+from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
 from lexivote.search import blocks
 from lexivote.search.spec import Search
 
 
-def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    """The matches of ``search``. Both sides are read several times and should be materialized."""
-    # One match is spare, for the probe itself. Later copies of a target would lose every tie.
-    by_content = replace(search, probe_key="_content", k=search.k + 1, skip_self=False)
+def _by_content(search: Search) -> Search:
+    """The search among distinct vectors. One match is spare, for the probe itself."""
+    return replace(search, probe_key="_content", k=search.k + search.skip_self, skip_self=False)
+
+
+def _distinct_targets(targets: DataFrame, search: Search) -> DataFrame:
+    """Each vector once, under its lowest key, with the ``_copies`` that could still win a tie."""
+    key = search.target_key
     marked = targets.withColumn("_content", fingerprint())
-    first_copies = top_per_group(marked, ["_content"], [search.target_key], by_content.k, "_copy")
-    contenders = store(first_copies.select(*targets.columns))
-    askers = probes.select(search.probe_key, *VECTOR_COLUMNS, fingerprint().alias("_content"))
-    distinct = askers.drop(search.probe_key).dropDuplicates(["_content"])
+    first = top_per_group(marked, ["_content"], [key], search.k, "_copy")
+    distinct = first.groupBy("_content").agg(
+        F.min(key).alias(key),
+        F.collect_list(F.struct(*other_columns(targets))).alias("_copies"),
+        *(F.first(name).alias(name) for name in VECTOR_COLUMNS),
+    )
+    return materialize(distinct)
+
+
+def _hand_out(found: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
+    """Turn matches between distinct vectors into the matches of every probe."""
+    copies = _by_content(search).best(found.select("_content", F.inline("_copies"), "score"))
+    askers = probes.select(search.probe_key, fingerprint().alias("_content"))
+    return search.best(skew_join(askers, copies, "_content").drop("_content"))
 
+
+def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
+    """The matches of ``search``. The probes are read several times and should be materialized."""
+    by_content = _by_content(search)
+    offered = _distinct_targets(targets, by_content).drop("_content")
+    asking = probes.select(fingerprint().alias("_content"), *VECTOR_COLUMNS)
     cores = probes.sparkSession.sparkContext.defaultParallelism
-    grid = blocks.plan_grid(blocks.measure(probes), blocks.measure(contenders), cores)
-    if blocks.can_open(contenders.inputFiles()):
-        n_blocks = max(grid[0], min(grid[0] * grid[1], cores))
-        found = blocks.streamed_matches(distinct, contenders, by_content, n_blocks)
-    else:
-        found = blocks.tiled_matches(distinct, contenders, by_content, grid)
-    return search.best(skew_join(askers.drop(*VECTOR_COLUMNS), found, "_content").drop("_content"))
+    grid = blocks.plan_grid(blocks.measure(probes), blocks.measure(offered), cores)
+    found = blocks.tiled_matches(asking.dropDuplicates(["_content"]), offered, by_content, grid)
+    return _hand_out(found, probes, search)
+
+
+def match_within(targets: DataFrame, search: Search) -> DataFrame:
+    """:func:`match_corpus` when every target is also a probe, with each pair scored only once."""
+    by_content = _by_content(search)
+    distinct = _distinct_targets(targets, by_content)
+    cores = targets.sparkSession.sparkContext.defaultParallelism
+    n_blocks = blocks.plan_triangle(blocks.measure(distinct), cores)
+    found = blocks.triangle_matches(distinct, by_content, n_blocks)
+    return _hand_out(found, targets.withColumnRenamed(search.target_key, search.probe_key), search)

@@ -3,12 +3,13 @@
 Scores are first estimated in single precision, rare words through an inverted index of the batch
 and the few common words through one dense product. Only targets whose estimate lies within its
 proven error of the k-th best are then scored exactly. Exact scores add their terms in position
-order, so they do not depend on how Spark cut the data.
+order, so they depend neither on how Spark cut the data nor on which side of a pair is the probe.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -21,6 +22,10 @@ _MAX_COMMON_CELLS = 1 << 23
 _SCORE_CELLS = 1 << 21
 _LOOKUP_CELLS = 1 << 22
 _STEP_ENTRIES = 1 << 15
+_WAITING_PAIRS = 1 << 20
+
+# The rows that ask, the rows that they are matched with, and the scores.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _steps(lengths: np.ndarray) -> list[slice]:
@@ -48,6 +53,16 @@ def _lengths(vectors: SparseRows) -> np.ndarray:
     return np.sqrt(np.bincount(vectors.rows, vectors.weights**2, vectors.n_rows))
 
 
+def _errors(vectors: SparseRows, longest_other: float) -> np.ndarray:
+    """How far each vector's single-precision scores can lie from the true ones."""
+    n_terms = np.diff(vectors.offsets()) + 2
+    return n_terms * np.finfo(np.float32).eps * _lengths(vectors) * longest_other
+
+
+def _joined(parts: Iterable[Matches]) -> Matches:
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
 class _TargetIndex:
     """A batch of targets, arranged for scoring probes with the given word frequencies."""
 
@@ -70,6 +85,14 @@ class _TargetIndex:
         self.posting_counts = np.bincount(rare.positions, minlength=width)
         self.posting_starts = np.cumsum(self.posting_counts) - self.posting_counts
 
+        step = max(1, min(_SCORE_CELLS // targets.n_rows, _LOOKUP_CELLS // width))
+        self._lookup = np.zeros((step, width))
+
+    def steps(self, probes: SparseRows) -> Iterator[tuple[int, SparseRows]]:
+        """The probes in runs that are short enough to score at once, each with its first row."""
+        for start in range(0, probes.n_rows, len(self._lookup)):
+            yield start, probes.between(start, start + len(self._lookup))
+
     def _split(self, vectors: SparseRows) -> tuple[np.ndarray, SparseRows]:
         is_common = self.column[vectors.positions] >= 0
         common = vectors.where(is_common)
@@ -89,11 +112,12 @@ class _TargetIndex:
             terms = np.repeat(rare.weights[step].astype(np.float32), counts[step])
             terms *= self.posting_weights[postings]
             np.add.at(scores.reshape(-1), cells, terms)
-        n_terms = np.diff(probes.offsets()) + 2
-        return scores, n_terms * np.finfo(np.float32).eps * _lengths(probes) * self.longest
+        return scores, _errors(probes, self.longest)
 
-    def exact(self, lookup: np.ndarray, probe: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Double-precision scores of the given pairs; ``lookup`` holds the probes densely."""
+    def exact(self, probes: SparseRows, probe: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Double-precision scores of the given pairs, for probes of one of the :meth:`steps`."""
+        lookup = self._lookup
+        lookup[probes.rows, probes.positions] = probes.weights
         counts = self.offsets[target + 1] - self.offsets[target]
         scores = np.empty(len(probe))
         for step in _steps(counts):
@@ -103,68 +127,119 @@ class _TargetIndex:
             terms = lookup.reshape(-1)[cells] * self.targets.weights[entries]
             n_pairs = step.stop - step.start
             scores[step] = np.bincount(np.repeat(np.arange(n_pairs), counts[step]), terms, n_pairs)
+        lookup[probes.rows, probes.positions] = 0
         return scores
 
 
-class ProbeBlock:
-    """Probes held in memory while batches of targets stream past them."""
+class _Bars:
+    """For each of some vectors, the score that a pair must reach to be among its ``k`` best."""
 
-    def __init__(self, probes: SparseRows, k: int, decimals: int, positive_only: bool) -> None:
-        self.probes = probes.without_zeros()
+    def __init__(self, n_rows: int, k: int, decimals: int, positive_only: bool) -> None:
         self.k = k
         self.scale = 10.0**decimals
         self.positive_only = positive_only
-        self.share = np.bincount(self.probes.positions, minlength=1) / probes.n_rows
-        # A score that k targets seen so far are known to reach, for each probe.
-        self.floors = np.full(probes.n_rows, -np.inf)
-
-    def best(self, targets: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probe row, target row and score of the up to ``k`` best targets for each probe.
+        # Scores that k different pairs seen so far are known to reach, the lowest first.
+        self.reached = np.full((n_rows, k), -np.inf)
 
-        Ties go to the earlier target row. Targets that earlier batches outscore may be left out.
-        """
-        used = np.append(self.share > 0, False).take(targets.positions, mode="clip")
-        original_rows, targets = _first_copies(targets.where(used), self.k)
-        index = _TargetIndex(targets, self.share)
-        width = len(self.share)
-        size = max(1, min(_SCORE_CELLS // targets.n_rows, _LOOKUP_CELLS // width))
-        lookup = np.zeros((size, width))
-        found = []
-        for start in range(0, self.probes.n_rows, size):
-            probes = self.probes.between(start, start + size)
-            floors = self.floors[start : start + size]
-            probe, target = self._candidates(*index.estimate(probes), floors)
-            lookup[probes.rows, probes.positions] = probes.weights
-            score = index.exact(lookup, probe, target)
-            lookup[probes.rows, probes.positions] = 0
-            keep = self._top(probe, target, score)
-            found.append((probe[keep] + start, original_rows[target[keep]], score[keep]))
-        return tuple(np.concatenate(column) for column in zip(*found))
-
-    def _candidates(
-        self, estimates: np.ndarray, error: np.ndarray, floors: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that can still be among the best. Raises ``floors`` in place."""
-        n_targets = estimates.shape[1]
-        stripes = min(n_targets, max(256, 8 * self.k))
-        if stripes >= self.k:
-            # The k-th largest stripe maximum is a tight lower bound on the k-th largest score.
-            whole = estimates[:, : n_targets // stripes * stripes]
-            peaks = whole.reshape(len(whole), -1, stripes).max(axis=1)
-            np.maximum(floors, np.partition(peaks, -self.k)[:, -self.k] - error, out=floors)
-        cutoffs = (floors - error - 1 / self.scale).astype(np.float32)
+    def cutoffs(self, start: int, errors: np.ndarray) -> np.ndarray:
+        """The lowest estimate that may still count, for the vectors from ``start`` on."""
+        floors = self.reached[start : start + len(errors), 0]
+        cutoffs = (floors - errors - 1 / self.scale).astype(np.float32)
         if self.positive_only:
-            cutoffs = np.maximum(cutoffs, np.finfo(np.float32).smallest_subnormal)
-        open_pairs = estimates >= cutoffs[:, None]
+            return np.maximum(cutoffs, np.finfo(np.float32).smallest_subnormal)
+        return cutoffs
+
+    def admit(
+        self, start: int, estimates: np.ndarray, errors: np.ndarray, stripes: int
+    ) -> np.ndarray:
+        """Raise the bars by a row of new estimates each, and mark the pairs that may count."""
+        n_others = estimates.shape[1]
+        stripes = min(stripes, n_others)
+        # The largest stripe maxima are tight lower bounds on the largest scores.
+        whole = estimates[:, : n_others // stripes * stripes]
+        peaks = whole.reshape(len(whole), -1, stripes).max(axis=1)
+        reached = self.reached[start : start + len(errors)]
+        rising = np.flatnonzero(peaks.max(axis=1) - errors > reached[:, 0])
+        known = np.hstack([reached[rising], peaks[rising] - errors[rising, None]])
+        reached[rising] = np.partition(known, -self.k)[:, -self.k :]
+
+        cutoffs = self.cutoffs(start, errors)
+        marks = estimates >= cutoffs[:, None]
         # Where zero scores qualify they all tie, so only the first k of them can win.
         short = np.flatnonzero(cutoffs <= 0)
         zeros = estimates[short] == 0
-        open_pairs[short] &= ~zeros | (np.cumsum(zeros, axis=1, dtype=np.int32) <= self.k)
-        return np.divmod(np.flatnonzero(open_pairs), n_targets)
+        marks[short] &= ~zeros | (np.cumsum(zeros, axis=1, dtype=np.int32) <= self.k)
+        return marks
 
-    def _top(self, probe: np.ndarray, target: np.ndarray, score: np.ndarray) -> np.ndarray:
-        order = np.lexsort((target, -np.rint(score * self.scale), probe))
+    def top(self, own: np.ndarray, other: np.ndarray, score: np.ndarray) -> Matches:
+        """The ``k`` best of each vector's exactly scored pairs; ties go to the earlier other."""
+        order = np.lexsort((other, -np.rint(score * self.scale), own))
         if self.positive_only:
             order = order[score[order] > 0]
-        grouped = probe[order]
-        return order[np.arange(len(order)) - np.searchsorted(grouped, grouped) < self.k]
+        grouped = own[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(grouped, grouped) < self.k]
+        return own[kept], other[kept], score[kept]
+
+
+class ProbeBlock:
+    """Probes held in memory while batches of targets stream past them."""
+
+    def __init__(self, probes: SparseRows, k: int, decimals: int, positive_only: bool) -> None:
+        self.probes = probes.without_zeros()
+        self.k = k
+        self.rules = k, decimals, positive_only
+        self.bars = _Bars(probes.n_rows, *self.rules)
+        self.share = np.bincount(self.probes.positions, minlength=1) / probes.n_rows
+
+    def _shared_words(self, targets: SparseRows) -> SparseRows:
+        return targets.where(np.append(self.share > 0, False).take(targets.positions, mode="clip"))
+
+    def _admit(self, start: int, estimates: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        return self.bars.admit(start, estimates, errors, stripes=max(256, 8 * self.k))
+
+    def best(self, targets: SparseRows) -> Matches:
+        """The up to ``k`` best targets for each probe.
+
+        Ties go to the earlier target row. Targets that earlier batches outscore may be left out.
+        """
+        original_rows, targets = _first_copies(self._shared_words(targets), self.k)
+        index, found = _TargetIndex(targets, self.share), []
+        for start, probes in index.steps(self.probes):
+            marks = self._admit(start, *index.estimate(probes))
+            probe, target = np.divmod(np.flatnonzero(marks), targets.n_rows)
+            score = index.exact(probes, probe, target)
+            found.append(self.bars.top(probe + start, original_rows[target], score))
+        return _joined(found)
+
+    def best_both_ways(self, targets: SparseRows) -> tuple[Matches, Matches]:
+        """:meth:`best`, and from the same scores the up to ``k`` best probes for each target.
+
+        A target's bar rises as it meets more probes. So the pairs that only a target wants wait to
+        be scored exactly, and by then most of them have fallen below its bar.
+        """
+        targets = self._shared_words(targets)
+        index = _TargetIndex(targets, self.share)
+        their_bars = _Bars(targets.n_rows, *self.rules)
+        their_errors = _errors(targets, _lengths(self.probes).max())
+        forward, backward, waiting, n_waiting = [], [], [], 0
+
+        def settle(start: int, probes: SparseRows, cells: np.ndarray, bid: np.ndarray) -> Matches:
+            probe, target = np.divmod(cells, targets.n_rows)
+            stays = bid >= their_bars.cutoffs(0, their_errors)[target]
+            probe, target = probe[stays], target[stays]
+            return probe + start, target, index.exact(probes, probe, target)
+
+        for start, probes in index.steps(self.probes):
+            estimates, errors = index.estimate(probes)
+            ours = self._admit(start, estimates, errors)
+            theirs = their_bars.admit(0, estimates.T, their_errors, stripes=2 * self.k).T
+            cells = np.flatnonzero(ours | theirs)
+            bids = np.where(ours.flat[cells], np.inf, estimates.flat[cells])
+            waiting.append((start, probes, cells, bids))
+            n_waiting += len(cells)
+            if n_waiting > _WAITING_PAIRS or start + probes.n_rows == self.probes.n_rows:
+                probe, target, score = _joined(settle(*step) for step in waiting)
+                forward.append(self.bars.top(probe, target, score))
+                backward = [their_bars.top(*_joined([*backward, (target, probe, score)]))]
+                waiting, n_waiting = [], 0
+        return _joined(forward), _joined(backward)

@@ -19,8 +19,13 @@ def _can_broadcast(n_rows: int, n_entries: int) -> bool:
     return n_rows <= MAX_BROADCAST_PROBES and n_entries <= MAX_BROADCAST_ENTRIES
 
 
+def are_few(probes: DataFrame) -> bool:
+    """Measure materialized probes and say whether they may be broadcast."""
+    return _can_broadcast(*measure(probes))
+
+
 def match_batch(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
-    """Search for any vectors: by broadcast while the probes are few, otherwise in blocks."""
+    """Search for any vectors: by broadcast while the probes are few, otherwise in tiles."""
     probes = materialize(probes)
     n_rows, n_entries = measure(probes)
     if _can_broadcast(n_rows, n_entries):
@@ -46,6 +51,6 @@ def match_log(
 def match_texts(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """Search for TF-IDF vectors of texts: by broadcast while few, otherwise by shortlists."""
     probes = materialize(probes)
-    if _can_broadcast(*measure(probes)):
+    if are_few(probes):
         return broadcast_matches(probes, targets, search)
     return match_log(probes, materialize(targets), search)

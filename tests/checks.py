@@ -58,7 +58,10 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextlib.contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``rows_read`` from files and the ``bytes_shuffled`` by the jobs in the block."""
+    """Count the ``rows_read`` from files and the ``bytes_shuffled`` by the jobs in the block.
+
+    ``largest_task_bytes`` is the most that any one task received from a shuffle.
+    """
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -68,9 +71,14 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    highest = context._gateway.new_array(context._jvm.double, 1)
+    highest[0] = 1.0
     for number in {number for job in jobs for number in job.stageIds}:
         stage = core.statusStore().lastStageAttempt(number)
         totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+        if stage.shuffleReadBytes() > totals["largest_task_bytes"]:
+            tasks = core.statusStore().taskSummary(number, stage.attemptId(), highest).get()
+            totals |= Counter(largest_task_bytes=tasks.shuffleReadMetrics().readBytes().apply(0))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

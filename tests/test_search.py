@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexivote.functions.sparse import SparseRows
-from lexivote.plans.lineage import materialize, store
-from lexivote.search import blocks, corpus, matches
+from lexivote.plans.lineage import materialize
+from lexivote.search import blocks, corpus, kernel, matches
 from lexivote.search.kernel import ProbeBlock
 from lexivote.search.shortlists import shortlist_matches
 from lexivote.search.spec import Search
@@ -75,18 +75,39 @@ def test_a_task_finds_the_exact_best_targets(
         assert found[probe, target] == score
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    seed=st.integers(0, 10**6),
+    sizes=st.tuples(*[st.sampled_from([1, 9, 60, 200])] * 2),
+    width=st.sampled_from([1, 40]),
+    k=st.integers(1, 12),
+    limit=st.sampled_from([1, 500, 10**6]),
+    positive_only=st.booleans(),
+    signed=st.booleans(),
+)
+def test_one_pass_over_a_tile_answers_both_sides(
+    seed, sizes, width, k, limit, positive_only, signed
+):
+    left, right = (random_vectors(seed + n, size, width, signed) for n, size in enumerate(sizes))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kernel, "_SCORE_CELLS", limit)
+        patch.setattr(kernel, "_WAITING_PAIRS", 2 * limit)
+        answers = ProbeBlock(sparse(left), k, 12, positive_only).best_both_ways(sparse(right))
+    for found, sides in zip(answers, [(left, right), (right, left)]):
+        expected = [(own, *match) for own, _, *match in brute_force(*sides, k, positive_only)]
+        assert sorted(zip(*found)) == sorted(expected)
+
+
 STRATEGIES = {
     "broadcast": matches.match_texts,
     "tiles": lambda *given: blocks.tiled_matches(*given, grid=(3, 2)),
-    "streamed": lambda a, b, search: blocks.streamed_matches(a, store(b), search, n_blocks=3),
     "distinct vectors": corpus.match_corpus,
     "shortlists": lambda *given: matches.match_log(*given, length=8),
 }
 
 
 @pytest.fixture
-def tiny_arrow_batches(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "_BATCH_BYTES", 1)
+def tiny_arrow_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -114,36 +135,41 @@ def test_shortlists_settle_some_probes_and_hand_on_the_others(spark):
     assert sorted([*done, *left]) == rows(probes, "probe")
 
 
-@pytest.fixture
-def no_broadcast_joins(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.usefixtures("no_broadcast_joins")
-def test_shuffles_grow_with_the_corpus_and_not_with_its_square(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 4000)
-    monkeypatch.setattr(blocks, "SHARD_ENTRIES", 4000)
-    shuffled = []
-    for n_rows in (100, 1000):
-        pages = np.random.default_rng(1).random((n_rows, 40))
-        sides = table(spark, pages, "probe"), table(spark, pages, "target")
-        with measured(spark) as work:
-            found = corpus.match_corpus(*sides, Search("probe", "target")).collect()
-        assert len(found) == 10 * n_rows
-        shuffled.append(work["bytes_shuffled"])
-    assert shuffled[0] < shuffled[1] < 11 * shuffled[0]
-
-
-def test_a_store_that_only_spark_reads_is_searched_in_tiles(spark, monkeypatch):
-    assert not blocks.can_open(["unheard://of/part.parquet"])
-    monkeypatch.setattr(blocks, "can_open", lambda uris: False)
-    pages = random_vectors(5, 30)
-    sides = table(spark, pages, "probe"), table(spark, pages, "target")
-    found = corpus.match_corpus(*sides, Search("probe", "target", 3, skip_self=True))
-    expected = brute_force(pages, pages, 3, positive_only=True, skip_self=True)
-    np.testing.assert_allclose(rows(found, "probe", "rank", "target", "score"), expected)
+@pytest.mark.usefixtures("tiny_arrow_batches")
+@pytest.mark.parametrize("max_tasks", [4, 1000])
+@pytest.mark.parametrize(("positive_only", "skip_self"), [(True, True), (False, False)])
+def test_triangle_and_rectangle_match_brute_force(
+    spark, monkeypatch, max_tasks, positive_only, skip_self
+):
+    for name, value in {"BLOCK_ENTRIES": 700, "SHARD_ENTRIES": 900, "MAX_TASKS": max_tasks}.items():
+        monkeypatch.setattr(blocks, name, value)
+    pages = np.vstack([random_vectors(5, 120), np.zeros((6, 40))])
+    search = Search("probe", "target", 4, positive_only=positive_only, skip_self=skip_self)
+    probes, targets = table(spark, pages, "probe"), table(spark, pages, "target")
+    expected = brute_force(pages, pages, 4, positive_only, skip_self)
+    for found in corpus.match_within(targets, search), corpus.match_corpus(probes, targets, search):
+        ranked = rows(found, "probe", "rank", "target", "score")
+        np.testing.assert_allclose(ranked, expected, rtol=1e-12)
+
+
+def test_the_largest_task_stays_bounded_as_rows_grow(spark, monkeypatch):
+    """Vectors are long and matches few, so the tiles are the largest tasks."""
+    block_entries, width = 50_000, 1000
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", block_entries)
+    monkeypatch.setattr(blocks, "SHARD_ENTRIES", block_entries)
+    search = Search("probe", "target", k=1)
+    for n_rows in (100, 500):
+        targets = table(spark, np.random.default_rng(1).random((n_rows, width)), "target")
+        both, size = targets.withColumn("probe", targets.target), blocks.measure(targets)
+        with measured(spark) as triangle:
+            half = rows(blocks.triangle_matches(both, search, blocks.plan_triangle(size, 1)))
+        with measured(spark) as rectangle:
+            whole = rows(blocks.tiled_matches(both, targets, search, blocks.plan_grid(size, size, 1)))
+        assert half == whole and len(half) == n_rows
+        assert triangle["bytes_shuffled"] < 0.55 * rectangle["bytes_shuffled"]
+        # A tile is two blocks, and dealing by hash leaves some a little above the average.
+        for work in triangle, rectangle:
+            assert 0 < work["largest_task_bytes"] < 2.5 * 12 * block_entries
 
 
 def test_tiles_may_lack_probes_or_targets(spark):
@@ -159,6 +185,10 @@ def test_the_grid_bounds_each_tile_and_uses_the_cores():
     assert huge[1] / n_shards <= blocks.SHARD_ENTRIES
     assert np.prod(blocks.plan_grid((10**4, 10**6), (10**4, 10**6), cores=8)) == 8
     assert blocks.plan_grid((0, 0), (10, 100), cores=8) == (1, 1)
+    assert huge[1] / blocks.plan_triangle(huge, cores=8) <= blocks.BLOCK_ENTRIES
+    assert 10**9 / blocks.plan_triangle((10**9, 10**9), cores=8) <= 100_000
+    assert blocks.plan_triangle((10**4, 10**6), cores=8) == 5
+    assert blocks.plan_triangle((0, 0), cores=8) == 1
 
 
 @pytest.mark.parametrize("options", [{"k": 0}, {"target_key": "probe"}])

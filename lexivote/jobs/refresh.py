@@ -1,129 +1,116 @@
-"""Bringing the dictionary and IDF up to date without reading unchanged pages again."""
+"""Bringing the dictionary and IDF up to date without splitting unchanged pages into words again."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexivote.jobs.upkeep import merge_page_edits, page_table
+from lexivote.jobs.upkeep import PAGES, set_aside
 from lexivote.operators.dictionary import (
     DICTIONARY_SIZE,
     look_up,
     occurrences,
     select_dictionary,
-    term_counts,
     with_idf,
-    word_statistics,
 )
-from lexivote.sources.batches import BatchTable
-from lexivote.sources.changing import SummedTable
+from lexivote.operators.edits import PAGE_EDITS, check_page_edits
+from lexivote.plans.lineage import released
+from lexivote.sources.batches import BatchFolder, read_folder, write_folder
 from lexivote.sources.dump import Dump, parse_pages
+from lexivote.sources.models import DICTIONARY
 from lexivote.sources.tables import read_as
 
+_SCHEMAS = {
+    "pages": PAGES,
+    "words": "word string, cnt bigint, df bigint",
+    "summary": "n_lines bigint",
+    "dictionary": DICTIONARY,
+}
 
-class WordTotals:
-    """Stored ``cnt`` and ``df`` of every word, and the dictionary that follows from them.
 
-    All words are kept, because any of them may still enter the dictionary. The line count after
-    each change is stored first and counts only with that change of the words.
+def _word_differences(signed_pages: DataFrame) -> DataFrame:
+    """``(word, cnt, df)`` of the page rows with ``sign`` 1, less those of the rows with -1."""
+    counts = occurrences(signed_pages, "doc_id", "sign").groupBy("doc_id", "sign", "word").count()
+    return counts.groupBy("word").agg(
+        F.sum(F.col("sign") * F.col("count")).alias("cnt"), F.sum("sign").alias("df")
+    )
+
+
+class EditedCorpus:
+    """Stored pages with the totals of all their words, and the dictionary that follows from those.
+
+    Every word is kept, because any of them may still enter the dictionary. Each refresh writes all
+    tables into one new folder, so they can never disagree.
     """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
+        self.spark = spark
         self.size = size
-        schema = "word string, cnt bigint, df bigint"
-        self.totals = SummedTable(spark, f"{path}/words", schema, ["word"], "cnt", by="word")
-        self.lines = BatchTable(spark, f"{path}/lines", "n_lines bigint")
-        self.dictionaries = BatchTable(
-            spark, f"{path}/dictionary", "word string, pos int, cnt bigint, df bigint, idf double"
+        self.editions = BatchFolder(spark, path)
+
+    def _read(self, folder: str, name: str) -> DataFrame:
+        return read_folder(self.spark, _SCHEMAS[name], f"{folder}/{name}")
+
+    def _write(self, folder: str, pages: DataFrame, words: DataFrame, n_lines: int) -> None:
+        def save(name: str, rows: DataFrame) -> DataFrame:
+            return write_folder(rows, _SCHEMAS[name], f"{folder}/{name}")
+
+        save("pages", pages)
+        save("summary", self.spark.range(0, 1, 1, 1).select(F.lit(n_lines).alias("n_lines")))
+        save("dictionary", with_idf(select_dictionary(save("words", words), self.size), n_lines))
+
+    def start(self, dump: Dump) -> None:
+        """Store the pages and word totals of the unedited dump, unless that has been done."""
+        pages = PAGE_EDITS.unedited(parse_pages(dump.lines))
+        words = _word_differences(dump.pages().withColumn("sign", F.lit(1)))
+        self.editions.commit(0, lambda into: self._write(into, pages, words, dump.count_lines()))
+
+    def _apply(self, folder: str, news: DataFrame) -> None:
+        pages = self._read(folder, "pages")
+        difference = PAGE_EDITS.difference(pages, news)
+        n_lines = self._read(folder, "summary").first().n_lines
+        n_lines += difference.agg(F.sum("sign")).first()[0] or 0
+        words = (
+            self._read(folder, "words")
+            .unionByName(_word_differences(difference))
+            .groupBy("word")
+            .agg(F.sum("cnt").alias("cnt"), F.sum("df").alias("df"))
+            .where(F.col("cnt") > 0)
         )
+        edited, number = PAGE_EDITS.apply(pages, news), self.editions.last_number() + 1
+        self.editions.commit(number, lambda into: self._write(into, edited, words, n_lines))
+
+    def refresh(self, edits: DataFrame) -> None:
+        """Merge page edits and publish the dictionary that a full refit would give.
 
-    def record(self, number: int, statistics: DataFrame, n_lines: int) -> None:
-        """Add ``(word, cnt, df)`` rows and lines as change ``number``; 0 is the starting state."""
-        total = F.lit(self._lines_after(number - 1) + n_lines).alias("n_lines")
-        self.lines.write(number, statistics.sparkSession.range(0, 1, 1, 1).select(total))
-        if number == 0:
-            self.totals.create(statistics)
-        else:
-            self.totals.add(number, statistics)
-
-    def statistics(self) -> DataFrame:
-        """The current ``(word, cnt, df)`` of every word in the corpus."""
-        return self.totals.read()
-
-    def _lines_after(self, number: int) -> int:
-        return self.lines.read([number]).first()[0] if number in self.lines.committed() else 0
-
-    def _publish(self, candidates: DataFrame) -> None:
-        version = self.totals.version()
-        if version not in self.dictionaries.committed():
-            chosen = select_dictionary(candidates, self.size)
-            self.dictionaries.write(version, with_idf(chosen, self._lines_after(version)))
-
-    def publish(self) -> None:
-        """Write the dictionary of the current totals, unless that has been done."""
-        self._publish(self.statistics())
-
-    def publish_growth(self) -> None:
-        """:meth:`publish` after one change that lowered no count; only its own words can enter."""
-        gained = self.totals.changes.read_last()
-        untouched = self.dictionary().join(gained, "word", "left_anti").drop("pos", "idf")
-        self._publish(self.totals.look_up(gained).unionByName(untouched))
+        Only the old and new texts of edited pages are split into words. Invalid edits are
+        quarantined, and edits that were merged before change nothing.
+        """
+        folder, checked = self.editions.last_folder(), check_page_edits(edits)
+        with released():
+            news = PAGE_EDITS.news(self._read(folder, "pages"), checked.valid)
+            if not news.isEmpty():
+                self._apply(folder, news)
+            set_aside(checked.invalid, self.editions.path, "page_edits")
 
     def dictionary(self) -> DataFrame:
-        """``(word, pos, cnt, df, idf)`` as last published."""
-        return self.dictionaries.read_last()
+        """The current ``(word, pos, cnt, df, idf)``."""
+        return self._read(self.editions.last_folder(), "dictionary")
 
-    def movements(self, since: int = 0) -> DataFrame:
+    def movements(self, earlier: DataFrame) -> DataFrame:
         """``(word, old_pos, new_pos, cnt, df, idf)`` for an earlier dictionary and the current one.
 
         A position is null where the word is absent; the figures are current.
         """
-        old = self.dictionaries.read([since]).select("word", F.col("pos").alias("old_pos"))
-        new = self.dictionary().select("word", F.col("pos").alias("new_pos"), "idf")
+        folder = self.editions.last_folder()
+        old = earlier.select("word", F.col("pos").alias("old_pos"))
+        new = self._read(folder, "dictionary").select("word", F.col("pos").alias("new_pos"), "idf")
         either = old.join(new, "word", "full")
-        figures = look_up(self.statistics(), either, how="left_semi")
+        figures = look_up(self._read(folder, "words"), either, how="left_semi")
         moved = either.join(figures, "word", "left").fillna(0, ["cnt", "df"])
         return moved.select("word", "old_pos", "new_pos", "cnt", "df", "idf")
 
 
-def _word_differences(difference: DataFrame) -> DataFrame:
-    """``(word, cnt, df)`` gained from the added page rows less those lost with the removed ones."""
-    counts = occurrences(difference, "doc_id", "sign").groupBy("doc_id", "sign", "word").count()
-    return counts.groupBy("word").agg(
-        F.sum(F.col("sign") * F.col("count")).alias("cnt"), F.sum("sign").alias("df")
-    )
-
-
-class EditedCorpus:
-    """A stored page table with word totals that follow its changes one by one."""
-
-    def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
-        self.pages = page_table(spark, f"{path}/pages")
-        self.words = WordTotals(spark, path, size)
-
-    def start(self, dump: Dump) -> None:
-        """Store the pages and word totals of the unedited dump. Finished steps are not redone."""
-        self.pages.create(parse_pages(dump.lines))
-        if not self.words.totals.exists():
-            self.words.record(0, word_statistics(term_counts(dump.pages())), dump.count_lines())
-        self.words.publish()
-
-    def refresh(self, edits: DataFrame) -> None:
-        """Merge page edits and publish the dictionary that a full refit would give.
-
-        Only the old and new texts of edited pages are split into words. The totals catch up with
-        every change of the page table that they lack, so a stop between the two loses nothing.
-        """
-        if not self.words.totals.exists():
-            raise FileNotFoundError(f"no word totals at {self.words.totals.path}")
-        merge_page_edits(self.pages, edits)
-        for number in range(self.words.totals.version() + 1, self.pages.version() + 1):
-            difference = self.pages.difference(number)
-            n_lines = difference.agg(F.sum("sign")).first()[0] or 0
-            self.words.record(number, _word_differences(difference), n_lines)
-        self.words.publish()
-
-
 def refresh_dictionary(
     spark: SparkSession,
     store: str,

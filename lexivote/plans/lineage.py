@@ -84,17 +84,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+def _dropping_shuffles(rows: DataFrame) -> DataFrame:
+    """The same plan in a copy of its session, so that no other thread sees the changed setting."""
+    spark = rows.sparkSession
+    session = rows._jdf.sparkSession().cloneSession()
+    session.conf().set(_DROP_SHUFFLES, "true")
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, rows._jdf.logicalPlan()), spark)
+
+
+def _write_and_reread(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     """The shuffles behind a finished table are never read again, so Spark may drop them at once."""
-    spark, path = rows.sparkSession, f"{folder}/rows"
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = f"{folder}/rows"
+    _dropping_shuffles(rows).write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -105,8 +108,11 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stored(rows: DataFrame) -> Iterator[DataFrame]:
-    """``store`` rows for the length of a ``with`` block, and then give their space back."""
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``store`` rows for the length of a ``with`` block, and then give their space back.
+
+    They are read back by their own session, or by another ``reader``.
+    """
     spark = rows.sparkSession
     with files.passing_folder(spark, shared_folder(spark), _new_name()) as folder:
-        yield _write_and_reread(rows, folder)
+        yield _write_and_reread(rows, folder, reader)

@@ -4,18 +4,32 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexivote.sources import files
-from lexivote.sources.sinks import write_keyed
+from lexivote.sources.sinks import write_table
 
 _ATTEMPT = re.compile(r"batch-(\d+)-[0-9a-f]+")
 
 
+def read_folder(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
+    """The rows of some Parquet folders; without any, an empty table."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def write_folder(rows: DataFrame, schema: str, folder: str) -> DataFrame:
+    """Write the columns of ``schema`` into a new Parquet folder and return them as saved."""
+    typed = (F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(schema))
+    return write_table(rows.select(*typed), folder)
+
+
 class BatchFolder:
     """Numbered batches under one path, for one writer at a time.
 
@@ -38,6 +52,13 @@ class BatchFolder:
         """The highest finished batch, or -1."""
         return max(self.committed(), default=-1)
 
+    def last_folder(self) -> str:
+        """The folder of the highest finished batch, which must exist."""
+        committed = self.committed()
+        if not committed:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return committed[max(committed)]
+
     def commit(self, number: int, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a new folder as batch ``number``, unless that batch is finished."""
         if number not in self.committed():
@@ -47,31 +68,28 @@ class BatchFolder:
 
 
 class BatchTable(BatchFolder):
-    """Batches of Parquet rows with one schema, laid out for looking rows up ``by`` a column."""
+    """Batches of Parquet rows with one schema. Each adds to the ones before or replaces them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.by = by
+        self.schema = schema
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number``. Writing a finished batch again does nothing."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.by:
-            ordered = typed.hint("rebalance", self.by).sortWithinPartitions(self.by)
-            self.commit(number, lambda folder: write_keyed(ordered, folder, self.by))
-        else:
-            self.commit(number, typed.write.parquet)
-
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        committed = self.committed()
-        folders = [committed[number] for number in (committed if numbers is None else numbers)]
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        self.commit(number, lambda folder: write_folder(rows, self.schema, folder))
+
+    def write_next(self, rows: DataFrame) -> None:
+        """Store ``rows`` as a new batch."""
+        self.write(self.last_number() + 1, rows)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return read_folder(self.spark, self.schema, *self.committed().values())
 
     def read_last(self) -> DataFrame:
-        """The newest batch alone, for tables in which each batch replaces the one before."""
-        return self.read(list(self.committed())[-1:])
+        """The rows of the newest batch, if there is one."""
+        return read_folder(self.spark, self.schema, *list(self.committed().values())[-1:])
+
+    def require_last(self) -> DataFrame:
+        """The rows of the newest batch, which must exist."""
+        return read_folder(self.spark, self.schema, self.last_folder())

@@ -34,6 +34,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder at ``path`` unless it exists, and return that path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make the new folder ``name`` in ``parent``. It is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

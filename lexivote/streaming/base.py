@@ -3,49 +3,99 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexivote.plans.lineage import released
+from lexivote.plans.lineage import released, stored
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State grows with the stream, so it belongs on disk, and a batch should save only what it changed.
+_STATE_ON_DISK = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.boundedMemoryUsage": "true",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@dataclass(frozen=True)
+class Flow:
+    """One streaming query.
+
+    Attributes:
+        name: names its checkpoint.
+        rows: the stream to write.
+        sink: saves a stored batch under its number, counted from 1. After a stop Spark hands the
+            unfinished batch over again, so it must be safe to repeat.
+        mode: Spark's output mode.
+    """
+
+    name: str
+    rows: DataFrame
+    sink: Callable[[DataFrame, int], None]
+    mode: str = "append"
 
 
 class StreamJob(ABC):
-    """A job that folds each micro-batch into tables under ``path``.
+    """Streaming queries that keep a result current under ``path``.
 
-    After a stop, Spark hands over the unfinished batch again under the same number, and each table
-    accepts a number only once. State lives in those tables and not behind a watermark, because a
-    row has to count however late it is.
+    Seen ids and running totals are Structured Streaming state, saved with each query's checkpoint.
+    There is no watermark, because a row has to count however late it is. Unless the session names a
+    state store, it is given RocksDB.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        for name, value in _STATE_ON_DISK.items():
+            if spark.conf.get(f"{_STATE_STORE}.{name}", None) is None:
+                spark.conf.set(f"{_STATE_STORE}.{name}", value)
 
     @abstractmethod
-    def process(self, batch: DataFrame, number: int) -> None:
-        """Fold in batch ``number``, counted from 1. Safe to repeat after stopping at any point."""
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        """The queries over the input ``stream``. A later one may read what an earlier one writes."""
 
     @classmethod
     @abstractmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """The job's result as it stands. Safe to call from elsewhere while the job runs."""
 
-    def _process_and_release(self, batch: DataFrame, index: int) -> None:
-        with released():
-            self.process(batch, index + 1)
+    def _start(self, flow: Flow, interval: str | None) -> StreamingQuery:
+        def save(batch: DataFrame, index: int) -> None:
+            # State is saved only for a batch that is read to its end, even if the sink then skips
+            # it. Reading it back in the job's session also restores adaptive execution.
+            with released(), stored(batch, reader=self.spark) as rows:
+                flow.sink(rows, index + 1)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume: every ``interval`` (say ``"1 minute"``), or once for what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self._process_and_release)
-            .option("checkpointLocation", f"{self.path}/progress")
+            flow.rows.writeStream.outputMode(flow.mode)
+            .foreachBatch(save)
+            .option("checkpointLocation", f"{self.path}/progress/{flow.name}")
             .trigger(**trigger)
             .start()
         )
 
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """Start or resume: once for what is there, or every ``interval`` (say ``"1 minute"``).
+
+        With an interval, this returns when one of the queries ends, and stops the others.
+        """
+        with ExitStack() as running:
+            queries = []
+            for flow in self.flows(stream):
+                queries.append(self._start(flow, interval))
+                running.callback(queries[-1].stop)
+                if not interval:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
         return self.read(self.spark, self.path)

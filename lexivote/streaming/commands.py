@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.jobs.categorize import load_classifier
 from lexivote.jobs.daily import read_predictions
-from lexivote.jobs.upkeep import current_links, link_table, page_table
+from lexivote.jobs.upkeep import current_links, current_pages
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.profiles import LabelledPages, centroid_vectors
 from lexivote.operators.tfidf import Vectorizer
@@ -19,8 +19,8 @@ from lexivote.streaming.requests import CategoryDemand, RequestAnswers, UnknownW
 
 TABLE_READERS = {
     "predictions": read_predictions,
-    "pages": lambda spark, path: page_table(spark, path).read(),
-    "links": lambda spark, path: current_links(link_table(spark, path)),
+    "pages": current_pages,
+    "links": current_links,
     "dictionary": GrowingDictionary.read,
     "vectors": CurrentVectors.read,
     "centroids": CurrentCentroids.read,
@@ -39,7 +39,7 @@ def follow_dump(
 ) -> None:
     """Maintain the dictionary and its IDF while the text files of a dump arrive."""
     lines = spark.readStream.text(dump).toDF("line")
-    GrowingDictionary(spark, output, size).start(lines, interval).awaitTermination()
+    GrowingDictionary(spark, output, size).run(lines, interval)
 
 
 def answer_requests(
@@ -47,7 +47,7 @@ def answer_requests(
 ) -> None:
     """Categorise arriving requests with a saved model, answering each exactly once."""
     job = RequestAnswers(load_classifier(spark, model), output)
-    job.start(read_feed(spark, requests, "query_requests"), interval).awaitTermination()
+    job.run(read_feed(spark, requests, "query_requests"), interval)
 
 
 def count_demand(
@@ -57,7 +57,7 @@ def count_demand(
     saved = SavedModel.load(spark, model)
     centroids = centroid_vectors(LabelledPages.of(saved.vectors, saved.links))
     job = CategoryDemand(Vectorizer.of(saved.dictionary), centroids, output)
-    job.start(read_feed(spark, requests, "query_requests"), interval).awaitTermination()
+    job.run(read_feed(spark, requests, "query_requests"), interval)
 
 
 def watch_unknown_words(
@@ -65,7 +65,7 @@ def watch_unknown_words(
 ) -> None:
     """Track how much of the arriving text a saved model's dictionary misses."""
     job = UnknownWordRate(SavedModel.load(spark, model).dictionary, output)
-    job.start(read_feed(spark, requests, "query_requests"), interval).awaitTermination()
+    job.run(read_feed(spark, requests, "query_requests"), interval)
 
 
 def follow_page_edits(
@@ -74,7 +74,7 @@ def follow_page_edits(
     """Keep a copy of a saved model's page vectors current from arriving page edits."""
     saved = SavedModel.load(spark, model)
     job = CurrentVectors(Vectorizer.of(saved.dictionary), saved.vectors, output)
-    job.start(read_feed(spark, edits, "page_edits"), interval).awaitTermination()
+    job.run(read_feed(spark, edits, "page_edits"), interval)
 
 
 def follow_link_edits(
@@ -83,7 +83,7 @@ def follow_link_edits(
     """Keep the category centroids of a saved model current from arriving link edits."""
     saved = SavedModel.load(spark, model)
     job = CurrentCentroids(saved.vectors, saved.links, output)
-    job.start(read_feed(spark, edits, "link_edits"), interval).awaitTermination()
+    job.run(read_feed(spark, edits, "link_edits"), interval)
 
 
 def export_table(spark: SparkSession, kind: str, table: str, output: str) -> DataFrame:

@@ -2,112 +2,138 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexivote.jobs.refresh import WordTotals
-from lexivote.jobs.upkeep import link_table
-from lexivote.operators.dictionary import DICTIONARY_SIZE, term_counts
-from lexivote.operators.edits import check_link_edits, check_page_edits
+from lexivote.functions.text import words
+from lexivote.jobs.upkeep import LINKS
+from lexivote.operators.dictionary import DICTIONARY_SIZE, occurrences, select_dictionary, with_idf
+from lexivote.operators.edits import (
+    LINK_EDITS,
+    PAGE_EDITS,
+    check_link_edits,
+    check_page_edits,
+    present,
+)
 from lexivote.operators.profiles import LINKS_PER_PIECE
 from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import unpack
-from lexivote.plans.joins import skew_join, with_keys
-from lexivote.plans.lineage import materialize
-from lexivote.sources.batches import BatchTable
-from lexivote.sources.changing import EditedTable, SummedTable
-from lexivote.sources.dump import Dump
-from lexivote.streaming.base import StreamJob
-
-# Every member also counts at this position, so a category's size is committed with its sums.
+from lexivote.plans.joins import broadcast_if_few, skew_join
+from lexivote.plans.lineage import store
+from lexivote.sources.batches import BatchFolder, BatchTable, read_folder, write_folder
+from lexivote.sources.dump import parse_pages
+from lexivote.sources.models import DICTIONARY, VECTORS
+from lexivote.streaming.base import Flow, StreamJob
+
+# Every line counts as an occurrence of this word, so the line count lies in the same state.
+_LINE = ""
+# Every member also counts at this position, so a category's size is stored with its sums.
 _SIZE_POS = -1
 
 
 class GrowingDictionary(StreamJob):
     """Maintains the dictionary and its IDF while the lines of a dump arrive.
 
-    A batch looks up the earlier words of its own pages and the totals of its own words, no others.
+    The state is the set of words that each page has shown, and the totals of every word. Totals
+    only rise, so only the words that a batch updates can enter the dictionary.
     """
 
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
         super().__init__(spark, path)
-        self.words = WordTotals(spark, path, size)
-        schema, key = "doc_id string, word string, n bigint", ["doc_id", "word"]
-        self.page_words = SummedTable(spark, f"{path}/page_words", schema, key, "n", by="doc_id")
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        dump = Dump(batch)
-        self.page_words.add(number, term_counts(dump.pages()))
-        counts = self.page_words.changes.read([number])
-        earlier = self.page_words.look_up(counts, number - 1).withColumnRenamed("n", "before")
-        gained = (
-            counts.join(earlier, self.page_words.key, "left")
-            .groupBy("word")
-            .agg(F.sum("n").alias("cnt"), F.count_if(F.isnull("before")).alias("df"))
-        )
-        self.words.record(number, gained, dump.count_lines())
-        self.words.publish_growth()
+        self.size = size
+
+    @staticmethod
+    def _table(spark: SparkSession, path: str) -> BatchTable:
+        return BatchTable(spark, f"{path}/dictionary", DICTIONARY)
+
+    def _publish(self, updated: DataFrame, number: int) -> None:
+        table, is_line = self._table(self.spark, self.path), F.col("word") == _LINE
+        if lines := updated.where(is_line).first():
+            untouched = table.read_last().join(updated, "word", "left_anti").drop("pos", "idf")
+            chosen = select_dictionary(updated.where(~is_line).unionByName(untouched), self.size)
+            table.write(number, with_idf(chosen, lines.cnt))
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        pages = parse_pages(stream)
+        shown = pages.select("doc_id", F.explode(F.array_distinct(words("body"))).alias("word"))
+        gains = [
+            occurrences(pages).select("word", F.lit(1).alias("cnt"), F.lit(0).alias("df")),
+            shown.dropDuplicates().select("word", F.lit(0), F.lit(1)),
+            stream.select(F.lit(_LINE), F.lit(1), F.lit(0)),
+        ]
+        by_word = reduce(DataFrame.union, gains).groupBy("word")
+        totals = by_word.agg(F.sum("cnt").alias("cnt"), F.sum("df").alias("df"))
+        return [Flow("dictionary", totals, self._publish, "update")]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(word, pos, cnt, df, idf)``."""
-        return WordTotals(spark, path).dictionary()
+        return cls._table(spark, path).read_last()
 
 
 class CurrentVectors(StreamJob):
-    """Keeps page vectors current from page edits, with the dictionary and IDF held fixed."""
+    """Keeps page vectors current from page edits, with the dictionary and IDF held fixed.
+
+    A batch vectorises its own pages and copies the other vectors into a new folder.
+    """
 
     def __init__(self, vectorizer: Vectorizer, vectors: DataFrame, path: str) -> None:
         """Write ``vectors`` as the starting table, unless the job has run before."""
         super().__init__(vectors.sparkSession, path)
         self.vectorizer = vectorizer
         self.table = self._table(self.spark, path)
-        self.table.create(vectors)
+        self.table.write(0, PAGE_EDITS.unedited(vectors))
 
     @staticmethod
-    def _table(spark: SparkSession, path: str) -> EditedTable:
-        schema = (
-            "doc_id string, positions array<int>, weights array<double>, edited_at timestamp, "
-            "edit_id bigint, deleted boolean"
-        )
-        return EditedTable(spark, f"{path}/vectors", schema, ["doc_id"], ["edited_at", "edit_id"])
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        edits = materialize(self.table.latest(check_page_edits(batch).valid))
-        vectors = self.vectorizer.vectorize(edits.where(~F.col("deleted")), "doc_id", "body")
-        stamps = edits.select("doc_id", *self.table.order)
-        changed = stamps.join(vectors, "doc_id", "left")
-        self.table.merge(changed.withColumn("deleted", F.isnull("positions")))
+    def _table(spark: SparkSession, path: str) -> BatchTable:
+        schema = f"{VECTORS}, edited_at timestamp, edit_id bigint, deleted boolean"
+        return BatchTable(spark, f"{path}/vectors", schema)
+
+    def _merge(self, edits: DataFrame, number: int) -> None:
+        rows = self.table.require_last()
+        news = PAGE_EDITS.news(rows, edits)
+        if not news.isEmpty():
+            vectors = self.vectorizer.vectorize(present(news), "doc_id", "body")
+            changed = news.drop("body").join(vectors, "doc_id", "left")
+            changed = store(changed.withColumn("deleted", F.isnull("positions")))
+            self.table.write(number, PAGE_EDITS.apply(rows, changed))
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        return [Flow("vectors", check_page_edits(stream).valid, self._merge)]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(doc_id, pos, weight, edit_id)``; ``edit_id`` is null for untouched pages."""
-        return unpack(cls._table(spark, path).read()).select("doc_id", "pos", "weight", "edit_id")
+        vectors = present(cls._table(spark, path).require_last())
+        return unpack(vectors).select("doc_id", "pos", "weight", "edit_id")
 
 
 class CurrentCentroids(StreamJob):
     """Keeps category sizes and mean vectors current from added and removed links.
 
-    It stores sums, so a batch touches only the vectors of the pages whose links it changes.
+    Each batch publishes the edited links together with each category's sums. It adds and subtracts
+    the vectors of the pages that moved; the sums of other categories are only copied.
     """
 
+    _SUMS = "category string, pos int, weight_sum double, n_pages bigint"
+
     def __init__(self, vectors: DataFrame, links: DataFrame, path: str) -> None:
         """Write the vectors and the starting links and centroids, unless the job has run before."""
         super().__init__(vectors.sparkSession, path)
-        schema = "doc_id string, positions array<int>, weights array<double>"
-        self.vectors = BatchTable(self.spark, f"{path}/vectors", schema, by="doc_id")
-        self.vectors.write(0, vectors)
-        self.links = link_table(self.spark, f"{path}/links")
-        self.sums = self._sums(self.spark, path)
-        self.links.create(links.distinct())
-        if not self.sums.exists():
-            starting = self.links.read().select("doc_id", "category", F.lit(1).alias("sign"))
-            self.sums.create(self._effect(starting, vectors))
+        # A page must leave with the vector that it came with, even if the model is refitted.
+        own_copy = BatchTable(self.spark, f"{path}/vectors", VECTORS)
+        own_copy.write(0, vectors)
+        self.vectors = own_copy.read()
+        self.editions = BatchFolder(self.spark, f"{path}/centroids")
 
-    @staticmethod
-    def _sums(spark: SparkSession, path: str) -> SummedTable:
-        schema = "category string, pos int, weight_sum double, n_pages bigint"
-        return SummedTable(spark, f"{path}/centroids", schema, ["category", "pos"], "n_pages")
+        def write_start(folder: str) -> None:
+            saved = write_folder(LINK_EDITS.unedited(links.distinct()), LINKS, f"{folder}/links")
+            joining = saved.select(*LINK_EDITS.key, F.lit(1).alias("sign"))
+            write_folder(self._effect(joining, self.vectors), self._SUMS, f"{folder}/sums")
+
+        self.editions.commit(0, write_start)
 
     @staticmethod
     def _effect(moves: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -123,18 +149,41 @@ class CurrentCentroids(StreamJob):
             F.sum("sign").alias("n_pages"),
         )
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        self.links.merge(check_link_edits(batch).valid)
-        for change in range(self.sums.version() + 1, self.links.version() + 1):
-            by_link = self.links.difference(change).groupBy("doc_id", "category")
-            moves = materialize(by_link.agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0))
-            moved = with_keys(self.vectors.read(), moves, "doc_id")
-            self.sums.add(change, self._effect(moves, moved))
+    def _moved(self, sums: DataFrame, difference: DataFrame) -> DataFrame:
+        net = difference.groupBy(*LINK_EDITS.key).agg(F.sum("sign").alias("sign"))
+        moves = store(net.where(F.col("sign") != 0))
+        pages, categories = (broadcast_if_few(moves.select(k).distinct()) for k in LINK_EDITS.key)
+        touched = (
+            sums.join(categories, "category", "left_semi")
+            .unionByName(self._effect(moves, self.vectors.join(pages, "doc_id", "left_semi")))
+            .groupBy("category", "pos")
+            .agg(F.sum("weight_sum").alias("weight_sum"), F.sum("n_pages").alias("n_pages"))
+            .where(F.col("n_pages") > 0)
+        )
+        return sums.join(categories, "category", "left_anti").unionByName(touched)
+
+    def _merge(self, edits: DataFrame, number: int) -> None:
+        last = self.editions.last_folder()
+        links = read_folder(self.spark, LINKS, f"{last}/links")
+        sums = read_folder(self.spark, self._SUMS, f"{last}/sums")
+        news = LINK_EDITS.news(links, edits)
+
+        def write(folder: str) -> None:
+            moved = self._moved(sums, LINK_EDITS.difference(links, news))
+            write_folder(moved, self._SUMS, f"{folder}/sums")
+            write_folder(LINK_EDITS.apply(links, news), LINKS, f"{folder}/links")
+
+        if not news.isEmpty():
+            self.editions.commit(number, write)
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        return [Flow("centroids", check_link_edits(stream).valid, self._merge)]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(category, pos, weight, n_members)``."""
+        last = BatchFolder(spark, f"{path}/centroids").last_folder()
         n_members = F.max("n_pages").over(Window.partitionBy("category"))
-        sized = cls._sums(spark, path).read().withColumn("n_members", n_members)
+        sized = read_folder(spark, cls._SUMS, f"{last}/sums").withColumn("n_members", n_members)
         weight = (F.col("weight_sum") / F.col("n_members")).alias("weight")
         return sized.where(F.col("pos") != _SIZE_POS).select("category", "pos", weight, "n_members")

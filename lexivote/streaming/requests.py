@@ -14,22 +14,18 @@ from lexivote.operators.voting import Classifier, winners
 from lexivote.plans.lineage import materialize
 from lexivote.search.matches import match_texts
 from lexivote.search.spec import Search
+from lexivote.sources import files
 from lexivote.sources.batches import BatchTable
-from lexivote.sources.changing import SummedTable
-from lexivote.streaming.base import StreamJob
+from lexivote.streaming.base import Flow, StreamJob
 
 
-def _first_deliveries(batch: DataFrame, handled: BatchTable, *columns: str) -> DataFrame:
-    """The distinct requests of a batch that are not yet in ``handled``.
+def _first_deliveries(requests: DataFrame) -> DataFrame:
+    return requests.dropDuplicates(["request_id"])
 
-    Only the batch's range of ids is read back, which lets Parquet skip nearly all of the history
-    when ids rise with time.
-    """
-    if handled.committed():
-        low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        earlier = handled.read().where(F.col("request_id").between(F.lit(low), F.lit(high)))
-        batch = batch.join(earlier.select("request_id"), "request_id", "left_anti")
-    return distinct_requests(batch, *columns)
+
+def _totals(name: str, figures: DataFrame, table: BatchTable) -> Flow:
+    """Publish a streaming aggregate whole after each batch."""
+    return Flow(name, figures, lambda rows, number: table.write(number, rows), "complete")
 
 
 class RequestAnswers(StreamJob):
@@ -39,9 +35,8 @@ class RequestAnswers(StreamJob):
     """
 
     def __init__(self, classifier: Classifier, path: str) -> None:
-        super().__init__(classifier.voters.sparkSession, path)
+        super().__init__(classifier.pages.sparkSession, path)
         self.classifier = classifier.prepared()
-        self.answers = self._answers(self.spark, path)
 
     @staticmethod
     def _answers(spark: SparkSession, path: str) -> BatchTable:
@@ -51,10 +46,14 @@ class RequestAnswers(StreamJob):
     def _winners(self, texts: DataFrame) -> DataFrame:
         return winners(self.classifier.categorize(texts), "query_id")
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        requests = _first_deliveries(batch, self.answers)
+    def answer(self, requests: DataFrame, number: int) -> None:
+        """Append the answers to a batch of requests that have not been seen before."""
         answers = answer_each_text_once(requests, self._winners, "left")
-        self.answers.write(number, answers.fillna({"votes": 0}))
+        self._answers(self.spark, self.path).write(number, answers.fillna({"votes": 0}))
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        requests = _first_deliveries(stream.select("request_id", "query_text"))
+        return [Flow("answers", requests, self.answer)]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
@@ -63,39 +62,48 @@ class RequestAnswers(StreamJob):
 
 
 class CategoryDemand(StreamJob):
-    """Counts, for each UTC day of asking, the requests nearest to each category's centroid."""
+    """Counts, for each UTC day of asking, the requests nearest to each category's centroid.
+
+    A search cannot stand inside a streaming aggregate, so there are two queries. The first appends
+    each request's nearest category to a plain Parquet folder, perhaps twice after a stop. The
+    second follows that folder, drops repeated ids and keeps the counts.
+    """
+
+    _SCORED = "request_id bigint, asked_day date, category string, score double"
 
     def __init__(self, vectorizer: Vectorizer, centroids: DataFrame, path: str) -> None:
         super().__init__(centroids.sparkSession, path)
         self.vectorizer = vectorizer
         self.centroids = materialize(centroids)
-        schema = "request_id bigint, asked_day date, category string, score double"
-        self.requests = BatchTable(self.spark, f"{path}/requests", schema)
-        self.days = self._days(self.spark, path)
+        self.scored = files.create_folder(self.spark, f"{path}/scored")
 
     @staticmethod
-    def _days(spark: SparkSession, path: str) -> SummedTable:
-        schema = "asked_day date, category string, n_requests bigint, score_sum double"
-        return SummedTable(spark, f"{path}/days", schema, ["asked_day", "category"], "n_requests")
+    def _days(spark: SparkSession, path: str) -> BatchTable:
+        schema = "asked_day date, category string, n_requests bigint, mean_score double"
+        return BatchTable(spark, f"{path}/days", schema)
 
     def _nearest(self, texts: DataFrame) -> DataFrame:
         search = Search("query_id", "category", k=1)
-        return match_texts(self.vectorizer.vectorize(texts), self.centroids, search)
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        dated = batch.where(F.isnotnull("asked_at")).withColumn("asked_day", utc_date("asked_at"))
-        requests = _first_deliveries(dated, self.requests, "asked_day")
-        self.requests.write(number, answer_each_text_once(requests, self._nearest))
-        by_day = self.requests.read([number]).groupBy(*self.days.key)
-        self.days.add(
-            number, by_day.agg(F.count("*").alias("n_requests"), F.sum("score").alias("score_sum"))
+        return match_texts(self.vectorizer.vectorize(texts), self.centroids, search).drop("rank")
+
+    def _score(self, requests: DataFrame, _: int) -> None:
+        nearest = answer_each_text_once(distinct_requests(requests, "asked_day"), self._nearest)
+        nearest.write.parquet(self.scored, mode="append")
+
+    def flows(self, stream: DataFrame) -> list[Flow]:
+        dated = stream.where(F.isnotnull("asked_at")).withColumn("asked_day", utc_date("asked_at"))
+        counts = (
+            _first_deliveries(self.spark.readStream.schema(self._SCORED).parquet(self.scored))
+            .groupBy("asked_day", "category")
+            .agg(F.count("*").alias("n_requests"), F.avg("score").alias("mean_score"))
         )
+        days = self._days(self.spark, self.path)
+        return [Flow("scored", dated, self._score), _totals("days", counts, days)]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(asked_day, category, n_requests, mean_score)``."""
-        mean_score = F.col("score_sum") / F.col("n_requests")
-        return cls._days(spark, path).read().withColumn("mean_score", mean_score).drop("score_sum")
+        return cls._days(spark, path).read_last()
 
 
 class UnknownWordRate(StreamJob):
@@ -114,37 +122,36 @@ class UnknownWordRate(StreamJob):
         max_delay: timedelta = timedelta(hours=24),
     ) -> None:
         super().__init__(dictionary.sparkSession, path)
-        self.dictionary = dictionary
+        self.vectorizer = Vectorizer.of(dictionary)
         self.window = F.window("asked_at", length, slide)
         self.max_delay = max_delay
-        schema = "request_id bigint, asked_at timestamp, n_words bigint, n_unknown bigint"
-        self.requests = BatchTable(self.spark, f"{path}/requests", schema)
-        self.windows = self._windows(self.spark, path)
 
     @staticmethod
-    def _windows(spark: SparkSession, path: str) -> SummedTable:
+    def _windows(spark: SparkSession, path: str) -> BatchTable:
         schema = (
             "window_start timestamp, n_requests bigint, n_words bigint, n_unknown bigint, "
             "n_unanswerable bigint"
         )
-        return SummedTable(spark, f"{path}/windows", schema, ["window_start"], "n_requests")
+        return BatchTable(spark, f"{path}/windows", schema)
 
-    def process(self, batch: DataFrame, number: int) -> None:
+    def flows(self, stream: DataFrame) -> list[Flow]:
         delay = F.unix_micros("received_at") - F.unix_micros("asked_at")
-        in_time = batch.where(delay <= self.max_delay // timedelta(microseconds=1))
-        requests = _first_deliveries(in_time, self.requests, "asked_at")
-        self.requests.write(number, dictionary_misses(requests, self.dictionary))
-        by_window = self.requests.read([number]).groupBy(self.window)
-        figures = by_window.agg(
-            F.count("*").alias("n_requests"),
-            F.sum("n_words").alias("n_words"),
-            F.sum("n_unknown").alias("n_unknown"),
-            F.count_if(F.col("n_unknown") == F.col("n_words")).alias("n_unanswerable"),
+        in_time = stream.where(delay <= self.max_delay // timedelta(microseconds=1))
+        figures = (
+            _first_deliveries(dictionary_misses(in_time, self.vectorizer))
+            .groupBy(self.window)
+            .agg(
+                F.count("*").alias("n_requests"),
+                F.sum("n_words").alias("n_words"),
+                F.sum("n_unknown").alias("n_unknown"),
+                F.count_if(F.col("n_unknown") == F.col("n_words")).alias("n_unanswerable"),
+            )
+            .withColumn("window_start", F.col("window.start"))
         )
-        self.windows.add(number, figures.withColumn("window_start", F.col("window.start")))
+        return [_totals("windows", figures, self._windows(self.spark, self.path))]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(window_start, n_requests, n_words, n_unknown, n_unanswerable, unknown_share)``."""
-        figures = cls._windows(spark, path).read()
+        figures = cls._windows(spark, path).read_last()
         return figures.withColumn("unknown_share", F.try_divide("n_unknown", "n_words"))

@@ -12,7 +12,7 @@ import pytest
 from lexivote.cli import main
 from lexivote.jobs.daily import read_predictions
 from lexivote.jobs.refresh import EditedCorpus
-from lexivote.jobs.upkeep import link_table, page_table
+from lexivote.jobs.upkeep import current_links, current_pages
 from lexivote.sources.models import SavedModel
 from lexivote.streaming.corpus import GrowingDictionary
 from tests.checks import Stopped, listing, physical_plan, rows, stop_before_commit
@@ -184,12 +184,12 @@ def test_days_are_appended_once_and_missing_days_are_completed(spark, given, tmp
 def test_edits_reach_the_stored_tables(spark, given, tmp_path):
     pages, links, store = (str(tmp_path / name) for name in ("pages", "links", "store"))
     assert run("update-pages", pages, given.page_edits, "--dump", given.dump) == 0
-    assert rows(page_table(spark, pages).read(), "doc_id") == [(doc_id,) for doc_id in "23456"]
+    assert rows(current_pages(spark, pages), "doc_id") == [(doc_id,) for doc_id in "23456"]
     assert run("update-links", links, given.link_edits, "--links", given.links) == 0
-    assert link_table(spark, links).read().count() == len(EXAMPLE_LINKS) - 1
+    assert current_links(spark, links).count() == len(EXAMPLE_LINKS) - 1
     options = ["--dump", given.dump, "--size", 2]
     assert run("refresh-dictionary", store, given.page_edits, *options) == 0
-    dictionary = EditedCorpus(spark, store).words.dictionary()
+    dictionary = EditedCorpus(spark, store).dictionary()
     assert rows(dictionary, "pos", "word") == [(0, "yak"), (1, "city")]
 
 

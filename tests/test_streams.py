@@ -1,17 +1,45 @@
-"""Each streaming job is stopped in the middle of its second batch and must then finish exactly."""
+"""Each streaming job is stopped twice and must then finish exactly.
+
+The first stop comes just after a batch was saved, so Spark hands that batch over again. The second
+comes in the middle of saving the next one.
+"""
 
 from __future__ import annotations
 
+import contextlib
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lexivote.operators.profiles import centroid_vectors
 from lexivote.queries import streams
 from lexivote.queries.inputs import Inputs
-from lexivote.sources.replay import as_stream
+from lexivote.sources.replay import as_stream, read_feed
 from lexivote.streaming.corpus import CurrentCentroids, CurrentVectors, GrowingDictionary
 from lexivote.streaming.requests import CategoryDemand, RequestAnswers, UnknownWordRate
-from tests.checks import assert_same_table, run_sql, stop_before_commit
+from tests.checks import Stopped, assert_same_table, rows, run_sql, stop_before_commit
+from tests.corpora import at, write_table
+
+
+@contextlib.contextmanager
+def stop_after_first_batch(job_class):
+    flows = job_class.flows
+
+    def stopping(job, stream):
+        first, *others = flows(job, stream)
+
+        def sink(batch, number):
+            first.sink(batch, number)
+            raise Stopped(first.name)
+
+        return [replace(first, sink=sink), *others]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job_class, "flows", stopping)
+        yield
 
 
 @pytest.fixture
@@ -21,13 +49,12 @@ def inputs(spark, odd_dir):
 
 @pytest.fixture
 def check_resumes(spark, odd_dir, tmp_path):
-    def check(job_class, arguments, feed, stop_in, statement):
+    def check(job_class, arguments, feed, stop_in, statement, batch=2):
         stream = as_stream(spark, odd_dir, feed)
-        with (
-            stop_before_commit(f"/{stop_in}/.*batch-000002"),
-            pytest.raises(StreamingQueryException, match="Stopped"),
-        ):
-            job_class(*arguments, str(tmp_path)).catch_up(stream)
+        job, unfinished = job_class(*arguments, str(tmp_path)), f"/{stop_in}/.*batch-{batch:06}"
+        for stop in stop_after_first_batch(job_class), stop_before_commit(unfinished):
+            with stop, pytest.raises(StreamingQueryException, match="Stopped: "):
+                job.catch_up(stream)
         result = job_class(*arguments, str(tmp_path)).catch_up(stream)
         assert_same_table(result.toArrow(), run_sql(statement, odd_dir))
 
@@ -35,7 +62,8 @@ def check_resumes(spark, odd_dir, tmp_path):
 
 
 def test_dictionary(spark, check_resumes):
-    check_resumes(GrowingDictionary, [spark], "page_lines", "words", streams.FINAL_DICTIONARY_SQL)
+    statement = streams.FINAL_DICTIONARY_SQL
+    check_resumes(GrowingDictionary, [spark], "page_lines", "dictionary", statement)
 
 
 def test_answers(inputs, check_resumes):
@@ -45,7 +73,7 @@ def test_answers(inputs, check_resumes):
 
 def test_demand(inputs, check_resumes):
     given = [inputs.fit_model().vectorizer, centroid_vectors(inputs.fit_labelled())]
-    check_resumes(CategoryDemand, given, "query_requests", "days", streams.CATEGORY_DEMAND_SQL)
+    check_resumes(CategoryDemand, given, "query_requests", "days", streams.CATEGORY_DEMAND_SQL, 1)
 
 
 def test_unknown_words(inputs, check_resumes):
@@ -63,10 +91,31 @@ def test_centroids(inputs, check_resumes):
     check_resumes(CurrentCentroids, given, "link_edits", "centroids", streams.EDITED_CENTROIDS_SQL)
 
 
-def test_a_finished_batch_may_be_handed_over_again(inputs, odd_dir, tmp_path):
-    job = UnknownWordRate(inputs.fit_dictionary(), str(tmp_path))
-    requests = inputs.table("query_requests")
-    for number, batch in [(1, requests), (1, requests), (2, requests.limit(0)), (3, requests)]:
-        job.process(batch, number)
-    result = UnknownWordRate.read(inputs.spark, str(tmp_path))
-    assert_same_table(result.toArrow(), run_sql(streams.UNKNOWN_WORD_RATE_SQL, odd_dir))
+def test_chained_queries_keep_running_and_count_a_later_delivery_once(spark, inputs, tmp_path):
+    given = inputs.fit_model().vectorizer, centroid_vectors(inputs.fit_labelled())
+    job, feed = CategoryDemand(*given, str(tmp_path / "job")), tmp_path / "feed"
+    text = " ".join(given[0].entries["word"].to_pylist())
+
+    def deliver(*numbers):
+        requests = [(number, at(1), at(1), text) for number in numbers]
+        write_table(tmp_path / "next.parquet", "query_requests", requests)
+        (tmp_path / "next.parquet").rename(feed / f"{numbers[-1]}.parquet")
+
+    def counts_after(before):
+        deadline = time.monotonic() + 120
+        while (counts := rows(job.read(spark, job.path), "n_requests")) == before:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+        return counts
+
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, read_feed(spark, str(feed), "query_requests"), "1 second")
+        try:
+            deliver(1)
+            assert counts_after([]) == [(1,)]
+            deliver(1, 2)
+            assert counts_after([(1,)]) == [(2,)]
+        finally:
+            spark.streams.active[0].stop()
+    assert running.result() is None and not spark.streams.active

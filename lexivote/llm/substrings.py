@@ -86,9 +86,9 @@ class _Matcher:
         return {"anchor": hashes, "tie": docs.field("tie").take(owners), "position": positions}
 
     def seeds(self, docs: pa.StructArray) -> Columns:
-        """The anchors at ``positions``, each with codes of the words around it.
+        """The anchors at ``positions``, each with the 64-bit hashes of the words around it.
 
-        The code is 0 outside the windows that chose the anchor; other anchors answer for those.
+        The hash is 0 outside the windows that chose the anchor; other anchors answer for those.
         """
         words, positions = Words.of(docs.field("text")), docs.field("positions")
         wanted = np.zeros(len(words) + 1, bool)
@@ -96,7 +96,7 @@ class _Matcher:
         found = self._winnow(words)
         hashes, places, starts, stops = (column[wanted[found[1]]] for column in found)
         around = places[:, None] + np.r_[-self.flank : 0, self.seed_words : self.min_words]
-        codes = np.maximum(words.hashes.astype(np.uint32), 1).take(around, mode="clip")
+        codes = np.maximum(words.hashes, 1).take(around, mode="clip")
         codes[(around < starts[:, None]) | (around >= stops[:, None])] = 0
         offsets = np.arange(len(codes) + 1) * 2 * self.flank * codes.itemsize
         owners = words.owners[places]
@@ -108,7 +108,7 @@ class _Matcher:
         }
 
     def _codes(self, flanks: pa.Array) -> np.ndarray:
-        return texts.text_bytes(flanks)[0].view(np.uint32).reshape(-1, 2 * self.flank)
+        return texts.text_bytes(flanks)[0].view(np.uint64).reshape(-1, 2 * self.flank)
 
     def extend(self, pairs: pa.StructArray) -> Columns:
         """The matches that are long enough, then each window left over with a hash of its words."""
@@ -124,7 +124,7 @@ class _Matcher:
         unmatched = windows_within(*_outward_runs(own != 0)) & ~windows_within(left, right)
         rest, shifts = np.nonzero(unmatched)
         codes = own[rest[:, None], shifts[:, None] + np.arange(self.flank)]
-        windows = texts.rolling(codes.astype(np.uint64), self.flank).ravel().view(np.int64) + shifts
+        windows = texts.rolling(codes, self.flank).ravel().view(np.int64) + shifts
         rest_starts = position[rest] - self.flank + shifts
         match_stops = (position + self.seed_words + right)[matches]
         unset = pa.nulls(len(matches), pa.int64())

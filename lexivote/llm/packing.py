@@ -76,7 +76,7 @@ def _numbered(sequences: DataFrame) -> DataFrame:
 
 
 def decompose(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096, with_ids: bool = True
 ) -> DataFrame:
     """One row for each sequence, longest first within its document.
 
@@ -85,6 +85,7 @@ def decompose(
     ``checksum`` is its CRC-32. ``start`` and ``length`` place it among the ``doc_tokens`` of its
     ``doc_id``; ``bucket`` is the binary logarithm of the length. ``sequence_id`` counts from 0
     through the buckets, longest first and shuffled within each, so a range of ids is a batch.
+    Unless ``with_ids``, the ids are left out, and only the layout is stored and shuffled.
 
     Each document ends with ``end_id``, which is all that a null or empty text gives. Every row is
     cut on its own, also a repeated one or one with a null id. Other columns are ignored.
@@ -96,7 +97,8 @@ def decompose(
         "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, checksum bigint"
     )
     bodies = docs.select(F.col("doc_id").cast("bigint"), "text").toDF("doc_id", "text")
-    return _numbered(store(expand(bodies, cutter, schema, CACHED_SLICE_BYTES)))
+    sequences = expand(bodies, cutter, schema, CACHED_SLICE_BYTES)
+    return _numbered(store(sequences if with_ids else sequences.drop("ids")))
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -58,9 +58,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read(spark, data_dir, "documents"), Resemblance(shingle_words=4))
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
     """Sequences of at most 4096 word-level BPE ids. Each is one piece, so its ``offset`` is 0."""
-    sequences = decompose(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    sequences = decompose(docs, vocabulary, end_id=2, with_ids=with_ids)
     return sequences.select(
         "doc_id",
         "start",
@@ -70,13 +71,13 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         "sequence_id",
         F.lit(0).cast("bigint").alias("offset"),
         "bucket",
-        "ids",
+        *(["ids"] if with_ids else []),
     )
 
 
 def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return pack(read(spark, data_dir, "documents")).drop("ids")
+    return pack(read(spark, data_dir, "documents"), with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 A service that logs each request stores a conversation once for every turn, each time a little
 longer. Here every turn gets a rolling hash of the conversation up to it. A conversation whose last
 hash turns up inside another is such a snapshot, and an anti-join drops it. Only hashes take part in
-that; the texts are shuffled once, for rendering.
+that; the texts move only for rendering.
 
-Windows and lists never span more than a *part* of ``part_turns`` turn numbers, so a conversation
-that holds a third of the log is spread over many tasks like any other data.
+Messages are numbered across range partitions, and windows and lists then span at most a *part* of
+``part_turns`` messages. So a conversation that holds a third of the log is spread over many tasks
+like any other data, whatever its turn numbers are.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexivote.plans.lineage import materialize
+from lexivote.plans.ranking import number_rows
 
 _PART = ["conv_id", "part"]
 # Two independent 64-bit lanes make each hash 128 bits wide.
 _LANES = ("high", "low")
+_MESSAGE = ["conv_id", "turn", *_LANES]
 
 
 @dataclass(frozen=True)
@@ -38,12 +41,11 @@ class Template:
         return text
 
 
-def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
+def _messages(turns: DataFrame) -> DataFrame:
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", turn, F.lit(part_turns)).alias("part"),
         turn.alias("turn"),
         *(F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES),
         role.alias("role"),
@@ -51,52 +53,47 @@ def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """For each message, the hash of its conversation so far, its ``place`` and the ``n_turns``.
+def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
+    """For each message its ``place``, its ``part``, whether it ``is_last``, and the hash ``so_far``.
 
     The hash is the XOR of a term for each message and its place, so parts can be summed up apart.
     """
-    digests = materialize(messages.select(*_PART, "turn", *_LANES).distinct())
+    digests = materialize(messages.select(*_MESSAGE).distinct())
+    placed = number_rows(digests, ["conv_id"], ["turn", *_LANES], "place")
+    placed = placed.withColumn("part", F.call_function("div", F.col("place"), F.lit(part_turns)))
+    sums = {lane: F.bit_xor(F.xxhash64("place", lane)) for lane in _LANES}
+
     parts = Window.partitionBy("conv_id")
     earlier = parts.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*_PART).orderBy("turn", *_LANES)
-
-    sizes = digests.groupBy(*_PART).count().select(
-        *_PART,
-        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
-        F.sum("count").over(parts).alias("n_turns"),
+    totals = placed.groupBy(*_PART).agg(
+        F.max("place").alias("last"), *(total.alias(lane) for lane, total in sums.items())
     )
-    terms = materialize(
-        digests.join(sizes, _PART)
-        .withColumn("place", F.col("before") + F.row_number().over(so_far))
-        .withColumns({lane: F.xxhash64("place", lane) for lane in _LANES})
-    )
-    totals = terms.groupBy(*_PART).agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
     carried = (F.coalesce(F.bit_xor(lane).over(earlier), F.lit(0)).alias(lane) for lane in _LANES)
-    carries = totals.select(*_PART, F.struct(*carried).alias("carry"))
-    rolled = {
-        lane: F.bit_xor(lane).over(so_far).bitwiseXOR(F.col("carry")[lane]) for lane in _LANES
-    }
-    hashes = terms.join(carries, _PART).withColumns(rolled)
-    return materialize(hashes.select(*_PART, "place", "n_turns", *_LANES))
-
-
-def _maximal_parts(messages: DataFrame) -> DataFrame:
-    """The parts of the conversations that start no longer one, and the first of equal ones."""
-    hashes = _prefix_hashes(messages)
-    is_last = F.col("place") == F.col("n_turns")
-    wholes = hashes.where(is_last).groupBy(*_LANES).agg(
+    carries = totals.select(
+        *_PART, F.struct(*carried).alias("carry"), F.max("last").over(parts).alias("last")
+    )
+
+    in_part = Window.partitionBy(*_PART).orderBy("place")
+    rolled = (total.over(in_part).bitwiseXOR(F.col("carry")[lane]) for lane, total in sums.items())
+    described = {"so_far": F.struct(*rolled), "is_last": F.col("place") == F.col("last")}
+    return materialize(placed.join(carries, _PART).withColumns(described).drop("carry", "last"))
+
+
+def _maximal(hashes: DataFrame) -> DataFrame:
+    """The messages of the conversations that start no longer one, and of the first of equal ones."""
+    wholes = hashes.where("is_last").groupBy("so_far").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
-    continued = hashes.where(~is_last).select(*_LANES).distinct()
-    maximal = wholes.join(continued, list(_LANES), "left_anti").drop(*_LANES)
-    return hashes.select(*_PART).distinct().join(maximal, "conv_id")
+    continued = hashes.where(~F.col("is_last")).select("so_far").distinct()
+    maximal = wholes.join(continued, "so_far", "left_anti").drop("so_far")
+    parts = hashes.select(*_PART).distinct().join(maximal, "conv_id")
+    return hashes.join(parts, _PART).select(*_MESSAGE, "place", "part", "n_copies")
 
 
 def _render(messages: DataFrame, template: Template) -> DataFrame:
     head = F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit("\n"))
     line = F.concat(head, template.defuse(F.col("text")), F.lit(f"{template.closing}\n"))
-    so_far = Window.partitionBy(*_PART).orderBy("turn", *_LANES)
+    so_far = Window.partitionBy(*_PART).orderBy("place")
     placed = messages.withColumn("line", line).withColumn(
         "stop", F.sum(F.length("line")).over(so_far)
     )
@@ -112,20 +109,21 @@ def _render(messages: DataFrame, template: Template) -> DataFrame:
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = 4096
+    turns: DataFrame, template: Template = Template(), part_turns: int = 100_000
 ) -> DataFrame:
     """Render the maximal conversations of a ``(conv_id, turn, role, text)`` log.
 
     Returns ``(conv_id, part, n_copies, n_turns, text, trained_spans)``. The spans are the character
     ranges, from 0 and half-open, of the trained role's texts with their closing markers. A
-    conversation is one row, unless its turn numbers reach ``part_turns``; then it is a row for each
-    part. Conversations are compared by the order of their turns, not by the turns' numbers.
+    conversation is one row, with ``part`` 0. Turn numbers only give the order, so they may have gaps
+    or be timestamps. Only a conversation of more than ``part_turns`` messages, which no row could
+    safely hold, goes on in further parts.
 
     Of equal conversations the smallest id stays and counts the ``n_copies``. A repeated row counts
     once, and different messages under one turn number all stay, in the order of a hash. A null
     turn is 0, a null role ``unknown`` and a null text empty. A row with a null ``conv_id`` belongs
     to no conversation and is left out. Other columns are ignored.
     """
-    messages = _messages(turns, part_turns)
-    kept = messages.join(_maximal_parts(messages), _PART)
-    return _render(kept.dropDuplicates([*_PART, "turn", *_LANES]), template)
+    messages = _messages(turns)
+    kept = _maximal(_prefix_hashes(messages, part_turns))
+    return _render(messages.dropDuplicates(_MESSAGE).join(kept, _MESSAGE), template)

@@ -28,32 +28,43 @@ def maximal(rows: list[tuple]) -> dict[int, tuple]:
     return {conv_id: (render(log), copies[log]) for log, conv_id in firsts.items()}
 
 
-def joined(found: list) -> dict[int, tuple]:
-    texts = defaultdict(str)
-    for row in sorted(found):
-        texts[row.conv_id] += row.text
-    return {row.conv_id: (texts[row.conv_id], row.n_copies) for row in found}
+def whole(found: list) -> dict[int, tuple]:
+    assert len(found) == len({row.conv_id for row in found})
+    return {row.conv_id: (row.text, row.n_copies) for row in found}
 
 
 def test_the_query_equals_brute_force(spark, medium_dir):
     rows = table(medium_dir, "conversations", "conv_id", "turn", "role", "text")
-    assert joined(queries.maximal_chats(spark, medium_dir).collect()) == maximal(rows)
+    assert whole(queries.maximal_chats(spark, medium_dir).collect()) == maximal(rows)
 
 
-@pytest.mark.parametrize("part_turns", [3, 4096])
-def test_snapshots_branches_and_copies_under_any_turn_numbers(spark, part_turns):
+@pytest.fixture(scope="module")
+def log():
+    """Snapshots, branches and copies, under turn numbers with gaps and under timestamps."""
     rng = random.Random(1)
-    rows = [
+    numbers = [*range(-4, 4), 4095, 4096, *range(1_700_000_000_000, 1_700_000_900_000, 150_000)]
+    return [
         (conv_id, turn, rng.choice(["user", "assistant"]), rng.choice("aaab"))
         for conv_id in range(400)
-        for turn in rng.sample(range(-4, 12), rng.randint(1, 5))
+        for turn in rng.sample(numbers, rng.randint(1, 5))
     ]
-    found = format_chats(spark.createDataFrame(rows, TURNS), part_turns=part_turns).collect()
-    expected = maximal(rows)
-    assert joined(found) == expected
+
+
+def test_each_maximal_conversation_is_one_row_under_any_turn_numbers(spark, log):
+    expected = maximal(log)
+    assert whole(format_chats(spark.createDataFrame(log, TURNS)).collect()) == expected
     assert len(expected) < 200 and any(n_copies > 1 for _, n_copies in expected.values())
 
 
+def test_a_conversation_with_too_many_messages_goes_on_in_full_parts(spark, log):
+    parts = defaultdict(list)
+    for row in sorted(format_chats(spark.createDataFrame(log, TURNS), part_turns=2).collect()):
+        parts[row.conv_id].append(row)
+    glued = {i: ("".join(row.text for row in own), own[0].n_copies) for i, own in parts.items()}
+    assert glued == maximal(log)
+    assert {row.n_turns for own in parts.values() for row in own[:-1]} == {2}
+
+
 def test_odd_rows_and_trained_spans(spark):
     long = "😀 word " * 100_000
     rows = [

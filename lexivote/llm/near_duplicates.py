@@ -7,8 +7,10 @@
    a group of near copies, however large, with one comparison for each member.
 4. Buckets that still hold sets of different hubs are finished exactly, in tiles of bounded size
    that return a spanning forest, never pairs. Sets that are already connected to the largest hub
-   are not compared with each other, and large crowds are first thinned by linear passes. Only sets
-   that keep meeting in buckets without being linked cost the square of their number.
+   are not compared with each other.
+5. Before the tiles, large crowds are split up by their sets' rarest shingles, which clears pages
+   that share only a template, and what is left is thinned by linear passes. Only sets that share
+   rare shingles without being linked cost the square of their number.
 
 Both sides of the joins on keys that can be hot are stored, so adaptive execution splits them.
 """
@@ -20,9 +22,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexivote.llm.prefixes import possible_groups
 from lexivote.llm.rows import annotate, identity, unused_name
 from lexivote.llm.shingles import Resemblance
 from lexivote.operators.graph import connected_components
@@ -100,7 +103,7 @@ def _crowds(suspects: DataFrame, hub_links: DataFrame) -> DataFrame:
     mixed = (F.min("hub.tie") != F.max("hub.tie")).alias("mixed")
     buckets = materialize(keys.groupBy("key").agg(mixed).where("mixed").select("key"))
     unsettled = store(keys.join(buckets, "key", "left_semi").drop("key").distinct())
-    names = _by_largest_hub(unsettled, "half").select("half", F.col("largest.hub").alias("crowd"))
+    names = _by_largest_hub(unsettled, "half").select("half", "largest.hub.tie").toDF("half", "crowd")
     return materialize(unsettled.join(materialize(names), "half").drop("half").distinct())
 
 
@@ -165,24 +168,55 @@ def _tile_links(tiles: DataFrame, rule: Resemblance) -> DataFrame:
     return tiles.groupBy("crowd", "low", "high").applyInArrow(forest, f"doc {_DOC}, hub {_DOC}")
 
 
+def _split_up(members: DataFrame, suspects: DataFrame, rule: Resemblance) -> DataFrame:
+    """Cut the crowds with several loose blocks down to the groups in which a link is possible.
+
+    A group becomes a single crowd, so that its pairs meet once, unless its old crowds cost less.
+    """
+    large = materialize(_layouts(members).where(F.col("n_loose") > 1).select("crowd"))
+    if large.isEmpty():
+        return members
+    crowded = members.join(large, "crowd", "left_semi")
+    bodies = crowded.select("doc", "hub").distinct().join(suspects, "doc")
+    described = {"hub": F.col("hub.tie"), "size": F.col("n_shingles")}
+    numbered = bodies.withColumns({**described, "node": F.monotonically_increasing_id()})
+    with stored(numbered.select("doc", "weight", "node", *described, "text")) as sets:
+        groups = possible_groups(sets.drop("doc", "weight"), rule)
+        grouped = store(sets.join(groups, "node").select("doc", "weight", "group"))
+    placed = crowded.join(grouped.drop("weight"), "doc")
+    cost = F.pow(F.sum("weight"), 2).alias("cost")
+    apart = placed.groupBy("group", "crowd").agg(cost)
+    together = grouped.groupBy("group").agg(cost).withColumnRenamed("cost", "together")
+    is_cheaper = F.sum("cost").over(Window.partitionBy("group")) < F.col("together")
+    names = apart.join(together, "group").select(
+        "group", "crowd", F.xxhash64("group", F.when(is_cheaper, F.col("crowd"))).alias("name")
+    )
+    renamed = placed.join(materialize(names), ["group", "crowd"]).withColumn("crowd", F.col("name"))
+    small = members.join(large, "crowd", "left_anti")
+    return materialize(small.unionByName(renamed.select(*members.columns).distinct()))
+
+
 def _components(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """``(node, lowest)`` for each set that links connect to a lower one.
 
     Thinning goes on while it merges a quarter of the hubs in large crowds. It only saves work: the
     complete pass that follows finds whatever it has not.
     """
+
+    def with_tile_links(layouts: DataFrame, seed: int, complete: bool) -> DataFrame:
+        placed = members.join(layouts, "crowd").join(suspects.select("doc", "text"), "doc")
+        found = _tile_links(_tiles(placed, seed, complete), rule)
+        return connected_components(links.union(store(found)))
+
     links = _hub_links(suspects, rule)
-    members, hubs_before = _crowds(suspects, links), math.inf
+    members, hubs_before = _split_up(_crowds(suspects, links), suspects, rule), math.inf
     for seed in count():
         layouts = materialize(_layouts(members))
         large = layouts.where(F.col("n_loose") > _FEW_BLOCKS)
         n_hubs = large.agg(F.sum("n_hubs")).first()[0]
-        complete = not n_hubs or n_hubs > 0.75 * hubs_before
-        placed = members.join(layouts if complete else large, "crowd")
-        tiles = _tiles(placed.join(suspects.select("doc", "text"), "doc"), seed, complete)
-        links = connected_components(links.union(store(_tile_links(tiles, rule))))
-        if complete:
-            return links
+        if not n_hubs or n_hubs > 0.75 * hubs_before:
+            return with_tile_links(layouts, seed, complete=True)
+        links = with_tile_links(large, seed, complete=False)
         merged = members.join(links.withColumnRenamed("node", "doc"), "doc", "left")
         members = materialize(merged.withColumn("hub", F.coalesce("lowest", "doc")).drop("lowest"))
         hubs_before = n_hubs

@@ -73,6 +73,12 @@ class Resemblance:
             "halves": texts.list_column(halves, texts.offsets_of((sizes > 0) * self.n_halves)),
         }
 
+    def spell_out(self, rows: pa.StructArray) -> Columns:
+        """One ``(node, shingle)`` row for each member of the set of each ``(node, text)``."""
+        sets = self.sets(rows.field("text"))
+        nodes = np.repeat(rows.field("node").to_numpy(), [len(own) for own in sets])
+        return {"node": nodes, "shingle": np.concatenate(sets).view(np.int64)}
+
     def _enough(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (both_sizes - shared)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from contextlib import nullcontext
 from itertools import combinations
 from unittest import mock
 
@@ -14,6 +15,8 @@ import pytest
 from lexivote.llm import near_duplicates, queries
 from lexivote.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lexivote.llm.shingles import Resemblance
+from lexivote.plans.lineage import store
+from tests.checks import measured
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes, words
 
 
@@ -62,6 +65,32 @@ def test_chains_and_a_crowd_around_the_threshold(spark, monkeypatch, block_bytes
     assert (passes.call_count > 1) == is_thinned
 
 
+def test_templated_pages_of_every_length_equal_brute_force(spark, monkeypatch):
+    """Short pages are linked by the template alone, and long ones only to their own revisions."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000)
+    rng = random.Random(5)
+    template, own_parts = prose(rng, 150), [prose(rng, rng.randint(12, 70)) for _ in range(300)]
+    own_parts += [edited(rng, own, rng.randint(2, 7)) for own in own_parts]
+    rows = [(doc_id, f"{template} {own}") for doc_id, own in enumerate(own_parts)]
+    expected = groups(rows, 5)
+    assert 200 < sum(kept for *_, kept in expected) < 400
+    assert set(map(tuple, near_duplicate_groups(corpus(spark, rows)).collect())) == expected
+
+
+def test_pages_that_share_only_a_template_stay_out_of_the_tiles(spark, monkeypatch):
+    compare = mock.Mock(wraps=near_duplicates._tile_links)
+    monkeypatch.setattr(near_duplicates, "_tile_links", compare)
+    monkeypatch.setattr(near_duplicates, "stored", lambda rows: nullcontext(store(rows)))
+    rng, shuffled = random.Random(6), []
+    template = prose(rng, 150)
+    for n_pages in (2000, 8000):
+        docs = corpus(spark, ((n, f"{template} {prose(rng, 50)}") for n in range(n_pages)))
+        with measured(spark) as work:
+            assert near_duplicate_groups(docs).where("kept").count() == n_pages
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] < 5 * shuffled[0] and compare.call_args.args[0].count() < n_pages / 2
+
+
 def test_odd_texts_long_texts_and_the_exact_threshold(spark):
     rng = random.Random(3)
     long, hundred, other = prose(rng, 100_000), prose(rng, 104).split(), prose(rng, 104).split()

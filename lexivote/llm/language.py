@@ -4,32 +4,57 @@ Every language has a Bloom filter of its characteristic n-grams. The filters sha
 functions and are stored across each other, one bit per language in every slot, so three lookups
 and two ANDs return all the languages that contain an n-gram. A text's language is the one with the
 most hits, once the hits that its filter would give by chance are taken off.
+
+How many hits to expect depends on the language: in a script of thousands of characters most long
+n-grams are rare, and no filter holds them. So the bar for accepting a text is measured for each
+language, on rows that its filter has not learned from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexivote.llm import texts
 from lexivote.llm.rows import Columns, annotate, task_slices
-from lexivote.plans.lineage import materialize
+from lexivote.plans.lineage import materialize, share
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-_ORDERS = (3, 4, 5)
+# The bank of filters for each order. Short n-grams recur so often in a text that one chance hit
+# would weigh heavily, so they have a bank of their own, which they leave nearly empty.
+_BANKS = {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}
+_MAX_BANK_BYTES = 1 << 24
+_FOLDS = 5
+# Added to each language's total, so that a label with hardly any text can claim no n-gram.
+_PRIOR_NGRAMS = 500_000
 # Odd factors of the three multiply-shift hash functions. Below 2**31, Spark cannot overflow.
 _PROBES = (0x2545F491, 0x5851F42D, 0x7FEB352D)
 _COUNTS_IN_MEMORY = 2_000_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
+@dataclass(frozen=True)
+class Membership:
+    """Which n-grams a language's filter holds.
+
+    They are its commonest ones, down to those that complete ``coverage`` of its own text, as long
+    as they occur ``min_count`` times and number at most ``max_ngrams``. An n-gram is left out if
+    its share is below ``min_ratio`` of that in another language, as for quotations and wrong labels.
+    """
+
+    coverage: float = 0.995
+    min_count: int = 1
+    max_ngrams: int = 500_000
+    min_ratio: float = 0.25
+
+
 def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lower-case words between single spaces, the texts' offsets, and which texts have a letter."""
     points, offsets = texts.code_points(column, lower=True)
@@ -47,12 +72,12 @@ def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _ngrams(
     points: np.ndarray, offsets: np.ndarray, tags: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the 32-bit hash of every n-gram and the tag of its text."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each order its bank, the hash of every n-gram but the bare space, and their texts' tags."""
     spread = np.repeat(tags, np.diff(offsets))
-    for order in _ORDERS:
-        inside = texts.fits(offsets, order)
-        yield texts.rolling(points, order)[inside], spread[: len(inside)][inside]
+    for order, bank in _BANKS.items():
+        inside = texts.fits(offsets, order) if order > 1 else points != 0x20
+        yield bank, texts.rolling(points, order)[inside], spread[: len(inside)][inside]
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:
@@ -61,14 +86,15 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's n-grams before they are shuffled. A ``key`` is a language and a hash."""
+    """Add up a task's n-grams before they are shuffled. A ``key`` is language, bank and hash."""
     counts: list[pa.Table] = []
     for part in task_slices(batch.to_struct_array() for batch in batches):
         points, offsets, _ = _letters(part.field("text"))
-        for hashes, tags in _ngrams(points, offsets, part.field("language").to_numpy() << 32):
+        for bank, hashes, tags in _ngrams(points, offsets, part.field("language").to_numpy() << 33):
             keys = np.sort(tags | hashes)
             firsts = np.flatnonzero(texts.run_starts(keys))
-            counts.append(pa.table({"key": keys[firsts], "n": np.diff(firsts, append=len(keys))}))
+            times = np.diff(firsts, append=len(keys))
+            counts.append(pa.table({"key": keys[firsts] | bank << 32, "n": times}))
         if sum(map(len, counts)) > _COUNTS_IN_MEMORY:
             counts = [_summed(counts)]
             if len(counts[0]) > _COUNTS_IN_MEMORY // 2:
@@ -77,103 +103,177 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _summed(counts).to_batches()
 
 
-def _characteristic(counts: DataFrame, min_share: float, min_ratio: float) -> DataFrame:
-    """The n-grams that go into each language's filter. The totals are one row per language."""
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    share = F.col("n") / F.col("total")
+def _characteristic(counts: DataFrame, rule: Membership) -> DataFrame:
+    """The n-grams that go into each language's filter. The limits are one row per language."""
+    histogram = counts.groupBy("language", "n").count().withColumn("mass", F.expr("n * count"))
+    language = Window.partitionBy("language")
+    down_to_here = language.orderBy(F.desc("n"))
+    limits = (
+        histogram.withColumns(
+            {
+                "total": F.sum("mass").over(language),
+                "covered": F.sum("mass").over(down_to_here) - F.col("mass"),
+                "size": F.sum("count").over(down_to_here),
+            }
+        )
+        .where((F.col("covered") < rule.coverage * F.col("total")) & (F.col("n") >= rule.min_count))
+        .where(F.col("size") <= rule.max_ngrams)
+        .groupBy("language", "total")
+        .agg(F.min("n").alias("least"))
+    )
+    claim = F.col("n") / (F.col("total") + _PRIOR_NGRAMS)
     return (
-        counts.join(F.broadcast(totals), "language")
-        .where(share >= min_share)
-        .withColumn("highest", F.max(share).over(Window.partitionBy("ngram")))
-        .where(share >= min_ratio * F.col("highest"))
+        counts.join(F.broadcast(limits), "language")
+        .where(F.col("n") >= F.col("least"))
+        .withColumn("highest", F.max(claim).over(Window.partitionBy("ngram")))
+        .where(F.col("n") / F.col("total") >= rule.min_ratio * F.col("highest"))
     )
 
 
 def _filters(members: DataFrame, n_languages: int, slot_bits: int) -> np.ndarray:
-    """Each language's filter as 64-bit words, which Spark fills. At most that many rows return."""
-    products = (F.col("ngram") * factor % 2**32 for factor in _PROBES)
+    """Each language's filters as 64-bit words, which Spark fills. At most that many rows return."""
+    products = (F.col("ngram") % 2**32 * factor % 2**32 for factor in _PROBES)
     slots = F.explode(F.array(*(F.shiftright(each, 32 - slot_bits) for each in products)))
     filled = (
-        members.select("language", slots.alias("slot"))
-        .groupBy("language", F.shiftright("slot", 6).alias("word"))
+        members.select("language", F.shiftright("ngram", 32).alias("bank"), slots.alias("slot"))
+        .groupBy("language", "bank", F.shiftright("slot", 6).alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
         .toArrow()
     )
-    words = np.zeros((n_languages, 1 << slot_bits - 6), "<i8")
-    words[filled["language"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    *places, bits = (column.to_numpy() for column in filled.columns)
+    words = np.zeros((n_languages, 2, 1 << slot_bits - 6), "<i8")
+    words[*places] = bits
     return words
 
 
+def _label_among(languages: Sequence[str]) -> Column:
+    """The place of ``lang`` among the languages, from 1, or else 0."""
+    return F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang"))
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters. Bit ``b`` of ``masks[p, slot]`` belongs to language ``8 * p + b``."""
+    """The filters. Bit ``b`` of ``masks[bank, p, slot]`` belongs to language ``8 * p + b``.
+
+    ``false_positive_rates`` has a row for each bank. ``typical_scores`` holds what unseen texts of
+    each language score, or 0 where that is unknown.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    typical_scores: np.ndarray
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, min_share: float = 1e-6, min_ratio: float = 0.25, slot_bits: int = 22
+        cls, docs: DataFrame, rule: Membership = Membership(), slot_bits: int = 22
     ) -> LanguageFilters:
         """Learn from all rows that have a ``text`` and a ``lang``.
 
-        A language's filter holds the n-grams that make up at least ``min_share`` of its text,
-        which bounds their number, and whose share is at least ``min_ratio`` of that in any other
-        language, which keeps quotations and wrong labels out. It has ``2**slot_bits`` slots.
+        Of more than ``MAX_LANGUAGES`` labels, as a dirty column has, those with most rows are
+        learned, ties by name. A filter has ``2**slot_bits`` slots. With so many languages that the
+        masks would exceed 32 MB, both slots and n-grams are halved until they fit.
         """
         labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
         commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = tuple(row[0] for row in commonest.limit(MAX_LANGUAGES + 1).collect())
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+        languages = tuple(row[0] for row in commonest.limit(MAX_LANGUAGES).collect())
+        n_planes = -(-len(languages) // 8)
+        while n_planes << slot_bits > _MAX_BANK_BYTES:
+            slot_bits, rule = slot_bits - 1, replace(rule, max_ngrams=rule.max_ngrams // 2)
         counts = (
-            labelled.select(number.alias("language"), F.col("text").alias("text"))
+            labelled.select(_label_among(languages) - 1, "text")
+            .toDF("language", "text")
+            .where(F.col("language") >= 0)
             .mapInArrow(_count_ngrams, "key bigint, n bigint")
             .groupBy(
-                F.shiftright("key", 32).alias("language"), (F.col("key") % 2**32).alias("ngram")
+                F.shiftright("key", 33).alias("language"), (F.col("key") % 2**33).alias("ngram")
             )
             .agg(F.sum("n").alias("n"))
         )
-        members = _characteristic(materialize(counts), min_share, min_ratio)
-        masks = np.zeros((-(-len(languages) // 8), 1 << slot_bits), np.uint8)
-        filled = np.zeros(len(languages))
+        members = _characteristic(materialize(counts), rule)
+        masks = np.zeros((2, n_planes, 1 << slot_bits), np.uint8)
+        filled = np.zeros((2, len(languages)))
         for index, words in enumerate(_filters(members, len(languages), slot_bits)):
-            bits = np.unpackbits(words.view(np.uint8), bitorder="little")
-            masks[index // 8] |= bits << index % 8
-            filled[index] = bits.mean()
-        return cls(languages, masks, filled ** len(_PROBES))
+            bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
+            masks[:, index // 8] |= bits << index % 8
+            filled[:, index] = bits.mean(axis=1)
+        return cls(languages, masks, filled ** len(_PROBES), np.zeros(len(languages)))
+
+    def calibrated(self, unseen: DataFrame) -> LanguageFilters:
+        """Take each language's typical score from labelled rows that were not learned from.
+
+        It is the median score of the rows that are recognised as what their label says.
+        """
+        judged = self.identify(unseen.where(F.isnotnull("lang")).select("text", "lang"))
+        recognised = judged.where((F.col("lang_pred") == F.col("lang")) & (F.col("score") > 0))
+        medians = dict(recognised.groupBy("lang").agg(F.median(F.round("score", 3))).collect())
+        typical = np.array([medians.get(language, 0.0) for language in self.languages])
+        return replace(self, typical_scores=typical)
 
     def _shares(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text and language, the estimated share of n-grams that truly are members."""
-        n_texts, shift = len(offsets) - 1, 33 - self.masks.shape[1].bit_length()
-        seen = np.zeros((len(self.masks), n_texts * 256), np.int64)
-        for hashes, rows in _ngrams(points, offsets, np.arange(n_texts) * 256):
+        n_texts, shift = len(offsets) - 1, 33 - self.masks.shape[-1].bit_length()
+        true_hits, n_ngrams = np.zeros((n_texts, len(self.languages))), np.zeros((n_texts, 1))
+        for bank, hashes, rows in _ngrams(points, offsets, np.arange(n_texts) * 256):
             slots = [(hashes * np.uint32(factor) >> shift).astype(np.intp) for factor in _PROBES]
-            for histogram, plane in zip(seen, self.masks):
+            popcounts = []
+            for plane in self.masks[bank]:
                 members = np.bitwise_and.reduce([plane.take(each) for each in slots])
-                histogram += np.bincount(rows + members, minlength=len(histogram))
-        seen = seen.reshape(len(self.masks), n_texts, 256)
-        hits = np.hstack(seen @ _BITS_OF_BYTE)[:, : len(self.languages)]
-        observed = hits / np.maximum(seen[0].sum(axis=1, keepdims=True), 1)
-        by_chance = self.false_positive_rates
-        return np.clip((observed - by_chance) / np.maximum(1 - by_chance, 1e-9), 0, 1)
-
-    def _predict(self, column: pa.Array) -> Columns:
+                seen = np.bincount(rows + members, minlength=n_texts * 256).reshape(n_texts, 256)
+                popcounts.append(seen @ _BITS_OF_BYTE)
+            hits, tried = np.hstack(popcounts)[:, : len(self.languages)], seen.sum(axis=1)[:, None]
+            by_chance = self.false_positive_rates[bank]
+            true_hits += (hits - tried * by_chance) / np.maximum(1 - by_chance, 1e-9)
+            n_ngrams += tried
+        return np.clip(true_hits / np.maximum(n_ngrams, 1), 0, 1)
+
+    def _predict(self, column: pa.Array, tolerance: float) -> Columns:
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(column), "score": np.zeros(len(column))}
+            nothing = np.zeros(len(column))
+            return {"lang_pred": [UNDETERMINED] * len(column), "score": nothing, "fits": nothing > 0}
         points, offsets, has_letter = _letters(column)
         shares = self._shares(points, offsets)
-        best = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return {"lang_pred": names, "score": shares.max(axis=1) * has_letter}
+        best, score = shares.argmax(axis=1), shares.max(axis=1) * has_letter
+        typical = self.typical_scores[best]
+        bar = (1 - tolerance) * typical - np.sqrt(typical * (1 - typical) / np.diff(offsets))
+        names = pa.array([*self.languages, UNDETERMINED])
+        return {
+            "lang_pred": names.take(np.where(has_letter, best, len(self.languages))),
+            "score": score,
+            "fits": score > np.maximum(bar, 0),
+        }
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, tolerance: float = 0.3) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the text's n-grams in that language.
 
+        The text ``fits`` the language unless its score is 0, or falls short of the typical one by
+        more than the share ``tolerance`` and one standard error, which favours short texts.
+
         Only ``text`` is read, so repeated rows agree. A null text or one without a letter is
         ``und`` with score 0, and so is every text if nothing was learned. Ties go to the language
         with more training rows, then to the first by name.
         """
-        return annotate(docs, "text", self._predict, "lang_pred string, score double")
+        shared, schema = share(docs.sparkSession, self), "lang_pred string, score double, fits boolean"
+        return annotate(docs, "text", lambda column: shared.value._predict(column, tolerance), schema)
+
+
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
+    """Learn the languages from the ``lang`` labels, and drop the texts that fit none of them.
+
+    Four fifths of the labelled texts make the filters and the others set each language's bar. An
+    n-gram must occur twice, so that junk does not pass merely by having been learned from.
+
+    Null texts and texts without a letter go as well. A missing or wrong label does not count against
+    a text. A label too rare to get both a filter and a bar cannot be judged, so its texts stay.
+    If texts have letters but none of them has a label, all would go; that raises ``ValueError``.
+    """
+    has_letter = F.col("text").rlike(r"\p{L}")
+    worded = docs.where(has_letter)
+    if worded.where(F.isnotnull("lang")).isEmpty() and not worded.isEmpty():
+        raise ValueError("no text has a lang label, so no language can be learned")
+    is_unseen = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
+    filters = LanguageFilters.fit(docs.where(~is_unseen), Membership(min_count=2))
+    filters = filters.calibrated(docs.where(is_unseen))
+    barred = [name for name, typical in zip(filters.languages, filters.typical_scores) if typical]
+    judged = filters.identify(worded.select("text", "lang", F.struct("*").alias("row")))
+    return judged.where(F.col("fits") | (_label_among(barred) == 0)).select("row.*")

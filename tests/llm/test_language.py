@@ -1,14 +1,17 @@
-"""Language ID by held-out accuracy and on made-up languages."""
+"""Language ID by held-out accuracy, against exact sets of n-grams, and on made-up languages."""
 
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 
-from lexivote.llm import queries
-from lexivote.llm.language import LanguageFilters
+from lexivote.llm import language, queries
+from lexivote.llm.language import LanguageFilters, Membership, drop_unknown_languages
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes
 
 LABELLED = "text string, lang string"
@@ -46,14 +49,86 @@ def test_chance_hits_of_a_crowded_filter_are_taken_off(spark):
     rng = random.Random(2)
     rows = [(prose(rng, 250), "crowded"), (prose(rng, 8, "wxyz"), "sparse")]
     model = LanguageFilters.fit(spark.createDataFrame(rows, LABELLED), slot_bits=13)
-    assert model.false_positive_rates[0] > 0.3
+    assert model.false_positive_rates[0, 0] > 0.3
     texts = [prose(rng, 3000, "wxyz"), prose(rng, 3000, "абвгдежзик")]
     known, foreign = model.identify(corpus(spark, enumerate(texts))).collect()
-    assert known.lang_pred == "sparse" and known.score < model.false_positive_rates[0]
+    assert known.lang_pred == "sparse" and known.score < model.false_positive_rates[0, 0]
     assert foreign.score == pytest.approx(0, abs=0.05)
 
 
 def test_an_empty_table_teaches_nothing(spark):
     model = LanguageFilters.fit(spark.createDataFrame([], LABELLED))
-    assert model.identify(corpus(spark, [(1, "word")])).first()[2:] == ("und", 0)
+    assert model.identify(corpus(spark, [(1, "word")])).first()[2:] == ("und", 0, False)
     assert model.identify(corpus(spark, [])).collect() == []
+
+
+def ngrams(text: str) -> list[str]:
+    spaced = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+    every = (spaced[i : i + n] for n in range(1, 6) for i in range(len(spaced) - n + 1))
+    return [ngram for ngram in every if ngram != " "]
+
+
+def exact_sets(rows: list[tuple], rule: Membership) -> dict[str, set]:
+    counts, common = {}, {}
+    for text, lang in rows:
+        counts.setdefault(lang, Counter()).update(ngrams(text))
+    for lang, own in counts.items():
+        falling = sorted(own.values(), reverse=True)
+        needed = rule.coverage * own.total()
+        least = next(n for n, so_far in zip(falling, accumulate(falling)) if so_far >= needed)
+        common[lang] = Counter({ngram: n for ngram, n in own.items() if n >= least})
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def is_own(lang: str, ngram: str) -> bool:
+        shares = {other: own[ngram] / totals[other] for other, own in common.items()}
+        return shares[lang] >= rule.min_ratio * max(shares.values())
+
+    return {lang: {ngram for ngram in own if is_own(lang, ngram)} for lang, own in common.items()}
+
+
+def test_scores_equal_those_of_exact_sets(spark, monkeypatch):
+    monkeypatch.setattr(language, "_PRIOR_NGRAMS", 0)
+    rng, rule = random.Random(3), Membership(coverage=0.8)
+    letters = {"one": "aaaaaabbcdef", "two": "abcdddddeeff", "three": "abcdefghhhh"}
+    rows = [(prose(rng, 300, own), lang) for lang, own in letters.items() for _ in range(5)]
+    members = exact_sets(rows, rule)
+    texts = [f"{prose(rng, n, own).title()}, 7!" for n in (1, 5, 80) for own in letters.values()]
+    model = LanguageFilters.fit(spark.createDataFrame(rows, LABELLED), rule)
+    for row in model.identify(corpus(spark, enumerate(texts))).collect():
+        own = ngrams(row.text)
+        shares = {lang: sum(each in held for each in own) / len(own) for lang, held in members.items()}
+        assert row.score == pytest.approx(max(shares.values()), abs=1e-6)
+        assert shares[row.lang_pred] == max(shares.values())
+
+
+@pytest.mark.parametrize("n_docs", [500, 20_000])
+def test_a_language_of_thousands_of_characters_stays_at_any_size_and_junk_goes(spark, n_docs):
+    rng = random.Random(4)
+    han = [chr(0x4E00 + n) for n in range(3000)]
+    lexicon = ["".join(rng.choices(han, k=rng.randint(1, 3))) for _ in range(20_000)]
+    zipf = list(accumulate(1 / rank for rank in range(1, len(lexicon) + 1)))
+    sizes = rng.choices(range(20, 200), k=n_docs)
+    rows = [("".join(rng.choices(lexicon, cum_weights=zipf, k=n)), "zh", "zh") for n in sizes]
+    rows += [(prose(rng, 100, "abcdef"), "xx", "xx") for _ in range(300)]
+    junk = [prose(rng, 60, "abcdefghijklmnopqrstuvwxyz") for _ in range(5)]
+    rows += [(text, "xx", "junk") for text in junk]
+    rows += [(prose(rng, 60, letters), None, "junk") for letters in (han, "абвгд") for _ in range(5)]
+    docs = spark.createDataFrame(rows, f"{LABELLED}, truth string")
+    kept = dict(drop_unknown_languages(docs).groupBy("truth").count().collect())
+    assert kept.pop("zh") >= 0.99 * n_docs and kept == {"xx": 300}
+
+
+def test_a_dirty_label_column_costs_no_document(spark):
+    rng = random.Random(5)
+    labels = ["xx"] * 200 + [f"typo {n:03}" for n in range(700)]
+    rows = [(prose(rng, 40, "abcdef"), label) for label in labels] + [("где кот", "very rare")]
+    docs = spark.createDataFrame([*rows, ("какой-то", None)], LABELLED)
+    model = LanguageFilters.fit(docs)
+    assert model.languages == ("xx", *labels[200:711]) and model.masks.nbytes <= 2**25
+    assert model.identify(corpus(spark, [(1, prose(rng, 40, "abcdef"))])).first().lang_pred == "xx"
+    assert sorted(drop_unknown_languages(docs).collect()) == sorted(rows)
+
+
+def test_texts_without_any_label_are_refused_and_not_dropped(spark):
+    with pytest.raises(ValueError, match="label"):
+        drop_unknown_languages(spark.createDataFrame([("word", None), ("12", "xx")], LABELLED))

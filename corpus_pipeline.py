@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.llm import queries
-from lexivote.llm.language import LanguageFilters
+from lexivote.llm.language import drop_unknown_languages
 from lexivote.llm.near_duplicates import drop_near_duplicates
 from lexivote.llm.packing import write_buckets
 from lexivote.llm.personal_data import replace_personal_data
@@ -23,9 +23,6 @@ from lexivote.plans.lineage import store
 from lexivote.session import build_session
 from lexivote.sources import files
 
-# A text is in a language if at least half of its n-grams are.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Tuck each whole row away, so that no operator's output can replace one of its columns."""
@@ -45,11 +42,10 @@ def _rewritten(wrapped: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the ``lang`` labels, and drop the texts that are in none of them.
 
-    Null texts and texts without a letter go as well. A missing or wrong label does not count
-    against a text. Without any label no language is known, so nothing is kept.
+    Null texts and texts without a letter go as well. A missing, wrong or very rare label does not
+    count against a text. Texts without any label among them are refused, not all dropped.
     """
-    judged = LanguageFilters.fit(docs).identify(_wrapped(docs))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return drop_unknown_languages(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

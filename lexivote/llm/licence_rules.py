@@ -9,13 +9,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # What a licence allows, from the most to the least restrictive.
-USAGES = ("reserved", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
+USAGES = "reserved non-commercial no-derivatives unknown copyleft permissive public-domain".split()
 
 
 class Rule(NamedTuple):
     """A licence by its SPDX name. In ``sentences``, an identifier before ``?`` may be missing."""
 
-    licence: str
+    licence: str | None
     usage: str
     sentences: str
 
@@ -24,8 +24,17 @@ class Rule(NamedTuple):
 GRANTING_PHRASES = (
     r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
     r"(?:(?:licensed|released|distributed|available|published|modify (?:it|this \w+)) under"
-    r"(?: the terms of)?(?: the| an?)?|spdx license identifier)\b"
+    r"(?: either(?: of)?)?(?: the terms of)?(?: the| an?)?|spdx license identifier)\b"
 )
+# Each further licence that a granting phrase lists gets an "UNDER" as well.
+FURTHER_GRANTS = (
+    r"(?:UNDER|\G(?!\A))(?: [\w.]++){1,8}? (?:and or|and|or)\b"
+    r"(?! later| at your option| any later)(?: under)?(?: the| an?)?\b"
+)
+# So does the heading of a licence's full text: its title and version, and at most a date after them.
+HEADING = r"^(?= ?(?:\p{L}++ ){1,4}license [\d.]++(?:(?: \d\d?)? \p{L}++ \d{4}(?: http.*)?)? ?$)"
+# The identifier of a licence that an SPDX tag names and no rule knows.
+UNLISTED = "UNLISTED"
 
 SENTENCES = {
     "COPYRIGHT": r"copyright(?: c| copyright)? (?:19|20)\d\d",
@@ -57,7 +66,9 @@ SENTENCES = {
     "APACHE_COMPLY": "may not use this file except in compliance with the license",
     "APACHE_OBTAIN": "you may obtain a copy of the license at",
     "APACHE_SEE": "see the license for the specific language governing",
+    "MPL_1_1_NAME": r"(?:UNDER|subject to the) (?:mozilla public license|mpl) 1\.1",
     "MPL_2_NAME": "(?:UNDER|subject to the terms of the) (?:mozilla public license|mpl) 2",
+    "MPL_ORIGIN": "the original code is",
     "GNU_LATER": r"or (?:at your option )?any later version|\d or later",
     "GNU_DETAILS": r"see the gnu (?:\w+ )?general public license for more details",
     "GNU_COPY": "you should have received a copy of the gnu",
@@ -85,15 +96,17 @@ RULES = [
     Rule("Zlib", "permissive", "ZLIB_NAME"),
     Rule("BSL-1.0", "permissive", "BOOST_GRANT BOOST_NOTICE"),
     Rule("Apache-2.0", "permissive", "APACHE_2_NAME"),
+    Rule("MPL-1.1", "copyleft", "MPL_1_1_NAME"),
     Rule("MPL-2.0", "copyleft", "MPL_2_NAME"),
     Rule("Unlicense", "public-domain", "UNLICENSE DEDICATION?"),
     Rule("CC0-1.0", "public-domain", "DEDICATION? CC0_NAME"),
     Rule("LicenseRef-Public-Domain", "public-domain", "DEDICATION"),
+    Rule(None, "unknown", UNLISTED),
 ]
 
 # The GNU licences: their full names, and the published versions.
 _GNU = {
-    "GPL": ("general public license", ("2.0", "3.0")),
+    "GPL": ("general public license", ("1.0", "2.0", "3.0")),
     "LGPL": ("(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
     "AGPL": ("affero general public license", ("3.0",)),
     "GFDL": ("free documentation license", ("1.1", "1.2", "1.3")),

@@ -8,18 +8,37 @@ about. It is one pass of Spark expressions, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.llm.licence_rules import GRANTING_PHRASES, RULES, SENTENCES, USAGES, Rule
+from lexivote.llm.licence_rules import (
+    FURTHER_GRANTS,
+    GRANTING_PHRASES,
+    HEADING,
+    RULES,
+    SENTENCES,
+    UNLISTED,
+    USAGES,
+    Rule,
+)
 from lexivote.llm.rows import first_true, unused_name
 
 # Every known or legal sentence holds one of these, so a text without any is not even split.
 _CUES = (
     "licen copyright © reserved granted distribut released available published modify domain "
     "unencumbered subject warrant provided event advertising endorse misrepresented altered gnu "
-    "later +"
+    "later + original"
 ).split()
+_TAG = "spdx-license-identifier:"
+# A tag or a field such as "License: MIT" is a sentence even without a full stop, and each licence
+# of an SPDX expression becomes a tag of its own.
+_DECLARATIONS = (
+    (rf"{_TAG}[^\n]*+", "\n\n$0\n\n"),
+    (rf"(?:{_TAG}|\G(?!\A))[^\n]{{1,200}}?[ )](?:and|or)(?=[ (])", f"$0\n\n{_TAG}"),
+    (r"""(?m)(?:^[ \t#*/;-]{0,20}+|["'])licen[cs]e["']? ?[:=]([^\n]*+)""", "\n\nlicensed under $1\n\n"),
+)
 _SENTENCE_END = r"""(?<=[.!?])["')*/]{0,4}\s++(?!\d+\.\d)|\n[ \t\r#*/]*+\n"""
 _NORMALISATION = (
     ("licenc", "licens"),
@@ -30,17 +49,24 @@ _NORMALISATION = (
     (r"[^\p{L}\d.]++", " "),
     (r" version (?=\d)", " "),
     (GRANTING_PHRASES, "$0 UNDER"),
+    (FURTHER_GRANTS, "$0 UNDER"),
+    (f"{HEADING} ?", "UNDER "),
 )
 _ANY_KNOWN = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
-_LEGAL = r"\b(?:licens|copyright|redistribut|warrant)"
+_LEGAL = r"\b(?:licens|copyright|redistribut|warrant(?:y|ies))"
 _UNKNOWN, _OTHER = "UNKNOWN", "OTHER"
+_RESERVED = "RESERVED"
+
+
+def _rewrite(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in steps:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def normalise(sentence: Column) -> Column:
     """A lower-case sentence without its spelling variants, punctuation and comment markers."""
-    for pattern, replacement in _NORMALISATION:
-        sentence = F.regexp_replace(sentence, pattern, replacement)
-    return F.trim(sentence)
+    return F.trim(_rewrite(sentence, _NORMALISATION))
 
 
 def _identifiers(sentence: Column) -> Column:
@@ -55,6 +81,7 @@ def _identifiers(sentence: Column) -> Column:
     known = F.sort_array(F.filter(F.array(*places), lambda each: each["place"] > 0))["name"]
     return (
         F.when(sentence.rlike(_ANY_KNOWN), known)
+        .when(sentence.startswith("spdx license identifier UNDER "), F.array(F.lit(UNLISTED)))
         .when(sentence.rlike(_LEGAL), F.array(F.lit(_UNKNOWN)))
         .when(sentence.rlike(r"\p{L}{2}"), F.array(F.lit(_OTHER)))
         .otherwise(F.array())
@@ -62,17 +89,31 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def _pattern(rule: Rule) -> str:
-    """A rule over identifiers that each end in a space. A notice may reserve its rights first."""
-    steps = (
-        f"(?:{step[:-1]} )?" if step.endswith("?") else f"{step} "
-        for step in f"RESERVED? {rule.sentences}".split()
-    )
-    return "".join(steps)
+    """A rule over identifiers that each end in a space."""
+    steps = rule.sentences.split()
+    return "".join(f"(?:{step[:-1]} )?" if step.endswith("?") else f"{step} " for step in steps)
+
+
+def _without_outranked_reservations(identifiers: Column) -> Column:
+    """The identifiers as text, less ``RESERVED`` in each notice that also grants a licence.
+
+    A notice is a run of legal sentences. One other sentence after a copyright line does not end it,
+    since that is usually the rest of a name with an initial.
+    """
+    sequence = F.concat(F.array_join(identifiers, " "), F.lit(" "))
+    notices = F.split(sequence, f"(?<={_OTHER} )(?<!COPYRIGHT {_OTHER} )(?!{_OTHER})")
+    grants = "|".join(_pattern(rule) for rule in RULES if rule.sentences != _RESERVED)
+
+    def settled(notice: Column) -> Column:
+        waived = F.replace(notice, F.lit(f"{_RESERVED} "))
+        return F.when(notice.rlike(rf"\b(?:{grants})"), waived).otherwise(notice)
+
+    return F.array_join(F.transform(notices, settled), "")
 
 
 def _matched_rules(identifiers: Column) -> Column:
     """``(strictness, licence)`` of each rule that the sequence holds, from left to right."""
-    sequence = F.concat(F.array_join(identifiers, " "), F.lit(" "))
+    sequence = _without_outranked_reservations(identifiers)
     notices = F.regexp_extract_all(sequence, F.lit(rf"\b(?:{'|'.join(map(_pattern, RULES))})"), 0)
 
     def verdict(rule: Rule) -> Column:
@@ -90,19 +131,22 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     ``licences`` lists the SPDX names found, in order and once each, and ``licence_sentences`` the
     identifiers behind them, with ``UNKNOWN`` for a legal sentence that is not known. ``usage`` is
-    that of the most restrictive licence; ``unknown`` if there are legal sentences but no rule fits;
-    and otherwise ``none``, as for a null or empty text. Rows are independent, so repeats agree.
+    that of the most restrictive licence, also where a choice is offered. It is ``unknown`` if there
+    are legal sentences but no rule fits, or if an SPDX tag adds an unlisted licence to free ones.
+    Otherwise it is ``none``, as for a null or empty text. "All rights reserved" counts only in a
+    notice that grants no licence. Rows are independent, so repeats agree.
     """
     lowered, identifiers, rules = (unused_name() for _ in range(3))
     has_cue = F.exists(F.lit(_CUES), lambda cue: F.contains(lowered, cue))
-    sentences = F.transform(F.split(lowered, _SENTENCE_END), normalise)
+    declared = _rewrite(F.col(lowered), _DECLARATIONS)
+    sentences = F.transform(F.split(declared, _SENTENCE_END), normalise)
     found = F.when(has_cue, F.flatten(F.transform(sentences, _identifiers))).otherwise(F.array())
     legal = F.array_remove(identifiers, _OTHER)
     # On its own, "18+" or "3 or later" says nothing about a licence.
     telling = F.array_remove(legal, "GNU_LATER")
     strictest = F.get(F.lit(list(USAGES)), F.array_min(F.col(rules)["strictness"]))
     columns = {
-        "licences": F.array_distinct(F.col(rules)["licence"]),
+        "licences": F.array_distinct(F.array_compact(F.col(rules)["licence"])),
         "usage": F.coalesce(strictest, F.when(F.size(telling) > 0, "unknown").otherwise("none")),
         "licence_sentences": legal,
     }

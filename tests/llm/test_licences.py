@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from lexivote.llm import licences, queries
-from lexivote.llm.licence_rules import SENTENCES
+from lexivote.llm.licence_rules import RULES, SENTENCES
 from lexivote.llm.licences import scan_licences
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes
 
@@ -33,6 +37,7 @@ BOOST = """Permission is hereby granted, free of charge, to any person or organi
 The copyright notices in the Software and this entire statement must be included in all copies."""
 WIKI = """Permission is granted to copy, distribute and/or modify this document under the terms of
 the GNU Free Documentation License, Version 1.3 or any later version."""
+RESERVATION = "Copyright 2020 Foo Inc. All rights reserved."
 
 NOTICES = {
     BSD: (["BSD-2-Clause"], "permissive"),
@@ -73,6 +78,33 @@ NOTICES = {
     "It comes with no warranty.": ([], "unknown"),
     "In no event shall the authors be liable.": ([], "unknown"),
     "For ages 18+ only. Come at 9 or later.": ([], "none"),
+    "Police obtained a search warrant.": ([], "none"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0-only"], "copyleft"),
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR (LGPL-2.1+ AND ISC) */": (
+        ["GPL-2.0-or-later", "LGPL-2.1-or-later", "ISC"],
+        "copyleft",
+    ),
+    "# SPDX-License-Identifier: MIT AND SSPL-1.0": (["MIT"], "unknown"),
+    "# SPDX-License-Identifier: MIT\nif this and that: pass": (["MIT"], "permissive"),
+    "Licensed under either the Apache License 2.0 or the MIT license.": (
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    "Licensed under the MIT License and provided as is.": (["MIT"], "permissive"),
+    "Name: tool\nLicense: MIT\nVersion: 2": (["MIT"], "permissive"),
+    '{"name": "tool", "license": "BSD-3-Clause"}': (["BSD-3-Clause"], "permissive"),
+    f"Licensed under the MIT License.\n{RESERVATION}": (["MIT"], "permissive"),
+    f"{RESERVATION}\nLicensed under the MIT License.": (["MIT"], "permissive"),
+    "Released under MIT. Copyright 2020 A. Nobody. All rights reserved.": (["MIT"], "permissive"),
+    f"Released under MIT. Here is a photo. {RESERVATION}": (
+        ["MIT", "LicenseRef-All-Rights-Reserved"],
+        "reserved",
+    ),
+    "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble.": (
+        ["LGPL-3.0-only"],
+        "copyleft",
+    ),
+    "Apache License 2.0 was written in 2004.": ([], "unknown"),
 }
 # Made up for the test: the barest wordings of the sentences whose patterns are not plain text.
 WORDINGS = [
@@ -86,6 +118,7 @@ WORDINGS = [
     "distributed as is",
     "in no event will",
     "subject to the terms of the MPL 2.0",
+    "subject to the MPL 1.1",
     "or any later version",
     "2+",
     "see the GNU General Public License for more details",
@@ -120,6 +153,68 @@ def test_no_known_sentence_is_skipped_for_lack_of_a_cue(spark, monkeypatch):
     assert all(SENTENCES[name].startswith("UNDER ") for name in unseen)
 
 
+def test_the_full_texts_that_the_system_ships(spark):
+    expected = {
+        "Apache-2.0": ("Apache-2.0", "permissive"),
+        "BSD": ("BSD-3-Clause", "permissive"),
+        "GFDL-1.3": ("GFDL-1.3-only", "copyleft"),
+        "GPL-2": ("GPL-2.0-only", "copyleft"),
+        "GPL-3": ("GPL-3.0-only", "copyleft"),
+        "LGPL-2.1": ("LGPL-2.1-only", "copyleft"),
+        "LGPL-3": ("LGPL-3.0-only", "copyleft"),
+        "MPL-1.1": ("MPL-1.1", "copyleft"),
+        "MPL-2.0": ("MPL-2.0", "copyleft"),
+    }
+    files = [Path("/usr/share/common-licenses", name) for name in expected]
+    if not all(file.exists() for file in files):
+        pytest.skip("this system ships no licence texts")
+    found = scan_licences(corpus(spark, enumerate(file.read_text() for file in files))).collect()
+    assert [(*row.licences[:1], row.usage) for row in found] == list(expected.values())
+
+
+def rule_at(identifiers: list[str], start: int) -> tuple | None:
+    for rule in RULES:
+        stop = start
+        for step in rule.sentences.split():
+            if identifiers[stop : stop + 1] == [step.rstrip("?")]:
+                stop += 1
+            elif not step.endswith("?"):
+                break
+        else:
+            return rule, stop
+    return None
+
+
+def plain_matcher(identifiers: list[str]) -> list[str]:
+    notices = [[]]
+    for before, name in zip([None, *identifiers], identifiers):
+        notices[-1].append(name)
+        if name == "OTHER" and before != "COPYRIGHT":
+            notices.append([])
+    left = []
+    for notice in notices:
+        grants = any(name != "RESERVED" and rule_at(notice, at) for at, name in enumerate(notice))
+        left += [name for name in notice if name != "RESERVED" or not grants]
+    found, start = [], 0
+    while start < len(left):
+        rule, start = rule_at(left, start) or (None, start + 1)
+        found += [rule.licence] if rule else []
+    return found
+
+
+def test_rules_match_as_in_a_plain_loop(spark):
+    rng = random.Random(2)
+    whole = [rule.sentences.replace("?", "").split() for rule in RULES]
+    pieces = [*whole, *whole[:20] * 3, *[["RESERVED"], ["OTHER"], ["COPYRIGHT"], ["UNKNOWN"]] * 30]
+    sequences = [
+        ([name for piece in rng.choices(pieces, k=8) for name in piece if rng.random() < 0.9],)
+        for _ in range(500)
+    ]
+    matched = licences._matched_rules(F.col("names"))["licence"]
+    for names, found in spark.createDataFrame(sequences, ["names"]).select("*", matched).collect():
+        assert found == plain_matcher(names)
+
+
 def test_the_query_finds_exactly_the_licence_lines(spark, medium_dir):
     expected = {
         doc_id: {licence for line, licence in LINES.items() if line in text}

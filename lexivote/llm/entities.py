@@ -1,38 +1,21 @@
 """What counts as personal data, as patterns and Spark expressions.
 
-A mention is a *lead*, such as a country code, a title or ``token = "``, and a *body* that
-identifies someone. Bodies that differ only in case or punctuation have the same *value*.
+A mention is a *lead*, such as a country code or ``token = "``, and a *body* that
+identifies someone. Bodies that differ only in case or punctuation have the same *value*. Each
+word of a person's name is a mention of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexivote.llm import names
 from lexivote.llm.rows import first_true
 
-# Common given names, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "male"): (
-        "Ahmed Antonio Carlos Charles Daniel David François Giovanni Hans Jacques James John José "
-        "Joseph Juan Jürgen Klaus Louis Marco Michael Miguel Mohammed Paul Peter Pierre Richard "
-        "Robert Stefan Thomas William"
-    ).split(),
-    ("latin", "female"): (
-        "Aisha Alice Anna Barbara Carmen Elizabeth Emily Emma Fatima Francesca Giulia Isabelle "
-        "Jane Jennifer Laura Linda Lucía Maria María Marie Mary Monika Nathalie Patricia Petra "
-        "Sabine Sarah Sophie Susan Ursula"
-    ).split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
-    ("greek", "female"): "Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
-}
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 # The length of an international bank account number in each country.
 IBAN_LENGTHS = {
     "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27,
@@ -40,12 +23,10 @@ IBAN_LENGTHS = {
     "SE": 24,
 }
 
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
 _ACCOUNT = "|".join(f"{code}(?: ?[A-Z0-9]){{{n - 2}}}" for code, n in IBAN_LENGTHS.items())
-_GIVEN = "|".join(chain(*GIVEN_NAMES.values()))
-_SURNAME = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_NATIONAL_GROUPS = "|".join(rf"(?:{gap}\d{{2,8}}){{1,4}}" for gap in (" ", r"\.", "-"))
 
 
 def _digits(body: Column) -> Column:
@@ -85,6 +66,11 @@ KINDS = (
         r"""["']? ?(?:[:=] ?["']|=|[:=] (?=[A-Za-z_-]{0,64}+\d))"""
         r"|(?:AKIA|gh[opsu]_|sk-|xox[bp]-)(?=[\w-]{16})",
     ),
+    Kind(
+        "secret",
+        r"\w[\w+/~-]{7,}+(?:\.[\w+/~-]++){0,4}",
+        lead=r"(?i:bearer) (?=[\w.+/~-]{20}|[A-Za-z._-]{0,20}+\d)|eyJ(?=[\w-]{8,}+\.eyJ)",
+    ),
     Kind("ip", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     # Only public, private and link-local addresses, which keeps names in source code out.
     Kind(
@@ -100,7 +86,12 @@ KINDS = (
     ),
     # Check digits are not tested: a mistyped number still gives most of a real one away.
     Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT})", value=_unpunctuated),
-    Kind("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", value=_digits),
+    # Only with the first digits of a card network, which no timestamp has.
+    Kind(
+        "card",
+        r"(?=[3-6]|2[2-7])(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+        value=_digits,
+    ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", value=_digits),
     Kind(
         "phone",
@@ -112,20 +103,23 @@ KINDS = (
         "phone", r"\d(?:[ .-]?\d){6,11}", lead=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", value=_digits
     ),
     Kind(
-        "person",
-        _SURNAME,
-        lead=r"(?=\p{Lu}\p{Ll}{1,12}+\.? \p{Lu})"
-        rf"(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) (?:(?:{_GIVEN}) ){{0,2}}(?:\p{{Lu}}\. )?",
-        value=F.lower,
+        "phone",
+        rf"(?=(?:[ .-]?\d){{9,10}}+(?![ .-]?\d))[1-9]\d{{0,4}}(?:{_NATIONAL_GROUPS})",
+        lead=r"(?<!\d[ .-])0",
+        value=_digits,
     ),
 )
-_SURNAME_ALONE = Kind("person", _SURNAME, value=F.lower)
-_ANY_KIND = "|".join(kind.pattern for kind in KINDS)
-PATTERN = f"{_BEFORE}(?:{_ANY_KIND}){_AFTER}"
+_NAME = Kind("person", ".+", value=F.lower)
+PATTERN = f"{names.BEFORE}(?:{'|'.join(kind.pattern for kind in KINDS)}){names.AFTER}"
+
+
+def pattern_with(own_names: Column) -> Column:
+    """``PATTERN``, widened to the names in a document unless those are null."""
+    return F.concat_ws("|", F.lit(PATTERN), names.pattern_of(own_names))
 
 
 def describe(mention: Column) -> Column:
-    """``(kind, lead, body, value)`` of a text that ``PATTERN`` or ``pattern_with`` matched."""
+    """``(kind, lead, body, value)`` of a text that :func:`pattern_with` matched."""
 
     def case(kind: Kind) -> tuple[Column, Column]:
         whole = rf"\A({kind.lead})({kind.body})\z"
@@ -133,26 +127,4 @@ def describe(mention: Column) -> Column:
         parts = {"kind": F.lit(kind.name), "lead": lead, "body": body, "value": kind.value(body)}
         return mention.rlike(whole), F.struct(*(part.alias(name) for name, part in parts.items()))
 
-    return first_true(map(case, (*KINDS, _SURNAME_ALONE)))
-
-
-def describe_among(mention: Column, known_surnames: Column) -> Column:
-    """Like ``describe``, but a given name alone is all lead, unless it is a known surname."""
-    is_surname = F.array_contains(F.split(known_surnames, r"\|"), mention)
-    parts = {"kind": F.lit("person"), "lead": mention, "body": F.lit(""), "value": F.lit("")}
-    alone = F.struct(*(part.alias(name) for name, part in parts.items()))
-    is_given = mention.rlike(rf"\A(?:{_GIVEN})\z") & ~is_surname
-    return F.when(is_given, alone).otherwise(describe(mention))
-
-
-def surnames(mentions: Column) -> Column:
-    """The surnames among some mentions as alternatives of a pattern, or null if there are none."""
-    people = F.filter(F.transform(mentions, describe), lambda each: each["kind"] == "person")
-    longer_first = F.sort_array(F.array_distinct(people["body"]), asc=False)
-    return F.nullif(F.array_join(longer_first, "|"), F.lit(""))
-
-
-def pattern_with(known_surnames: Column) -> Column:
-    """``PATTERN``, widened to some surnames and all given names where they stand alone."""
-    opening, closing = f"{_BEFORE}(?:{_ANY_KIND}|(?=\\p{{Lu}})(?:", f"|{_GIVEN})){_AFTER}"
-    return F.concat(F.lit(opening), known_surnames, F.lit(closing))
+    return first_true(map(case, (*KINDS, _NAME)))

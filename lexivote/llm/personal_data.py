@@ -1,17 +1,22 @@
 """Replacing personal data with surrogates that read like the real thing.
 
-One scan finds the mentions. Each distinct entity then gets one surrogate for the whole corpus,
-which is checked against all real values and all other surrogates. So two mentions are equal after
-the rewrite exactly if they were before. Everything is a Spark expression; no Python runs in a task.
+First :mod:`lexivote.llm.names` works out whom each text names, and then one scan finds all mentions.
+Each distinct entity gets one surrogate for the whole corpus, which is checked against all other
+surrogates and all real values. So two mentions are equal after the rewrite exactly if they were
+before. Everything is a Spark expression; no Python runs in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexivote.llm import entities, surrogates
-from lexivote.llm.rows import attach, identity, unused_name
+from lexivote.llm.names import find_names
+from lexivote.llm.rows import attach, identity, salted_lookup, unused_name
+from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.lineage import materialize, store, stored
 
 _ENTITY = ["kind", "value"]
@@ -19,46 +24,37 @@ _MAX_ATTEMPTS = 60
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """``(doc, place, surnames, kind, lead, body, value)`` for each mention, in the text's order.
+    """``(doc, place, names, kind, lead, body, value)`` for each mention, in the text's order.
 
-    A text that names people is read again for given names that stand alone, and for those people's
-    ``surnames``, which its first row lists.
+    The first row of a text lists the ``names`` that were looked for in it.
     """
-    found = docs.select(
-        identity().alias("doc"),
-        "text",
-        F.regexp_extract_all("text", F.lit(entities.PATTERN), 0).alias("mentions"),
-    ).withColumn("surnames", entities.surnames(F.col("mentions")))
-    again = F.regexp_extract_all("text", entities.pattern_with(F.col("surnames")), 0)
+    texts = docs.select(identity().alias("doc"), "text")
+    named = texts.join(broadcast_if_few(find_names(docs)), "doc", "left")
+    found = F.regexp_extract_all("text", entities.pattern_with(F.col("names")), 0)
     # After a plain explode, Spark would scan each text twice more to skip the empty lists early.
-    each = F.posexplode_outer(F.coalesce(again, "mentions")).alias("place", "mention")
-    listed = found.select("doc", "surnames", each).where(F.col("mention").isNotNull())
+    each = F.posexplode_outer(found).alias("place", "mention")
+    listed = named.select("doc", "names", each).where(F.col("mention").isNotNull())
     return listed.select(
         "doc",
         "place",
-        F.when(F.col("place") == 0, F.col("surnames")).alias("surnames"),
-        F.inline(F.array(entities.describe_among(F.col("mention"), F.col("surnames")))),
+        F.when(F.col("place") == 0, F.col("names")).alias("names"),
+        F.inline(F.array(entities.describe(F.col("mention")))),
     )
 
 
-def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """``(kind, value, surrogate)`` for each distinct entity.
+def _draw_until_free(waiting: DataFrame, settled: DataFrame, drawn: Column) -> DataFrame:
+    """Add a surrogate for each stored ``waiting`` entity to the ``settled`` ones.
 
-    No surrogate equals a real value or another surrogate. Of the entities that draw the same free
-    one the least gets it, and the others draw again. A mention without a body needs none.
+    Of the entities that draw the same free one the least gets it, and the others draw again.
     """
-    real = materialize(mentions.select(*_ENTITY).distinct())
-    waiting = real.where(F.col("value") != "")
-    settled = real.where(F.col("value") == "").withColumn("surrogate", F.col("value"))
-    drawn = surrogates.draw(key, F.col("kind"), F.col("value"), F.col("attempt"))
+    real = waiting.select("kind", F.col("value").alias("surrogate"))
     for attempt in range(_MAX_ATTEMPTS):
         if waiting.isEmpty():
             return settled
-        taken = real.toDF("kind", "surrogate").union(settled.select("kind", "surrogate"))
         winners = materialize(
             waiting.withColumn("attempt", F.lit(attempt))
             .select(*_ENTITY, F.explode(F.array(drawn)).alias("surrogate"))
-            .join(taken, ["kind", "surrogate"], "left_anti")
+            .join(real.union(settled.select(*real.columns)), real.columns, "left_anti")
             .groupBy("kind", "surrogate")
             .agg(F.min("value").alias("value"))
         )
@@ -67,30 +63,57 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {_MAX_ATTEMPTS} attempts")
 
 
+def _mailbox_names(real: DataFrame, people: DataFrame) -> DataFrame:
+    """For each mail address that holds names, ``own``: their surrogates by their words' places."""
+    words = F.posexplode(F.regexp_extract_all("value", F.lit(surrogates.MAILBOX_WORD), 0))
+    used = real.where(F.col("kind") == "email").select(*_ENTITY, words.alias("place", "word"))
+    named = salted_lookup(used, people.select(F.col("value").alias("word"), "surrogate"), ["word"])
+    own = F.map_from_entries(F.collect_list(F.struct("place", "surrogate")))
+    return named.groupBy(*_ENTITY).agg(own.alias("own"))
+
+
+def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
+    """``(kind, value, surrogate)`` for each distinct entity.
+
+    No two surrogates are equal. Listed given names are swapped among themselves, and no other
+    surrogate equals a real value. People come first, so that their mail addresses can follow.
+    """
+    real, is_person = materialize(mentions.select(*_ENTITY).distinct()), F.col("kind") == "person"
+    swaps = F.from_json(F.lit(json.dumps(surrogates.given_name_swaps(key))), "map<string, string>")
+    one_row = mentions.sparkSession.range(0, 1, 1, 1)
+    listed = one_row.select(F.lit("person"), F.explode(swaps)).toDF(*_ENTITY, "surrogate")
+    drawn = surrogates.draw(key, F.col("kind"), F.col("value"), F.col("attempt"))
+    unlisted = materialize(real.where(is_person).join(F.broadcast(listed), _ENTITY, "left_anti"))
+    people = _draw_until_free(unlisted, listed, drawn)
+    others = materialize(real.where(~is_person).join(_mailbox_names(real, people), _ENTITY, "left"))
+    return _draw_until_free(others, people, surrogates.with_names(drawn, F.col("own")))
+
+
 def _replacements(docs: DataFrame, key: str) -> DataFrame:
     """For each ``doc`` with mentions, their ``kinds`` and new ``texts`` in order.
 
-    An entity that is everywhere is one row of the assignment, and adaptive execution splits its
-    join. A document gathers only its own mentions.
+    An entity that is everywhere is one row of the assignment, and its join is salted. A document
+    gathers only its own mentions.
     """
     with stored(find_mentions(docs)) as mentions:
         parts = map(F.col, ("kind", "lead", "body", "surrogate"))
-        new = F.struct("place", "kind", surrogates.dress(key, *parts).alias("text"))
+        new = F.struct("place", "kind", surrogates.dress(*parts).alias("text"))
         listed = (
-            mentions.join(assign_surrogates(mentions, key), _ENTITY)
+            salted_lookup(mentions, assign_surrogates(mentions, key), _ENTITY)
             .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(new)).alias("new"), F.max("surnames").alias("surnames"))
+            .agg(F.sort_array(F.collect_set(new)).alias("new"), F.max("names").alias("names"))
         )
         kinds, texts = F.col("new.kind").alias("kinds"), F.col("new.text").alias("texts")
-        return store(listed.select("doc", "surnames", kinds, texts))
+        return store(listed.select("doc", "names", kinds, texts))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each ``text``, and add ``n_replaced`` and the sorted ``entity_kinds`` found in it.
 
     The kinds are ``email``, ``phone``, ``ip``, ``ipv6``, ``mac``, ``card``, ``iban``, ``ssn``,
-    ``secret`` and ``person``. A person is a surname after a title or a listed given name. In a text
-    that has one, that surname and all listed given names are also replaced where they stand alone.
+    ``secret`` and ``person``, which counts once for each word of a name. In a text that names
+    someone, those words and all listed given names are also replaced where they stand alone. A
+    name has the same surrogate in capitals and within a mail address.
     The same ``key`` and corpus give the same result. Whoever has the key can test guesses at the
     originals, and Spark's plans and event logs show it, so guard those too.
 
@@ -101,7 +124,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("the key is empty")
     name = unused_name()
     found, text = F.col(name), F.col("text")
-    pattern = F.coalesce(entities.pattern_with(found["surnames"]), F.lit(entities.PATTERN))
+    pattern = entities.pattern_with(found["names"])
     rewritten = surrogates.interleave(F.split(text, pattern), found["texts"])
     kinds = F.coalesce(found["kinds"], F.array())
     columns = {

@@ -73,6 +73,14 @@ def with_salted_totals(
     return salted.join(parts.withColumns(combined).hint("merge"), [*key, salt]).drop(salt)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join stored rows to their one row in ``table``, in up to ``_SALTS`` parts for each key."""
+    salt = unused_name()
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    copies = salted.select(*key, salt).distinct().join(table, list(key))
+    return salted.join(copies, [*key, salt]).drop(salt)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return sum(map(_sizes, values.flatten()))

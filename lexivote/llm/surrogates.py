@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import hmac
 import string
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexivote.llm.entities import GIVEN_NAMES
+from lexivote.llm.names import GIVEN_NAMES
 from lexivote.llm.rows import first_true
 
 # After this many collisions in a row a surrogate grows by one character, so none runs out of room.
@@ -38,8 +37,11 @@ _ALPHABETS = (
     (r"\p{IsHangul}", _between("가", "걿")),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
-# Endings of surnames that tell the bearer's gender.
-_GENDERED_ENDING = r"(?<=\p{L}{2})(?:[oe]va?|sk[ia]|[оеё]ва?|ина?|ский|ская|[οόηήαά]ς|ο[υύ])\z"
+# Endings of names that tell the bearer's gender.
+_GENDERED_ENDING = (
+    r"(?<=\p{L}{2})(?:[oe]va?|sk[ia]|[ao]|[оеё]ва?|ина?|ский|ская|[ая]|[οόηήαά]ς|ο[υύ]|ة)\z"
+)
+MAILBOX_WORD = r"\p{L}++(?=[^@]*+@)"
 # The digits that make a number one that is never issued. A 2 can stand in for any of them.
 _NEVER_ISSUED = {
     "phone": r"\A[01]|(?<=\A\d{3})[01](?=\d{6}\z)",
@@ -118,9 +120,9 @@ def _account(value: Column, seed: Column) -> Column:
 
 
 def _card(value: Column, seed: Column, attempt: Column) -> Column:
-    """The same network digit, new account digits, and the check digit of Luhn's rule."""
-    account = _scrambled(F.substr(value, F.lit(3)), seed, attempt)
-    digits = F.concat(F.left(value, F.lit(1)), account)
+    """The same two network digits, new account digits, and the check digit of Luhn's rule."""
+    account = _scrambled(F.substr(value, F.lit(4)), seed, attempt)
+    digits = F.concat(F.left(value, F.lit(2)), account)
 
     def counted(sign: Column, place: Column) -> Column:
         doubled = F.translate(sign, string.digits, "0246813579")
@@ -134,7 +136,7 @@ def _card(value: Column, seed: Column, attempt: Column) -> Column:
 def draw(key: str, kind: Column, value: Column, attempt: Column) -> Column:
     """A value of the same kind, script and format, which only ``key`` ties to the original.
 
-    Addresses keep their top-level domain and surnames an ending that tells gender. Numbers are ones
+    Addresses keep their top-level domain and names an ending that tells gender. Numbers are ones
     that could have been issued.
     """
     seed = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 256)
@@ -154,20 +156,29 @@ def draw(key: str, kind: Column, value: Column, attempt: Column) -> Column:
 
 
 def given_name_swaps(key: str) -> dict[str, str]:
-    """Each name becomes the next of its script and gender in a keyed order, so none collide."""
+    """Each listed name becomes the next of its script and gender in a keyed order."""
     swaps = {}
     for names in GIVEN_NAMES.values():
-        ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        ring = [name.lower() for name in names]
+        ring.sort(key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         swaps.update(zip(ring, ring[1:] + ring[:1]))
     return swaps
 
 
-def dress(key: str, kind: Column, lead: Column, body: Column, surrogate: Column) -> Column:
+def with_names(drawn: Column, own: Column) -> Column:
+    """A drawn mail address with the surrogates that ``own`` gives for some places of its words."""
+
+    def rename(address: Column) -> Column:
+        words = F.regexp_extract_all(address, F.lit(MAILBOX_WORD), 0)
+        named = F.transform(words, lambda word, at: F.coalesce(F.try_element_at(own, at), word))
+        return interleave(F.split(address, MAILBOX_WORD), named)
+
+    # As an element of an array, the long expression stands in the plan only once.
+    return F.transform(F.array(drawn), rename)[0]
+
+
+def dress(kind: Column, lead: Column, body: Column, surrogate: Column) -> Column:
     """The mention with ``surrogate`` as its body, in the old body's case and punctuation."""
-    swaps = F.create_map(*map(F.lit, chain(*given_name_swaps(key).items())))
-    swapped = F.transform(
-        F.split(lead, " "), lambda word: F.coalesce(F.try_element_at(swaps, word), word)
-    )
     cased = F.zip_with(
         characters(body),
         characters(surrogate),
@@ -175,9 +186,10 @@ def dress(key: str, kind: Column, lead: Column, body: Column, surrogate: Column)
     )
     signs = F.when(body.rlike("[A-Z]"), surrogate).otherwise(F.lower(surrogate))
     new_body = (
-        F.when(kind.isin("email", "person"), F.array_join(cased, ""))
+        F.when((kind == "person") & (body == F.upper(body)), F.upper(surrogate))
+        .when(kind.isin("email", "person"), F.array_join(cased, ""))
         .when(kind.isin("ip", "secret"), surrogate)
         .when(kind == "ipv6", signs)
         .otherwise(interleave(F.split(body, r"\p{Alnum}"), characters(signs)))
     )
-    return F.concat(F.when(kind == "person", F.array_join(swapped, " ")).otherwise(lead), new_body)
+    return F.concat(lead, new_body)

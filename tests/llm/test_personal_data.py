@@ -5,10 +5,13 @@ from __future__ import annotations
 import ipaddress
 import random
 import re
+import unicodedata
+from collections import Counter
+from itertools import accumulate
 
 from lexivote.llm import queries
-from lexivote.llm.entities import GIVEN_NAMES
-from lexivote.llm.personal_data import find_mentions, replace_personal_data
+from lexivote.llm.names import GIVEN_NAMES
+from lexivote.llm.personal_data import assign_surrogates, find_mentions, replace_personal_data
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes
 
 
@@ -28,7 +31,8 @@ def passes_luhn(number: str) -> bool:
 
 def test_the_query_replaces_all_personal_data_and_nothing_else(spark, medium_dir):
     private = re.compile(
-        r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|[0-9a-f]{40}|\d{16}", re.IGNORECASE
+        r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|[0-9a-f]{40}|(?=[3-6]|2[2-7])\d{16}",
+        re.IGNORECASE,
     )
     texts = dict(table(medium_dir, "documents", "doc_id", "text"))
     real = {each for text in texts.values() for each in private.findall(text)}
@@ -90,6 +94,82 @@ def test_a_given_name_alone_follows_the_full_name_and_stays_apart_from_others(sp
     assert surname == again != "James" and nobody == texts[2]
 
 
+# Braces mark what must be replaced; all else must stay.
+MARKED = [
+    "{Kevin} {Johnson}",
+    "Yesterday {Wei} {Zhang} wrote that yesterday was fine.",
+    "{JOHN} {SMITH}",
+    "{OLUWASEUN} {ADEYEMI} signed it.",
+    "{Smith}, {John}",
+    "As shown by {Zhang}, {Wei} (2020).",
+    "Dr. {Kevin} {Johnson} called. {Johnson} said hi.",
+    "Prof. Dr. {Ludwig} van {Beethoven} met {Siobhan} K. {O'Neill} and {Anne-Sophie} {McAllister}.",
+    "Dear {Priyanka}, it is done. Mr. {Brown} has a brown dog.",
+    "{John} {Smith} <{john}.{smith}@{example}.com>",
+    "Ask {张伟} about it.",
+    "昨天{王小明}先生来了，{王小明}很高兴。",
+    "قال {محمد} {الخطيب} في الاجتماع",
+    "التقى الدكتور {سمير} {النجار} مع الوفد",
+    "Call 0{20} {7946} {0958}.",
+    "Authorization: Bearer {q7Zp41xKw0Lm}",
+    "Peter The Great ruled. The war ended.",
+    "Peter Went Home. He went home.",
+    "It is under the Apache License, near Baker Street. The Rolling Stones played.",
+    "The bearer instruments of 01.02.2024 were logged at 20240101123000.",
+]
+
+
+def test_marked_names_and_numbers_are_replaced_alike_and_nothing_else(spark):
+    swaps = set()
+    for marked, new in zip(MARKED, rewritten(spark, [re.sub("[{}]", "", text) for text in MARKED])):
+        kept = map(re.escape, re.split("{.*?}", marked))
+        same_frame = re.fullmatch(r"([\w'-]+)".join(kept), new)
+        assert same_frame, new
+        for before, after in zip(re.findall("{(.*?)}", marked), same_frame.groups()):
+            assert before.lower() != after.lower() and before.isupper() == after.isupper(), new
+            assert unicodedata.name(before[0]).split()[0] == unicodedata.name(after[0]).split()[0]
+            swaps.add((before.lower(), after.lower()))
+    assert len(swaps) == len(dict(swaps)) == len(set(dict(swaps).values()))
+
+
+def test_recall_and_precision_on_names_that_no_list_holds(spark):
+    """Sentences start with a capital and each text has a heading, which are there to mislead."""
+    rng = random.Random(2)
+    vocabulary = prose(rng, 3000, "abcdefghiklmnop").split()
+    zipf = list(accumulate(1 / rank for rank in range(1, len(vocabulary) + 1)))
+    given, family = ([f"{start}{word}" for word in prose(rng, 200).split()] for start in "YZ")
+    forms = ["{0} {1}", "{0} {1}", "{0} Q. {1}", "Dr. {1}", "Ms {0} {1}", "{0} {1} or {1}"]
+
+    def some(n_words: int) -> str:
+        return " ".join(rng.choices(vocabulary, cum_weights=zipf, k=n_words))
+
+    def sentence() -> str:
+        person = rng.choice(forms).format(rng.choice(given), rng.choice(family))
+        start = some(rng.randint(1, 8)).capitalize()
+        return f"{start} {person if rng.random() < 0.2 else some(2)} {some(8)}."
+
+    texts = [f"{some(3).title()}\n{' '.join(sentence() for _ in range(12))}" for _ in range(300)]
+    words = zip(*(re.findall(r"\w\w+", " ".join(each)) for each in (texts, rewritten(spark, texts))))
+    outcomes = Counter((before[0] in "YZ", before != after) for before, after in words)
+    hits, misses, false_alarms = outcomes[True, True], outcomes[True, False], outcomes[False, True]
+    assert hits > 1000 and hits / (hits + misses) >= 0.98 and hits / (hits + false_alarms) >= 0.95
+
+
+def test_the_rewrite_equals_plain_substitution_from_the_assignment(spark):
+    rng = random.Random(3)
+    secrets = ["Dr. Quillon", "Dr. Varrick", "192.0.2.55", "198.51.100.7", "quillon@mail.example"]
+    texts = [" and ".join(rng.choices([*secrets, prose(rng, 5)], k=6)) for _ in range(40)]
+    assigned = assign_surrogates(find_mentions(corpus(spark, enumerate(texts))), "k").collect()
+    swaps = {row.value: row.surrogate for row in assigned}
+
+    def swap(word: str) -> str:
+        new = swaps.get(word.lower(), word)
+        return new.title() if word.istitle() else new
+
+    assert rewritten(spark, texts) == [" ".join(map(swap, text.split())) for text in texts]
+    assert swaps["quillon@mail.example"].startswith(f"{swaps['quillon']}@")
+
+
 def test_accounts_and_network_addresses_stay_valid_and_agree_across_spellings(spark):
     texts = [
         "GB82 WEST 1234 5698 7654 32",

@@ -4,8 +4,12 @@ Vectors that lie close together see a fixed set of pivots in nearly the same ord
 is posted in the inverted files of its nearest pivots, with the place that the pivot has in its
 order. A query reads only the files of its own nearest pivots, ranks by Spearman's footrule between
 the two orders, and computes true cosines for the front of that ranking. The front grows for as long
-as its far half holds one of the best. Near twins have almost the same order, so the footrule cannot
-rank them, and they are always scored.
+as its far half holds one of the best.
+
+Near twins see distant pivots in the same order, so a dense group needs pivots of its own. Pivots are
+drawn from the data, which gives each group its share. All but the first of a group are *local*: only
+vectors close by see them, so they do not fill the orders of everything else. Equal vectors are
+posted once, with all their ids.
 
 The index is cut into shards by id, each with inverted files of its own. A crowd of similar vectors
 therefore spreads over all shards. A task holds one *rack* of shards, of bounded size, and streams
@@ -20,6 +24,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,6 @@ from pyspark.sql import functions as F
 
 from lexivote.functions.sparse import ranges
 from lexivote.llm import texts
-from lexivote.llm.rows import Columns
 from lexivote.plans.lineage import store
 from lexivote.plans.ranking import top_per_group
 
@@ -37,6 +41,9 @@ RACK_BYTES = 64_000_000
 
 _BLOCK_ROWS = 512
 _TWIN_COSINE = 0.95
+_LOCAL_COSINE = 0.8
+# The working set of one step, in array elements.
+_STEP_CELLS = 1 << 19
 _MEMBERS = "ids array<bigint>, vectors array<double>"
 
 
@@ -56,87 +63,136 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=-1))
 
 
-def _choose_pivots(vectors: DataFrame, width: int, n_pivots: int) -> np.ndarray:
-    """Unit vectors from a sample of twice that many rows. Of near twins only one is a pivot."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots)
-    sample = _matrix(drawn.toArrow(), width)
-    units = (sample / _norms(sample)[:, None]).astype(np.float32)
-    has_earlier_twin = np.tril(units @ units.T > _TWIN_COSINE, -1).any(axis=1)
-    return units[~has_earlier_twin][:n_pivots]
+@dataclass(frozen=True)
+class Pivots:
+    """Unit vectors, which of them are local, and how many make up a vector's order."""
 
+    units: np.ndarray
+    is_local: np.ndarray
+    prefix: int
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """Each vector's ``prefix`` nearest pivots, nearest first."""
-    distances = -(vectors / _norms(vectors)[:, None]).astype(np.float32) @ pivots.T
-    nearest = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+    @classmethod
+    def draw(cls, vectors: DataFrame, width: int, n_pivots: int, prefix: int) -> Pivots:
+        """The first distinct directions in a sample of twice as many rows."""
+        drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots)
+        sample = _matrix(drawn.toArrow(), width)
+        units = sample / _norms(sample)[:, None]
+        units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:n_pivots]]
+        has_earlier_twin = np.tril(units @ units.T > _TWIN_COSINE, -1).any(axis=1)
+        return cls(units, has_earlier_twin, min(prefix, len(units)))
+
+    def orders(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's nearest pivots, nearest first. Distant local ones come after all others."""
+        found = []
+        for block in np.split(vectors, range(_BLOCK_ROWS, len(vectors), _BLOCK_ROWS)):
+            distances = -(block / _norms(block)[:, None]) @ self.units.T
+            distances[(distances > -_LOCAL_COSINE) & self.is_local] += 2
+            nearest = np.argpartition(distances, self.prefix - 1, axis=1)[:, : self.prefix]
+            order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+            found.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
+        return np.vstack(found)
 
 
-def _twins(vectors: np.ndarray) -> np.ndarray:
-    """The positions of the vectors that have a near twin among the others."""
-    units = (vectors / _norms(vectors)[:, None]).astype(np.float32)
-    blocks = np.split(units, range(_BLOCK_ROWS, len(units), _BLOCK_ROWS))
-    n_close = np.concatenate([(each @ units.T > _TWIN_COSINE).sum(axis=1) for each in blocks])
-    return np.flatnonzero(n_close > 1).astype(np.int32)
+def _one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
+    return {name: pa.array([values.ravel()]) for name, values in arrays.items()}
 
 
-def _fronts(footrule: np.ndarray, depth: int) -> Iterator[tuple[float, float]]:
-    """The footrule at the middle and at the end of a front that doubles until it holds all."""
-    while depth < len(footrule):
-        places = [(depth - 1) // 2, depth - 1]
-        yield tuple(np.partition(footrule, places)[places])
-        depth *= 2
-    yield math.inf, math.inf
+def _steps(rows: np.ndarray, cells_per_row: float) -> list[np.ndarray]:
+    size = max(int(_STEP_CELLS / cells_per_row), 1)
+    return np.split(rows, range(size, len(rows), size))
 
 
-def _one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
-    return {name: pa.array([values.ravel()]) for name, values in arrays.items()}
+class _Shard(NamedTuple):
+    """Distinct vectors in the order of their smallest ids, and their inverted files.
 
+    The ids of vector ``v`` ascend from ``id_starts[v]``. The inverted file of pivot ``p`` is
+    ``members`` and ``places`` from ``starts[p]``.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    id_starts: np.ndarray
+    starts: np.ndarray
+    members: np.ndarray
+    places: np.ndarray
 
-def _search_shard(visit: pa.StructScalar, prefix: int, k: int, depth: int) -> Columns:
-    """Answer one block of queries from one shard."""
-    ids, vectors, starts, members, places, twins = (
-        part.values.to_numpy() for part in visit["shard"].values()
-    )
-    query_ids, queries, orders = (part.values.to_numpy() for part in visit["block"].values())
-    vectors, queries = vectors.reshape(len(ids), -1), queries.reshape(len(query_ids), -1)
-    norms, sizes = _norms(vectors), np.diff(starts)
-    is_twin = np.isin(np.arange(len(ids)), twins)
-    found, cosines = [], []
-    for query_id, query, order in zip(query_ids, queries, orders.reshape(-1, prefix)):
-        postings = ranges(starts[order], sizes[order])
+    @classmethod
+    def of(cls, rows: pa.Table, pivots: Pivots) -> _Shard:
+        rows = rows.sort_by("vec_id")
+        matrix = _matrix(rows, pivots.units.shape[1])
+        _, firsts, copy_of = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
+        distinct, n_copies = np.unique(firsts[copy_of], return_counts=True)
+        orders = pivots.orders(matrix[distinct]).ravel()
+        return cls(
+            rows["vec_id"].to_numpy()[np.argsort(firsts[copy_of], kind="stable")],
+            matrix[distinct],
+            texts.offsets_of(n_copies),
+            texts.offsets_of(np.bincount(orders, minlength=len(pivots.units))),
+            *np.divmod(np.argsort(orders, kind="stable").astype(np.int32), pivots.prefix),
+        )
+
+    def rankings(self, orders: np.ndarray) -> np.ndarray:
+        """For each query's order of pivots, all vectors by rising footrule."""
+        n_vectors, (n_queries, prefix) = len(self.id_starts) - 1, orders.shape
+        sizes = np.diff(self.starts)[orders]
+        postings = ranges(self.starts[orders].ravel(), sizes.ravel())
         # A pivot that one order lacks counts as standing in the place just after its end.
-        later_place = np.maximum(places[postings], np.repeat(np.arange(prefix), sizes[order]))
-        saved = np.bincount(members[postings], prefix - later_place, len(ids))
-        others = ids != query_id
-        footrule = prefix * (prefix + 1) - 2 * saved
-        for middle, end in _fronts(footrule[others & ~is_twin], depth):
-            front = np.flatnonzero(others & (is_twin | (footrule <= end)))
-            cosine = (vectors[front] * query).sum(axis=1) / (norms[front] * _norms(query))
-            best = np.lexsort((ids[front], -cosine))[:k]
-            if np.all(footrule[front[best]] <= middle):
-                break
-        found.append(ids[front[best]])
-        cosines.append(cosine[best])
-    return {
-        "query_id": np.repeat(query_ids, [len(each) for each in found]),
-        "vec_id": np.concatenate(found),
-        "score": np.concatenate(cosines),
-    }
-
-
-def _search_rack(
-    batches: Iterator[pa.RecordBatch], prefix: int, k: int, depth: int
-) -> Iterator[pa.RecordBatch]:
-    """Answer each block from the shards that it meets in a row, and keep its ``k`` best of all."""
+        own_places = np.repeat(np.tile(np.arange(prefix), n_queries), sizes.ravel())
+        later_place = np.maximum(self.places[postings], own_places)
+        cells = np.repeat(np.arange(n_queries) * n_vectors, sizes.sum(axis=1))
+        saved = np.bincount(cells + self.members[postings], prefix - later_place, n_queries * n_vectors)
+        footrule = prefix * (prefix + 1) - 2 * saved.astype(np.int64).reshape(n_queries, n_vectors)
+        return (np.sort(footrule << 32 | np.arange(n_vectors)) & 0xFFFFFFFF).astype(np.int32)
+
+    def search(self, block: pa.StructScalar, k: int, depth: int) -> tuple[pa.Table, int]:
+        """Each query's best ids, with one to spare for its own, and the number of cosines taken."""
+        query_ids, *columns = (part.values.to_numpy() for part in block.values())
+        queries, orders = (column.reshape(len(query_ids), -1) for column in columns)
+        vectors = self.vectors.reshape(len(self.id_starts) - 1, -1)
+        n_postings = np.diff(self.starts)[orders].sum(axis=1).max()
+        rankings = np.vstack(list(map(self.rankings, _steps(orders, n_postings + len(vectors)))))
+        norms, waiting, found, n_scored = _norms(vectors), np.arange(len(queries)), [], 0
+        taken, done = np.empty(rankings.shape), 0
+        while len(waiting):
+            depth, unsettled = min(depth, len(vectors)), []
+            for asking in _steps(waiting, depth * vectors.shape[1]):
+                fresh, own = rankings[asking, done:depth], queries[asking, None]
+                dots = (vectors[fresh] * own).sum(axis=2)
+                taken[asking, done:depth] = dots / (norms[fresh] * _norms(own))
+                front, cosines = rankings[asking, :depth], taken[asking, :depth]
+                best = np.lexsort((front, -cosines))[:, : k + 1]
+                is_settled = (2 * best.max(axis=1) < depth) | (depth == len(vectors))
+                chosen = np.flatnonzero(is_settled).repeat(best.shape[1]), best[is_settled].ravel()
+                found.append((asking[chosen[0]], front[chosen], cosines[chosen]))
+                unsettled.append(asking[~is_settled])
+            n_scored += len(waiting) * (depth - done)
+            waiting, done, depth = np.concatenate(unsettled), depth, 2 * depth
+        query, vector, cosine = map(np.concatenate, zip(*found))
+        n_ids = np.minimum(np.diff(self.id_starts)[vector], k + 1)
+        ids = self.ids[ranges(self.id_starts[vector], n_ids)]
+        pairs = [query_ids[query].repeat(n_ids), ids, cosine.repeat(n_ids)]
+        return pa.table(pairs, ["query_id", "vec_id", "score"]).filter(pairs[0] != ids), n_scored
+
+
+def _search_rack(batches: Iterator[pa.RecordBatch], k: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """Answer each block from the shards that it meets in a row, and keep its ``k`` best of all.
+
+    A block's first row counts the cosines that were taken for it.
+    """
+
+    def answer(visit: pa.StructScalar) -> tuple[pa.Table, int]:
+        shard = _Shard(*(part.values.to_numpy() for part in visit["shard"].values()))
+        return shard.search(visit["block"], k, depth)
+
     visits = (visit for batch in batches for visit in batch.to_struct_array())
     for _, stay in groupby(visits, lambda visit: visit["block"]["ids"][0].as_py()):
-        found = pa.concat_tables(pa.table(_search_shard(each, prefix, k, depth)) for each in stay)
+        answers, counts = zip(*map(answer, stay))
+        found = pa.concat_tables(answers)
         queries, ids, scores = (column.to_numpy() for column in found.columns)
         order = np.lexsort((ids, -scores, queries))
-        places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
-        yield from found.take(order[places < k]).to_batches()
+        best = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+        n_scored = pa.array((np.arange(len(best)) == 0) * sum(counts))
+        yield from found.take(best).append_column("n_scored", n_scored).to_batches()
 
 
 def _dealt(vectors: DataFrame, n_groups: int) -> DataFrame:
@@ -148,13 +204,9 @@ def _dealt(vectors: DataFrame, n_groups: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table with a row for each shard.
-
-    In a shard, the inverted file of pivot ``p`` is ``members`` and ``places`` from ``starts[p]``.
-    """
+    """The pivots, and a stored table with a row for each shard."""
 
-    pivots: np.ndarray
-    prefix: int
+    pivots: Pivots
     n_shards: int
     shard_bytes: int
     shards: DataFrame
@@ -173,26 +225,19 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("embedding").alias("width")).count()
         width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 1)
         vectors = usable.where(F.size("embedding") == width)
-        pivots = _choose_pivots(vectors, width, n_pivots)
-        prefix = min(prefix, len(pivots))
-
-        def post(shard: pa.Table) -> pa.Table:
-            matrix = _matrix(shard, width)
-            blocks = np.split(matrix, range(_BLOCK_ROWS, len(matrix), _BLOCK_ROWS))
-            orders = np.vstack([_nearest_pivots(each, pivots, prefix) for each in blocks]).ravel()
-            members, places = np.divmod(np.argsort(orders, kind="stable").astype(np.int32), prefix)
-            starts = texts.offsets_of(np.bincount(orders, minlength=len(pivots)))
-            ids = shard["vec_id"].to_numpy()
-            row = _one_row(ids=ids, vectors=matrix, starts=starts, members=members, places=places)
-            return pa.table({"group": shard["group"][:1], **row, **_one_row(twins=_twins(matrix))})
+        pivots = Pivots.draw(vectors, width, n_pivots, prefix)
+
+        def post(rows: pa.Table) -> pa.Table:
+            shard = _Shard.of(rows, pivots)
+            return pa.table({"group": rows["group"][:1], **_one_row(**shard._asdict())})
 
         schema = (
-            f"group int, {_MEMBERS}, starts array<bigint>, members array<int>, places array<int>, "
-            "twins array<int>"
+            f"group int, {_MEMBERS}, id_starts array<bigint>, starts array<bigint>, "
+            "members array<int>, places array<int>"
         )
         n_shards = math.ceil(n_rows / shard_rows)
         shards = _dealt(vectors, n_shards).groupBy("group").applyInArrow(post, schema)
-        return cls(pivots, prefix, n_shards, 8 * shard_rows * (1 + width + prefix), store(shards))
+        return cls(pivots, n_shards, 8 * shard_rows * (2 + width + prefix), store(shards))
 
     def _visits(self, blocks: DataFrame) -> DataFrame:
         """Each ``block`` with each ``shard``, rack by rack. Racks shrink to keep all cores busy."""
@@ -207,31 +252,40 @@ class PermutationIndex:
         # A merge join keeps a key's right side in memory, so that must be the bounded one.
         return asking.hint("merge").join(racked, "rack")
 
-    def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
-
-        In each shard, every vector with a near twin there is scored by its exact cosine, and so are
-        the first ``depth`` others by footrule, with ties. That depth doubles until the ``k`` best
-        lie in its first half, and a ``depth`` of a whole shard is an exact search. A query never
-        finds its own id, and ties go to the smaller id. Queries are read like indexed rows.
-        """
-        pivots, prefix, width = self.pivots, self.prefix, self.pivots.shape[1]
-        queries = _usable(rows).where((F.size("embedding") == width) & F.lit(prefix > 0))
+    def _candidates(self, rows: DataFrame, k: int, depth: int) -> DataFrame:
+        pivots, width = self.pivots, self.pivots.units.shape[1]
+        queries = _usable(rows).where((F.size("embedding") == width) & F.lit(pivots.prefix > 0))
 
         def order(block: pa.Table) -> pa.Table:
-            matrix = _matrix(block, width)
-            orders = _nearest_pivots(matrix, pivots, prefix)
-            return pa.table(_one_row(ids=block["vec_id"].to_numpy(), vectors=matrix, orders=orders))
+            ids, matrix = block["vec_id"].to_numpy(), _matrix(block, width)
+            return pa.table(_one_row(ids=ids, vectors=matrix, orders=pivots.orders(matrix)))
 
         dealt = _dealt(queries, max(math.ceil(queries.count() / _BLOCK_ROWS), 1))
         blocks = dealt.groupBy("group").applyInArrow(order, f"{_MEMBERS}, orders array<int>")
-        found = self._visits(blocks).mapInArrow(
-            lambda batches: _search_rack(batches, prefix, k, max(depth, k)),
-            "query_id bigint, vec_id bigint, score double",
+        return self._visits(blocks).mapInArrow(
+            lambda batches: _search_rack(batches, k, max(depth, k + 1)),
+            "query_id bigint, vec_id bigint, score double, n_scored bigint",
         )
+
+    def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
+        """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
+
+        In each shard, the first ``depth`` vectors by footrule are scored by their exact cosine. That
+        depth doubles until the best lie in its first half, and a ``depth`` of a whole shard is an
+        exact search. A query never finds its own id, and ties go to the smaller id. Queries are
+        read like indexed rows.
+        """
+        found = self._candidates(rows, k, depth)
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def reranked_share(self, rows: DataFrame, k: int, depth: int = DEPTH) -> float:
+        """The share of the indexed rows whose cosine :meth:`search` takes for an average query."""
+        found = self._candidates(rows, k, depth)
+        n_scored, n_queries = found.agg(F.sum("n_scored"), F.count_distinct("query_id")).first()
+        n_rows = self.shards.agg(F.sum(F.size("ids"))).first()[0]
+        return n_scored / (n_queries * n_rows) if n_queries else 0.0
+
     def recall(self, rows: DataFrame, k: int, depth: int = DEPTH) -> float:
         """The share of the true ``k`` nearest that :meth:`search` finds, or 1 if there are none.
 

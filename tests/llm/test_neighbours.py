@@ -15,12 +15,12 @@ from tests.llm.samples import table, with_clashes
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
-def recall(found: list, rows: list[tuple]) -> float:
+def recall(found: list, rows: list[tuple], every: int = 50) -> float:
     """Also checks the scores and their order. Ids must count from 0."""
     vectors = np.array([vector for _, vector in sorted(rows)])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = []
-    for query in range(0, len(rows), 50):
+    for query in range(0, len(rows), every):
         cosines = units @ units[query]
         cosines[query] = -2
         own = sorted((row for row in found if row.query_id == query), key=lambda row: row.rank)
@@ -44,25 +44,29 @@ def test_the_index_measures_its_own_recall(spark, medium_dir):
     assert index.recall(asked, k=5, depth=5) == true < 1
 
 
-def test_recall_over_several_shards_when_a_third_of_the_vectors_crowd_together(spark):
-    vectors = np.random.default_rng(1).normal(size=(12_000, 64))
-    vectors[::3] = vectors[0] + vectors[::3] * 0.05
-    rows = list(enumerate(vectors.tolist()))
-    frame = spark.createDataFrame(rows, VECTORS)
-    index = PermutationIndex.build(frame)
-    assert index.n_shards > 1
-    assert recall(index.search(frame.where("vec_id % 50 = 0"), k=5).collect(), rows) >= 0.9
+def crowded(vectors: np.ndarray, noise: float) -> np.ndarray:
+    vectors[::3] = vectors[0] + vectors[::3] * noise
+    return vectors
 
 
-@pytest.mark.parametrize("noise", [0.003, 0.001])
-def test_members_of_a_tight_crowd_find_their_true_nearest(spark, noise):
-    vectors = np.random.default_rng(1).normal(size=(12_000, 64))
-    vectors[::3] = vectors[0] + vectors[::3] * noise
-    rows = list(enumerate(vectors.tolist()))
+SHAPES = {
+    "uniform": lambda vectors: vectors,
+    "300 tight clusters": lambda vectors: vectors[np.arange(len(vectors)) % 300] + 0.02 * vectors,
+    "a third in a loose crowd": lambda vectors: crowded(vectors, 0.05),
+    "a third in a tight crowd": lambda vectors: crowded(vectors, 0.003),
+    "a third in a tighter crowd": lambda vectors: crowded(vectors, 0.001),
+    "a third equal": lambda vectors: crowded(vectors, 0),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_high_recall_from_a_small_share_of_the_vectors(spark, shape):
+    rows = list(enumerate(SHAPES[shape](np.random.default_rng(1).normal(size=(12_000, 64))).tolist()))
     frame = spark.createDataFrame(rows, VECTORS)
-    index = PermutationIndex.build(frame)
-    assert recall(index.search(frame.where("vec_id % 50 = 0"), k=5).collect(), rows) >= 0.99
-    assert index.recall(frame.where("vec_id % 150 = 0"), k=5) == 1
+    index, asked = PermutationIndex.build(frame), frame.where("vec_id % 50 = 0")
+    found = index.search(asked, k=5).collect()
+    assert index.n_shards > 1 and index.reranked_share(asked, k=5) < 0.1
+    assert recall(found, rows) >= 0.95 and recall(found, rows, every=150) >= 0.95
 
 
 def test_a_front_that_is_too_short_grows(spark):

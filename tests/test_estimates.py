@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from itertools import product
 from string import ascii_lowercase
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -163,28 +164,26 @@ def test_ten_times_the_pages_meet_in_far_fewer_than_a_hundred_times_the_pairs(sp
             F.lit([0.1**0.5] * 10).alias("weights"),
         )
         hashed = materialize(signatures.hash_vectors(pages, width, signatures.N_BUCKETS, seed=0))
-        sizes = Counter(rows(signatures.uncrowded_buckets(hashed, width), "bucket")).values()
+        sizes = Counter(rows(signatures.uncrowded_buckets(hashed, width, 4), "bucket")).values()
         n_pairs.append(sum(math.comb(size, 2) for size in sizes))
     assert n_pairs[1] < 30 * n_pairs[0]
 
 
-def test_borderline_pairs_stay_together_in_buckets_that_branch_four_times(spark, monkeypatch):
+def test_borderline_pairs_stay_together_in_buckets_of_the_greatest_depth(spark, monkeypatch):
     """Each pair is a page of 4 words within one of 14 to 16, so its cosine is 0.5 to 0.53."""
     n_pairs, pages = 900, []
     for pair in range(n_pairs):
         for side, n_words in enumerate([4, 14 + pair % 3]):
             words = list(range(16 * pair, 16 * pair + n_words))
             pages.append((2 * pair + side, words, [n_words**-0.5] * n_words))
-    # Every bucket branches for four levels, as it would among very many pages.
-    stops = iter([False] * 4 + [True])
-    monkeypatch.setattr(signatures, "_CROWD", 1)
-    monkeypatch.setattr(
-        signatures, "_alike", lambda crowded, _: crowded.select("bucket").where(F.lit(next(stops)))
-    )
+    # Every bucket branches as often as it may, as it would among very many pages.
+    none_alike = mock.Mock(side_effect=lambda crowded, _: crowded.select("bucket").limit(0))
+    monkeypatch.setattr(signatures, "CROWD", 1)
+    monkeypatch.setattr(signatures, "_alike", none_alike)
     frame = spark.createDataFrame(pages, "doc_id int, positions array<int>, weights array<double>")
     found = rows(signatures.similar_pairs(frame, 0.5, 9, 16 * n_pairs), "doc_id_a", "doc_id_b")
     assert set(found) <= {(2 * pair, 2 * pair + 1) for pair in range(n_pairs)}
-    assert len(found) >= 0.95 * n_pairs
+    assert len(found) >= 0.95 * n_pairs and none_alike.call_count == signatures.MAX_DEPTH
 
 
 def test_the_candidates_of_a_hub_fetch_its_vector_in_many_pieces(spark):

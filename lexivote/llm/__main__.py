@@ -34,8 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=by_name)
     parser.add_argument("data_dir")
     parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--key-file", help="holds the secret from which surrogates are drawn")
     given = parser.parse_args(arguments)
+    if by_name[given.query] is queries.personal_data_surrogates and not given.key_file:
+        parser.error(f"{given.query} needs --key-file")
     spark = build_session(f"lexivote {given.query}")
+    if given.key_file:
+        queries.load_surrogate_key(spark, given.key_file)
     files.require_new(spark, given.output)
     write_table(by_name[given.query](spark, given.data_dir), given.output)
 

@@ -54,7 +54,7 @@ def _messages(turns: DataFrame) -> DataFrame:
 
 
 def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
-    """For each message its ``place``, its ``part``, whether it ``is_last``, and the hash ``so_far``.
+    """Each message's ``place`` and ``part``, whether it ``is_last``, and the hash ``so_far``.
 
     The hash is the XOR of a term for each message and its place, so parts can be summed up apart.
     """
@@ -80,7 +80,7 @@ def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _maximal(hashes: DataFrame) -> DataFrame:
-    """The messages of the conversations that start no longer one, and of the first of equal ones."""
+    """The messages of each conversation that starts no longer one and equals no earlier one."""
     wholes = hashes.where("is_last").groupBy("so_far").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
@@ -115,9 +115,9 @@ def format_chats(
 
     Returns ``(conv_id, part, n_copies, n_turns, text, trained_spans)``. The spans are the character
     ranges, from 0 and half-open, of the trained role's texts with their closing markers. A
-    conversation is one row, with ``part`` 0. Turn numbers only give the order, so they may have gaps
-    or be timestamps. Only a conversation of more than ``part_turns`` messages, which no row could
-    safely hold, goes on in further parts.
+    conversation is one row, with ``part`` 0. Turn numbers only give the order, so they may have
+    gaps or be timestamps. Only a conversation of more than ``part_turns`` messages, which no row
+    could safely hold, goes on in further parts.
 
     Of equal conversations the smallest id stays and counts the ``n_copies``. A repeated row counts
     once, and different messages under one turn number all stay, in the order of a hash. A null

@@ -51,7 +51,8 @@ def count_masks(
     # Summing by id first keeps the join even, however often one id occurs on either side.
     judged = flagged.groupBy("doc_id", "part", mask.alias("mask")).agg(F.sum("n_rows").alias("n"))
     known = labels.groupBy("doc_id").agg(
-        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+        F.bool_or(F.col("quality") == 1).alias("good"),
+        F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
     return (
         judged.join(known.hint("merge"), "doc_id", "left")
@@ -69,7 +70,7 @@ def _total(count: str, condition: Column) -> Column:
 
 
 def _steps(names: Sequence[str]) -> Column:
-    """Every step of every order, with the bit of its ``own`` filter and those of ``earlier`` ones."""
+    """Every step of every order, with its ``own`` filter's bit and those of ``earlier`` ones."""
     joint = "" if all(len(name) == 1 for name in names) else ","
     steps = [
         {
@@ -120,7 +121,7 @@ def audit_filters(
 
     - ``kept`` after the step, and ``removed`` by it;
     - ``redundant``: failing its filter but removed earlier; ``unique_fails``: failing no other;
-    - ``good_lost`` and ``toxic_lost``: removed by it, with ``quality`` or ``toxic`` 1 in ``labels``;
+    - ``good_lost`` and ``toxic_lost``: removed by it, and labelled ``quality`` or ``toxic`` 1;
     - ``shapley``: what its filter removes, summed over all orders. Divided by their number, that is
       the filter's fair share of all removals.
 

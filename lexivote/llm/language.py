@@ -46,7 +46,7 @@ class Membership:
 
     They are its commonest ones, down to those that complete ``coverage`` of its own text, as long
     as they occur ``min_count`` times and number at most ``max_ngrams``. An n-gram is left out if
-    its share is below ``min_ratio`` of that in another language, as for quotations and wrong labels.
+    its share is below ``min_ratio`` of that in another language, as that of a quotation is.
     """
 
     coverage: float = 0.995
@@ -73,7 +73,7 @@ def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _ngrams(
     points: np.ndarray, offsets: np.ndarray, tags: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order its bank, the hash of every n-gram but the bare space, and their texts' tags."""
+    """For each order its bank, the hash of each n-gram but the bare space, and its text's tag."""
     spread = np.repeat(tags, np.diff(offsets))
     for order, bank in _BANKS.items():
         inside = texts.fits(offsets, order) if order > 1 else points != 0x20
@@ -229,8 +229,8 @@ class LanguageFilters:
 
     def _predict(self, column: pa.Array, tolerance: float) -> Columns:
         if not self.languages:
-            nothing = np.zeros(len(column))
-            return {"lang_pred": [UNDETERMINED] * len(column), "score": nothing, "fits": nothing > 0}
+            zeros = np.zeros(len(column))
+            return {"lang_pred": [UNDETERMINED] * len(column), "score": zeros, "fits": zeros > 0}
         points, offsets, has_letter = _letters(column)
         shares = self._shares(points, offsets)
         best, score = shares.argmax(axis=1), shares.max(axis=1) * has_letter
@@ -253,8 +253,9 @@ class LanguageFilters:
         ``und`` with score 0, and so is every text if nothing was learned. Ties go to the language
         with more training rows, then to the first by name.
         """
-        shared, schema = share(docs.sparkSession, self), "lang_pred string, score double, fits boolean"
-        return annotate(docs, "text", lambda column: shared.value._predict(column, tolerance), schema)
+        shared = share(docs.sparkSession, self)
+        schema = "lang_pred string, score double, fits boolean"
+        return annotate(docs, "text", lambda part: shared.value._predict(part, tolerance), schema)
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
@@ -263,9 +264,9 @@ def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     Four fifths of the labelled texts make the filters and the others set each language's bar. An
     n-gram must occur twice, so that junk does not pass merely by having been learned from.
 
-    Null texts and texts without a letter go as well. A missing or wrong label does not count against
-    a text. A label too rare to get both a filter and a bar cannot be judged, so its texts stay.
-    If texts have letters but none of them has a label, all would go; that raises ``ValueError``.
+    Null texts and texts without a letter go as well. A missing or wrong label does not count
+    against a text. A label too rare to get both a filter and a bar cannot be judged, so its texts
+    stay. If no text with a letter has a label, all would go; that raises ``ValueError`` instead.
     """
     has_letter = F.col("text").rlike(r"\p{L}")
     worded = docs.where(has_letter)

@@ -31,7 +31,7 @@ FURTHER_GRANTS = (
     r"(?:UNDER|\G(?!\A))(?: [\w.]++){1,8}? (?:and or|and|or)\b"
     r"(?! later| at your option| any later)(?: under)?(?: the| an?)?\b"
 )
-# So does the heading of a licence's full text: its title and version, and at most a date after them.
+# So does the heading of a licence's full text: its title and version, and at most a date.
 HEADING = r"^(?= ?(?:\p{L}++ ){1,4}license [\d.]++(?:(?: \d\d?)? \p{L}++ \d{4}(?: http.*)?)? ?$)"
 # The identifier of a licence that an SPDX tag names and no rule knows.
 UNLISTED = "UNLISTED"

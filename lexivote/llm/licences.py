@@ -32,12 +32,13 @@ _CUES = (
     "later + original"
 ).split()
 _TAG = "spdx-license-identifier:"
+_FIELD = r"""(?m)(?:^[ \t#*/;-]{0,20}+|["'])licen[cs]e["']? ?[:=]"""
 # A tag or a field such as "License: MIT" is a sentence even without a full stop, and each licence
 # of an SPDX expression becomes a tag of its own.
 _DECLARATIONS = (
     (rf"{_TAG}[^\n]*+", "\n\n$0\n\n"),
     (rf"(?:{_TAG}|\G(?!\A))[^\n]{{1,200}}?[ )](?:and|or)(?=[ (])", f"$0\n\n{_TAG}"),
-    (r"""(?m)(?:^[ \t#*/;-]{0,20}+|["'])licen[cs]e["']? ?[:=]([^\n]*+)""", "\n\nlicensed under $1\n\n"),
+    (rf"{_FIELD}([^\n]*+)", "\n\nlicensed under $1\n\n"),
 )
 _SENTENCE_END = r"""(?<=[.!?])["')*/]{0,4}\s++(?!\d+\.\d)|\n[ \t\r#*/]*+\n"""
 _NORMALISATION = (

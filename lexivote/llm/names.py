@@ -4,7 +4,7 @@
    title or a greeting. In scripts without capitals, a title or a common name starts a run.
 2. Each word of a run gets a class. It is *common*, and so no name, if the corpus writes it as an
    ordinary word once for every three texts that have it in a run. It is a *given* name if it is
-   listed or mostly stands before another capitalised word. Both are ratios, so they hold at any size.
+   listed or mostly stands before another capitalised word. Both ratios hold at any size.
 3. Rules over the classes pick out the names, which are then replaced throughout their document.
 
 Everything is a Spark expression. Two capitalised words that name a firm or a town look like a
@@ -50,9 +50,9 @@ GREETINGS = "Dear Hello Hi Regards Signed Sincerely Thanks"
 PARTICLES = "al bin da de del della der di du van von بن بنت"
 # Words that are no name even after a title or a given name, and however small the corpus.
 FUNCTION_WORDS = (
-    "a about after all an and are as at be but by for from has have he her his i if in is it its my "
-    "no not of on or our she so that the their then there they this to was we were what when which "
-    "who with you your أن إلى التي الذي عن على في قال قالت كان لا ما مع من هذا هو هي"
+    "a about after all an and are as at be but by for from has have he her his i if in is it its "
+    "my no not of on or our she so that the their then there they this to was we were what when "
+    "which who with you your أن إلى التي الذي عن على في قال قالت كان لا ما مع من هذا هو هي"
 )
 # Words that make a run the name of a thing.
 THINGS = (
@@ -84,7 +84,7 @@ _WORD = (
 _TITLE = f"(?i:{_any_of(TITLES)})"
 _GAP = rf"(?:, |(?<={BEFORE}{_TITLE})\. | )(?:\p{{Lu}}\. |{_any_of(PARTICLES)} ){{0,3}}"
 _ARABIC = r"[\u0621-\u064a]{2,30}+"
-_ARABIC_START = ARABIC_TITLES.split() + GIVEN_NAMES["arabic", "male"] + GIVEN_NAMES["arabic", "female"]
+_ARABIC_START = ARABIC_TITLES.split() + [name for name in _LISTED if re.match(_ARABIC, name)]
 _HAN = r"\p{IsHan}"
 _EAST_ASIAN = r"[\u3000-\u9fff\uff00-\uffef]"
 _HAN_NAME = _any_of(

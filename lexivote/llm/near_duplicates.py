@@ -103,7 +103,8 @@ def _crowds(suspects: DataFrame, hub_links: DataFrame) -> DataFrame:
     mixed = (F.min("hub.tie") != F.max("hub.tie")).alias("mixed")
     buckets = materialize(keys.groupBy("key").agg(mixed).where("mixed").select("key"))
     unsettled = store(keys.join(buckets, "key", "left_semi").drop("key").distinct())
-    names = _by_largest_hub(unsettled, "half").select("half", "largest.hub.tie").toDF("half", "crowd")
+    crowd = F.col("largest.hub.tie").alias("crowd")
+    names = _by_largest_hub(unsettled, "half").select("half", crowd)
     return materialize(unsettled.join(materialize(names), "half").drop("half").distinct())
 
 

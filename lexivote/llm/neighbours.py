@@ -6,9 +6,9 @@ order. A query reads only the files of its own nearest pivots, ranks by Spearman
 the two orders, and computes true cosines for the front of that ranking. The front grows for as long
 as its far half holds one of the best.
 
-Near twins see distant pivots in the same order, so a dense group needs pivots of its own. Pivots are
-drawn from the data, which gives each group its share. All but the first of a group are *local*: only
-vectors close by see them, so they do not fill the orders of everything else. Equal vectors are
+Near twins see distant pivots in the same order, so a dense group needs pivots of its own. Pivots
+are drawn from the data, which gives each group its share. All but the first of a group are *local*:
+only vectors close by see them, so they do not fill the orders of everything else. Equal vectors are
 posted once, with all their ids.
 
 The index is cut into shards by id, each with inverted files of its own. A crowd of similar vectors
@@ -140,7 +140,8 @@ class _Shard(NamedTuple):
         own_places = np.repeat(np.tile(np.arange(prefix), n_queries), sizes.ravel())
         later_place = np.maximum(self.places[postings], own_places)
         cells = np.repeat(np.arange(n_queries) * n_vectors, sizes.sum(axis=1))
-        saved = np.bincount(cells + self.members[postings], prefix - later_place, n_queries * n_vectors)
+        cells += self.members[postings]
+        saved = np.bincount(cells, prefix - later_place, n_queries * n_vectors)
         footrule = prefix * (prefix + 1) - 2 * saved.astype(np.int64).reshape(n_queries, n_vectors)
         return (np.sort(footrule << 32 | np.arange(n_vectors)) & 0xFFFFFFFF).astype(np.int32)
 
@@ -270,9 +271,9 @@ class PermutationIndex:
     def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
 
-        In each shard, the first ``depth`` vectors by footrule are scored by their exact cosine. That
-        depth doubles until the best lie in its first half, and a ``depth`` of a whole shard is an
-        exact search. A query never finds its own id, and ties go to the smaller id. Queries are
+        In each shard, the first ``depth`` vectors by footrule are scored by their exact cosine.
+        That depth doubles until the best lie in its first half, and a ``depth`` of a whole shard is
+        an exact search. A query never finds its own id, and ties go to the smaller id. Queries are
         read like indexed rows.
         """
         found = self._candidates(rows, k, depth)

@@ -1,6 +1,6 @@
 """Replacing personal data with surrogates that read like the real thing.
 
-First :mod:`lexivote.llm.names` works out whom each text names, and then one scan finds all mentions.
+First :mod:`lexivote.llm.names` works out whom each text names; then one scan finds all mentions.
 Each distinct entity gets one surrogate for the whole corpus, which is checked against all other
 surrogates and all real values. So two mentions are equal after the rewrite exactly if they were
 before. Everything is a Spark expression; no Python runs in a task.

@@ -49,7 +49,7 @@ def possible_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
         (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("widest"))
     )
     company = {"first": F.min("node"), "low": F.min("hub"), "high": F.max("hub")}
-    meetings = with_group_totals(fitting.select("node", "hub", "shingle"), "shingle", hot, **company)
+    meetings = with_group_totals(fitting.drop(*bounds), "shingle", hot, **company)
     edges = store(meetings.where("low < high").select("node", "first").distinct())
     grouped = edges.select("node").distinct().join(connected_components(edges), "node", "left")
     return grouped.select("node", F.coalesce("lowest", "node").alias("group"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import warnings
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def load_surrogate_key(spark: SparkSession, key_file: str) -> None:
+    """Give the session the secret in a file, which keeps it off the command line."""
+    spark.conf.set(KEY_SETTING, Path(key_file).read_text().strip())
+
+
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's ``KEY_SETTING``. The default is public, so set your own for real data."""
-    return spark.conf.get(KEY_SETTING, "lexivote")
+    """The session's ``KEY_SETTING``, or with a warning a public key that is fit only for trials."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is unset, so anyone can test guesses at the originals")
+        return "lexivote"
+    return key
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +174,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read(spark, data_dir, "embeddings")
     rows = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("embedding"))
     model = Whitening.fit(rows, n_components=32)
-    whitened = model.apply(rows).withColumn("deviation", _deviation(model.usable(rows), model.n_rows))
-    flat = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+    turned = model.apply(rows).withColumn("deviation", _deviation(model.usable(rows), model.n_rows))
+    flat = turned.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
     return flat.select(
         "vec_id",

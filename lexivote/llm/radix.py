@@ -162,12 +162,10 @@ class PrefixRanges:
         """Give each row of a slice its ``range``, and strike the copies within the slice."""
         rows = pa.Table.from_struct_array(part)
         keys = rows["key"].to_pylist()
-        placed = (
-            rows.drop_columns("key")
-            .append_column("range", pa.array([bisect_right(self.cuts, k) for k in keys], pa.int32()))
-            .append_column("straddling", pa.array([k[:-_ID_BYTES] in self.straddling for k in keys]))
-        )
-        struck = _strike_copies(placed)
+        numbers = pa.array([bisect_right(self.cuts, key) for key in keys], pa.int32())
+        straddling = pa.array([key[:-_ID_BYTES] in self.straddling for key in keys])
+        placed = rows.drop_columns("key").append_column("range", numbers)
+        struck = _strike_copies(placed.append_column("straddling", straddling))
         return {name: struck[name].combine_chunks() for name in struck.column_names}
 
 

@@ -56,8 +56,9 @@ def _covariance(vectors: DataFrame, n_rows: int, centre: np.ndarray) -> np.ndarr
     """With divisor ``n_rows``. What rounding left between ``centre`` and the mean is taken off."""
     width = len(centre)
     fan_in = min(max(_BYTES_IN_ONE_SUM // (8 * width * width), 2), FAN_IN)
-    means = sum_over_batches(vectors, _centred_products, centre, (width + 1, width), fan_in) / n_rows
-    return means[:-1] - np.outer(means[-1], means[-1])
+    sums = sum_over_batches(vectors, _centred_products, centre, (width + 1, width), fan_in)
+    products, offset = sums[:-1] / n_rows, sums[-1] / n_rows
+    return products - np.outer(offset, offset)
 
 
 @dataclass(frozen=True)
@@ -129,5 +130,6 @@ class Whitening:
         n_rows, width = self.usable(rows, column).count(), len(self.variances)
         if not n_rows or not width:
             return 0.0
-        covariance = _covariance(self.apply(rows, column).select("whitened"), n_rows, np.zeros(width))
+        whitened = self.apply(rows, column).select("whitened")
+        covariance = _covariance(whitened, n_rows, np.zeros(width))
         return float(np.abs(covariance - np.eye(width)).max())

@@ -75,14 +75,16 @@ def skewed():
     rng = random.Random(1)
     hot, start = prose(rng, 100), prose(rng, 100)
     others = [prose(rng, 100) for _ in range(700)]
-    texts = [t for _ in range(1000) for t in (hot, f"{start} {rng.randrange(800)}", rng.choice(others))]
+    texts = [hot] * 1000 + [f"{start} {rng.randrange(800)}" for _ in range(1000)]
+    texts += rng.choices(others, k=1000)
     return list(zip(rng.sample(range(-2000, 2000), len(texts)), texts))
 
 
 def test_prefixes_grow_until_the_ranges_are_even(spark, skewed):
     rows = corpus(spark, skewed).select(F.col("doc_id").alias("id"), F.col("text").cast("binary"))
     ranges = PrefixRanges.of(rows, trie_bytes=100_000)
-    sizes = Counter(bisect_right(ranges.cuts, key) for (key,) in rows.select(radix._sort_key()).collect())
+    keys = rows.select(radix._sort_key()).collect()
+    sizes = Counter(bisect_right(ranges.cuts, key) for (key,) in keys)
     assert len(sizes) > 25 and max(sizes.values()) < 2.5 * len(skewed) / len(sizes)
     assert min(map(len, ranges.cuts)) <= 2 and len(ranges.straddling) >= 1
 
@@ -91,8 +93,8 @@ def test_prefixes_grow_until_the_ranges_are_even(spark, skewed):
 def test_copies_are_found_however_the_ranges_fall(spark, skewed, monkeypatch, max_ranges):
     monkeypatch.setattr(radix, "MAX_RANGES", max_ranges)
     rows = [*skewed, *skewed[:50], (None, skewed[0][1]), (None, "alone"), (5000, None), (5001, "")]
-    found = Counter()
-    for doc_id, is_copy, n_rows in flag_copies(corpus(spark, rows).repartition(9), 100_000).collect():
+    docs, found = corpus(spark, rows).repartition(9), Counter()
+    for doc_id, is_copy, n_rows in flag_copies(docs, trie_bytes=100_000).collect():
         found[doc_id, is_copy] += n_rows
     assert found == Counter((row[0], is_copy) for row, is_copy in zip(rows, copies(rows)))
 

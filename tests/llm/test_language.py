@@ -96,7 +96,7 @@ def test_scores_equal_those_of_exact_sets(spark, monkeypatch):
     model = LanguageFilters.fit(spark.createDataFrame(rows, LABELLED), rule)
     for row in model.identify(corpus(spark, enumerate(texts))).collect():
         own = ngrams(row.text)
-        shares = {lang: sum(each in held for each in own) / len(own) for lang, held in members.items()}
+        shares = {lang: sum(each in members[lang] for each in own) / len(own) for lang in members}
         assert row.score == pytest.approx(max(shares.values()), abs=1e-6)
         assert shares[row.lang_pred] == max(shares.values())
 
@@ -112,7 +112,7 @@ def test_a_language_of_thousands_of_characters_stays_at_any_size_and_junk_goes(s
     rows += [(prose(rng, 100, "abcdef"), "xx", "xx") for _ in range(300)]
     junk = [prose(rng, 60, "abcdefghijklmnopqrstuvwxyz") for _ in range(5)]
     rows += [(text, "xx", "junk") for text in junk]
-    rows += [(prose(rng, 60, letters), None, "junk") for letters in (han, "абвгд") for _ in range(5)]
+    rows += [(prose(rng, 60, letters), None, "junk") for letters in [han, "абвгд"] * 5]
     docs = spark.createDataFrame(rows, f"{LABELLED}, truth string")
     kept = dict(drop_unknown_languages(docs).groupBy("truth").count().collect())
     assert kept.pop("zh") >= 0.99 * n_docs and kept == {"xx": 300}

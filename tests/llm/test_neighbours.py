@@ -61,7 +61,8 @@ SHAPES = {
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_high_recall_from_a_small_share_of_the_vectors(spark, shape):
-    rows = list(enumerate(SHAPES[shape](np.random.default_rng(1).normal(size=(12_000, 64))).tolist()))
+    vectors = SHAPES[shape](np.random.default_rng(1).normal(size=(12_000, 64)))
+    rows = list(enumerate(vectors.tolist()))
     frame = spark.createDataFrame(rows, VECTORS)
     index, asked = PermutationIndex.build(frame), frame.where("vec_id % 50 = 0")
     found = index.search(asked, k=5).collect()

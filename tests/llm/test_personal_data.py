@@ -149,7 +149,8 @@ def test_recall_and_precision_on_names_that_no_list_holds(spark):
         return f"{start} {person if rng.random() < 0.2 else some(2)} {some(8)}."
 
     texts = [f"{some(3).title()}\n{' '.join(sentence() for _ in range(12))}" for _ in range(300)]
-    words = zip(*(re.findall(r"\w\w+", " ".join(each)) for each in (texts, rewritten(spark, texts))))
+    versions = texts, rewritten(spark, texts)
+    words = zip(*(re.findall(r"\w\w+", " ".join(each)) for each in versions), strict=True)
     outcomes = Counter((before[0] in "YZ", before != after) for before, after in words)
     hits, misses, false_alarms = outcomes[True, True], outcomes[True, False], outcomes[False, True]
     assert hits > 1000 and hits / (hits + misses) >= 0.98 and hits / (hits + false_alarms) >= 0.95

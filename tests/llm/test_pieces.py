@@ -68,6 +68,15 @@ def test_a_unigram_model_encodes_as_in_the_library(spark, tmp_path, signs):
         assert library.decode(row.ids) == row.text
 
 
+def test_of_two_equal_paths_the_one_with_the_longer_last_piece_wins(spark, tmp_path):
+    pieces = ["▁", "a", "b", "c", "ab", "bc", "aa"]
+    (tmp_path / "tied.model").write_bytes(unigram_file(dict.fromkeys(pieces, -1.5)))
+    model = PieceModel.load(str(tmp_path / "tied.model"))
+    found = model.encode(corpus(spark, enumerate(["abc", "aaaaa"]))).collect()
+    spelled = [" ".join(pieces[number - 257] for number in row.ids) for row in found]
+    assert spelled == ["▁ a bc", "▁ a aa aa"]
+
+
 def test_the_query_finds_best_paths_that_the_library_decodes(spark, small_dir, path):
     texts = dict(table(small_dir, "documents", "doc_id", "text"))
     found = queries.piece_encoding(spark, small_dir).collect()

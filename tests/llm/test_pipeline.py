@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from lexivote.llm.__main__ import main
+from lexivote.llm.queries import KEY_SETTING
 from tests.llm.samples import keeps_clashes, prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -47,13 +50,39 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark):
     assert {row.doc_id for row in pack(spark, docs, "").collect()} == {*range(21), 35, None}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(spark, name, stage):
+    rng = random.Random(2)
+    long, twice = prose(rng, 60_000), prose(rng, 100)
+    blank = [(1, None, None, None, None), (2, "", "xx", "s", 0), (None, " \n", "xx", None, 2)]
+    worded = [(3, long, "xx", "s", len(long)), *[(4, twice, "xx", "s", None)] * 2]
+    docs = with_clashes(spark.createDataFrame(blank + worded, DOCUMENTS), "fits", "names", "length")
+    found = stage(spark, docs, "").collect()
+    if name == "packing":
+        tokens = {row.doc_id: row.doc_tokens for row in found}
+        packed = {i: sum(row.length for row in found if row.doc_id == i) for i in tokens}
+        assert packed == {1: 1, 2: 1, None: tokens[None], 3: tokens[3], 4: 2 * tokens[4]}
+    else:
+        left = {"language_id": worded, "near_dedup": blank + worded[:-1]}.get(name, blank + worded)
+        assert sorted((row[:5] for row in found), key=str) == sorted(left, key=str)
+        assert keeps_clashes(found)
+
+
+def test_the_command_lines_refuse_to_draw_surrogates_without_a_key():
+    for command, query in (corpus_pipeline.main, []), (main, ["personal_data_surrogates"]):
+        with pytest.raises(SystemExit):
+            command([*query, "data", "output"])
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
 def test_a_whole_run_packs_most_documents_completely(spark, small_dir, tmp_path):
-    corpus_pipeline.main([small_dir, str(tmp_path / "out")])
+    (tmp_path / "key").write_text("a key that is made up for the test\n")
+    corpus_pipeline.main([small_dir, str(tmp_path / "out"), "--key-file", str(tmp_path / "key")])
+    spark.conf.unset(KEY_SETTING)
     sequences = spark.read.parquet(str(tmp_path / "out"))
     packed = sequences.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert 160 < len(packed) < 200 and all(row[1] == row[2] for row in packed)

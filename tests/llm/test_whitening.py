@@ -94,7 +94,9 @@ def test_odd_rows_a_large_offset_and_a_direction_without_variance(spark):
     assert model.identity_error(frame) < 1e-10 and model.identity_error(frame.limit(5)) > 0.1
 
 
-@pytest.mark.parametrize(("vectors", "rank"), [([], 0), ([[0.1, 0.7]] * 7, 0), ([[0.0] * 3, [1.0] * 3], 1)])
+@pytest.mark.parametrize(
+    ("vectors", "rank"), [([], 0), ([[0.1, 0.7]] * 7, 0), ([[0.0] * 3, [1.0] * 3], 1)]
+)
 def test_too_few_different_rows_give_fewer_components(spark, vectors, rank):
     frame = spark.createDataFrame(list(enumerate(vectors)), VECTORS)
     model = Whitening.fit(frame)

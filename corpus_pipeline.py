@@ -96,8 +96,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--key-file", required=True, help="holds the secret behind the surrogates")
     given = parser.parse_args(arguments)
     spark = build_session("lexivote corpus pipeline")
+    queries.load_surrogate_key(spark, given.key_file)
     files.require_new(spark, given.output)
     write_buckets(run(spark, given.data_dir), given.output)
 

@@ -30,6 +30,7 @@ _JOBS = (
     ingest.validate_dump,
     ingest.ingest_pages,
     ingest.ingest_links,
+    ingest.clean_links,
     reports.report_dictionary,
     reports.preview_vectors,
     exports.export_vectors,

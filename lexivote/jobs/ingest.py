@@ -1,4 +1,4 @@
-"""Loading raw dumps and link files into tables, and checking a dump before it is used."""
+"""Loading raw dumps and link files into tables, and checking and cleaning them before use."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lexivote.functions import markup
 from lexivote.operators.audits import dump_report
+from lexivote.operators.cleanup import check_links, unite_links
+from lexivote.plans.lineage import released, store
 from lexivote.sources import files
 from lexivote.sources.dump import Dump, parse_pages, read_lines
 from lexivote.sources.links import CSV, is_usable_link, parse_link_lines, usable_links
@@ -44,6 +46,34 @@ def ingest_links(spark: SparkSession, links: str, output: str, dialect: str = CS
     return write_table(usable_links(parsed), f"{output}/links")
 
 
+def clean_link_table(links: DataFrame, pages: DataFrame, output: str) -> DataFrame:
+    """Repair raw links against the ids of ``pages`` and return the clean ones as saved.
+
+    ``output`` receives ``links``, from which a classifier can be fitted, and ``quarantine``, which
+    holds each rejected row unchanged with its ``reason``.
+    """
+    files.require_new(links.sparkSession, output)
+    with released():
+        checked = store(check_links(links, pages))
+        write_table(checked.where(F.isnotnull("reason")).drop("page_id"), f"{output}/quarantine")
+        return write_table(unite_links(checked), f"{output}/links")
+
+
+def clean_links(
+    spark: SparkSession, links: str, dump: str, output: str, dialect: str = CSV
+) -> DataFrame:
+    """Repair padded ids, unite the spellings of each category and merge repeats in link files.
+
+    Beside the tables of :func:`clean_link_table`, ``output`` receives ``csv``: the clean links as
+    files for the other commands.
+    """
+    parsed = parse_link_lines(read_lines(spark, links), dialect)
+    cleaned = clean_link_table(parsed, Dump.read(spark, dump).pages(), output)
+    quoted = (F.replace(name, F.lit('"'), F.lit('""')) for name in ("doc_id", "category"))
+    cleaned.select(F.format_string('"%s","%s"', *quoted)).write.text(f"{output}/csv")
+    return cleaned
+
+
 def validate_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write and return the report on ``(dump_file, line)`` rows.
 

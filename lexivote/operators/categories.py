@@ -1,4 +1,4 @@
-"""What the links say about categories: sizes, overlaps and families."""
+"""What the links say about categories: sizes, overlaps, families and trees."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from lexivote.plans.joins import (
     with_group_totals,
 )
 from lexivote.plans.lineage import materialize
-from lexivote.plans.ranking import top_overall
+from lexivote.plans.ranking import top_overall, top_per_group
 
 # Categories of one page that a single task pairs with the page's other categories.
 CATEGORIES_PER_PIECE = 500
@@ -106,3 +106,39 @@ def families(links: DataFrame, one_in: int = 10) -> DataFrame:
         .select("category", F.coalesce("first", "category").alias("family"))
     )
     return with_group_totals(named, "family", family_size=F.count("*"))
+
+
+def parents(links: DataFrame, percent: int = 80) -> DataFrame:
+    """``(category, parent, n_shared)`` for each category that lies within a broader one.
+
+    A broader category has more pages, among them at least two and ``percent`` of this one's. The
+    parent is the smallest of those, then the one that shares most, then the first by name.
+    """
+    a, b = (
+        F.struct(F.col(f"n_{side}").alias("n"), F.col(f"category_{side}").alias("name"))
+        for side in "ab"
+    )
+    pairs = overlaps(links).select(F.least(a, b).alias("own"), F.greatest(a, b).alias("other"), "*")
+    is_inside = 100 * F.col("n_shared") >= percent * F.col("own.n")
+    broader = pairs.where((F.col("own.n") < F.col("other.n")) & is_inside)
+    named = broader.select("own.name", "other.name", "other.n", "n_shared")
+    candidates = named.toDF("category", "parent", "size", "n_shared")
+    best = top_per_group(candidates, ["category"], ["size", F.desc("n_shared"), "parent"], 1)
+    return best.select("category", "parent", "n_shared")
+
+
+def hierarchy(links: DataFrame, percent: int = 80) -> DataFrame:
+    """``(category, n_pages, parent, n_shared, depth, path)``: the trees that :func:`parents` form.
+
+    A ``path`` runs from the root to the category. In each step an unfinished path is prefixed with
+    the whole path of the category ``above`` it, so the steps grow with the logarithm of the depth.
+    """
+    sizes = links.distinct().groupBy("category").agg(F.count("*").alias("n_pages"))
+    placed = sizes.join(parents(links, percent), "category", "left")
+    paths = materialize(placed.withColumns({"path": F.array("category"), "above": F.col("parent")}))
+    while not (unfinished := paths.where(F.isnotnull("above"))).isEmpty():
+        upper = paths.select("category", "path", "above").toDF("above", "start", "next")
+        longer = {"path": F.concat("start", "path"), "above": F.col("next")}
+        extended = skew_join(unfinished, upper, "above").withColumns(longer).drop("start", "next")
+        paths = materialize(paths.where(F.isnull("above")).unionByName(extended))
+    return paths.select(*placed.columns, (F.size("path") - 1).alias("depth"), "path")

@@ -34,7 +34,7 @@ SPARE_PAGES = 10
 
 def ballots(links: DataFrame, k: int) -> DataFrame:
     """Each page's first ``k`` links. They tie and are taken by name, so no later one can vote."""
-    return top_per_group(links.select("doc_id", "category"), ["doc_id"], ["category"], k).drop("rank")
+    return top_per_group(links, ["doc_id"], ["category"], k).select("doc_id", "category")
 
 
 def tally(neighbours: DataFrame, key: str) -> DataFrame:

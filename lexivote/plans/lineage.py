@@ -93,18 +93,18 @@ def _dropping_shuffles(rows: DataFrame) -> DataFrame:
     return DataFrame(datasets.ofRows(session, rows._jdf.logicalPlan()), spark)
 
 
-def _write_and_reread(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
+def _write_and_reread(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     """The shuffles behind a finished table are never read again, so Spark may drop them at once."""
     path = f"{folder}/rows"
     _dropping_shuffles(rows).write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large or wide rows whose readers prune columns."""
     if _scope.held:
         return _scope.held.enter_context(stored(rows))
-    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
 @contextmanager
@@ -115,4 +115,4 @@ def stored(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
     """
     spark = rows.sparkSession
     with files.passing_folder(spark, shared_folder(spark), _new_name()) as folder:
-        yield _write_and_reread(rows, folder, reader)
+        yield _write_and_reread(rows, folder, reader or spark)

@@ -195,3 +195,32 @@ reached AS (
     SELECT other, origin FROM reached JOIN edges USING (category) WHERE origin < other)
 SELECT *, count(*) OVER (PARTITION BY family) AS family_size
 FROM (SELECT category, min(origin) AS family FROM reached GROUP BY ALL)"""
+
+
+def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the flat categories in trees by the pages they share, to show a winner with its path.
+
+    Returns ``(category, n_pages, parent, n_shared, depth, path)``; a root has no parent.
+    """
+    return categories.hierarchy(Inputs(spark, data_dir).links())
+
+
+CATEGORY_TREES_SQL = """
+WITH RECURSIVE
+held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY category) AS n_pages
+    FROM (SELECT DISTINCT * FROM category_links WHERE doc_id <> '' AND category <> '')),
+broader AS (
+    SELECT a.category, b.category AS parent, b.n_pages AS size, count(*) AS n_shared
+    FROM held a JOIN held b USING (doc_id) WHERE a.n_pages < b.n_pages
+    GROUP BY ALL HAVING n_shared >= 2 AND 5 * n_shared >= 4 * max(a.n_pages)),
+placed AS MATERIALIZED (
+    SELECT category, n_pages, parent, n_shared
+    FROM (SELECT DISTINCT category, n_pages FROM held) LEFT JOIN broader USING (category)
+    QUALIFY row_number() OVER (PARTITION BY category ORDER BY size, n_shared DESC, parent) = 1),
+paths AS (
+    SELECT *, 0 AS depth, [category] AS path FROM placed WHERE parent IS NULL
+    UNION ALL
+    SELECT placed.*, depth + 1, list_append(path, placed.category)
+    FROM placed JOIN paths ON placed.parent = paths.category)
+SELECT * FROM paths"""

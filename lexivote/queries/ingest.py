@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexivote.jobs.ingest import ingest_links, ingest_pages, validate_lines
+from lexivote.jobs.ingest import clean_link_table, ingest_links, ingest_pages, validate_lines
 from lexivote.operators.audits import dialect_differences, link_coverage
 from lexivote.plans.lineage import scratch_folder
 from lexivote.queries import definitions as sql
@@ -113,3 +113,31 @@ FROM (SELECT doc_id, count(*) AS n FROM parsed GROUP BY ALL) p
 FULL JOIN (SELECT doc_id, count(*) AS n, count(DISTINCT category) AS n_distinct
            FROM category_links WHERE doc_id <> '' AND category <> '' GROUP BY ALL) l
 USING (doc_id)"""
+
+
+def link_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the links before fitting, so that no vote is lost, split among spellings or doubled.
+
+    Returns the stored ``(doc_id, category, n_rows, n_repaired)``. Unusable rows are quarantined.
+    """
+    inputs, output = Inputs(spark, data_dir), f"{scratch_folder(spark)}/clean"
+    return clean_link_table(inputs.table("category_links"), inputs.pages(), output)
+
+
+CLEAN_LINKS_SQL = f"""
+WITH {sql.PAGES},
+ids AS (SELECT DISTINCT doc_id AS id FROM parsed WHERE doc_id <> ''),
+kept AS (
+    SELECT doc_id AS given_id, category AS given_name, coalesce(exact.id, unpadded.id) AS page_id,
+           trim(category, ' ') AS name,
+           translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM category_links
+    LEFT JOIN ids exact ON exact.id = doc_id
+    LEFT JOIN ids unpadded ON unpadded.id = ltrim(trim(doc_id, ' '), '0')
+    WHERE name <> '' AND page_id IS NOT NULL),
+usual AS (
+    SELECT folded, first(name ORDER BY uses DESC, name) AS category
+    FROM (SELECT folded, name, count(*) AS uses FROM kept GROUP BY ALL) GROUP BY ALL)
+SELECT page_id AS doc_id, category, count(*) AS n_rows,
+       count(*) FILTER (given_id <> page_id OR given_name <> category) AS n_repaired
+FROM kept JOIN usual USING (folded) GROUP BY page_id, category"""

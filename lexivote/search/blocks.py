@@ -3,8 +3,8 @@
 Joining entries on ``pos`` would give a row for every probe, target and shared word, and common
 words are shared by nearly all. Here Spark deals the vectors into *tiles* of bounded size. A task
 indexes a tile's targets and returns only ``k`` rows for each probe, which one window then merges.
-Work is divided by key hash, so no word, category or popular text makes one tile larger than another,
-and a lost executor repeats only its own tiles.
+Work is divided by key hash, so no word, category or popular text makes one tile larger than
+another, and a lost executor repeats only its own tiles.
 
 Where probes and targets differ, the tiles form a rectangle. Where a table is searched against
 itself they form a triangle: two blocks meet once, and their scores answer both.
@@ -121,7 +121,7 @@ def plan_grid(
 
 
 def plan_triangle(size: tuple[int, int], cores: int) -> int:
-    """How many blocks keep tiles in memory. Given enough work, the tiles fill two waves of tasks."""
+    """How many blocks keep tiles in memory. Given enough work, tiles fill two waves of tasks."""
     n_rows, n_entries = size
     wanted = min(2 * cores, 2 * n_rows * n_entries // _MIN_TILE_WORK)
     return max(_parts(size, BLOCK_ENTRIES), (math.isqrt(8 * wanted + 1) - 1) // 2)

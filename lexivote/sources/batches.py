@@ -20,7 +20,8 @@ def read_folder(spark: SparkSession, schema: str, *folders: str) -> DataFrame:
     """The rows of some Parquet folders; without any, an empty table."""
     if folders:
         return spark.read.schema(schema).parquet(*folders)
-    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in fields)
     return spark.range(0).select(*nulls).limit(0)
 
 

@@ -57,7 +57,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def flows(self, stream: DataFrame) -> list[Flow]:
-        """The queries over the input ``stream``. A later one may read what an earlier one writes."""
+        """The queries over ``stream``. A later one may read what an earlier one writes."""
 
     @classmethod
     @abstractmethod

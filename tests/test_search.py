@@ -164,7 +164,8 @@ def test_the_largest_task_stays_bounded_as_rows_grow(spark, monkeypatch):
         with measured(spark) as triangle:
             half = rows(blocks.triangle_matches(both, search, blocks.plan_triangle(size, 1)))
         with measured(spark) as rectangle:
-            whole = rows(blocks.tiled_matches(both, targets, search, blocks.plan_grid(size, size, 1)))
+            grid = blocks.plan_grid(size, size, 1)
+            whole = rows(blocks.tiled_matches(both, targets, search, grid))
         assert half == whole and len(half) == n_rows
         assert triangle["bytes_shuffled"] < 0.55 * rectangle["bytes_shuffled"]
         # A tile is two blocks, and dealing by hash leaves some a little above the average.

@@ -49,8 +49,8 @@ def test_texts_get_the_best_links_however_few_pages_have_one(
         monkeypatch.setattr(matches, "MAX_BROADCAST_PROBES", 0)
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
-    probes, links = random_vectors(8, 40), some_links(every)
-    classifier = Classifier(None, table(spark, pages, "doc_id"), spark.createDataFrame(links, LINKS), K)
+    probes, links, vectors = random_vectors(8, 40), some_links(every), table(spark, pages, "doc_id")
+    classifier = Classifier(None, vectors, spark.createDataFrame(links, LINKS), K)
     found = classifier.vector_neighbours(table(spark, probes, "query_id"))
     assert seats(found, "query_id") == ranked_links(probes, pages, links)
 
@@ -61,7 +61,8 @@ def test_pages_get_the_best_links_of_the_others(spark, monkeypatch, pages):
     classifier = Classifier(None, vectors, spark.createDataFrame(links, LINKS), K)
     expected = ranked_links(pages, pages, links, skip_self=True)
     assert seats(classifier.page_neighbours(vectors), "page_id") == expected
-    assert seats(classifier.own_neighbours(), "page_id") == [row for row in expected if row[0] % 2 == 0]
+    of_voters = [row for row in expected if row[0] % 2 == 0]
+    assert seats(classifier.own_neighbours(), "page_id") == of_voters
 
 
 def test_a_small_batch_shuffles_neither_the_vectors_nor_the_other_links(spark):

@@ -67,17 +67,24 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: str, rows_per_piece: int | None = None) -> HotKeys:
         """Count the rows of each key now."""
-        hot = (
-            rows.groupBy(_hashed(key).alias("_hot"))
-            .agg(pieces_for(F.count("*"), rows_per_piece).alias("_pieces"))
-            .where(F.col("_pieces") > 1)
-        )
+        pieces = pieces_for(F.count("*"), rows_per_piece).alias("_pieces")
+        return cls._listing(key, rows.groupBy(_hashed(key).alias("_hot")).agg(pieces))
+
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, n_rows: str) -> HotKeys:
+        """The same from a stored table that already has the ``n_rows`` of each key."""
+        hot = counts.where(pieces_for(n_rows) > 1).groupBy(_hashed(key).alias("_hot"))
+        return cls._listing(key, hot.agg(pieces_for(F.sum(n_rows)).alias("_pieces")))
+
+    @classmethod
+    def _listing(cls, key: str, pieces: DataFrame) -> HotKeys:
+        hot = pieces.where(F.col("_pieces") > 1)
         listed = hot.orderBy("_hot").limit(MAX_LISTED_KEYS + 1).toArrow()
         if not listed:
             return cls(key, None)
         if len(listed) > MAX_LISTED_KEYS:
             return cls(key, materialize(hot))
-        return cls(key, F.broadcast(rows.sparkSession.createDataFrame(listed, hot.schema)))
+        return cls(key, F.broadcast(hot.sparkSession.createDataFrame(listed, hot.schema)))
 
     def __bool__(self) -> bool:
         return self.pieces is not None

@@ -11,7 +11,7 @@
 5. **Maximal repeats.** Matches that overlap or touch are merged, and cut from the text.
 
 A passage shared by a third of the corpus stays linear: first occurrences are found by partial
-aggregation, and both sides of every join are stored tables, which lets adaptive execution split it.
+aggregation, and every join is salted by the counts that this gives.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lexivote.llm import texts
 from lexivote.llm.rows import Columns, annotate, attach, expand, identity, unused_name
 from lexivote.llm.texts import Words
+from lexivote.plans.joins import HotKeys
 from lexivote.plans.lineage import store, stored
 
 _DOC = "doc struct<id: bigint, tie: bigint>"
@@ -144,18 +145,11 @@ def _seed_positions(docs: DataFrame, matcher: _Matcher) -> DataFrame:
     """
     schema = "anchor bigint, tie bigint, position int"
     with stored(expand(docs.select("doc.tie", "text"), matcher.anchors, schema)) as anchors:
-        counts = anchors.groupBy("anchor").count()
-        with stored(counts.where(F.col("count") > 1).select("anchor")) as shared:
-            seeds = anchors.join(shared, "anchor", "left_semi")
+        with stored(anchors.groupBy("anchor").count().where(F.col("count") > 1)) as shared:
+            seeds = HotKeys.counted(shared, "anchor", "count").join(anchors, shared)
             return store(seeds.groupBy("tie").agg(F.collect_set("position").alias("positions")))
 
 
-def _firsts(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
-    """The ``first`` row of each key that has several."""
-    groups = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("n"))
-    return groups.where(F.col("n") > 1).drop("n")
-
-
 def _matches(docs: DataFrame, matcher: _Matcher) -> DataFrame:
     """For each ``doc`` with a repeat, the ``spans`` of words that match something earlier."""
     positions = _seed_positions(docs, matcher)
@@ -165,17 +159,24 @@ def _matches(docs: DataFrame, matcher: _Matcher) -> DataFrame:
         def keep(rows: DataFrame) -> DataFrame:
             return tables.enter_context(stored(rows))
 
+        def with_first(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
+            """The rows of each key that has several, with the ``first`` of them."""
+            totals = F.min(F.struct(*order)).alias("first"), F.count("*").alias("n")
+            firsts = keep(rows.groupBy(*key).agg(*totals).where(F.col("n") > 1))
+            rows, firsts, salts = HotKeys.counted(firsts, key[-1], "n").salt(rows, firsts, "piece")
+            return rows.join(firsts, [*key, *salts]).drop("n", *salts)
+
         schema = f"anchor bigint, {_DOC}, position int, flanks binary"
         seeds = keep(expand(seeded, matcher.seeds, schema))
         pairs = (
-            seeds.join(keep(_firsts(seeds, ["anchor"], "doc", "position", "flanks")), "anchor")
+            with_first(seeds, ["anchor"], "doc", "position", "flanks")
             .where(F.struct("doc", "position") != F.struct("first.doc", "first.position"))
             .select(*seeds.columns, F.col("first.flanks").alias("first_flanks"))
         )
         schema = f"{_DOC}, start int, stop int, anchor bigint, window bigint"
         extended = keep(expand(pairs, matcher.extend, schema))
-        rest, key = extended.where(F.col("window").isNotNull()), ["anchor", "window"]
-        repeated = rest.join(keep(_firsts(rest, key, "doc", "start")), key)
+        rest = extended.where(F.col("window").isNotNull())
+        repeated = with_first(rest, ["anchor", "window"], "doc", "start")
         later = repeated.where(F.struct("doc", "start") != F.col("first")).drop("first")
         spans = extended.where(F.col("window").isNull()).unionByName(later)
         listed = F.collect_set(F.struct("start", "stop")).alias("spans")

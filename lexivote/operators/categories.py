@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexivote.operators.graph import connected_components
 from lexivote.plans.joins import (
+    HotKeys,
     broadcast_if_few,
     pieces_for,
     salted_join,
@@ -20,10 +21,11 @@ from lexivote.plans.ranking import top_overall, top_per_group
 CATEGORIES_PER_PIECE = 500
 
 
-def page_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+def page_links(links: DataFrame, pages: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``(doc_id, category, copies)``: each distinct link to one of ``pages``, and its repeats."""
     counted = links.groupBy("doc_id", "category").agg(F.count("*").alias("copies"))
-    return skew_join(counted, pages.select("doc_id"), "doc_id")
+    hot = HotKeys.of(links, "doc_id") if hot is None else hot
+    return hot.join(counted, pages.select("doc_id"))
 
 
 def size_totals() -> dict[str, Column]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from lexivote.functions.scalars import (
     STATISTIC_DECIMALS,
     sort_value,
 )
-from lexivote.operators.categories import page_links, size_totals
+from lexivote.operators.categories import category_sizes, page_links, size_totals
 from lexivote.operators.dictionary import with_words
 from lexivote.operators.vectors import directions, pack, unpack
-from lexivote.plans.joins import pieces_for, salted_join, skew_join, with_group_totals
+from lexivote.plans.joins import HotKeys, pieces_for, salted_join, skew_join, with_group_totals
 from lexivote.plans.lineage import materialize
 from lexivote.plans.ranking import top_per_group
 from lexivote.search.corpus import match_within
@@ -35,12 +36,13 @@ class LabelledPages:
 
     Attributes:
         vectors: ``(doc_id, positions, weights)``.
-        members: ``(category, doc_id, copies, n_members, n_links)``, one row for each distinct link,
-            with its category's size without and with repeats.
+        links: ``(doc_id, category, copies)``, one stored row for each distinct link.
+        hot: the pages with so many links that their joins are split.
     """
 
     vectors: DataFrame
-    members: DataFrame
+    links: DataFrame
+    hot: HotKeys
 
     @classmethod
     def of(
@@ -50,18 +52,24 @@ class LabelledPages:
 
         ``ids`` may be a table with the same ``doc_id`` values that is cheaper to read.
         """
-        members = materialize(page_links(links, vectors if ids is None else ids))
-        return cls(vectors, materialize(with_group_totals(members, "category", **size_totals())))
+        hot = HotKeys.of(links, "doc_id", LINKS_PER_PIECE)
+        linked = page_links(links, vectors if ids is None else ids, hot)
+        return cls(vectors, materialize(linked), hot)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The links with their category's ``n_members`` and, counting repeats, ``n_links``."""
+        if "n_members" in self.links.columns:
+            return self.links
+        return materialize(with_group_totals(self.links, "category", **size_totals()))
 
     def at_least(self, size: int, by: str = "n_members") -> LabelledPages:
         """Only the categories of this size or more."""
-        return LabelledPages(self.vectors, self.members.where(F.col(by) >= size))
+        return replace(self, links=self.members.where(F.col(by) >= size))
 
     def entries(self) -> DataFrame:
         """Each row of ``members`` with every ``(pos, weight)`` of its page."""
-        return unpack(
-            skew_join(self.members, self.vectors, "doc_id", rows_per_piece=LINKS_PER_PIECE)
-        )
+        return unpack(self.hot.join(self.members, self.vectors))
 
 
 def labelled_entries(vectors: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,21 +80,25 @@ def labelled_entries(vectors: DataFrame, links: DataFrame) -> DataFrame:
     return unpack(joined.drop("row"))
 
 
-def centroids(entries: DataFrame) -> DataFrame:
-    """Mean vectors of :meth:`LabelledPages.entries`: ``(category, n_links, pos, weight, n_pages)``.
+def centroids(labelled: LabelledPages, positions: DataFrame | None = None) -> DataFrame:
+    """``(category, pos, weight, n_pages, n_links)``: mean vectors, or their given ``positions``.
 
     A page that lacks a word counts as 0 and a page linked twice counts twice. ``n_pages`` is the
-    number of distinct pages with the word.
+    number of distinct pages with the word. Sizes are joined to the sums, not to every link.
     """
-    return entries.groupBy("category", "n_links", "pos").agg(
-        (F.sum(F.col("copies") * F.col("weight")) / F.col("n_links")).alias("weight"),
-        F.count("*").alias("n_pages"),
+    entries = unpack(labelled.hot.join(labelled.links, labelled.vectors))
+    if positions is not None:
+        entries = entries.join(F.broadcast(positions), "pos")
+    sums = entries.groupBy("category", "pos").agg(
+        F.sum(F.col("copies") * F.col("weight")).alias("weight"), F.count("*").alias("n_pages")
     )
+    sized = sums.join(category_sizes(labelled.links).drop("n_members"), "category")
+    return sized.withColumn("weight", F.col("weight") / F.col("n_links"))
 
 
 def centroid_vectors(labelled: LabelledPages) -> DataFrame:
     """``(category, positions, weights)``: each category's mean vector."""
-    return pack(centroids(labelled.entries()), "category")
+    return pack(centroids(labelled), "category")
 
 
 def nearest_centroids(probes: DataFrame, labelled: LabelledPages, k: int = 10) -> DataFrame:
@@ -95,8 +107,8 @@ def nearest_centroids(probes: DataFrame, labelled: LabelledPages, k: int = 10) -
     Only the words that the texts use are averaged; there are no more than the dictionary holds.
     """
     probes = materialize(probes)
-    asked = F.broadcast(probes.select(F.explode("positions").alias("pos")).distinct())
-    means = pack(centroids(labelled.entries().join(asked, "pos")), "category")
+    asked = probes.select(F.explode("positions").alias("pos")).distinct()
+    means = pack(centroids(labelled, asked), "category")
     return match_texts(probes, means, Search("query_id", "category", k))
 
 

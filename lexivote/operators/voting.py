@@ -20,9 +20,9 @@ from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors
 from lexivote.plans.joins import is_few, skew_join, with_keys
 from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.plans.ranking import rank_per_group, top_per_group
-from lexivote.search.blocks import broadcast_matches
+from lexivote.search.blocks import broadcast_matches, measure
 from lexivote.search.corpus import match_corpus, match_within
-from lexivote.search.matches import are_few, match_log
+from lexivote.search.matches import fit_broadcast, match_log
 from lexivote.search.shortlists import build_shortlists
 from lexivote.search.spec import Search
 from lexivote.sources.sinks import write_keyed
@@ -127,7 +127,7 @@ class Classifier:
         seated = top_per_group(links, [key], ["page_rank", "category"], self.k)
         return seated.select(key, "rank", "doc_id", "category", "score")
 
-    def _seat_few(self, probes: DataFrame, key: str) -> DataFrame:
+    def _seat_few(self, probes: DataFrame, n_probes: int, key: str) -> DataFrame:
         """Search all pages where they lie, since picking out the voters would shuffle them.
 
         Only a probe whose best pages have too few links is searched again, among the voters.
@@ -138,10 +138,10 @@ class Classifier:
         wider = replace(search, k=self.k + SPARE_PAGES)
         found = broadcast_matches(probes, self._scaled(self.pages), wider)
         seated = materialize(self._seat(found, key))
-        filled = F.broadcast(seated.where(F.col("rank") == self.k).select(key))
-        short = probes.join(filled, key, "left_anti")
-        if not short.count():
+        filled = seated.where(F.col("rank") == self.k).select(key)
+        if filled.count() == n_probes:
             return seated
+        short = probes.join(filled, key, "left_anti")
         again = broadcast_matches(short, self._scaled(self.voters), search)
         return seated.join(filled, key, "left_semi").unionByName(self._seat(again, key))
 
@@ -151,8 +151,9 @@ class Classifier:
         A small batch is broadcast. A large one goes to the shortlists, and the rest of it to tiles.
         """
         probes = materialize(self._scaled(probes))
-        if self.shortlists is None and are_few(probes):
-            return self._seat_few(probes, key)
+        n_probes, n_entries = measure(probes)
+        if self.shortlists is None and fit_broadcast(n_probes, n_entries):
+            return self._seat_few(probes, n_probes, key)
         voters = self._scaled(self.materialized().pages)
         found = match_log(probes, voters, self._search(key), shortlists=self.shortlists)
         return self._seat(found, key)

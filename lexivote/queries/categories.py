@@ -37,7 +37,7 @@ def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``(category, pos, weight, n_links)``.
     """
-    means = profiles.centroids(Inputs(spark, data_dir).fit_labelled().entries())
+    means = profiles.centroids(Inputs(spark, data_dir).fit_labelled())
     return means.select("category", "pos", "weight", "n_links")
 
 
@@ -69,7 +69,7 @@ def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model = inputs.fit_model()
     labelled = LabelledPages.of(model.vectors(), inputs.links(), model.counts)
-    means = profiles.centroids(labelled.entries())
+    means = profiles.centroids(labelled)
     heaviest = profiles.keywords(with_words(means, model.dictionary), "category")
     return heaviest.select("category", "rank", "word", "weight", "n_pages")
 

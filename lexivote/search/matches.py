@@ -15,20 +15,16 @@ MAX_BROADCAST_PROBES = 30_000
 MAX_BROADCAST_ENTRIES = 2_000_000
 
 
-def _can_broadcast(n_rows: int, n_entries: int) -> bool:
+def fit_broadcast(n_rows: int, n_entries: int) -> bool:
+    """Whether so many probes and entries may be sent to every task."""
     return n_rows <= MAX_BROADCAST_PROBES and n_entries <= MAX_BROADCAST_ENTRIES
 
 
-def are_few(probes: DataFrame) -> bool:
-    """Measure materialized probes and say whether they may be broadcast."""
-    return _can_broadcast(*measure(probes))
-
-
 def match_batch(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """Search for any vectors: by broadcast while the probes are few, otherwise in tiles."""
     probes = materialize(probes)
     n_rows, n_entries = measure(probes)
-    if _can_broadcast(n_rows, n_entries):
+    if fit_broadcast(n_rows, n_entries):
         return broadcast_matches(probes, targets if n_rows else targets.limit(0), search)
     return match_corpus(probes, materialize(targets), search)
 
@@ -51,6 +47,6 @@ def match_log(
 def match_texts(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """Search for TF-IDF vectors of texts: by broadcast while few, otherwise by shortlists."""
     probes = materialize(probes)
-    if are_few(probes):
+    if fit_broadcast(*measure(probes)):
         return broadcast_matches(probes, targets, search)
     return match_log(probes, materialize(targets), search)

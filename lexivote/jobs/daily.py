@@ -1,11 +1,13 @@
 """The prediction table: every request's votes, split by the day on which it arrived.
 
-Each load is a batch of a :class:`~lexivote.sources.batches.BatchFolder` with a folder for each day.
+Each load writes a folder of its own with a subfolder for each day, and then leaves a marker under
+each of those days. So reading or loading some days lists only the loads that hold them.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from lexivote.jobs.categorize import load_classifier
 from lexivote.operators.requests import answer_each_text_once, distinct_requests
 from lexivote.operators.voting import NEIGHBOURS, Classifier
 from lexivote.sources import files
-from lexivote.sources.batches import BatchFolder
+from lexivote.sources.batches import read_folder
 from lexivote.sources.tables import read_as
 
 _SCHEMA = "request_id bigint, category string, received_day date, votes bigint, rank int"
@@ -26,14 +28,13 @@ def read_predictions(
     spark: SparkSession, table: str, days: Sequence[datetime.date] | None = None
 ) -> DataFrame:
     """``(request_id, category, received_day, votes, rank)`` of some days, by default of all."""
-    wanted = None if days is None else {f"day={day}" for day in days}
+    markers = f"{table}/_committed"
     folders = [
-        f"{load}/{name}"
-        for load in BatchFolder(spark, table).committed().values()
-        for name in files.child_names(spark, load)
-        if name.startswith("day=") and (wanted is None or name in wanted)
+        f"{table}/{load}/day={day}"
+        for day in (files.child_names(spark, markers) if days is None else set(days))
+        for load in files.child_names(spark, f"{markers}/{day}")
     ]
-    return spark.read.schema(_SCHEMA).parquet(*folders)
+    return read_folder(spark, _SCHEMA, *folders)
 
 
 def _received_on(requests: DataFrame, days: Sequence[datetime.date] | None) -> DataFrame:
@@ -59,7 +60,7 @@ def append_predictions(
     """Append the votes for the requests received on the given UTC days, by default on all.
 
     Only requests that the table lacks are answered, so loading a day again adds no row. A load
-    writes into a folder of its own, which counts only once its marker exists. Whatever a stopped
+    writes into a folder of its own, whose days count only once they are marked. Whatever a stopped
     run leaves behind is therefore never read, and the next run answers those requests.
     """
     spark = requests.sparkSession
@@ -68,8 +69,11 @@ def append_predictions(
     votes = answer_each_text_once(distinct_requests(due, "received_day"), classifier.categorize)
     dated = votes.select(*stored.columns, F.col("received_day").alias("day"))
     writer = dated.hint("rebalance", "day").write.partitionBy("day")
-    loads = BatchFolder(spark, table)
-    loads.commit(loads.last_number() + 1, writer.parquet)
+    load = f"load-{uuid.uuid4().hex}"
+    writer.parquet(f"{table}/{load}")
+    for name in files.child_names(spark, f"{table}/{load}"):
+        if name.startswith("day="):
+            files.create_marker(spark, f"{table}/_committed/{name.removeprefix('day=')}/{load}")
 
 
 def load_days(

@@ -9,7 +9,7 @@ from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.sketches import estimate_idf, merge_summaries, word_summaries
 from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.partitions import spread
-from lexivote.sources.batches import BatchFolder
+from lexivote.sources.batches import BatchFolder, read_folder
 from lexivote.sources.dump import parse_pages, read_lines
 from lexivote.sources.sinks import write_table
 
@@ -30,9 +30,8 @@ class FileSummaries:
 
     def read(self, name: str) -> DataFrame:
         """The ``words`` or the ``files`` after the last load."""
-        last = list(self.loads.committed().values())[-1:]
-        reader = self.loads.spark.read.schema(_SCHEMAS[name])
-        return reader.parquet(*(f"{folder}/{name}" for folder in last))
+        last = [f"{self.loads.last_folder()}/{name}"] if self.loads.exists() else []
+        return read_folder(self.loads.spark, _SCHEMAS[name], *last)
 
     def add(self, lines: DataFrame) -> None:
         """Summarise the files among ``(dump_file, line)`` rows that are not stored yet."""

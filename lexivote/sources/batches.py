@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from lexivote.sources import files
 from lexivote.sources.sinks import write_table
 
+MARKERS_PER_SHELF = 1000
+
 _ATTEMPT = re.compile(r"batch-(\d+)-[0-9a-f]+")
 
 
@@ -36,36 +38,52 @@ class BatchFolder:
 
     Every attempt at a batch gets a folder of its own and counts only once an empty file of the same
     name stands in ``_committed``. Nothing is renamed, replaced or removed, so this is safe on
-    object stores and readers never see data change under them.
+    object stores and readers never see data change under them. The markers lie on numbered shelves,
+    so writing a batch or finding the last one does not list all the others.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
-    def committed(self) -> dict[int, str]:
-        """The folder of each finished batch, by ascending number."""
+    def _shelves(self) -> list[int]:
         names = files.child_names(self.spark, f"{self.path}/_committed")
+        return sorted(map(int, filter(str.isdigit, names)))
+
+    def _finished(self, shelf: int) -> dict[int, str]:
+        names = files.child_names(self.spark, f"{self.path}/_committed/{shelf}")
         attempts = filter(None, map(_ATTEMPT.fullmatch, names))
-        return dict(sorted((int(attempt[1]), f"{self.path}/{attempt[0]}") for attempt in attempts))
+        return {int(attempt[1]): f"{self.path}/{attempt[0]}" for attempt in attempts}
+
+    def _last(self) -> tuple[int, str | None]:
+        newest = next(filter(None, map(self._finished, reversed(self._shelves()))), {-1: None})
+        return max(newest.items())
+
+    def folders(self) -> list[str]:
+        """The folders of all finished batches."""
+        return [folder for shelf in self._shelves() for folder in self._finished(shelf).values()]
 
     def last_number(self) -> int:
         """The highest finished batch, or -1."""
-        return max(self.committed(), default=-1)
+        return self._last()[0]
+
+    def exists(self) -> bool:
+        """Whether any batch is finished."""
+        return self.last_number() >= 0
 
     def last_folder(self) -> str:
         """The folder of the highest finished batch, which must exist."""
-        committed = self.committed()
-        if not committed:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return committed[max(committed)]
+        if folder := self._last()[1]:
+            return folder
+        raise FileNotFoundError(f"no table at {self.path}")
 
     def commit(self, number: int, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a new folder as batch ``number``, unless that batch is finished."""
-        if number not in self.committed():
+        shelf = number // MARKERS_PER_SHELF
+        if number not in self._finished(shelf):
             attempt = f"batch-{number:06d}-{uuid.uuid4().hex[:12]}"
             write(f"{self.path}/{attempt}")
-            files.create_marker(self.spark, f"{self.path}/_committed/{attempt}")
+            files.create_marker(self.spark, f"{self.path}/_committed/{shelf}/{attempt}")
 
 
 class BatchTable(BatchFolder):
@@ -85,11 +103,11 @@ class BatchTable(BatchFolder):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return read_folder(self.spark, self.schema, *self.committed().values())
+        return read_folder(self.spark, self.schema, *self.folders())
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch, if there is one."""
-        return read_folder(self.spark, self.schema, *list(self.committed().values())[-1:])
+        return self.require_last() if self.exists() else read_folder(self.spark, self.schema)
 
     def require_last(self) -> DataFrame:
         """The rows of the newest batch, which must exist."""

@@ -16,6 +16,7 @@ from lexivote.jobs import (
     exports,
     ingest,
     refresh,
+    related,
     reports,
     selection,
     summaries,
@@ -43,6 +44,7 @@ _JOBS = (
     upkeep.update_pages,
     upkeep.update_links,
     refresh.refresh_dictionary,
+    related.relate_pages,
     summaries.summarize_dump,
     streams.follow_dump,
     streams.answer_requests,

@@ -88,14 +88,14 @@ def voted(
           FROM {prefix}neighbours GROUP BY ALL))"""
 
 
-def best_cosines(probes: str, k: int = 10, allowed: str = "true") -> str:
+def best_cosines(probes: str, k: int = 10, allowed: str = "true", targets: str = "weights") -> str:
     """A subquery of ``(query_id, rank, doc_id, cosine)`` for each probe's ``k`` best pages."""
     return f"""(
     SELECT query_id,
            row_number() OVER (
                PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id)::INT AS rank,
            doc_id, score AS cosine
-    FROM {scores(unit(probes, "query_id"), unit("weights", "doc_id"))}
+    FROM {scores(unit(probes, "query_id"), unit(targets, "doc_id"))}
     WHERE {allowed} QUALIFY rank <= {k})"""
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.jobs.categorize import load_classifier
 from lexivote.jobs.daily import read_predictions
+from lexivote.jobs.related import RelatedGraph
 from lexivote.jobs.upkeep import current_links, current_pages
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.profiles import LabelledPages, centroid_vectors
@@ -21,6 +22,7 @@ TABLE_READERS = {
     "predictions": read_predictions,
     "pages": current_pages,
     "links": current_links,
+    "related": lambda spark, path: RelatedGraph(spark, path).read(),
     "dictionary": GrowingDictionary.read,
     "vectors": CurrentVectors.read,
     "centroids": CurrentCentroids.read,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexivote.functions.text import words
-from lexivote.jobs.upkeep import LINKS
+from lexivote.jobs.upkeep import EDITED_VECTORS, LINKS, vectorized_news
 from lexivote.operators.dictionary import DICTIONARY_SIZE, occurrences, select_dictionary, with_idf
 from lexivote.operators.edits import (
     LINK_EDITS,
@@ -88,17 +88,13 @@ class CurrentVectors(StreamJob):
 
     @staticmethod
     def _table(spark: SparkSession, path: str) -> BatchTable:
-        schema = f"{VECTORS}, edited_at timestamp, edit_id bigint, deleted boolean"
-        return BatchTable(spark, f"{path}/vectors", schema)
+        return BatchTable(spark, f"{path}/vectors", EDITED_VECTORS)
 
     def _merge(self, edits: DataFrame, number: int) -> None:
         rows = self.table.require_last()
         news = PAGE_EDITS.news(rows, edits)
         if not news.isEmpty():
-            vectors = self.vectorizer.vectorize(present(news), "doc_id", "body")
-            changed = news.drop("body").join(vectors, "doc_id", "left")
-            changed = store(changed.withColumn("deleted", F.isnull("positions")))
-            self.table.write(number, PAGE_EDITS.apply(rows, changed))
+            self.table.write(number, PAGE_EDITS.apply(rows, vectorized_news(news, self.vectorizer)))
 
     def flows(self, stream: DataFrame) -> list[Flow]:
         return [Flow("vectors", check_page_edits(stream).valid, self._merge)]

@@ -193,6 +193,14 @@ def test_edits_reach_the_stored_tables(spark, given, tmp_path):
     assert rows(dictionary, "pos", "word") == [(0, "yak"), (1, "city")]
 
 
+def test_related_pages_follow_edits_once(given, tmp_path):
+    relate = ["relate-pages", given.model, tmp_path / "graph", "--edits", given.page_edits]
+    assert run(*relate) == run("export-table", "related", tmp_path / "graph", tmp_path / "out") == 0
+    assert {doc_id for row in saved(tmp_path / "out", "doc_id") for doc_id in row} == set("234")
+    before = listing(tmp_path)
+    assert run(*relate) == 0 and listing(tmp_path) == before
+
+
 def test_dump_files_count_once_as_they_come_in(spark, tmp_path):
     dump = tmp_path / "dump"
     arrivals = [[page(1, "ball"), "stray"], [page(1, "ball"), page("", "ball")]]

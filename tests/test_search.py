@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lexivote.functions.sparse import SparseRows
+from lexivote.operators import similarity
 from lexivote.plans.lineage import materialize
 from lexivote.search import blocks, corpus, kernel, matches
 from lexivote.search.kernel import ProbeBlock
@@ -26,10 +29,10 @@ def random_vectors(seed, n_rows, width=40, signed=False):
     return matrix
 
 
-def brute_force(probes, targets, k, positive_only, skip_self=False):
+def brute_force(probes, targets, k, positive_only, skip_self=False, decimals=12):
     found = []
     for probe, scores in enumerate(np.cumsum(probes[:, None] * targets, axis=2)[:, :, -1]):
-        ranked = np.argsort(-np.rint(scores * 1e12), kind="stable")
+        ranked = np.argsort(-np.rint(scores * 10.0**decimals), kind="stable")
         allowed = [t for t in ranked if scores[t] > 0 or not positive_only]
         allowed = [t for t in allowed if t != probe or not skip_self]
         found += [(probe, rank + 1, t, scores[t]) for rank, t in enumerate(allowed[:k])]
@@ -173,6 +176,25 @@ def test_the_largest_task_stays_bounded_as_rows_grow(spark, monkeypatch):
             assert 0 < work["largest_task_bytes"] < 2.5 * 12 * block_entries
 
 
+def test_a_graph_stays_exact_over_edits_and_few_pages_are_searched_anew(spark, monkeypatch):
+    def vectors(matrix):
+        return table(spark, matrix, "doc_id").where("array_max(weights) > 0")
+
+    pages, k, spare = random_vectors(9, 200), 3, 3
+    graph = materialize(similarity.related_pages(vectors(pages), k=k + spare))
+    full_search = mock.Mock(wraps=similarity.related_pages)
+    monkeypatch.setattr(similarity, "related_pages", full_search)
+    for seed in (10, 11):
+        edited = np.random.default_rng(seed).choice(len(pages), 20, replace=False)
+        pages[edited] = random_vectors(seed, 20) * (np.arange(20) >= 5)[:, None]
+        changed = spark.createDataFrame(edited[:, None].tolist(), "doc_id bigint")
+        graph = materialize(similarity.refresh_related(graph, vectors(pages), changed, k, spare))
+        true = {row[:2]: row[2:] for row in brute_force(pages, pages, k + spare, True, True, 9)}
+        found = {row[:2]: row[2:] for row in rows(graph)}
+        assert found.items() <= true.items() and {at for at in true if at[1] <= k} <= found.keys()
+        assert 15 <= full_search.call_args.args[1].count() < 40
+
+
 def test_tiles_may_lack_probes_or_targets(spark):
     sides = table(spark, np.ones((1, 2)), "probe"), table(spark, np.ones((1, 2)), "target")
     found = blocks.tiled_matches(*sides, Search("probe", "target"), (2, 2))

@@ -113,10 +113,10 @@ _RULES = (
     "[t]+[i]*[gnGNuvc](?:[i]*[gnGNuv]){0,3}"
     "|[h][,]?[i]*[gnGN](?:[i]*[gnGN]){0,3}"
     "|[gn](?:[i]*[gn]){1,3}+(?![gnGNx]|[c][x])"
-    "|[G](?:[i]*[GN]){1,2}+(?![gnGNcx])"
+    "|[G](?:[i]*[GN]){1,2}+(?![gnGNcCx])"
     "|[N][N](?=[e])"
     "|[v](?:[i]*[v])*+(?:[i]*[u])?"
-    "|[gn][,][g](?![i]*[gn])|[GN][,][G](?![i]*[GNc]))",
+    "|[gn][,][g](?![i]*[gn])|[GN][,][G](?![i]*[GNC]))",
     "[a][gnGN]++",
     "[gnGN]++",
 )
@@ -143,7 +143,7 @@ def _word_class() -> Column:
         (among(FUNCTION_WORDS), "f"),
         (among(THINGS), "x"),
         (among(" ".join(_LISTED)), cased("g", "v")),
-        (3 * F.col("n_ordinary") >= n_named, "c"),
+        (3 * F.col("n_ordinary") >= n_named, cased("c", "c")),
         (2 * F.col("n_leading") >= n_named, cased("g", "v")),
     )
     return first_true(classes).otherwise(cased("n", "u"))

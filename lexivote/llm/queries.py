@@ -138,8 +138,8 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space alone, and the one that stays."""
-    groups = exact_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))
-    return groups.withColumn("n_chunks", F.size("recipe")).drop("recipe")
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return exact_duplicate_groups(docs).drop("recipe")
 
 
 EQUAL_TEXTS_SQL = r"""
@@ -156,14 +156,13 @@ def _on_grid(entry: Column) -> Column:
     return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 1_000_000)
 
 
-def _deviation(rows: DataFrame, n_rows: int) -> Column:
-    """A vector's squared distance from the mean, times ``n_rows`` squared; null beyond 64 bits."""
-    entries = rows.select(F.posexplode("embedding").alias("place", "entry"))
-    sums = entries.groupBy("place").agg(F.try_sum("entry")).orderBy("place").collect()
+def _deviation(model: Whitening) -> Column:
+    """A vector's squared distance from the mean, times ``n_rows`` squared: exact, or else null."""
+    sums = [int(total) if abs(total) < 2**53 else None for total in model.total]
     distances = F.zip_with(
         "embedding",
-        F.lit([total for _, total in sums]).cast("array<bigint>"),
-        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(n_rows)), total),
+        F.lit(sums).cast("array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(model.n_rows)), total),
     )
     zero = F.lit(0).cast("bigint")
     return F.aggregate(distances, zero, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
@@ -174,7 +173,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read(spark, data_dir, "embeddings")
     rows = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("embedding"))
     model = Whitening.fit(rows, n_components=32)
-    turned = model.apply(rows).withColumn("deviation", _deviation(model.usable(rows), model.n_rows))
+    turned = model.apply(rows).withColumn("deviation", _deviation(model))
     flat = turned.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
     return flat.select(
@@ -192,3 +191,38 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five usual filters remove from each language, in each of their 120 orders."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     return audit_filters(docs, text_filters(), labels)
+
+
+FILTER_ORDERS_SQL = r"""
+WITH RECURSIVE
+started AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM started, unnest(['A', 'B', 'C', 'D', 'E']) AS t(letter)
+    WHERE NOT contains(filter_order, letter)),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^ \x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        CASE WHEN len(words) < 100 THEN 'A' END,
+        CASE WHEN 100 * list_unique(words) < 80 * len(words) THEN 'B' END,
+        CASE WHEN 10 * len(regexp_extract_all(body, '[A-Z]')) > length(body) THEN 'C' END,
+        CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)),
+steps AS (
+    SELECT *, filter_order[step] AS own, contains(failed, own) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), started, range(1, 6) AS t(step)
+    WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INT AS step,
+       sum(if(arrives AND NOT fails, n, 0))::BIGINT AS kept,
+       sum(if(arrives AND fails, n, 0))::BIGINT AS removed,
+       sum(if(fails AND NOT arrives, n, 0))::BIGINT AS redundant,
+       sum(if(failed = own, n, 0))::BIGINT AS unique_fails,
+       sum(if(arrives AND fails AND quality = 1, n, 0))::BIGINT AS good_lost,
+       sum(if(arrives AND fails AND toxic = 1, n, 0))::BIGINT AS toxic_lost,
+       sum(removed) OVER (PARTITION BY part, own)::BIGINT AS shapley
+FROM steps GROUP BY part, filter_order, step, own"""

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexivote.llm.rows import identity, with_salted_totals
+from lexivote.llm.rows import identity, keep_only, with_salted_totals
 from lexivote.plans.joins import broadcast_if_few
 from lexivote.plans.lineage import store
 
@@ -152,6 +152,20 @@ class ChunkedCorpus:
         return joined.select(*drafts.columns)
 
 
+def _groups(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """Each row's recipe, with the size and the ``best`` member of the group that has it."""
+    recipes = store(ChunkedCorpus.of(docs, chunker).recipes())
+    standing = F.struct(-F.col("n_chars"), F.col("doc.id"), "doc_id")
+    grouped = with_salted_totals(
+        recipes.withColumn("standing", standing),
+        ["recipe"],
+        F.col("doc"),
+        best=(F.min("standing"), F.min),
+        group_size=(F.count("*"), F.sum),
+    )
+    return grouped.withColumn("kept", F.col("standing") == F.col("best"))
+
+
 def exact_duplicate_groups(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256, recipe)`` for each row.
 
@@ -162,20 +176,10 @@ def exact_duplicate_groups(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     largest. A repeated row counts in ``group_size`` each time, and its copies get the same verdict.
     Other columns are ignored, and an empty table gives no rows.
     """
-    recipes = store(ChunkedCorpus.of(docs, chunker).recipes())
-    standing = F.struct(-F.col("n_chars"), F.col("doc.id"), "doc_id")
-    grouped = with_salted_totals(
-        recipes.withColumn("standing", standing),
-        ["recipe"],
-        F.col("doc"),
-        best=(F.min("standing"), F.min),
-        group_size=(F.count("*"), F.sum),
-    )
-    return grouped.select(
-        "doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("standing") == F.col("best")).alias("kept"),
-        "text_sha256",
-        "recipe",
-    )
+    groups = _groups(docs, chunker).withColumn("keep_id", F.col("best.doc_id"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "recipe")
+
+
+def drop_exact_duplicates(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
+    """The rows that :func:`exact_duplicate_groups` keeps, with all their columns, once each."""
+    return keep_only(docs, _groups(docs, chunker).where("kept"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from lexivote.plans.ranking import top_per_group
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 # Small enough that the arrays made from one slice stay in the processor's cache.
@@ -54,6 +56,19 @@ def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> D
     return docs.join(packed.hint("merge"), identity() == F.col(key), how).drop(key)
 
 
+def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each identity in the ``doc`` column of ``chosen``.
+
+    Of rows equal in id and text, a hash of their other columns picks one, which each task does
+    before the shuffle as well.
+    """
+    key, place = unused_name(), unused_name()
+    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    single = top_per_group(docs.withColumn(key, identity()), [key], [others], 1, place)
+    wanted = chosen.select("doc").toDF(key).distinct()
+    return single.join(wanted.hint("merge"), key, "left_semi").drop(key, place)
+
+
 def with_salted_totals(
     rows: DataFrame,
     key: Sequence[str],

@@ -7,6 +7,7 @@ driver is one square matrix as wide as a vector, which :mod:`lexivote.llm.eigen`
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,17 +49,20 @@ def _column_sums(batch: pa.RecordBatch, _: None) -> np.ndarray:
 
 
 def _centred_products(batch: pa.RecordBatch, centre: np.ndarray) -> np.ndarray:
-    centred = _matrix(batch[0]) - centre
-    return np.vstack([centred.T @ centred, centred.sum(axis=0)])
+    """With a last column of ones, the products hold the sums and the number of rows as well."""
+    centred = np.column_stack([_matrix(batch[0]) - centre, np.ones(len(batch))])
+    return centred.T @ centred
 
 
-def _covariance(vectors: DataFrame, n_rows: int, centre: np.ndarray) -> np.ndarray:
-    """With divisor ``n_rows``. What rounding left between ``centre`` and the mean is taken off."""
-    width = len(centre)
-    fan_in = min(max(_BYTES_IN_ONE_SUM // (8 * width * width), 2), FAN_IN)
-    sums = sum_over_batches(vectors, _centred_products, centre, (width + 1, width), fan_in)
-    products, offset = sums[:-1] / n_rows, sums[-1] / n_rows
-    return products - np.outer(offset, offset)
+def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray | None:
+    """With the number of rows as divisor. What lies between ``centre`` and the mean is taken off."""
+    shape = (len(centre) + 1,) * 2
+    fan_in = min(max(_BYTES_IN_ONE_SUM // (8 * math.prod(shape)), 2), FAN_IN)
+    sums = sum_over_batches(vectors, _centred_products, centre, shape, fan_in)
+    if not sums[-1, -1]:
+        return None
+    means = sums[:, :-1] / sums[-1, -1]
+    return means[:-1] - np.outer(means[-1], means[-1])
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,14 @@ class Whitening:
 
     Attributes:
         n_rows: how many vectors it was fitted on.
-        mean: their mean.
+        total: their sum.
         components: unit eigenvectors of their covariance as columns, by falling variance.
         variances: the eigenvalue of each component.
         explained: each component's share of the total variance.
     """
 
     n_rows: int
-    mean: np.ndarray
+    total: np.ndarray
     components: np.ndarray
     variances: np.ndarray
     explained: np.ndarray
@@ -98,13 +102,19 @@ class Whitening:
         if width > MAX_WIDTH:
             raise ValueError(f"vectors may have at most {MAX_WIDTH} entries: {width}")
         vectors = sound.where(F.size("vector") == width)
-        mean = sum_over_batches(vectors, _column_sums, None, (width,)) / n_rows
-        covariance = _covariance(vectors, n_rows, mean)
+        total = sum_over_batches(vectors, _column_sums, None, (width,))
+        mean = total / n_rows
+        covariance = _covariance(vectors, mean)
         values, directions = eigen.decompose(covariance)
         noise = max(_MIN_VARIANCE_SHARE * values[0], _EPSILON**2 * (mean @ mean))
         kept = np.flatnonzero(values > noise)[:n_components]
         explained = values[kept] / np.trace(covariance)
-        return cls(n_rows, mean, directions[:, kept], values[kept], explained)
+        return cls(n_rows, total, directions[:, kept], values[kept], explained)
+
+    @property
+    def mean(self) -> np.ndarray:
+        """The mean of the fitted vectors."""
+        return self.total / self.n_rows
 
     def usable(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
         """The rows whose vectors are of the kind that took part in the fit."""
@@ -127,9 +137,6 @@ class Whitening:
         On the fitted rows this measures the arithmetic; on later ones it shows drift. It is 0
         without rows or components.
         """
-        n_rows, width = self.usable(rows, column).count(), len(self.variances)
-        if not n_rows or not width:
-            return 0.0
-        whitened = self.apply(rows, column).select("whitened")
-        covariance = _covariance(whitened, n_rows, np.zeros(width))
-        return float(np.abs(covariance - np.eye(width)).max())
+        width, whitened = len(self.variances), self.apply(rows, column).select("whitened")
+        covariance = _covariance(whitened, np.zeros(width)) if width else None
+        return 0.0 if covariance is None else float(np.abs(covariance - np.eye(width)).max())

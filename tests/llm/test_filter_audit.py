@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lexivote.llm import queries, radix
 from lexivote.llm.filter_audit import audit_filters, text_filters
 from lexivote.llm.radix import PrefixRanges, RadixTrie, flag_copies
+from tests.checks import assert_same_table, run_sql
 from tests.llm.samples import ODD_TEXTS, corpus, prose, table, with_clashes, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -99,11 +100,12 @@ def test_copies_are_found_however_the_ranges_fall(spark, skewed, monkeypatch, ma
     assert found == Counter((row[0], is_copy) for row, is_copy in zip(rows, copies(rows)))
 
 
-def test_the_query_equals_brute_force(spark, medium_dir):
+def test_the_query_equals_brute_force_and_its_statement(spark, medium_dir):
     rows = table(medium_dir, "documents", "doc_id", "text", "lang")
     labels = table(medium_dir, "labels", "doc_id", "quality", "toxic")
-    found = queries.filter_interactions(spark, medium_dir).collect()
-    assert sorted(map(tuple, found)) == brute_force(rows, labels)
+    found = queries.filter_interactions(spark, medium_dir).toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == brute_force(rows, labels)
+    assert_same_table(found, run_sql(queries.FILTER_ORDERS_SQL, medium_dir))
 
 
 def test_odd_rows_and_texts_at_each_threshold(spark):

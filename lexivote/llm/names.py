@@ -49,10 +49,14 @@ ARABIC_TITLES = "الأستاذ الأستاذة الدكتور الدكتورة
 GREETINGS = "Dear Hello Hi Regards Signed Sincerely Thanks"
 PARTICLES = "al bin da de del della der di du van von بن بنت"
 # Words that are no name even after a title or a given name, and however small the corpus.
-FUNCTION_WORDS = (
-    "a about after all an and are as at be but by for from has have he her his i if in is it its "
-    "my no not of on or our she so that the their then there they this to was we were what when "
-    "which who with you your أن إلى التي الذي عن على في قال قالت كان لا ما مع من هذا هو هي"
+EVERYDAY_WORDS = (
+    "about after all also an and are as ask at be because before but by call contact customer east "
+    "email even every everyone for friday from great has have he her here his how however if in is "
+    "it its later los meet monday my new no north not now of on only or our please san saturday "
+    "see send she since so south sunday team tell thank that their then there these they this "
+    "thursday to today tomorrow tuesday united was we wednesday were west what when where which "
+    "while who why with world yes yesterday you your "
+    "أن إلى التي الذي عن على في قال قالت كان لا ما مع من هذا هو هي"
 )
 # Words that make a run the name of a thing.
 THINGS = (
@@ -107,23 +111,26 @@ _TOKEN = r" ?;|,|[\p{L}'’-]++(?: (?=\p{Lu}))?"
 _STUTTER = rf"{BEFORE}(\p{{L}}++)(?:,? \1{AFTER})++"
 _ORDINARY_WORD = r"(?<!\S)[\p{Ll}\p{Lo}]\p{L}*+(?=[.,;:!?،]?(?!\S))"
 
-# Rules over the classes of _word_class. The first that fits wins, and only "kept" parts are names.
+# Rules over the classes of tokens. The first that fits wins, and only "kept" parts are names.
+#   t title      h greeting   i initial or particle   a article   f everyday word   x thing
+#   g given name   n other name   c common word   (G, N, C in capitals; v, u, c without case)
+#   ; end of a run   e end of a run in mid-sentence
 _RULES = (
     "(?<kept>"
-    "[t]+[i]*[gnGNuvc](?:[i]*[gnGNuv]){0,3}"
-    "|[h][,]?[i]*[gnGN](?:[i]*[gnGN]){0,3}"
-    "|[gn](?:[i]*[gn]){1,3}+(?![gnGNx]|[c][x])"
-    "|[G](?:[i]*[GN]){1,2}+(?![gnGNcCx])"
+    "[t][i]*+[gnGNuvcx](?:[i]*+[gnGNuv]){0,3}"
+    "|[h][,]?[i]*+[gnGN](?:[i]*+[gnGN]){0,3}"
+    "|[gn](?:[i]*+[gn]){1,3}+(?![gnGNx]|[c][x])"
+    "|[G](?:[i]*+[GN]){1,2}+(?![gnGNcCx])"
     "|[N][N](?=[e])"
-    "|[v](?:[i]*[v])*+(?:[i]*[u])?"
-    "|[gn][,][g](?![i]*[gn])|[GN][,][G](?![i]*[GNC]))",
+    "|[v](?:[i]*+[v])*+(?:[i]*+[u])?"
+    "|[gn][,][g](?![i]*+[gn])|[GN][,][G](?![i]*+[GNC]))",
     "[a][gnGN]++",
     "[gnGN]++",
 )
 
 
 def _word_class() -> Column:
-    """A letter for each token. Capital ones are for words that are written in capitals."""
+    """Each token's letter in ``_RULES``."""
     token, word, n_named = F.col("token"), F.col("word"), F.col("n_named")
 
     def among(words: str) -> Column:
@@ -140,7 +147,7 @@ def _word_class() -> Column:
         (among(GREETINGS), "h"),
         (among(PARTICLES) | (F.length(word) == 1), "i"),
         (word == "the", "a"),
-        (among(FUNCTION_WORDS), "f"),
+        (among(EVERYDAY_WORDS), "f"),
         (among(THINGS), "x"),
         (among(" ".join(_LISTED)), cased("g", "v")),
         (3 * F.col("n_ordinary") >= n_named, cased("c", "c")),
@@ -154,7 +161,7 @@ def _picked(sequence: Column) -> Column:
     rules = re.sub(r"\[[^]]+]", lambda letters: rf"(?:{letters[0]}:\S*+ )", "|".join(_RULES))
     kept = F.array_join(F.regexp_extract_all(sequence, F.lit(rf"(?<!\S)(?:{rules})"), 1), "")
     return F.array_union(
-        F.regexp_extract_all(kept, F.lit(r"[gnGNuvc]:(\S+)"), 1),
+        F.regexp_extract_all(kept, F.lit(r"[gnGNuvcx]:(\S+)"), 1),
         F.regexp_extract_all(sequence, F.lit(f"u:({_HAN}+)"), 1),
     )
 

@@ -55,7 +55,7 @@ def _centred_products(batch: pa.RecordBatch, centre: np.ndarray) -> np.ndarray:
 
 
 def _covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray | None:
-    """With the number of rows as divisor. What lies between ``centre`` and the mean is taken off."""
+    """The divisor is the number of rows. Any gap between ``centre`` and the mean is taken off."""
     shape = (len(centre) + 1,) * 2
     fan_in = min(max(_BYTES_IN_ONE_SUM // (8 * math.prod(shape)), 2), FAN_IN)
     sums = sum_over_batches(vectors, _centred_products, centre, shape, fan_in)

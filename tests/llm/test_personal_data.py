@@ -98,6 +98,7 @@ def test_a_given_name_alone_follows_the_full_name_and_stays_apart_from_others(sp
 MARKED = [
     "{Kevin} {Johnson}",
     "Yesterday {Wei} {Zhang} wrote that yesterday was fine.",
+    "Contact {Kevin} {Johnson} or Dr. {Park} in New York.",
     "{JOHN} {SMITH}",
     "{OLUWASEUN} {ADEYEMI} signed it.",
     "{Smith}, {John}",

@@ -3,18 +3,18 @@
 Vectors that lie close together see a fixed set of pivots in nearly the same order. So each vector
 is posted in the inverted files of its nearest pivots, with the place that the pivot has in its
 order. A query reads only the files of its own nearest pivots, ranks by Spearman's footrule between
-the two orders, and computes true cosines for the front of that ranking. The front grows for as long
-as its far half holds one of the best.
+the two orders, and computes true cosines for the front of that ranking. The front grows until the
+best all lie in its first quarter.
 
 Near twins see distant pivots in the same order, so a dense group needs pivots of its own. Pivots
 are drawn from the data, which gives each group its share. All but the first of a group are *local*:
 only vectors close by see them, so they do not fill the orders of everything else. Equal vectors are
 posted once, with all their ids.
 
-The index is cut into shards by id, each with inverted files of its own. A crowd of similar vectors
-therefore spreads over all shards. A task holds one *rack* of shards, of bounded size, and streams
-the queries past it in blocks. So a block is copied once for each rack, and returns from it with
-``k`` rows for a query.
+The index is cut into shards of equal size by each vector's nearest pivot. A query first searches
+the shard of its own pivot. It then goes only to the shards that could hold something better, by the
+triangle inequality. A task holds one *rack* of neighbouring shards, of bounded size, and streams
+past it the blocks of queries that need one of them.
 """
 
 from __future__ import annotations
@@ -24,27 +24,30 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexivote.functions.sparse import ranges
 from lexivote.llm import texts
-from lexivote.plans.lineage import store
+from lexivote.llm.permutations import Block, Cells, Pivots, Shard
+from lexivote.llm.rows import annotate
+from lexivote.plans.lineage import store, stored
 from lexivote.plans.ranking import top_per_group
 
 DEPTH = 200
 RACK_BYTES = 64_000_000
 
 _BLOCK_ROWS = 512
-_TWIN_COSINE = 0.95
-_LOCAL_COSINE = 0.8
-# The working set of one step, in array elements.
-_STEP_CELLS = 1 << 19
 _MEMBERS = "ids array<bigint>, vectors array<double>"
+_SHARD = (
+    f"{_MEMBERS}, id_starts array<bigint>, starts array<bigint>, members array<int>, "
+    "places array<int>"
+)
+_BLOCK = f"{_MEMBERS}, orders array<int>, own array<int>, floors array<double>"
+# Below every cosine.
+_NO_FLOOR = -2.0
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -55,161 +58,97 @@ def _usable(rows: DataFrame) -> DataFrame:
     return sound.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("embedding"))
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=-1))
-
-
-@dataclass(frozen=True)
-class Pivots:
-    """Unit vectors, which of them are local, and how many make up a vector's order."""
-
-    units: np.ndarray
-    is_local: np.ndarray
-    prefix: int
-
-    @classmethod
-    def draw(cls, vectors: DataFrame, width: int, n_pivots: int, prefix: int) -> Pivots:
-        """The first distinct directions in a sample of twice as many rows."""
-        drawn = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots)
-        sample = _matrix(drawn.toArrow(), width)
-        units = sample / _norms(sample)[:, None]
-        units = units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:n_pivots]]
-        has_earlier_twin = np.tril(units @ units.T > _TWIN_COSINE, -1).any(axis=1)
-        return cls(units, has_earlier_twin, min(prefix, len(units)))
-
-    def orders(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's nearest pivots, nearest first. Distant local ones come after all others."""
-        found = []
-        for block in np.split(vectors, range(_BLOCK_ROWS, len(vectors), _BLOCK_ROWS)):
-            distances = -(block / _norms(block)[:, None]) @ self.units.T
-            distances[(distances > -_LOCAL_COSINE) & self.is_local] += 2
-            nearest = np.argpartition(distances, self.prefix - 1, axis=1)[:, : self.prefix]
-            order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-            found.append(np.take_along_axis(nearest, order, axis=1).astype(np.int32))
-        return np.vstack(found)
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
 
 
 def _one_row(**arrays: np.ndarray) -> dict[str, pa.Array]:
     return {name: pa.array([values.ravel()]) for name, values in arrays.items()}
 
 
-def _steps(rows: np.ndarray, cells_per_row: float) -> list[np.ndarray]:
-    size = max(int(_STEP_CELLS / cells_per_row), 1)
-    return np.split(rows, range(size, len(rows), size))
+def _arrays(row: pa.StructScalar) -> list[np.ndarray]:
+    return [part.values.to_numpy() for part in row.values()]
 
 
-class _Shard(NamedTuple):
-    """Distinct vectors in the order of their smallest ids, and their inverted files.
+def _housed(vectors: DataFrame, pivots: Pivots) -> DataFrame:
+    """One vector for each id, the least of several, with its ``home`` pivot and ``distance``."""
+    single = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    width, schema = pivots.units.shape[1], "home bigint, distance double"
+    return annotate(single, "embedding", lambda part: pivots.homes(_matrix(part, width)), schema)
 
-    The ids of vector ``v`` ascend from ``id_starts[v]``. The inverted file of pivot ``p`` is
-    ``members`` and ``places`` from ``starts[p]``.
-    """
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    id_starts: np.ndarray
-    starts: np.ndarray
-    members: np.ndarray
-    places: np.ndarray
+def _with_shards(housed: DataFrame, cells: Cells) -> DataFrame:
+    """Add the ``number`` of one of the shards of each row's home. The cells are few."""
+    starts, sizes = np.minimum(cells.offsets[:-1], cells.offsets[-1] - 1), np.diff(cells.offsets)
+    spans = pa.table({"home": np.arange(len(sizes)), "start": starts, "size": np.maximum(sizes, 1)})
+    number = F.expr(f"int((start + pmod(xxhash64(vec_id), size)) div {cells.shard_rows})")
+    placed = housed.join(F.broadcast(housed.sparkSession.createDataFrame(spans)), "home")
+    return placed.select("vec_id", "embedding", number.alias("number"))
 
-    @classmethod
-    def of(cls, rows: pa.Table, pivots: Pivots) -> _Shard:
-        rows = rows.sort_by("vec_id")
-        matrix = _matrix(rows, pivots.units.shape[1])
-        _, firsts, copy_of = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
-        distinct, n_copies = np.unique(firsts[copy_of], return_counts=True)
-        orders = pivots.orders(matrix[distinct]).ravel()
-        return cls(
-            rows["vec_id"].to_numpy()[np.argsort(firsts[copy_of], kind="stable")],
-            matrix[distinct],
-            texts.offsets_of(n_copies),
-            texts.offsets_of(np.bincount(orders, minlength=len(pivots.units))),
-            *np.divmod(np.argsort(orders, kind="stable").astype(np.int32), pivots.prefix),
-        )
-
-    def rankings(self, orders: np.ndarray) -> np.ndarray:
-        """For each query's order of pivots, all vectors by rising footrule."""
-        n_vectors, (n_queries, prefix) = len(self.id_starts) - 1, orders.shape
-        sizes = np.diff(self.starts)[orders]
-        postings = ranges(self.starts[orders].ravel(), sizes.ravel())
-        # A pivot that one order lacks counts as standing in the place just after its end.
-        own_places = np.repeat(np.tile(np.arange(prefix), n_queries), sizes.ravel())
-        later_place = np.maximum(self.places[postings], own_places)
-        cells = np.repeat(np.arange(n_queries) * n_vectors, sizes.sum(axis=1))
-        cells += self.members[postings]
-        saved = np.bincount(cells, prefix - later_place, n_queries * n_vectors)
-        footrule = prefix * (prefix + 1) - 2 * saved.astype(np.int64).reshape(n_queries, n_vectors)
-        return (np.sort(footrule << 32 | np.arange(n_vectors)) & 0xFFFFFFFF).astype(np.int32)
-
-    def search(self, block: pa.StructScalar, k: int, depth: int) -> tuple[pa.Table, int]:
-        """Each query's best ids, with one to spare for its own, and the number of cosines taken."""
-        query_ids, *columns = (part.values.to_numpy() for part in block.values())
-        queries, orders = (column.reshape(len(query_ids), -1) for column in columns)
-        vectors = self.vectors.reshape(len(self.id_starts) - 1, -1)
-        n_postings = np.diff(self.starts)[orders].sum(axis=1).max()
-        rankings = np.vstack(list(map(self.rankings, _steps(orders, n_postings + len(vectors)))))
-        norms, waiting, found, n_scored = _norms(vectors), np.arange(len(queries)), [], 0
-        taken, done = np.empty(rankings.shape), 0
-        while len(waiting):
-            depth, unsettled = min(depth, len(vectors)), []
-            for asking in _steps(waiting, depth * vectors.shape[1]):
-                fresh, own = rankings[asking, done:depth], queries[asking, None]
-                dots = (vectors[fresh] * own).sum(axis=2)
-                taken[asking, done:depth] = dots / (norms[fresh] * _norms(own))
-                front, cosines = rankings[asking, :depth], taken[asking, :depth]
-                best = np.lexsort((front, -cosines))[:, : k + 1]
-                is_settled = (2 * best.max(axis=1) < depth) | (depth == len(vectors))
-                chosen = np.flatnonzero(is_settled).repeat(best.shape[1]), best[is_settled].ravel()
-                found.append((asking[chosen[0]], front[chosen], cosines[chosen]))
-                unsettled.append(asking[~is_settled])
-            n_scored += len(waiting) * (depth - done)
-            waiting, done, depth = np.concatenate(unsettled), depth, 2 * depth
-        query, vector, cosine = map(np.concatenate, zip(*found))
-        n_ids = np.minimum(np.diff(self.id_starts)[vector], k + 1)
-        ids = self.ids[ranges(self.id_starts[vector], n_ids)]
-        pairs = [query_ids[query].repeat(n_ids), ids, cosine.repeat(n_ids)]
-        return pa.table(pairs, ["query_id", "vec_id", "score"]).filter(pairs[0] != ids), n_scored
-
-
-def _search_rack(batches: Iterator[pa.RecordBatch], k: int, depth: int) -> Iterator[pa.RecordBatch]:
-    """Answer each block from the shards that it meets in a row, and keep its ``k`` best of all.
-
-    A block's first row counts the cosines that were taken for it.
-    """
-
-    def answer(visit: pa.StructScalar) -> tuple[pa.Table, int]:
-        shard = _Shard(*(part.values.to_numpy() for part in visit["shard"].values()))
-        return shard.search(visit["block"], k, depth)
-
-    visits = (visit for batch in batches for visit in batch.to_struct_array())
-    for _, stay in groupby(visits, lambda visit: visit["block"]["ids"][0].as_py()):
-        answers, counts = zip(*map(answer, stay))
-        found = pa.concat_tables(answers)
-        queries, ids, scores = (column.to_numpy() for column in found.columns)
-        order = np.lexsort((ids, -scores, queries))
-        best = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
-        n_scored = pa.array((np.arange(len(best)) == 0) * sum(counts))
-        yield from found.take(best).append_column("n_scored", n_scored).to_batches()
-
-
-def _dealt(vectors: DataFrame, n_groups: int) -> DataFrame:
-    """One vector for each id, the least of several, with the ``group`` that the id falls in."""
-    single = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    grouped = single.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups)))
-    return grouped.repartitionById(n_groups, "group")
+
+@dataclass(frozen=True)
+class _Pass:
+    """What tasks do in one pass of a search: over the queries' own shards, or over the others."""
+
+    cells: Cells
+    rack_shards: int
+    k: int
+    depth: int
+    at_home: bool
+
+    def _racks(self, block: Block) -> np.ndarray:
+        if self.at_home:
+            return np.unique(block.own // self.rack_shards)
+        reached = self.cells.within_reach(block).any(axis=0)
+        first, last = (shards // self.rack_shards for shards in self.cells.shard_spans())
+        return np.flatnonzero(texts.covered(first[reached], last[reached] + 1, last[-1] + 1))
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn queries into blocks, each with the ``racks`` that any of its queries needs."""
+        pivots = self.cells.pivots
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCK_ROWS):
+                ids, vectors, *rest = batch[start : start + _BLOCK_ROWS].columns
+                matrix = _matrix(vectors, pivots.units.shape[1])
+                own, floors = (column.to_numpy() for column in rest)
+                block = Block(ids.to_numpy(), matrix, pivots.orders(matrix), own, floors)
+                racks = self._racks(block).astype(np.int32)
+                yield pa.record_batch(_one_row(**block._asdict(), racks=racks))
+
+    def _answers(self, visits: Iterator[pa.StructScalar]) -> Iterator[tuple[pa.Table, int]]:
+        for visit in visits:
+            ids, *wide, own, floors = _arrays(visit["block"])
+            block = Block(ids, *(column.reshape(len(ids), -1) for column in wide), own, floors)
+            number = visit["number"].as_py()
+            asking = own == number if self.at_home else self.cells.visitors(block, number)
+            if asking.any():
+                visitors = Block(*(column[asking] for column in block))
+                yield Shard(*_arrays(visit["shard"])).search(visitors, self.k, self.depth)
+
+    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answer each block from the shards that it meets in a row, and keep its best of all.
+
+        One more row, without a query, counts the cosines that were taken for the block.
+        """
+        visits = (visit for batch in batches for visit in batch.to_struct_array())
+        for _, stay in groupby(visits, lambda visit: visit["block"]["ids"][0].as_py()):
+            if answers := list(self._answers(stay)):
+                tables, counts = zip(*answers)
+                found = pa.concat_tables(tables)
+                queries, ids, scores = (column.to_numpy() for column in found.columns)
+                order = np.lexsort((ids, -scores, queries))
+                places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+                best = found.take(order[places < self.k])
+                effort = pa.table({"n_scored": [sum(counts)]})
+                yield from pa.concat_tables([best, effort], promote_options="default").to_batches()
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table with a row for each shard."""
+    """The pivots with their cells, and a stored table with a row for each shard."""
 
-    pivots: Pivots
+    cells: Cells
     n_shards: int
-    shard_bytes: int
     shards: DataFrame
 
     @classmethod
@@ -226,57 +165,66 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("embedding").alias("width")).count()
         width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 1)
         vectors = usable.where(F.size("embedding") == width)
-        pivots = Pivots.draw(vectors, width, n_pivots, prefix)
-
-        def post(rows: pa.Table) -> pa.Table:
-            shard = _Shard.of(rows, pivots)
-            return pa.table({"group": rows["group"][:1], **_one_row(**shard._asdict())})
-
-        schema = (
-            f"group int, {_MEMBERS}, id_starts array<bigint>, starts array<bigint>, "
-            "members array<int>, places array<int>"
-        )
+        sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(2 * n_pivots).toArrow()
+        pivots = Pivots.of(_matrix(sample["embedding"].combine_chunks(), width), n_pivots, prefix)
         n_shards = math.ceil(n_rows / shard_rows)
-        shards = _dealt(vectors, n_shards).groupBy("group").applyInArrow(post, schema)
-        return cls(pivots, n_shards, 8 * shard_rows * (2 + width + prefix), store(shards))
-
-    def _visits(self, blocks: DataFrame) -> DataFrame:
-        """Each ``block`` with each ``shard``, rack by rack. Racks shrink to keep all cores busy."""
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(self.n_shards * self.shard_bytes / RACK_BYTES)
-        n_racks = min(self.n_shards, max(needed, cores))
-        every_rack = F.explode(F.sequence(F.lit(0), F.lit(n_racks - 1))).alias("rack")
-        own_rack = (F.col("group") % n_racks).alias("rack")
-        asking = blocks.select(every_rack, F.struct("*").alias("block"))
-        racked = self.shards.select(own_rack, F.struct("*").dropFields("group").alias("shard"))
+
+        def post(members: pa.Table) -> pa.Table:
+            ids, vectors, numbers = members.sort_by("vec_id").columns
+            shard = Shard.of(ids.to_numpy(), _matrix(vectors.combine_chunks(), width), pivots)
+            return pa.table({"number": numbers[:1], **_one_row(**shard._asdict())})
+
+        with stored(_housed(vectors, pivots)) as housed:
+            measured = housed.groupBy("home").agg(F.count("*"), F.max("distance")).toArrow()
+            homes, *figures = (column.to_numpy() for column in measured.columns)
+            sizes, radii = np.zeros(len(pivots.units), int), np.full(len(pivots.units), -np.inf)
+            sizes[homes], radii[homes] = figures
+            cells = Cells(pivots, texts.offsets_of(sizes), radii, math.ceil(n_rows / n_shards))
+            dealt = _with_shards(housed, cells).repartitionById(n_shards, "number")
+            shards = dealt.groupBy("number").applyInArrow(post, f"number int, {_SHARD}")
+            return cls(cells, n_shards, store(shards))
+
+    def _run(self, queries: DataFrame, k: int, depth: int, at_home: bool) -> DataFrame:
+        """One pass for stored queries with floors. Racks shrink to keep all cores busy."""
+        pivots, cores = self.cells.pivots, queries.sparkSession.sparkContext.defaultParallelism
+        shard_bytes = 8 * self.cells.shard_rows * (2 + pivots.units.shape[1] + pivots.prefix)
+        rack_shards = max(min(RACK_BYTES // shard_bytes, self.n_shards // cores), 1)
+        tasks = _Pass(self.cells, rack_shards, k, max(depth, k + 1), at_home)
+        # Queries from neighbouring shards need much the same racks, so they share a block.
+        ordered = queries.orderBy("number", "vec_id")
+        blocks = ordered.mapInArrow(tasks.route, f"{_BLOCK}, racks array<int>")
+        asking = blocks.select(F.explode("racks"), F.struct(*Block._fields)).toDF("rack", "block")
+        rack = F.expr(f"int(number div {rack_shards})").alias("rack")
+        racked = self.shards.select(rack, "number", F.struct(*Shard._fields).alias("shard"))
+        n_racks = math.ceil(self.n_shards / rack_shards)
         asking, racked = (side.repartitionById(n_racks, "rack") for side in (asking, racked))
         # A merge join keeps a key's right side in memory, so that must be the bounded one.
-        return asking.hint("merge").join(racked, "rack")
+        visits = asking.hint("merge").join(racked, "rack")
+        schema = "query_id bigint, vec_id bigint, score double, n_scored bigint"
+        return visits.mapInArrow(tasks.search, schema)
 
     def _candidates(self, rows: DataFrame, k: int, depth: int) -> DataFrame:
-        pivots, width = self.pivots, self.pivots.units.shape[1]
-        queries = _usable(rows).where((F.size("embedding") == width) & F.lit(pivots.prefix > 0))
-
-        def order(block: pa.Table) -> pa.Table:
-            ids, matrix = block["vec_id"].to_numpy(), _matrix(block, width)
-            return pa.table(_one_row(ids=ids, vectors=matrix, orders=pivots.orders(matrix)))
-
-        dealt = _dealt(queries, max(math.ceil(queries.count() / _BLOCK_ROWS), 1))
-        blocks = dealt.groupBy("group").applyInArrow(order, f"{_MEMBERS}, orders array<int>")
-        return self._visits(blocks).mapInArrow(
-            lambda batches: _search_rack(batches, k, max(depth, k + 1)),
-            "query_id bigint, vec_id bigint, score double, n_scored bigint",
-        )
+        pivots = self.cells.pivots
+        fitting = (F.size("embedding") == pivots.units.shape[1]) & F.lit(pivots.prefix > 0)
+        queries = store(_with_shards(_housed(_usable(rows).where(fitting), pivots), self.cells))
+        near = self._run(queries.withColumn("floor", F.lit(_NO_FLOOR)), k, depth, at_home=True)
+        if self.n_shards == 1:
+            return near
+        near = store(near)
+        kth_best = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best)
+        bounded = store(queries.join(floors, "vec_id", "left").fillna({"floor": _NO_FLOOR}))
+        return near.union(self._run(bounded, k, depth, at_home=False))
 
     def search(self, rows: DataFrame, k: int, depth: int = DEPTH) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``rows``.
 
-        In each shard, the first ``depth`` vectors by footrule are scored by their exact cosine.
-        That depth doubles until the best lie in its first half, and a ``depth`` of a whole shard is
-        an exact search. A query never finds its own id, and ties go to the smaller id. Queries are
-        read like indexed rows.
+        In each shard that it visits, a query scores the first ``depth`` vectors by footrule by
+        their exact cosine. That depth doubles until the best lie in its first quarter, and a
+        ``depth`` of a whole shard is an exact search. A query never finds its own id, and ties go
+        to the smaller id. Queries are read like indexed rows.
         """
-        found = self._candidates(rows, k, depth)
+        found = self._candidates(rows, k, depth).dropna(subset="query_id")
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -284,13 +232,12 @@ class PermutationIndex:
         """The share of the indexed rows whose cosine :meth:`search` takes for an average query."""
         found = self._candidates(rows, k, depth)
         n_scored, n_queries = found.agg(F.sum("n_scored"), F.count_distinct("query_id")).first()
-        n_rows = self.shards.agg(F.sum(F.size("ids"))).first()[0]
-        return n_scored / (n_queries * n_rows) if n_queries else 0.0
+        return n_scored / (n_queries * self.cells.offsets[-1]) if n_queries else 0.0
 
     def recall(self, rows: DataFrame, k: int, depth: int = DEPTH) -> float:
         """The share of the true ``k`` nearest that :meth:`search` finds, or 1 if there are none.
 
-        It scores every vector for comparison, so run it on a few queries to choose a ``depth``.
+        It runs an exact search for comparison, so use it on a few queries to choose a ``depth``.
         """
         pair = ["query_id", "vec_id"]
         found = self.search(rows, k, depth).select(*pair, F.lit(1).alias("hit"))

@@ -12,7 +12,7 @@
    that share only a template, and what is left is thinned by linear passes. Only sets that share
    rare shingles without being linked cost the square of their number.
 
-Both sides of the joins on keys that can be hot are stored, so adaptive execution splits them.
+Every join on a key that can be hot is salted by that key's count.
 """
 
 from __future__ import annotations
@@ -26,17 +26,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexivote.llm.prefixes import possible_groups
-from lexivote.llm.rows import annotate, identity, unused_name
+from lexivote.llm.rows import annotate, identity, keep_only
 from lexivote.llm.shingles import Resemblance
 from lexivote.operators.graph import connected_components
+from lexivote.plans.joins import HotKeys, skew_join
 from lexivote.plans.lineage import materialize, store, stored
-from lexivote.plans.ranking import top_per_group
 
 # A tile is two blocks. Each text also weighs a fixed amount, which bounds the texts in a block.
 BLOCK_BYTES = 2_000_000
 _BYTES_FOR_A_ROW = 6_000
 # A crowd with more loose blocks than this is thinned before all its blocks meet.
 _FEW_BLOCKS = 8
+# Rows that carry or fetch a text are split early.
+_TEXTS_PER_PIECE = 300
 _DOC = "struct<id: bigint, tie: bigint>"
 
 
@@ -48,7 +50,8 @@ def _suspects(docs: DataFrame, sets: DataFrame) -> DataFrame:
     halves = sets.select("doc", "n_shingles", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
     suspects = (
-        halves.join(shared, "half")
+        HotKeys.counted(shared, "half", "count")
+        .join(halves, shared)
         .groupBy("doc")
         .agg(
             F.max("n_shingles").alias("n_shingles"),
@@ -74,9 +77,10 @@ def _hub_links(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """``(doc, hub)`` for each set that is linked to the most central set of its buckets."""
     keys = _table_keys(suspects, "doc", "reach")
     central = F.max(F.struct("reach", "doc")).alias("central")
-    buckets = keys.groupBy("key").agg(central, F.count("*").alias("n")).where(F.col("n") > 1)
-    chosen = (
-        keys.join(materialize(buckets.drop("n")), "key")
+    buckets = materialize(keys.groupBy("key").agg(central, F.count("*").alias("n")).where("n > 1"))
+    chosen = materialize(
+        HotKeys.counted(buckets, "key", "n")
+        .join(keys.select("doc", "key"), buckets)
         .groupBy("doc")
         .agg(F.max("central")["doc"].alias("hub"))
         .where(F.col("hub") != F.col("doc"))
@@ -84,8 +88,8 @@ def _hub_links(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     bodies = suspects.select("doc", "n_shingles", "text")
     sizes = "n_shingles", "hub_shingles"
     pairs = (
-        chosen.join(bodies, "doc")
-        .join(bodies.toDF("hub", "hub_shingles", "hub_text"), "hub")
+        HotKeys.of(chosen, "hub", _TEXTS_PER_PIECE)
+        .join(chosen.join(bodies, "doc"), bodies.toDF("hub", "hub_shingles", "hub_text"))
         .where(100 * F.least(*sizes) >= rule.percent * F.greatest(*sizes))
     )
     checked = annotate(pairs, F.struct("text", "hub_text"), rule.confirm, "linked boolean")
@@ -101,11 +105,12 @@ def _crowds(suspects: DataFrame, hub_links: DataFrame) -> DataFrame:
     sets = suspects.select("doc", "halves", "weight").join(hub_links, "doc", "left")
     keys = _table_keys(sets.withColumn("hub", F.coalesce("hub", "doc")), "doc", "hub", "weight")
     mixed = (F.min("hub.tie") != F.max("hub.tie")).alias("mixed")
-    buckets = materialize(keys.groupBy("key").agg(mixed).where("mixed").select("key"))
-    unsettled = store(keys.join(buckets, "key", "left_semi").drop("key").distinct())
+    buckets = materialize(keys.groupBy("key").agg(mixed, F.count("*").alias("n")).where("mixed"))
+    hot = HotKeys.counted(buckets, "key", "n")
+    unsettled = store(hot.join(keys, buckets.select("key")).drop("key").distinct())
     crowd = F.col("largest.hub.tie").alias("crowd")
     names = _by_largest_hub(unsettled, "half").select("half", crowd)
-    return materialize(unsettled.join(materialize(names), "half").drop("half").distinct())
+    return materialize(skew_join(unsettled, names, "half").drop("half").distinct())
 
 
 def _by_largest_hub(members: DataFrame, group: str) -> DataFrame:
@@ -174,27 +179,27 @@ def _split_up(members: DataFrame, suspects: DataFrame, rule: Resemblance) -> Dat
 
     A group becomes a single crowd, so that its pairs meet once, unless its old crowds cost less.
     """
-    large = materialize(_layouts(members).where(F.col("n_loose") > 1).select("crowd"))
+    large = materialize(_layouts(members).where(F.col("n_loose") > 1).select("crowd", "n_loose"))
     if large.isEmpty():
         return members
-    crowded = members.join(large, "crowd", "left_semi")
-    bodies = crowded.select("doc", "hub").distinct().join(suspects, "doc")
-    described = {"hub": F.col("hub.tie"), "size": F.col("n_shingles")}
-    numbered = bodies.withColumns({**described, "node": F.monotonically_increasing_id()})
-    with stored(numbered.select("doc", "weight", "node", *described, "text")) as sets:
+    marked = materialize(skew_join(members, large, "crowd", "left", _TEXTS_PER_PIECE))
+    crowded, small = marked.where(F.isnotnull("n_loose")), marked.where(F.isnull("n_loose"))
+    bodies = crowded.select("doc", F.col("hub.tie").alias("hub")).distinct().join(suspects, "doc")
+    node = F.monotonically_increasing_id().alias("node")
+    with stored(bodies.select("doc", "weight", node, "hub", "text")) as sets:
         groups = possible_groups(sets.drop("doc", "weight"), rule)
         grouped = store(sets.join(groups, "node").select("doc", "weight", "group"))
     placed = crowded.join(grouped.drop("weight"), "doc")
+    placed = materialize(placed.withColumn("crowd", F.xxhash64("group", "crowd")))
     cost = F.pow(F.sum("weight"), 2).alias("cost")
     apart = placed.groupBy("group", "crowd").agg(cost)
     together = grouped.groupBy("group").agg(cost).withColumnRenamed("cost", "together")
     is_cheaper = F.sum("cost").over(Window.partitionBy("group")) < F.col("together")
-    names = apart.join(together, "group").select(
-        "group", "crowd", F.xxhash64("group", F.when(is_cheaper, F.col("crowd"))).alias("name")
-    )
-    renamed = placed.join(materialize(names), ["group", "crowd"]).withColumn("crowd", F.col("name"))
-    small = members.join(large, "crowd", "left_anti")
-    return materialize(small.unionByName(renamed.select(*members.columns).distinct()))
+    name = F.when(is_cheaper, F.col("crowd")).otherwise(F.xxhash64("group")).alias("name")
+    names = apart.join(together, "group").select("crowd", name)
+    named = skew_join(placed, names, "crowd", rows_per_piece=_TEXTS_PER_PIECE)
+    renamed = named.withColumn("crowd", F.col("name")).select(*members.columns).distinct()
+    return materialize(small.drop("n_loose").unionByName(renamed))
 
 
 def _components(suspects: DataFrame, rule: Resemblance) -> DataFrame:
@@ -205,9 +210,9 @@ def _components(suspects: DataFrame, rule: Resemblance) -> DataFrame:
     """
 
     def with_tile_links(layouts: DataFrame, seed: int, complete: bool) -> DataFrame:
-        placed = members.join(layouts, "crowd").join(suspects.select("doc", "text"), "doc")
-        found = _tile_links(_tiles(placed, seed, complete), rule)
-        return connected_components(links.union(store(found)))
+        placed = skew_join(members, layouts, "crowd", rows_per_piece=_TEXTS_PER_PIECE)
+        tiles = _tiles(placed.join(suspects.select("doc", "text"), "doc"), seed, complete)
+        return connected_components(links.union(store(_tile_links(tiles, rule))))
 
     links = _hub_links(suspects, rule)
     members, hubs_before = _split_up(_crowds(suspects, links), suspects, rule), math.inf
@@ -237,7 +242,7 @@ def _groups(docs: DataFrame, rule: Resemblance) -> DataFrame:
         placed = sets.join(_components(suspects, rule), F.col("doc") == F.col("node"), "left")
         lowest = materialize(placed.select("digest", F.coalesce("lowest", "doc").alias("lowest")))
     wordless = signed.where(F.col("n_shingles") == 0).withColumn("lowest", F.col("doc"))
-    return worded.join(lowest, "digest").unionByName(wordless)
+    return skew_join(worded.drop("halves"), lowest, "digest").unionByName(wordless.drop("halves"))
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -257,11 +262,6 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep, with all its columns, one row of each group of ``near_duplicate_groups``.
 
-    That is the row with the smallest id. Of rows equal in id and text, a hash of their other
-    columns picks one, which each task does before the shuffle as well.
+    That is the row with the smallest id. Of rows equal in id and text, one stays.
     """
-    key, place = unused_name(), unused_name()
-    leaders = _groups(docs, rule).where(F.col("doc") == F.col("lowest")).select("doc").toDF(key)
-    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    single = top_per_group(docs.withColumn(key, identity()), [key], [others], 1, place)
-    return single.join(leaders.distinct().hint("merge"), key, "left_semi").drop(key, place)
+    return keep_only(docs, _groups(docs, rule).where(F.col("doc") == F.col("lowest")))

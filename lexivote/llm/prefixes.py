@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexivote.llm.rows import expand
 from lexivote.llm.shingles import Resemblance
 from lexivote.operators.graph import connected_components
-from lexivote.plans.joins import HotKeys, skew_join, with_group_totals
+from lexivote.plans.joins import HotKeys, with_group_totals
 from lexivote.plans.lineage import store, stored
 
 
@@ -23,14 +23,16 @@ def _prefixes(sets: DataFrame, rule: Resemblance) -> DataFrame:
 
     ``reach`` is the largest partner for which the shingles from there on would be overlap enough.
     """
-    listed = expand(sets.select("node", "text"), rule.spell_out, "node bigint, shingle bigint")
-    with stored(listed) as shingles:
-        counts = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    schema = "node bigint, hub bigint, size bigint, shingle bigint"
+    with (
+        stored(expand(sets, rule.spell_out, schema)) as shingles,
+        stored(shingles.groupBy("shingle").count().where(F.col("count") > 1)) as counts,
+    ):
         left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
         reach = F.floor(left.cast("bigint") * (100 + rule.percent) / rule.percent) - F.col("size")
         return store(
-            skew_join(shingles, counts, "shingle")
-            .join(sets.drop("text"), "node")
+            HotKeys.counted(counts, "shingle", "count")
+            .join(shingles, counts)
             .withColumn("reach", reach)
             .where(100 * F.col("reach") >= rule.percent * F.col("size"))
         )
@@ -39,8 +41,8 @@ def _prefixes(sets: DataFrame, rule: Resemblance) -> DataFrame:
 def possible_groups(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """``(node, group)``: any link between sets of different hubs lies within one group.
 
-    ``sets`` is a stored table of ``(node, hub, size, text)`` with distinct integer nodes. A set
-    that can have no such link gets no row.
+    ``sets`` is a stored table of ``(node, hub, text)`` with distinct integer nodes. A set that
+    can have no such link gets no row.
     """
     prefixes = _prefixes(sets, rule)
     hot = HotKeys.of(prefixes, "shingle")

@@ -74,10 +74,12 @@ class Resemblance:
         }
 
     def spell_out(self, rows: pa.StructArray) -> Columns:
-        """One ``(node, shingle)`` row for each member of the set of each ``(node, text)``."""
+        """Each row once for every ``shingle`` of its ``text``, with the set's ``size`` instead."""
         sets = self.sets(rows.field("text"))
-        nodes = np.repeat(rows.field("node").to_numpy(), [len(own) for own in sets])
-        return {"node": nodes, "shingle": np.concatenate(sets).view(np.int64)}
+        sizes = np.array([len(own) for own in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        others = {name: rows.field(name).take(owners) for name in rows.type.names if name != "text"}
+        return {**others, "size": sizes[owners], "shingle": np.concatenate(sets).view(np.int64)}
 
     def _enough(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (both_sizes - shared)

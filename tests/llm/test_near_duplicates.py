@@ -15,6 +15,7 @@ import pytest
 from lexivote.llm import near_duplicates, queries
 from lexivote.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lexivote.llm.shingles import Resemblance
+from lexivote.plans import joins
 from lexivote.plans.lineage import store
 from tests.checks import measured
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes, words
@@ -68,6 +69,8 @@ def test_chains_and_a_crowd_around_the_threshold(spark, monkeypatch, block_bytes
 def test_templated_pages_of_every_length_equal_brute_force(spark, monkeypatch):
     """Short pages are linked by the template alone, and long ones only to their own revisions."""
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(near_duplicates, "_TEXTS_PER_PIECE", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
     rng = random.Random(5)
     template, own_parts = prose(rng, 150), [prose(rng, rng.randint(12, 70)) for _ in range(300)]
     own_parts += [edited(rng, own, rng.randint(2, 7)) for own in own_parts]

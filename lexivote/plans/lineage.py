@@ -8,8 +8,9 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from lexivote.sources import files
@@ -68,9 +69,19 @@ def released() -> Iterator[None]:
         yield
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Unpickles as ``value``. A plain broadcast would only name this package's classes."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a Python value whose size the caller has bounded."""
-    shared = spark.sparkContext.broadcast(value)
+    shared = spark.sparkContext.broadcast(_WithItsCode(value))
     if _scope.held:
         _scope.held.callback(shared.destroy)
     return shared

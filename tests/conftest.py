@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # The tables are tiny, so the optimising compiler would cost more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Keeps the working folder off the workers' path: executors have no copy of the package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC and with a clock change inside the feeds, to expose use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from lexivote.llm import neighbours, queries
+from lexivote.llm import neighbours, permutations, queries
 from lexivote.llm.neighbours import PermutationIndex
 from tests.checks import measured
 from tests.llm.samples import table, with_clashes
@@ -36,7 +36,9 @@ def test_recall_of_the_query(spark, medium_dir):
     assert recall(found, table(medium_dir, "embeddings", "vec_id", "embedding")) >= 0.95
 
 
-def test_the_index_measures_its_own_recall(spark, medium_dir):
+def test_the_index_measures_its_own_recall(spark, medium_dir, monkeypatch):
+    # A front that cannot grow, so that there are misses to measure.
+    monkeypatch.setattr(permutations, "_MARGIN", 1)
     frame = queries.read(spark, medium_dir, "embeddings")
     index, asked = PermutationIndex.build(frame), frame.where("vec_id % 50 = 0")
     shallow = index.search(asked, k=5, depth=5).collect()
@@ -66,9 +68,7 @@ def test_high_recall_from_a_small_share_of_the_vectors(spark, shape):
     frame = spark.createDataFrame(rows, VECTORS)
     index, asked = PermutationIndex.build(frame), frame.where("vec_id % 50 = 0")
     found = index.search(asked, k=5).collect()
-    share = index.reranked_share(asked, k=5)
-    print(shape, share, recall(found, rows), recall(found, rows, 150))
-    assert index.n_shards > 1 and share < 1 / 6
+    assert index.n_shards > 1 and index.reranked_share(asked, k=5) < 1 / 6
     assert recall(found, rows) >= 0.95 and recall(found, rows, every=150) >= 0.95
 
 

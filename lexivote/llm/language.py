@@ -243,11 +243,12 @@ class LanguageFilters:
             "fits": score > np.maximum(bar, 0),
         }
 
-    def identify(self, docs: DataFrame, tolerance: float = 0.3) -> DataFrame:
+    def identify(self, docs: DataFrame, tolerance: float = 0.4) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the share of the text's n-grams in that language.
 
         The text ``fits`` the language unless its score is 0, or falls short of the typical one by
-        more than the share ``tolerance`` and one standard error, which favours short texts.
+        more than the share ``tolerance`` and one standard error, which favours short texts. The
+        default leaves room for a long quotation in another language of the same script.
 
         Only ``text`` is read, so repeated rows agree. A null text or one without a letter is
         ``und`` with score 0, and so is every text if nothing was learned. Ties go to the language

@@ -12,6 +12,7 @@ import pytest
 
 from lexivote.llm import language, queries
 from lexivote.llm.language import LanguageFilters, Membership, drop_unknown_languages
+from tests.conftest import data_folder
 from tests.llm.samples import ODD_TEXTS, corpus, keeps_clashes, prose, table, with_clashes
 
 LABELLED = "text string, lang string"
@@ -118,6 +119,12 @@ def test_a_language_of_thousands_of_characters_stays_at_any_size_and_junk_goes(s
     assert kept.pop("zh") >= 0.99 * n_docs and kept == {"xx": 300}
 
 
+def test_no_document_that_is_labelled_good_is_dropped(spark):
+    docs, labels = (queries.read(spark, data_folder("sf0.1"), n) for n in ("documents", "labels"))
+    good = labels.where("quality = 1")
+    assert good.join(drop_unknown_languages(docs), "doc_id", "left_anti").collect() == []
+
+
 def test_a_dirty_label_column_costs_no_document(spark):
     rng = random.Random(5)
     labels = ["xx"] * 200 + [f"typo {n:03}" for n in range(700)]

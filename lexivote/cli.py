@@ -45,6 +45,7 @@ _JOBS = (
     upkeep.update_links,
     refresh.refresh_dictionary,
     related.relate_pages,
+    related.relate_in_categories,
     summaries.summarize_dump,
     streams.follow_dump,
     streams.answer_requests,

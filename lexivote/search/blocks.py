@@ -7,7 +7,8 @@ Work is divided by key hash, so no word, category or popular text makes one tile
 another, and a lost executor repeats only its own tiles.
 
 Where probes and targets differ, the tiles form a rectangle. Where a table is searched against
-itself they form a triangle: two blocks meet once, and their scores answer both.
+itself they form a triangle: two blocks meet once, and their scores answer both. Where only rows of
+the same group may match, each group has a triangle of its own size.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -37,6 +38,8 @@ MAX_TASKS = 1_000_000
 _MIN_ENTRIES_PER_ROW = 40
 # With fewer entries times opposite rows than this, a tile costs more to schedule than to compute.
 _MIN_TILE_WORK = 300_000_000
+# No group has this many blocks, so all groups can number their other tiles from here.
+_GROUP_DIAGONAL = 2**30
 
 
 def measure(vectors: DataFrame) -> tuple[int, int]:
@@ -140,16 +143,18 @@ def _part_of(key: str, n_parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_parts))
 
 
-def _by_slot(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Regroup sorted batches into the batches of each slot, which must be read in turn."""
+def _runs(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[int | str, Iterator[pa.RecordBatch]]]:
+    """Regroup sorted batches into those of each value of ``column``, which must be read in turn."""
 
-    def runs() -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            firsts = np.flatnonzero(np.diff(batch["_slot"].to_numpy(), prepend=-1)).tolist()
-            yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
+            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+            yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
 
-    for slot, parts in groupby(runs(), lambda run: run["_slot"][0].as_py()):
-        yield slot, (part.drop_columns("_slot") for part in parts)
+    for value, parts in groupby(pieces(), lambda piece: piece[column][0].as_py()):
+        yield value, (part.drop_columns(column) for part in parts)
 
 
 def _search_tiles(
@@ -157,7 +162,7 @@ def _search_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """Search a task's tiles. A triangle starts with ``n_diagonal`` tiles of one block each."""
     block, block_tile = [], None
-    for slot, parts in _by_slot(batches):
+    for slot, parts in _runs(batches, "_slot"):
         tile, are_targets = divmod(slot, 2)
         if not are_targets:
             block, block_tile = list(parts), tile
@@ -198,6 +203,12 @@ def tiled_matches(
     return _run_tiles(slotted, n_blocks * n_shards, schema, search)
 
 
+def _triangle_tile(own: Column, other: Column, n_diagonal: Column | int) -> Column:
+    """The tile in which two blocks meet. Those of different blocks count from ``n_diagonal``."""
+    low, high = F.least(own, other), F.greatest(own, other)
+    return F.when(low == high, low).otherwise(n_diagonal + F.shiftright(high * (high - 1), 1) + low)
+
+
 def triangle_matches(vectors: DataFrame, search: Search, n_blocks: int) -> DataFrame:
     """Search a table against itself, at half the arithmetic of a rectangle.
 
@@ -205,9 +216,47 @@ def triangle_matches(vectors: DataFrame, search: Search, n_blocks: int) -> DataF
     which normally come from :func:`plan_triangle`.
     """
     own, other = _part_of(search.target_key, n_blocks), F.col("_other")
-    low, high = F.least(own, other), F.greatest(own, other)
-    tile = F.when(low == high, low).otherwise(n_blocks + F.shiftright(high * (high - 1), 1) + low)
+    tile = _triangle_tile(own, other, n_blocks)
     copies = vectors.withColumn("_other", _numbers_below(n_blocks))
     slotted = copies.select(_slot(tile, own > other), *vectors.columns)
     schema = _candidate_schema(vectors, vectors, search)
     return _run_tiles(slotted, math.comb(n_blocks + 1, 2), schema, search, n_diagonal=n_blocks)
+
+
+def load() -> Column:
+    """How many entries a vector counts for in its block."""
+    return F.greatest(F.size("positions"), F.lit(_MIN_ENTRIES_PER_ROW))
+
+
+def blocks_for(total_load: Column) -> Column:
+    """How many blocks keep the tiles of a group in memory, given the sum of its :func:`load`."""
+    return F.ceil(total_load / BLOCK_ENTRIES)
+
+
+def plan_tasks(dealt_load: float, cores: int) -> int:
+    """How many tasks give each about one full tile, given the :func:`load` of all tiles."""
+    return min(max(math.ceil(dealt_load / (2 * BLOCK_ENTRIES)), cores), MAX_TASKS)
+
+
+def grouped_triangle_matches(
+    vectors: DataFrame, search: Search, group: str, n_blocks: str, n_tasks: int
+) -> DataFrame:
+    """:func:`triangle_matches` within each ``group``, whose column ``n_blocks`` gives its size.
+
+    A probe's key must not occur in two groups. The tiles of a large group go to consecutive tasks,
+    and many small groups share a task, which still holds only one tile at a time.
+    """
+    size = F.col(n_blocks)
+    own, other = F.pmod(F.xxhash64(search.target_key), size), F.col("_other")
+    copies = vectors.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), size - 1)))
+    task = ((_part_of(group, n_tasks) + _triangle_tile(own, other, size)) % n_tasks).cast("int")
+    slot = _slot(_triangle_tile(own, other, _GROUP_DIAGONAL), own > other)
+    searched = vectors.drop(group, n_blocks)
+    dealt = copies.repartitionById(n_tasks, task).select(group, slot, *searched.columns)
+
+    def search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tiles in _runs(batches, group):
+            yield from _search_tiles(tiles, search, _GROUP_DIAGONAL)
+
+    schema = _candidate_schema(searched, searched, search)
+    return search.best(dealt.sortWithinPartitions(group, "_slot").mapInArrow(search_groups, schema))

@@ -20,7 +20,7 @@ from lexivote.search import blocks
 from lexivote.search.spec import Search
 
 
-def _by_content(search: Search) -> Search:
+def among_distinct(search: Search) -> Search:
     """The search among distinct vectors. One match is spare, for the probe itself."""
     return replace(search, probe_key="_content", k=search.k + search.skip_self, skip_self=False)
 
@@ -40,14 +40,14 @@ def _distinct_targets(targets: DataFrame, search: Search) -> DataFrame:
 
 def _hand_out(found: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
     """Turn matches between distinct vectors into the matches of every probe."""
-    copies = _by_content(search).best(found.select("_content", F.inline("_copies"), "score"))
+    copies = among_distinct(search).best(found.select("_content", F.inline("_copies"), "score"))
     askers = probes.select(search.probe_key, fingerprint().alias("_content"))
     return search.best(skew_join(askers, copies, "_content").drop("_content"))
 
 
 def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """The matches of ``search``. The probes are read several times and should be materialized."""
-    by_content = _by_content(search)
+    by_content = among_distinct(search)
     offered = _distinct_targets(targets, by_content).drop("_content")
     asking = probes.select(fingerprint().alias("_content"), *VECTOR_COLUMNS)
     cores = probes.sparkSession.sparkContext.defaultParallelism
@@ -58,7 +58,7 @@ def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataF
 
 def match_within(targets: DataFrame, search: Search) -> DataFrame:
     """:func:`match_corpus` when every target is also a probe, with each pair scored only once."""
-    by_content = _by_content(search)
+    by_content = among_distinct(search)
     distinct = _distinct_targets(targets, by_content)
     cores = targets.sparkSession.sparkContext.defaultParallelism
     n_blocks = blocks.plan_triangle(blocks.measure(distinct), cores)

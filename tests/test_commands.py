@@ -201,6 +201,15 @@ def test_related_pages_follow_edits_once(given, tmp_path):
     assert run(*relate) == 0 and listing(tmp_path) == before
 
 
+def test_pages_are_related_only_within_their_categories(given, tmp_path):
+    relate = ["relate-in-categories", given.model, tmp_path / "out"]
+    assert run(*relate) == 0
+    found = saved(tmp_path / "out", "doc_id", "related_id", "category")
+    links = {(str(doc_id), name) for doc_id, name in EXAMPLE_LINKS}
+    assert found and all(a != b and {(a, name), (b, name)} <= links for a, b, name in found)
+    assert run(*relate) == 1
+
+
 def test_dump_files_count_once_as_they_come_in(spark, tmp_path):
     dump = tmp_path / "dump"
     arrivals = [[page(1, "ball"), "stray"], [page(1, "ball"), page("", "ball")]]

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from lexivote.jobs import (
+    answers,
     categorize,
     daily,
     exports,
@@ -46,6 +47,7 @@ _JOBS = (
     refresh.refresh_dictionary,
     related.relate_pages,
     related.relate_in_categories,
+    answers.revise_answers,
     summaries.summarize_dump,
     streams.follow_dump,
     streams.answer_requests,
@@ -65,6 +67,8 @@ _ARGUMENTS = {
     "samples": {"help": "the texts to categorise", "nargs": "+", "metavar": "TEXT"},
     "requests": {"help": "Parquet files of requests"},
     "edits": {"help": "Parquet files of edits"},
+    "page_edits": {"help": "Parquet files of page edits"},
+    "link_edits": {"help": "Parquet files of link edits"},
     "model": {"help": "folder of the saved model"},
     "table": {"help": "folder of the stored table"},
     "kind": {"help": "what the table holds", "choices": streams.TABLE_READERS},
@@ -100,7 +104,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., object])
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **options)
         else:
-            command.add_argument(f"--{parameter.name}", default=parameter.default, **options)
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, **options)
     command.set_defaults(job=job)
 
 

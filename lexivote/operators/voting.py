@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from lexivote.functions.scalars import COSINE_DECIMALS, SCORE_DECIMALS
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.vectors import VECTOR_COLUMNS, unit_vectors
-from lexivote.plans.joins import is_few, skew_join, with_keys
+from lexivote.plans.joins import broadcast_if_few, is_few, skew_join, with_keys
 from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.plans.ranking import rank_per_group, top_per_group
 from lexivote.search.blocks import broadcast_matches, measure
 from lexivote.search.corpus import match_corpus, match_within
-from lexivote.search.matches import fit_broadcast, match_log
+from lexivote.search.matches import fit_broadcast, match_log, match_texts
+from lexivote.search.refresh import merge_matches
 from lexivote.search.shortlists import build_shortlists
 from lexivote.search.spec import Search
 from lexivote.sources.sinks import write_keyed
@@ -121,7 +122,7 @@ class Classifier:
             theirs = with_keys(self.links, won, "doc_id")
         return ballots(theirs, self.k).join(F.broadcast(won), "doc_id")
 
-    def _seat(self, matches: DataFrame, key: str) -> DataFrame:
+    def seat(self, matches: DataFrame, key: str) -> DataFrame:
         """Fill the ``k`` places with the links of the best pages, in order."""
         links = self._with_ballots(materialize(matches.withColumnRenamed("rank", "page_rank")))
         seated = top_per_group(links, [key], ["page_rank", "category"], self.k)
@@ -134,16 +135,16 @@ class Classifier:
         """
         search = self._search(key)
         if self.all_linked:
-            return self._seat(broadcast_matches(probes, self._scaled(self.pages), search), key)
+            return self.seat(broadcast_matches(probes, self._scaled(self.pages), search), key)
         wider = replace(search, k=self.k + SPARE_PAGES)
         found = broadcast_matches(probes, self._scaled(self.pages), wider)
-        seated = materialize(self._seat(found, key))
+        seated = materialize(self.seat(found, key))
         filled = seated.where(F.col("rank") == self.k).select(key)
         if filled.count() == n_probes:
             return seated
         short = probes.join(filled, key, "left_anti")
         again = broadcast_matches(short, self._scaled(self.voters), search)
-        return seated.join(filled, key, "left_semi").unionByName(self._seat(again, key))
+        return seated.join(filled, key, "left_semi").unionByName(self.seat(again, key))
 
     def vector_neighbours(self, probes: DataFrame, key: str = "query_id") -> DataFrame:
         """``(key, rank, doc_id, category, score)``: the voting links for vectors of texts.
@@ -156,7 +157,37 @@ class Classifier:
             return self._seat_few(probes, n_probes, key)
         voters = self._scaled(self.materialized().pages)
         found = match_log(probes, voters, self._search(key), shortlists=self.shortlists)
-        return self._seat(found, key)
+        return self.seat(found, key)
+
+    def best_voters(self, probes: DataFrame, spare: int = 0, key: str = "query_id") -> DataFrame:
+        """``(key, rank, doc_id, score)``: each text's ``k + spare`` best pages with a link."""
+        search = replace(self._search(key), k=self.k + spare)
+        found = match_texts(self._scaled(probes), self._scaled(self.voters), search)
+        return found.select(key, "rank", "doc_id", "score")
+
+    def refresh_voters(
+        self,
+        lists: DataFrame,
+        probes: DataFrame,
+        changed: DataFrame,
+        spare: int = 0,
+        key: str = "query_id",
+    ) -> DataFrame:
+        """Bring stored :meth:`best_voters` up to date with this classifier, exactly.
+
+        ``changed`` is a stored table with the id of each page that was since put or deleted, or got
+        its first link or lost its last. The stored ``probes`` are scored against those alone, and
+        only one with fewer than ``k`` certain pages left is searched anew.
+        """
+        ids = broadcast_if_few(changed.select("doc_id"))
+        pages, links = (rows.join(ids, "doc_id", "left_semi") for rows in (self.pages, self.links))
+        arrivals = replace(self, pages=pages, links=links).best_voters(probes, spare, key)
+        search = replace(self._search(key), k=self.k + spare)
+        settled = materialize(merge_matches(lists, arrivals, changed, search, self.k))
+        rest = probes.join(settled.where(F.col("rank") == 1), key, "left_anti")
+        if rest.isEmpty():
+            return settled
+        return settled.unionByName(self.best_voters(rest, spare, key))
 
     def page_neighbours(self, vectors: DataFrame) -> DataFrame:
         """The voting links for materialized page vectors, keyed by ``page_id``.
@@ -165,12 +196,12 @@ class Classifier:
         """
         probes = self._scaled(vectors.select(F.col("doc_id").alias("page_id"), *VECTOR_COLUMNS))
         search = self._search("page_id", skip_self=True)
-        return self._seat(match_corpus(probes, self._scaled(self.voters), search), "page_id")
+        return self.seat(match_corpus(probes, self._scaled(self.voters), search), "page_id")
 
     def own_neighbours(self) -> DataFrame:
         """The :meth:`page_neighbours` of all voters, at half the cost."""
         voters = self._scaled(self.materialized().pages)
-        return self._seat(match_within(voters, self._search("page_id", skip_self=True)), "page_id")
+        return self.seat(match_within(voters, self._search("page_id", skip_self=True)), "page_id")
 
     def neighbours(
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"

@@ -71,6 +71,12 @@ class BatchFolder:
         """Whether any batch is finished."""
         return self.last_number() >= 0
 
+    def first_folder(self) -> str:
+        """The folder of batch 0, which must be finished."""
+        if folder := self._finished(0).get(0):
+            return folder
+        raise FileNotFoundError(f"no table at {self.path}")
+
     def last_folder(self) -> str:
         """The folder of the highest finished batch, which must exist."""
         if folder := self._last()[1]:

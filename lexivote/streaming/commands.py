@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexivote.jobs.answers import StandingAnswers
 from lexivote.jobs.categorize import load_classifier
 from lexivote.jobs.daily import read_predictions
 from lexivote.jobs.related import RelatedGraph
@@ -23,6 +24,8 @@ TABLE_READERS = {
     "pages": current_pages,
     "links": current_links,
     "related": lambda spark, path: RelatedGraph(spark, path).read(),
+    "voters": lambda spark, path: StandingAnswers(spark, path).neighbours(),
+    "corrections": lambda spark, path: StandingAnswers(spark, path).corrections(),
     "dictionary": GrowingDictionary.read,
     "vectors": CurrentVectors.read,
     "centroids": CurrentCentroids.read,

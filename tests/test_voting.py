@@ -7,6 +7,7 @@ import pytest
 
 from lexivote.operators.voting import Classifier
 from lexivote.plans import joins
+from lexivote.plans.lineage import materialize
 from lexivote.search import blocks, matches
 from tests.checks import measured, rows
 from tests.test_search import random_vectors, table
@@ -73,3 +74,34 @@ def test_a_small_batch_shuffles_neither_the_vectors_nor_the_other_links(spark):
     with measured(spark) as work:
         assert len(Classifier(None, vectors, links, K).vector_neighbours(probes).collect()) == 3 * K
     assert work["bytes_shuffled"] < 3 * 3000
+
+
+def test_stored_voters_stay_exact_over_edits_and_few_texts_are_searched_anew(spark, monkeypatch):
+    def classifier():
+        linked = spark.createDataFrame(links, LINKS)
+        return Classifier(None, table(spark, pages, "doc_id"), linked, K)
+
+    def counting(self, asked, *options):
+        n_pairs.append(asked.count() * self.voters.count())
+        return best_voters(self, asked, *options)
+
+    pages, texts, links, spare = random_vectors(7, 150), random_vectors(8, 60), some_links(2), 2
+    probes, best_voters = table(spark, texts, "query_id"), Classifier.best_voters
+    lists = materialize(classifier().best_voters(probes, spare))
+    monkeypatch.setattr(Classifier, "best_voters", counting)
+    # First three pages get a link, then one text loses more pages than its list has to spare.
+    for seed, n_unlinked in ((10, 0), (12, spare + 1)):
+        edited = np.random.default_rng(seed).choice(len(pages), 6, replace=False).tolist()
+        pages[edited] = random_vectors(seed, 6)
+        joining = [seed + 1, seed + 21, seed + 41]
+        leaving = [row[2] for row in rows(lists.where("query_id = 59"))[:n_unlinked]]
+        links = [*links, *((page, "new") for page in joining)]
+        links = [link for link in links if link[0] not in leaving]
+        ids = [(page,) for page in {*edited, *joining, *leaving}]
+        changed, current, n_pairs = spark.createDataFrame(ids, "doc_id bigint"), classifier(), []
+        lists = materialize(current.refresh_voters(lists, probes, changed, spare))
+        found = seats(current.seat(lists, "query_id"), "query_id")
+        assert found == ranked_links(texts, pages, links)
+        assert n_pairs[0] <= len(texts) * len(ids)
+        assert sum(n_pairs[1:]) < len(texts) * current.voters.count() * (1 if leaving else 0.1)
+    assert len(n_pairs) == 2

@@ -40,6 +40,7 @@ _JOBS = (
     categorize.categorize_table,
     categorize.fit_model,
     categorize.predict,
+    categorize.categorize_pages,
     selection.select_classifier,
     daily.load_days,
     upkeep.update_pages,
@@ -47,6 +48,7 @@ _JOBS = (
     refresh.refresh_dictionary,
     related.relate_pages,
     related.relate_in_categories,
+    related.relate_nearly,
     answers.revise_answers,
     summaries.summarize_dump,
     streams.follow_dump,
@@ -83,6 +85,7 @@ _ARGUMENTS = {
     "tfidf_output": {"help": "new folder for the TF-IDF vectors"},
     "size": {"help": "words in the dictionary (default %(default)s)", "type": int},
     "k": {"help": "links that vote (default %(default)s)", "type": int},
+    "recall": {"help": "share of the true neighbours to find (default %(default)s)", "type": float},
     "folds": {"help": "parts that are held out in turn (default %(default)s)", "type": int},
     "dialect": {"help": "how to read link lines (default %(default)s)", "choices": DIALECTS},
     "form": {"help": "layout of the vectors (default %(default)s)", "choices": exports.FORMS},

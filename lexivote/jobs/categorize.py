@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.operators.dictionary import DICTIONARY_SIZE
+from lexivote.operators.labelling import vote_on_pages
 from lexivote.operators.tfidf import TfidfModel, Vectorizer
 from lexivote.operators.voting import NEIGHBOURS, Classifier
 from lexivote.plans.lineage import materialize
+from lexivote.plans.lineage import released
+from lexivote.search.cells import RECALL
 from lexivote.sources import files
 from lexivote.sources.dump import Dump
 from lexivote.sources.links import CSV, SPLIT, read_links
@@ -115,3 +118,15 @@ def predict(
     files.require_new(spark, output)
     asked = read_as(spark, texts, "query_texts")
     return write_table(load_classifier(spark, model, k).predict(asked), output)
+
+
+def categorize_pages(
+    spark: SparkSession, model: str, output: str, k: int = NEIGHBOURS, recall: float = RECALL
+) -> DataFrame:
+    """Save the votes of the other pages on every page of a saved model.
+
+    Returns ``(doc_id, category, votes, rank, is_linked)`` as saved.
+    """
+    files.require_new(spark, output)
+    with released():
+        return write_table(vote_on_pages(load_classifier(spark, model, k), recall), output)

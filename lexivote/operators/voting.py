@@ -21,7 +21,7 @@ from lexivote.plans.joins import broadcast_if_few, is_few, skew_join, with_keys
 from lexivote.plans.lineage import materialize, scratch_folder
 from lexivote.plans.ranking import rank_per_group, top_per_group
 from lexivote.search.blocks import broadcast_matches, measure
-from lexivote.search.corpus import match_corpus, match_within
+from lexivote.search.cells import match_nearly
 from lexivote.search.matches import fit_broadcast, match_log, match_texts
 from lexivote.search.refresh import merge_matches
 from lexivote.search.shortlists import build_shortlists
@@ -189,19 +189,21 @@ class Classifier:
             return settled
         return settled.unionByName(self.best_voters(rest, spare, key))
 
-    def page_neighbours(self, vectors: DataFrame) -> DataFrame:
+    def page_neighbours(self, vectors: DataFrame, recall: float = 1.0) -> DataFrame:
         """The voting links for materialized page vectors, keyed by ``page_id``.
 
-        A page's own links never vote for it.
+        A page's own links never vote for it. With a ``recall`` below 1, a page meets only the
+        voters in the cells around it, which hold about that share of its best ones.
         """
         probes = self._scaled(vectors.select(F.col("doc_id").alias("page_id"), *VECTOR_COLUMNS))
         search = self._search("page_id", skip_self=True)
-        return self.seat(match_corpus(probes, self._scaled(self.voters), search), "page_id")
+        return self.seat(match_nearly(probes, self._scaled(self.voters), search, recall), "page_id")
 
-    def own_neighbours(self) -> DataFrame:
-        """The :meth:`page_neighbours` of all voters, at half the cost."""
+    def own_neighbours(self, recall: float = 1.0) -> DataFrame:
+        """The :meth:`page_neighbours` of all voters. The exact search then costs half."""
         voters = self._scaled(self.materialized().pages)
-        return self.seat(match_within(voters, self._search("page_id", skip_self=True)), "page_id")
+        search = self._search("page_id", skip_self=True)
+        return self.seat(match_nearly(None, voters, search, recall), "page_id")
 
     def neighbours(
         self, texts: DataFrame, key: str = "query_id", text: str = "query_text"

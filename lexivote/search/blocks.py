@@ -8,7 +8,7 @@ another, and a lost executor repeats only its own tiles.
 
 Where probes and targets differ, the tiles form a rectangle. Where a table is searched against
 itself they form a triangle: two blocks meet once, and their scores answer both. Where only rows of
-the same group may match, each group has a triangle of its own size.
+the same group may match, each group has a triangle or a rectangle of its own size.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ BLOCK_ENTRIES = 4_000_000
 SHARD_ENTRIES = 16_000_000
 # Beyond this many tiles, each task works through several, one at a time.
 MAX_TASKS = 1_000_000
+# The numbers of probe blocks and target shards in the rectangle of a group.
+GRID_COLUMNS = ("_blocks", "_shards")
 # Very short vectors count as this long, which bounds the pairs in a tile as well.
 _MIN_ENTRIES_PER_ROW = 40
 # With fewer entries times opposite rows than this, a tile costs more to schedule than to compute.
@@ -135,11 +137,11 @@ def _slot(tile: Column, is_target: Column) -> Column:
     return (2 * tile + is_target.cast("bigint")).alias("_slot")
 
 
-def _numbers_below(count: int) -> Column:
+def _numbers_below(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
 
 
-def _part_of(key: str, n_parts: int) -> Column:
+def _part_of(key: str, n_parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_parts))
 
 
@@ -182,25 +184,31 @@ def _run_tiles(
     return search.best(found)
 
 
-def tiled_matches(
-    probes: DataFrame, targets: DataFrame, search: Search, grid: tuple[int, int]
+def _rectangle(
+    probes: DataFrame, targets: DataFrame, search: Search, grid: Iterable[Column | int], *kept: str
 ) -> DataFrame:
-    """Search when neither side fits in one task, as a sparse matrix product cut into tiles.
-
-    ``grid`` is the number of probe blocks and target shards, normally from :func:`plan_grid`.
-    """
+    """A row for each tile of each probe and target. Probes take only their ``kept`` columns."""
     n_blocks, n_shards = grid
     block, shard = _part_of(search.probe_key, n_blocks), _part_of(search.target_key, n_shards)
     other = F.col("_other")
     asking = probes.withColumn("_other", _numbers_below(n_shards)).select(
-        _slot(block * n_shards + other, F.lit(False)), search.probe_key, *VECTOR_COLUMNS
+        _slot(block * n_shards + other, F.lit(False)), search.probe_key, *VECTOR_COLUMNS, *kept
     )
     offered = targets.withColumn("_other", _numbers_below(n_blocks)).select(
         _slot(other * n_shards + shard, F.lit(True)), *targets.columns
     )
-    slotted = asking.unionByName(offered, allowMissingColumns=True)
+    return asking.unionByName(offered, allowMissingColumns=True)
+
+
+def tiled_matches(
+    probes: DataFrame, targets: DataFrame, search: Search, grid: tuple[int, int]
+) -> DataFrame:
+    """Search when neither side fits in one task, as a sparse matrix product cut into tiles.
+
+    ``grid`` is the number of probe blocks and target shards, normally from :func:`plan_grid`.
+    """
     schema = _candidate_schema(probes, targets, search)
-    return _run_tiles(slotted, n_blocks * n_shards, schema, search)
+    return _run_tiles(_rectangle(probes, targets, search, grid), math.prod(grid), schema, search)
 
 
 def _triangle_tile(own: Column, other: Column, n_diagonal: Column | int) -> Column:
@@ -238,6 +246,30 @@ def plan_tasks(dealt_load: float, cores: int) -> int:
     return min(max(math.ceil(dealt_load / (2 * BLOCK_ENTRIES)), cores), MAX_TASKS)
 
 
+def _run_groups(
+    dealt: DataFrame, group: str, schema: StructType, search: Search, n_diagonal: int = 0
+) -> DataFrame:
+    def search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tiles in _runs(batches, group):
+            yield from _search_tiles(tiles, search, n_diagonal)
+
+    return search.best(dealt.sortWithinPartitions(group, "_slot").mapInArrow(search_groups, schema))
+
+
+def grouped_tiled_matches(
+    probes: DataFrame, targets: DataFrame, search: Search, group: str, n_tasks: int
+) -> DataFrame:
+    """:func:`tiled_matches` within each ``group``. All rows carry their group's ``GRID_COLUMNS``.
+
+    A target lies in one group. A probe may visit several, and gets the best matches of them all.
+    """
+    slotted = _rectangle(probes, targets, search, map(F.col, GRID_COLUMNS), group)
+    task = ((_part_of(group, n_tasks) + F.shiftright("_slot", 1)) % n_tasks).cast("int")
+    dealt = slotted.drop(*GRID_COLUMNS).repartitionById(n_tasks, task)
+    schema = _candidate_schema(probes, targets.drop(group, *GRID_COLUMNS), search)
+    return _run_groups(dealt, group, schema, search)
+
+
 def grouped_triangle_matches(
     vectors: DataFrame, search: Search, group: str, n_blocks: str, n_tasks: int
 ) -> DataFrame:
@@ -253,10 +285,5 @@ def grouped_triangle_matches(
     slot = _slot(_triangle_tile(own, other, _GROUP_DIAGONAL), own > other)
     searched = vectors.drop(group, n_blocks)
     dealt = copies.repartitionById(n_tasks, task).select(group, slot, *searched.columns)
-
-    def search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tiles in _runs(batches, group):
-            yield from _search_tiles(tiles, search, _GROUP_DIAGONAL)
-
     schema = _candidate_schema(searched, searched, search)
-    return search.best(dealt.sortWithinPartitions(group, "_slot").mapInArrow(search_groups, schema))
+    return _run_groups(dealt, group, schema, search, _GROUP_DIAGONAL)

@@ -25,7 +25,7 @@ def among_distinct(search: Search) -> Search:
     return replace(search, probe_key="_content", k=search.k + search.skip_self, skip_self=False)
 
 
-def _distinct_targets(targets: DataFrame, search: Search) -> DataFrame:
+def distinct_targets(targets: DataFrame, search: Search) -> DataFrame:
     """Each vector once, under its lowest key, with the ``_copies`` that could still win a tie."""
     key = search.target_key
     marked = targets.withColumn("_content", fingerprint())
@@ -38,7 +38,13 @@ def _distinct_targets(targets: DataFrame, search: Search) -> DataFrame:
     return materialize(distinct)
 
 
-def _hand_out(found: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
+def distinct_probes(probes: DataFrame) -> DataFrame:
+    """Each vector once, under its ``_content``."""
+    marked = probes.select(fingerprint().alias("_content"), *VECTOR_COLUMNS)
+    return marked.dropDuplicates(["_content"])
+
+
+def hand_out(found: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
     """Turn matches between distinct vectors into the matches of every probe."""
     copies = among_distinct(search).best(found.select("_content", F.inline("_copies"), "score"))
     askers = probes.select(search.probe_key, fingerprint().alias("_content"))
@@ -48,19 +54,18 @@ def _hand_out(found: DataFrame, probes: DataFrame, search: Search) -> DataFrame:
 def match_corpus(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     """The matches of ``search``. The probes are read several times and should be materialized."""
     by_content = among_distinct(search)
-    offered = _distinct_targets(targets, by_content).drop("_content")
-    asking = probes.select(fingerprint().alias("_content"), *VECTOR_COLUMNS)
+    offered = distinct_targets(targets, by_content).drop("_content")
     cores = probes.sparkSession.sparkContext.defaultParallelism
     grid = blocks.plan_grid(blocks.measure(probes), blocks.measure(offered), cores)
-    found = blocks.tiled_matches(asking.dropDuplicates(["_content"]), offered, by_content, grid)
-    return _hand_out(found, probes, search)
+    found = blocks.tiled_matches(distinct_probes(probes), offered, by_content, grid)
+    return hand_out(found, probes, search)
 
 
 def match_within(targets: DataFrame, search: Search) -> DataFrame:
     """:func:`match_corpus` when every target is also a probe, with each pair scored only once."""
     by_content = among_distinct(search)
-    distinct = _distinct_targets(targets, by_content)
+    distinct = distinct_targets(targets, by_content)
     cores = targets.sparkSession.sparkContext.defaultParallelism
     n_blocks = blocks.plan_triangle(blocks.measure(distinct), cores)
     found = blocks.triangle_matches(distinct, by_content, n_blocks)
-    return _hand_out(found, targets.withColumnRenamed(search.target_key, search.probe_key), search)
+    return hand_out(found, targets.withColumnRenamed(search.target_key, search.probe_key), search)

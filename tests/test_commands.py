@@ -210,6 +210,17 @@ def test_pages_are_related_only_within_their_categories(given, tmp_path):
     assert run(*relate) == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "answer"), [("relate-nearly", "related_id"), ("categorize-pages", "category")]
+)
+def test_pages_that_share_one_cell_get_the_exact_answers(given, tmp_path, command, answer):
+    near, exact = tmp_path / "near", tmp_path / "exact"
+    assert run(command, given.model, near) == run(command, given.model, exact, "--recall", 1) == 0
+    assert saved(near, "doc_id", "rank", answer) == saved(exact, "doc_id", "rank", answer) != []
+    assert run(command, given.model, near) == 1
+    assert run(command, given.model, tmp_path / "none", "--recall", 0) == 1
+
+
 def test_dump_files_count_once_as_they_come_in(spark, tmp_path):
     dump = tmp_path / "dump"
     arrivals = [[page(1, "ball"), "stray"], [page(1, "ball"), page("", "ball")]]

@@ -69,12 +69,15 @@ def _total(count: str, condition: Column) -> Column:
     return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
 
+def _joint(names: Sequence[str]) -> str:
+    return "" if all(len(name) == 1 for name in names) else ","
+
+
 def _steps(names: Sequence[str]) -> Column:
     """Every step of every order, with its ``own`` filter's bit and those of ``earlier`` ones."""
-    joint = "" if all(len(name) == 1 for name in names) else ","
     steps = [
         {
-            "filter_order": joint.join(names[i] for i in order),
+            "filter_order": _joint(names).join(names[i] for i in order),
             "step": place + 1,
             "own": 2**own,
             "earlier": sum(2**i for i in order[:place]),
@@ -133,3 +136,23 @@ def audit_filters(
     if len(names) > MAX_FILTERS or copy_filter in filters:
         raise ValueError(f"there may be at most {MAX_FILTERS} filters, with different names")
     return audit_orders(count_masks(docs, list(filters.values()), labels, part), names)
+
+
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """``(part, filter_order, cost, rank)``: what it costs to run each order, the cheapest first.
+
+    All orders keep the same documents, but a filter is paid only for those that reach it. ``costs``
+    gives each filter's price for one document, and must name them all. Ties go by the order's name.
+    """
+    prices = F.create_map(*(F.lit(each) for pair in costs.items() for each in pair))
+    name = F.element_at(F.split("filter_order", _joint(list(costs))), F.col("step"))
+    price = F.coalesce(
+        F.try_element_at(prices, name).cast("double"),
+        F.raise_error(F.concat(F.lit("no cost is given for the filter "), name)),
+    )
+    paid = F.struct("step", (price * (F.col("kept") + F.col("removed"))).alias("paid"))
+    # Adding in the order of the steps makes the last digit, and so the rank, repeatable.
+    cost = F.aggregate(F.sort_array(F.collect_list(paid))["paid"], F.lit(0.0), lambda a, b: a + b)
+    orders = audit.groupBy("part", "filter_order").agg(cost.alias("cost"))
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("cost", "filter_order"))
+    return orders.withColumn("rank", rank)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.functions.sparse import list_column
@@ -20,6 +20,7 @@ from lexivote.llm import eigen
 from lexivote.llm.rows import Columns, annotate
 from lexivote.plans.lineage import share
 from lexivote.plans.partitions import FAN_IN, sum_over_batches
+from lexivote.sources import files
 
 MAX_WIDTH = 8192
 
@@ -111,6 +112,32 @@ class Whitening:
         explained = values[kept] / np.trace(covariance)
         return cls(n_rows, total, directions[:, kept], values[kept], explained)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit into a new folder, so that later vectors can be turned in the same way.
+
+        The summary goes last, so a half-written fit cannot be loaded.
+        """
+        files.require_new(spark, path)
+        components = {
+            "component": np.arange(1, len(self.variances) + 1),
+            "direction": list_column(self.components.T),
+            "variance": self.variances,
+            "explained": self.explained,
+        }
+        summary = {"n_rows": [self.n_rows], "total": list_column(self.total[None])}
+        for name, columns in {"components": components, "summary": summary}.items():
+            spark.createDataFrame(pa.table(columns)).write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The fit that :meth:`save` wrote, to the last bit."""
+        n_rows, total = spark.read.parquet(f"{path}/summary").first()
+        saved = spark.read.parquet(f"{path}/components").toArrow().sort_by("component")
+        entries = saved["direction"].combine_chunks().flatten().to_numpy()
+        components = entries.reshape(len(saved), len(total)).T
+        variances, explained = (saved[name].to_numpy() for name in ("variance", "explained"))
+        return cls(n_rows, np.array(total), components, variances, explained)
+
     @property
     def mean(self) -> np.ndarray:
         """The mean of the fitted vectors."""

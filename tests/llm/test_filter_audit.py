@@ -12,10 +12,11 @@ from itertools import permutations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexivote.llm import queries, radix
-from lexivote.llm.filter_audit import audit_filters, text_filters
+from lexivote.llm.filter_audit import audit_filters, order_costs, text_filters
 from lexivote.llm.radix import PrefixRanges, RadixTrie, flag_copies
 from tests.checks import assert_same_table, run_sql
 from tests.llm.samples import ODD_TEXTS, corpus, prose, table, with_clashes, words
@@ -132,3 +133,25 @@ def test_other_filters_and_empty_tables(spark):
     assert audit_filters(docs.limit(0), filters, labels).collect() == []
     with pytest.raises(ValueError):
         audit_filters(docs, filters, labels, copy_filter="blank")
+
+
+@pytest.mark.parametrize("names", ["SXE", ("short", "marked", "copy")])
+def test_an_order_costs_what_its_filters_are_paid_in_turn(spark, names):
+    texts = ["a", "a", "bx", "long x", "long x", "long", "longer", "", "cx", "x x x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    filters = dict(zip(names, [F.length("text") < 3, F.col("text").contains("x")]))
+    audit = audit_filters(docs, filters, labels, F.lit("all"), names[2])
+    costs = dict(zip(names, [1, 2.5, 1]))
+    fails = [(len(text) < 3, "x" in text, text in texts[:n]) for n, text in enumerate(texts)]
+    expected = []
+    for order in permutations(range(3)):
+        left, cost = fails, 0
+        for own in order:
+            cost += costs[names[own]] * len(left)
+            left = [failed for failed in left if not failed[own]]
+        expected.append((cost, ("" if names == "SXE" else ",").join(names[own] for own in order)))
+    found = order_costs(audit, costs).orderBy("rank").select("cost", "filter_order").collect()
+    assert list(map(tuple, found)) == sorted(expected)
+    with pytest.raises(PySparkException, match="no cost is given"):
+        order_costs(audit, {names[0]: 1}).collect()

@@ -102,3 +102,17 @@ def test_too_few_different_rows_give_fewer_components(spark, vectors, rank):
     model = Whitening.fit(frame)
     assert [len(row.whitened) for row in model.apply(frame).collect()] == [rank] * len(vectors)
     assert model.identity_error(frame) < 1e-12
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 50])
+def test_a_saved_fit_turns_later_vectors_in_the_same_way(spark, tmp_path, n_rows):
+    vectors = list(enumerate(np.random.default_rng(3).normal(size=(60, 5)).tolist()))
+    fitted, later = (spark.createDataFrame(part, VECTORS) for part in (vectors[:n_rows], vectors))
+    model, path = Whitening.fit(fitted, n_components=3), str(tmp_path / "fit")
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    np.testing.assert_equal(vars(loaded), vars(model))
+    turned = ([row.whitened for row in fit.apply(later).collect()] for fit in (loaded, model))
+    np.testing.assert_allclose(*turned, rtol=0, atol=1e-13)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)

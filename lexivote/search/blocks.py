@@ -101,6 +101,19 @@ def broadcast_matches(probes: DataFrame, targets: DataFrame, search: Search) ->
     return search.best(candidates)
 
 
+def local_matches(probes: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
+    """Search by one pass over the probes where they lie. The caller bounds the targets' size."""
+    shared = share(probes.sparkSession, targets.toArrow().combine_chunks())
+
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _candidates([batch], shared.value.to_batches(), search)
+
+    asking = probes.select(search.probe_key, *VECTOR_COLUMNS)
+    schema = _candidate_schema(probes, targets, search)
+    return search.best(asking.mapInArrow(search_batches, schema))
+
+
 def _parts(size: tuple[int, int], entries_per_part: int) -> int:
     n_rows, n_entries = size
     return max(1, math.ceil(max(n_entries, _MIN_ENTRIES_PER_ROW * n_rows) / entries_per_part))

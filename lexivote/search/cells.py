@@ -1,8 +1,8 @@
 """Nearly exact search through a tree of cells, for corpora whose square is out of reach.
 
 1. **Cells.** A cell with too many vectors is split around centres that are fitted to a sample of
-   it, and so on downwards (Muja and Lowe, 2014). Every vector ends in one *leaf*. The centres are
-   tables like any other, so nothing that grows with the corpus reaches the driver.
+   it, and so on downwards (Muja and Lowe, 2014). Every vector ends in one *leaf*. Only the centres
+   of the root are broadcast, so nothing that grows with the corpus reaches the driver.
 2. **Routes.** On each level a probe meets the centres below its ``beam`` best cells of the level
    above. It is then scored exactly against all vectors in its best leaves.
 3. **Reach.** How wide a beam and how many leaves it takes depends on the data. Both are measured,
@@ -51,8 +51,9 @@ def _join_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return skew_join(rows, cells, "_cell")
 
 
-def _at_root(vectors: DataFrame, key: str) -> DataFrame:
-    return vectors.select(key, F.lit(_ROOT).alias("_cell"))
+def _meet_root(probes: DataFrame, centres: DataFrame, search: Search) -> DataFrame:
+    """The root has at most ``FAN_OUT`` centres of ``CENTRE_WORDS``, so they go to the probes."""
+    return blocks.local_matches(probes, centres.drop("_cell"), search)
 
 
 def _meet(visits: DataFrame, probes: DataFrame, residents: DataFrame, search: Search) -> DataFrame:
@@ -137,10 +138,13 @@ class CellTree:
         Vectors that no centres can tell apart stay in one large leaf, which is searched in tiles.
         """
         nearest = Search(key, "_child", k=1, positive_only=False)
-        crowded, levels, settled = _at_root(vectors, key), [], []
+        crowded, levels, settled = vectors.select(key, F.lit(_ROOT).alias("_cell")), [], []
         while not levels or not crowded.isEmpty():
             centres = _fit_level(crowded, vectors, key)
-            moved = _meet(crowded, vectors, centres, nearest)
+            if levels:
+                moved = _meet(crowded, vectors, centres, nearest)
+            else:
+                moved = _meet_root(vectors, centres, nearest)
             moved = materialize(moved.select(key, F.col("_child").alias("_cell")))
             levels.append(_mark_leaves(centres, moved))
             kinds = levels[-1].select(F.col("_child").alias("_cell"), "_is_leaf")
@@ -152,15 +156,14 @@ class CellTree:
     def route(self, probes: DataFrame, key: str, beam: int) -> DataFrame:
         """``(key, _cell, place)``: the leaves that a beam comes to, the nearest in place 1."""
         nearest = Search(key, "_child", k=beam, positive_only=False)
-        visits, leaves = _at_root(probes, key), []
-        for centres in self.levels:
-            found = _meet(visits, probes, centres, nearest).withColumnRenamed("_child", "_cell")
-            found = materialize(found)
-            leaves.append(found.where("_is_leaf"))
-            visits = found.where("NOT _is_leaf").select(key, "_cell")
-        order = [F.desc("score"), "_cell"]
-        ranked = rank_per_group(reduce(DataFrame.union, leaves), [key], order, "place")
-        return ranked.select(key, "_cell", "place")
+        child = F.col("_child").alias("_cell")
+        reached = [materialize(_meet_root(probes, self.levels[0], nearest))]
+        for centres in self.levels[1:]:
+            visits = reached[-1].where("NOT _is_leaf").select(key, child)
+            reached.append(materialize(_meet(visits, probes, centres, nearest)))
+        leaves = reduce(DataFrame.union, reached).where("_is_leaf")
+        ranked = rank_per_group(leaves, [key], [F.desc("score"), "_child"], "place")
+        return ranked.select(key, child, "place")
 
     def reach_for(self, probes: DataFrame, search: Search, recall: float) -> Reach | None:
         """The least reach that has ``recall`` on ``TRIAL_PROBES`` of the probes, if any has.

@@ -1,4 +1,4 @@
-"""Nearly exact search through a tree of cells, for corpora whose square is out of reach.
+"""Nearly exact search through a tree of cells, which compares only a share of all pairs.
 
 1. **Cells.** A cell with too many vectors is split around centres that are fitted to a sample of
    it, and so on downwards (Muja and Lowe, 2014). Every vector ends in one *leaf*. Only the centres
@@ -8,8 +8,9 @@
 3. **Reach.** How wide a beam and how many leaves it takes depends on the data. Both are measured,
    by routing a few hundred probes whose true matches a full search has found.
 
-A probe's work is thus its reach times the tree's depth, and not the size of the corpus. A full
-search answers each probe whose leaves cannot fill its list, and all probes if no reach is enough.
+A probe's work is thus its reach times the tree's depth. The reach grows with the corpus where that
+has very many unrelated subjects. A full search answers each probe whose leaves cannot fill its
+list, and all probes if no reach is enough.
 """
 
 from __future__ import annotations

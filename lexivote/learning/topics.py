@@ -1,14 +1,26 @@
-"""Topics of the corpus by latent Dirichlet allocation, fitted by variational Bayes."""
+"""Topics of the corpus by latent Dirichlet allocation, fitted by variational Bayes.
+
+Start, steps and stopping rule are those of Spark ML's online LDA (Hoffman, Blei and Bach, 2010).
+That settles one page at a time. Here a task settles many pages of similar length at once, and
+leaps ahead along the path of their updates (Varadhan and Roland, 2008).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexivote.functions import sparse
+from lexivote.functions.sparse import SparseRows, even_batches, list_column, ranges
 from lexivote.operators.tfidf import TfidfModel
+from lexivote.plans.lineage import materialize, share
+from lexivote.plans.partitions import sum_over_batches
 
 N_TOPICS = 20
 WORDS_PER_TOPIC = 5
@@ -16,9 +28,114 @@ _STEPS = 20
 # Sharper priors commit pages to topics while those are still random.
 _PAGE_PRIOR = 1.0
 _TOPIC_PRIOR = 0.2
+# The weight of a step falls with this power of its number.
+_DECAY = 0.51
+# A page has settled once its counts for the topics move by less than this on average.
+_SETTLED = 1e-3
+# The topic weights of so many entries fit a processor's cache.
+_GROUP_ENTRIES = 1 << 14
+# A leap stands for at most this many pairs of updates. After so many leaps, only updates are made.
+_MAX_LEAP = 16
+_MAX_LEAPS = 100
 _SCHEMA = "doc_id string, topic_id int, share double, words array<string>"
 
 
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The exponential of the digamma function of positive numbers, to about six digits."""
+    inverse = 1 / (x + 3.5)
+    shifted = x + 3.5 + inverse * (1 / 24 - 37 / 5760 * inverse * inverse)
+    outer = x * (x + 3)
+    return shifted * np.exp(-(2 * x + 3) * (1 / outer + 1 / (outer + 2)))
+
+
+def _updated(words: np.ndarray, counts: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    pull = _exp_digamma(mixtures)
+    return _PAGE_PRIOR + pull * (_ratios(words, counts, pull)[:, None] @ words)[:, 0]
+
+
+def _leap(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Where three successive mixtures of each page are heading."""
+    slope, bend = second - first, third - 2 * second + first
+    speed, turn = (np.linalg.norm(change, axis=1, keepdims=True) for change in (slope, bend))
+    length = np.clip(speed / np.maximum(turn, 1e-12), 1, _MAX_LEAP)
+    return np.maximum(first + length * (2 * slope + length * bend), _PAGE_PRIOR)
+
+
+def _settle_group(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pages by topics, from ``counts`` of pages by entries and those ``words``' topic weights."""
+    n_pages, _, n_topics = words.shape
+    settled = np.empty((n_pages, n_topics), words.dtype)
+    pages, mixtures = np.arange(n_pages), np.ones_like(settled)
+    is_moving, n_leaps = np.ones(n_pages, bool), 0
+    # The counts of a very long page cannot move by less than their rounding errors.
+    limits = np.maximum(n_topics * _SETTLED, 32 * np.finfo(words.dtype).eps * counts.sum(axis=1))
+    while len(pages):
+        first = _updated(words, counts, mixtures)
+        second = _updated(words, counts, first)
+        third = _updated(words, counts, second)
+        stops = is_moving & ~(np.abs(third - second).sum(axis=1) > limits)
+        settled[pages[stops]] = third[stops]
+        is_moving &= ~stops
+        mixtures = _leap(first, second, third) if n_leaps < _MAX_LEAPS else third
+        n_leaps += 1
+        if is_moving.sum() < 0.7 * len(pages):
+            state = pages, words, counts, limits, mixtures, is_moving
+            pages, words, counts, limits, mixtures, is_moving = [part[is_moving] for part in state]
+    return settled
+
+
+def _ratios(words: np.ndarray, counts: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Each entry's count over the weight that its page's topics give to the word."""
+    return counts / (words @ pull[:, :, None])[:, :, 0]
+
+
+def _settle(pages: SparseRows, by_word: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+    """Each page's counts for the topics, prior included, and the :func:`_ratios` of its entries."""
+    sizes = np.diff(pages.offsets())
+    order = np.argsort(sizes, kind="stable")
+    mixtures, ratios = np.empty((pages.n_rows, by_word.shape[1])), np.empty(len(pages.weights))
+    # Pages are padded to the longest of their group, which is less than twice as long.
+    for alike in np.split(order, np.flatnonzero(np.diff(np.frexp(sizes[order])[1])) + 1):
+        for step in sparse.steps(sizes[alike], _GROUP_ENTRIES):
+            group = alike[step]
+            entries = ranges(pages.offsets()[group], sizes[group])
+            is_entry = np.arange(sizes[group[-1]]) < sizes[group, None]
+            positions, counts = (np.zeros(is_entry.shape, kind) for kind in (int, by_word.dtype))
+            positions[is_entry], counts[is_entry] = pages.positions[entries], pages.weights[entries]
+            words = by_word.take(positions, axis=0)
+            mixtures[group] = settled = _settle_group(words, counts)
+            ratios[entries] = _ratios(words, counts, _exp_digamma(settled))[is_entry]
+    return mixtures, replace(pages, weights=ratios)
+
+
+def _by_word(topics: np.ndarray) -> np.ndarray:
+    """Words by topics. Only the proportions within a word matter, so its largest weight is 1."""
+    weights = _exp_digamma(topics) / _exp_digamma(topics.sum(axis=1, keepdims=True))
+    return np.ascontiguousarray((weights / weights.max(axis=0)).T, np.float32)
+
+
+def _topic_counts(batch: pa.RecordBatch, by_word: np.ndarray) -> np.ndarray:
+    """How many occurrences of each word fall to each topic, as topics by words."""
+    total = np.zeros(by_word.T.shape)
+    for part in even_batches([batch]):
+        mixtures, ratios = _settle(SparseRows.of(part), by_word)
+        total += ratios.combine(np.ascontiguousarray(_exp_digamma(mixtures).T), len(by_word))
+    return total * by_word.T
+
+
+def _mixtures(pages: DataFrame, topics: np.ndarray) -> DataFrame:
+    """``(doc_id, shares)`` under the fitted ``topics``."""
+    by_word = share(pages.sparkSession, _by_word(topics))
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in even_batches(batches):
+            mixtures, _ = _settle(SparseRows.of(batch), by_word.value)
+            shares = mixtures / mixtures.sum(axis=1, keepdims=True)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shares": list_column(shares)})
+
+    return pages.mapInArrow(mix, f"doc_id {dict(pages.dtypes)['doc_id']}, shares array<double>")
+
+
 def page_topics(
     corpus: TfidfModel, n_topics: int = N_TOPICS, steps: int = _STEPS, seed: int = 0
 ) -> DataFrame:
@@ -27,22 +144,17 @@ def page_topics(
     Every step reads the plain word counts of every page. A page's shares sum to 1. ``words`` are
     the topic's words with the highest weight times IDF, since the commonest words lead every topic.
     """
-    pages = corpus.counts.withColumnRenamed("counts", "features")
-    if pages.isEmpty():
-        return pages.sparkSession.createDataFrame([], _SCHEMA)
-    model = LDA(
-        k=n_topics,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[_PAGE_PRIOR],
-        optimizeDocConcentration=False,
-        topicConcentration=_TOPIC_PRIOR,
-        seed=seed,
-    ).fit(pages)
+    if corpus.counts.isEmpty():
+        return corpus.counts.sparkSession.createDataFrame([], _SCHEMA)
+    # Without a step, the fit draws its random start and takes only the width from the page.
+    start = LDA(featuresCol="counts", k=n_topics, maxIter=0, seed=seed).fit(corpus.counts.limit(1))
+    topics, pages = start.topicsMatrix().toArray().T, materialize(corpus.count_vectors())
+    for step in range(steps):
+        counts = sum_over_batches(pages, _topic_counts, _by_word(topics), topics.shape)
+        topics = topics + (step + 2) ** -_DECAY * (counts + _TOPIC_PRIOR - topics)
     rarity = corpus.vectorizer.entries["idf"].to_numpy()
-    heaviest = np.argsort(-model.topicsMatrix().toArray().T * rarity)[:, :WORDS_PER_TOPIC]
+    heaviest = np.argsort(-topics * rarity)[:, :WORDS_PER_TOPIC]
     words = [corpus.vectorizer.entries["word"].take(topic).to_pylist() for topic in heaviest]
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    mixtures = model.transform(pages).select("doc_id", shares)
+    shares = F.posexplode("shares").alias("topic_id", "share")
+    mixtures = _mixtures(pages, topics).select("doc_id", shares)
     return mixtures.withColumn("words", F.get(F.lit(words), "topic_id"))

@@ -9,6 +9,7 @@ from lexivote.operators.similarity import dot_products
 from lexivote.operators.tfidf import Vectorizer
 from lexivote.plans.joins import among
 from lexivote.plans.lineage import materialize
+from lexivote.plans.partitions import tasks_for
 from lexivote.plans.ranking import number_rows
 from lexivote.search.spec import Search
 
@@ -23,10 +24,12 @@ def posting_blocks(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     """
     key = ["word", "block_no"]
     block = F.sort_array(F.collect_list(F.struct("doc_id", "weight"))).alias("block")
+    postings = entries.select("word", "doc_id", "weight")
+    n_tasks = tasks_for(postings, postings.count())
     return (
-        number_rows(entries.select("word", "doc_id", "weight"), ["word"], ["doc_id"], "place")
+        number_rows(postings, ["word"], ["doc_id"], "place", n_tasks)
         .withColumn("block_no", F.floor(F.col("place") / block_size).cast("int"))
-        .repartitionByRange(*key)
+        .repartitionByRange(n_tasks, *key)
         .groupBy(*key)
         .agg(block, F.max("weight").alias("max_weight"))
         .select(*key, "block.doc_id", "block.weight", "max_weight")
@@ -44,8 +47,10 @@ def search_index(
     It skips every row group of the written index that has no block of theirs.
     """
     asked = materialize(vectorizer.spell_out(vectorizer.count(texts, "query_id", "query_text")))
-    wanted = asked.select("word", "pos").distinct()
-    index = index.where(among("word", wanted.toArrow()["word"].to_pylist()))
+    used = asked.select("word", "pos").distinct()
+    listed = used.toArrow()
+    wanted = index.sparkSession.createDataFrame(listed, used.schema)
+    index = index.where(among("word", listed["word"].to_pylist()))
     postings = index.join(F.broadcast(wanted), "word").select(
         "pos", F.inline(F.arrays_zip("doc_ids", "weights")).alias("doc_id", "weight")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from lexivote.functions.sparse import SparseRows, list_column
+from lexivote.functions.sparse import SparseRows, even_batches, list_column
 from lexivote.operators.dictionary import DICTIONARY_SIZE
 from lexivote.operators.vectors import VECTOR_COLUMNS
 from lexivote.plans.partitions import sum_over_batches
@@ -24,8 +24,9 @@ _NOISE = 1e-12
 
 
 def _gram_product(batch: pa.RecordBatch, block: np.ndarray) -> np.ndarray:
-    rows = SparseRows.of(batch)
-    return rows.combine(rows.dots(block), block.shape[1])
+    parts = map(SparseRows.of, even_batches([batch]))
+    products = (rows.combine(rows.dots(block), block.shape[1]) for rows in parts)
+    return sum(products, np.zeros_like(block))
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ class Axes:
         shared = vectors.sparkSession.sparkContext.broadcast(self.loadings)
 
         def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in even_batches(batches):
                 points = SparseRows.of(batch).dots(shared.value).T
                 yield pa.record_batch({key: batch[key], "coordinates": list_column(points)})
 

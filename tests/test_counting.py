@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from lexivote.operators.dictionary import term_counts
+from lexivote.operators.tfidf import hashed_entries
 from tests.checks import measured, rows
 
 LETTERS = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), (1004, 80))
@@ -26,3 +28,13 @@ def test_term_counts_shuffle_only_the_repeated_ids(spark, pages):
         found = rows(term_counts(pages))
     assert Counter(found) == Counter((*key, n) for key, n in expected.items())
     assert work["bytes_shuffled"] < len(expected)
+
+
+def test_hashed_entries_shuffle_only_the_repeated_ids(spark, pages):
+    hashed = [(page, zlib.crc32(word.encode()) % 99) for page, words in LINES for word in words]
+    totals = Counter(page for page, _ in hashed)
+    expected = [(page, pos, n / totals[page]) for (page, pos), n in Counter(hashed).items()]
+    with measured(spark) as work:
+        found = rows(hashed_entries(pages, len(LINES) + 1, 99), "doc_id", "pos", "tf")
+    assert Counter(found) == Counter(expected)
+    assert work["bytes_shuffled"] < len(expected)

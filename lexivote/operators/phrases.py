@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexivote.functions.text import words
+from lexivote.plans.counting import item_counts
 from lexivote.plans.joins import is_few, skew_join
 from lexivote.plans.lineage import materialize, store
 
@@ -18,15 +19,17 @@ _PAIR = ("first_word", "second_word")
 def pair_counts(pages: DataFrame) -> DataFrame:
     """``(first_word, second_word, cnt, n_pages)`` for all words that follow each other in a body.
 
-    Pairs overlap, and never span two rows of one page. They are summed by page first, so that a
-    pair on every page is spread over all tasks.
+    Pairs overlap, and never span two rows of one page. They are counted for each page where it
+    lies, so only their totals are shuffled.
     """
     listed = pages.select("doc_id", words("body").alias("words"))
     n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    neighbours = F.arrays_zip(*(F.slice("words", start, n_pairs) for start in (1, 2)))
-    pairs = listed.select("doc_id", F.inline(neighbours).alias(*_PAIR))
-    by_page = pairs.groupBy(*_PAIR, "doc_id").count()
-    return by_page.groupBy(*_PAIR).agg(F.sum("count").alias("cnt"), F.count("*").alias("n_pages"))
+    firsts, seconds = (F.slice("words", start, n_pairs) for start in (1, 2))
+    pairs = F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
+    by_pair = item_counts(listed, "doc_id", pairs, "pair").groupBy("pair")
+    totals = by_pair.agg(F.sum("n").alias("cnt"), F.count("*").alias("n_pages"))
+    halves = (F.substring_index("pair", " ", end).alias(name) for name, end in zip(_PAIR, (1, -1)))
+    return totals.select(*halves, "cnt", "n_pages")
 
 
 def _with_word_total(rows: DataFrame, counts: DataFrame, word: str, name: str) -> DataFrame:

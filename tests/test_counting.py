@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from lexivote.operators.dictionary import term_counts
+from lexivote.operators.phrases import pair_counts
 from lexivote.operators.tfidf import hashed_entries
 from tests.checks import measured, rows
 
@@ -38,3 +40,12 @@ def test_hashed_entries_shuffle_only_the_repeated_ids(spark, pages):
         found = rows(hashed_entries(pages, len(LINES) + 1, 99), "doc_id", "pos", "tf")
     assert Counter(found) == Counter(expected)
     assert work["bytes_shuffled"] < len(expected)
+
+
+def test_pairs_are_not_shuffled_for_each_page(spark, pages):
+    seen = [(page, pair) for page, words in LINES for pair in pairwise(words)]
+    counts, n_pages = (Counter(pair for _, pair in listed) for listed in (seen, set(seen)))
+    with measured(spark) as work:
+        found = rows(pair_counts(pages))
+    assert found == sorted((*pair, n, n_pages[pair]) for pair, n in counts.items())
+    assert work["bytes_shuffled"] < len(seen)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from lexivote.plans import lineage
-from lexivote.queries import evaluation, search
+from lexivote.queries import evaluation, labelling, search
 from lexivote.queries.inputs import Inputs
 from tests import corpora
 from tests.checks import rows
@@ -20,6 +20,7 @@ N_PAGES, N_WORDS = 40, 2000
 QUERIES = [
     evaluation.page_knn_neighbours,
     search.related_pages,
+    labelling.suggest_missing_categories,
 ]
 
 

@@ -13,8 +13,10 @@ import pytest
 from lexivote.plans import lineage
 from lexivote.queries import evaluation, labelling, search
 from lexivote.queries.inputs import Inputs
+from lexivote.search import corpus
 from tests import corpora
-from tests.checks import rows
+from tests.checks import measured, rows
+from tests.test_search import table
 
 N_PAGES, N_WORDS = 40, 2000
 QUERIES = [
@@ -69,3 +71,12 @@ def test_a_result_lasts_as_long_as_its_callers_tables(spark, bytes_kept):
     with lineage.released():
         assert rows(first_two()) == [(0,), (1,)] and 0 < bytes_kept() < 5000
     assert bytes_kept() == 0
+
+
+def test_only_probes_with_copies_are_shuffled_to_drop_the_copies(spark):
+    pages = np.random.default_rng(1).random((100, 1000))
+    probes = table(spark, np.vstack([pages, pages[:3], pages[:3]]), "probe")
+    with measured(spark) as work:
+        found = rows(corpus.distinct_probes(probes), "weights")
+    assert [weights for (weights,) in found] == sorted(pages.tolist())
+    assert work["bytes_shuffled"] < 0.2 * 12 * pages.size

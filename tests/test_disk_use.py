@@ -24,6 +24,7 @@ QUERIES = [
     search.related_pages,
     labelling.suggest_missing_categories,
     evaluation.vote_confidence_calibration,
+    labelling.approx_page_votes,
 ]
 
 

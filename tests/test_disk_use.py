@@ -25,6 +25,7 @@ QUERIES = [
     labelling.suggest_missing_categories,
     evaluation.vote_confidence_calibration,
     labelling.approx_page_votes,
+    evaluation.category_confusions,
 ]
 
 

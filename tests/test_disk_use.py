@@ -26,6 +26,7 @@ QUERIES = [
     evaluation.vote_confidence_calibration,
     labelling.approx_page_votes,
     evaluation.category_confusions,
+    evaluation.category_precision_recall,
 ]
 
 

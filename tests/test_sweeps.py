@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from lexivote.functions import sparse as sparse_rows
 from lexivote.search import blocks, corpus, kernel, sieve, sweeps
 from lexivote.search.spec import Search
-from tests.checks import measured, rows
+from tests.checks import measured, physical_plan, rows
 from tests.test_search import brute_force, random_vectors, sparse, table
 
 
@@ -86,3 +86,11 @@ def test_vectors_are_not_copied_for_each_block(spark, monkeypatch):
     with measured(spark) as work:
         assert len(rows(corpus.match_within(targets, Search("probe", "target", k=1)))) == n_rows
     assert work["bytes_shuffled"] < 3.5 * 12 * n_rows * width
+
+
+def test_a_searching_task_holds_one_block_in_one_python_worker(spark):
+    probes, targets = (table(spark, np.eye(60), key) for key in ("probe", "target"))
+    plan = physical_plan(sweeps.swept_matches(probes, targets, Search("probe", "target"), (7, 2)))
+    held_side = plan.split("CartesianProduct")[1].split("Scan ExistingRDD")[1]
+    assert held_side.count("Exchange") == 1 and "InArrow" not in held_side.split("Exchange")[0]
+    assert sweeps.in_blocks(probes, 7, "probe").rdd.glom().map(len).collect() == [1] * 7

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexivote.functions.text import words
@@ -18,9 +18,10 @@ from lexivote.operators.edits import (
     present,
 )
 from lexivote.operators.profiles import LINKS_PER_PIECE
+from lexivote.operators.sums import SUM_COLUMNS, category_sums
 from lexivote.operators.tfidf import Vectorizer
 from lexivote.operators.vectors import unpack
-from lexivote.plans.joins import broadcast_if_few, skew_join
+from lexivote.plans.joins import HotKeys, broadcast_if_few
 from lexivote.plans.lineage import store
 from lexivote.sources.batches import BatchFolder, BatchTable, read_folder, write_folder
 from lexivote.sources.dump import parse_pages
@@ -29,8 +30,6 @@ from lexivote.streaming.base import Flow, StreamJob
 
 # Every line counts as an occurrence of this word, so the line count lies in the same state.
 _LINE = ""
-# Every member also counts at this position, so a category's size is stored with its sums.
-_SIZE_POS = -1
 
 
 class GrowingDictionary(StreamJob):
@@ -109,11 +108,11 @@ class CurrentVectors(StreamJob):
 class CurrentCentroids(StreamJob):
     """Keeps category sizes and mean vectors current from added and removed links.
 
-    Each batch publishes the edited links together with each category's sums. It adds and subtracts
-    the vectors of the pages that moved; the sums of other categories are only copied.
+    Each batch publishes the edited links together with one row of sums for each category. It adds
+    and subtracts the vectors of the pages that moved; the sums of other categories are only copied.
     """
 
-    _SUMS = "category string, pos int, weight_sum double, n_pages bigint"
+    _SUMS = f"category string, {SUM_COLUMNS}"
 
     def __init__(self, vectors: DataFrame, links: DataFrame, path: str) -> None:
         """Write the vectors and the starting links and centroids, unless the job has run before."""
@@ -126,47 +125,33 @@ class CurrentCentroids(StreamJob):
 
         def write_start(folder: str) -> None:
             saved = write_folder(LINK_EDITS.unedited(links.distinct()), LINKS, f"{folder}/links")
-            joining = saved.select(*LINK_EDITS.key, F.lit(1).alias("sign"))
-            write_folder(self._effect(joining, self.vectors), self._SUMS, f"{folder}/sums")
+            joining = saved.withColumn("times", F.lit(1))
+            write_folder(self._summed(joining, self.vectors), self._SUMS, f"{folder}/totals")
 
         self.editions.commit(0, write_start)
 
     @staticmethod
-    def _effect(moves: DataFrame, vectors: DataFrame) -> DataFrame:
-        """What pages joining (``sign`` 1) and leaving (-1) categories do to the stored sums."""
-        counted = vectors.select(
-            "doc_id",
-            F.array_prepend("positions", _SIZE_POS).alias("positions"),
-            F.array_prepend("weights", 0.0).alias("weights"),
-        )
-        entries = unpack(skew_join(moves, counted, "doc_id", rows_per_piece=LINKS_PER_PIECE))
-        return entries.groupBy("category", "pos").agg(
-            F.sum(F.col("sign") * F.col("weight")).alias("weight_sum"),
-            F.sum("sign").alias("n_pages"),
-        )
+    def _summed(moves: DataFrame, vectors: DataFrame, start: DataFrame | None = None) -> DataFrame:
+        """The sums after pages join (``times`` 1) and leave (-1) categories."""
+        return category_sums(moves, vectors, HotKeys.of(moves, "doc_id", LINKS_PER_PIECE), start)
 
     def _moved(self, sums: DataFrame, difference: DataFrame) -> DataFrame:
-        net = difference.groupBy(*LINK_EDITS.key).agg(F.sum("sign").alias("sign"))
-        moves = store(net.where(F.col("sign") != 0))
+        net = difference.groupBy(*LINK_EDITS.key).agg(F.sum("sign").alias("times"))
+        moves = store(net.where(F.col("times") != 0))
         pages, categories = (broadcast_if_few(moves.select(k).distinct()) for k in LINK_EDITS.key)
-        touched = (
-            sums.join(categories, "category", "left_semi")
-            .unionByName(self._effect(moves, self.vectors.join(pages, "doc_id", "left_semi")))
-            .groupBy("category", "pos")
-            .agg(F.sum("weight_sum").alias("weight_sum"), F.sum("n_pages").alias("n_pages"))
-            .where(F.col("n_pages") > 0)
-        )
+        moving = store(self.vectors.join(pages, "doc_id", "left_semi"))
+        touched = self._summed(moves, moving, sums.join(categories, "category", "left_semi"))
         return sums.join(categories, "category", "left_anti").unionByName(touched)
 
     def _merge(self, edits: DataFrame, number: int) -> None:
         last = self.editions.last_folder()
         links = read_folder(self.spark, LINKS, f"{last}/links")
-        sums = read_folder(self.spark, self._SUMS, f"{last}/sums")
+        sums = read_folder(self.spark, self._SUMS, f"{last}/totals")
         news = LINK_EDITS.news(links, edits)
 
         def write(folder: str) -> None:
             moved = self._moved(sums, LINK_EDITS.difference(links, news))
-            write_folder(moved, self._SUMS, f"{folder}/sums")
+            write_folder(moved, self._SUMS, f"{folder}/totals")
             write_folder(LINK_EDITS.apply(links, news), LINKS, f"{folder}/links")
 
         if not news.isEmpty():
@@ -179,7 +164,6 @@ class CurrentCentroids(StreamJob):
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(category, pos, weight, n_members)``."""
         last = BatchFolder(spark, f"{path}/centroids").last_folder()
-        n_members = F.max("n_pages").over(Window.partitionBy("category"))
-        sized = read_folder(spark, cls._SUMS, f"{last}/sums").withColumn("n_members", n_members)
-        weight = (F.col("weight_sum") / F.col("n_members")).alias("weight")
-        return sized.where(F.col("pos") != _SIZE_POS).select("category", "pos", weight, "n_members")
+        sums = unpack(read_folder(spark, cls._SUMS, f"{last}/totals").drop("counts"))
+        weight = (F.col("weight") / F.col("size")).alias("weight")
+        return sums.select("category", "pos", weight, F.col("size").alias("n_members"))

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexivote.functions.text import words
+from lexivote.functions.text import letter_runs
 from lexivote.jobs.upkeep import EDITED_VECTORS, LINKS, vectorized_news
-from lexivote.operators.dictionary import DICTIONARY_SIZE, occurrences, select_dictionary, with_idf
+from lexivote.operators.dictionary import DICTIONARY_SIZE, select_dictionary, with_idf
 from lexivote.operators.edits import (
     LINK_EDITS,
     PAGE_EDITS,
@@ -24,52 +24,79 @@ from lexivote.operators.vectors import unpack
 from lexivote.plans.joins import HotKeys, broadcast_if_few
 from lexivote.plans.lineage import store
 from lexivote.sources.batches import BatchFolder, BatchTable, read_folder, write_folder
-from lexivote.sources.dump import parse_pages
+from lexivote.sources.dump import Dump
 from lexivote.sources.models import DICTIONARY, VECTORS
 from lexivote.streaming.base import Flow, StreamJob
 
-# Every line counts as an occurrence of this word, so the line count lies in the same state.
+# Every line counts as an occurrence of this word, so the line count lies in the same table.
 _LINE = ""
 
 
 class GrowingDictionary(StreamJob):
     """Maintains the dictionary and its IDF while the lines of a dump arrive.
 
-    The state is the set of words that each page has shown, and the totals of every word. Totals
-    only rise, so only the words that a batch updates can enter the dictionary.
+    Each batch publishes the words of its pages, the totals of every word and the dictionary. A
+    page's only line is counted where it lies. Just the words of a repeated id are shuffled, to
+    be held against those that it has shown before.
     """
 
+    _PAGES = "doc_id string, words string"
+    _TOTALS = "word string, cnt bigint, df bigint"
+
     def __init__(self, spark: SparkSession, path: str, size: int = DICTIONARY_SIZE) -> None:
         super().__init__(spark, path)
         self.size = size
+        self.editions = BatchFolder(spark, f"{path}/dictionary")
 
-    @staticmethod
-    def _table(spark: SparkSession, path: str) -> BatchTable:
-        return BatchTable(spark, f"{path}/dictionary", DICTIONARY)
+    def _newly_shown(self, pages: DataFrame) -> DataFrame:
+        """A ``word`` row for each page and word that no earlier batch had together."""
 
-    def _publish(self, updated: DataFrame, number: int) -> None:
-        table, is_line = self._table(self.spark, self.path), F.col("word") == _LINE
-        if lines := updated.where(is_line).first():
-            untouched = table.read_last().join(updated, "word", "left_anti").drop("pos", "idf")
-            chosen = select_dictionary(updated.where(~is_line).unionByName(untouched), self.size)
-            table.write(number, with_idf(chosen, lines.cnt))
+        def shown(rows: DataFrame, how: str) -> DataFrame:
+            word = F.explode(F.array_distinct(F.split("words", " "))).alias("word")
+            return rows.join(repeated, "doc_id", how).select("doc_id", word)
+
+        folders = (f"{folder}/pages" for folder in self.editions.folders())
+        earlier, ids = read_folder(self.spark, self._PAGES, *folders), pages.select("doc_id")
+        met = earlier.select("doc_id").join(broadcast_if_few(ids), "doc_id", "semi")
+        counted = ids.union(met).groupBy("doc_id").count()
+        repeated = broadcast_if_few(store(counted.where(F.col("count") > 1).select("doc_id")))
+        added = shown(pages, "semi").distinct().subtract(shown(earlier, "semi").distinct())
+        return shown(pages, "anti").union(added).select("word")
+
+    def _publish(self, lines: DataFrame, number: int) -> None:
+        def write(folder: str) -> None:
+            words = F.lower(F.array_join(letter_runs("body"), " "))
+            spelled = Dump(lines).pages().withColumn("words", words)
+            pages = write_folder(spelled, self._PAGES, f"{folder}/pages").where("words != ''")
+            gains = [
+                self._read_last(self.editions, "totals", self._TOTALS),
+                pages.select(F.explode(F.split("words", " ")), F.lit(1), F.lit(0)),
+                self._newly_shown(pages).select("word", F.lit(0), F.lit(1)),
+                lines.select(F.lit(_LINE), F.lit(1), F.lit(0)),
+            ]
+            by_word = reduce(DataFrame.union, gains).groupBy("word")
+            totals = by_word.agg(F.sum("cnt").alias("cnt"), F.sum("df").alias("df"))
+            totals = write_folder(totals, self._TOTALS, f"{folder}/totals")
+            is_line = F.col("word") == _LINE
+            chosen = select_dictionary(totals.where(~is_line), self.size)
+            n_lines = totals.where(is_line).first().cnt
+            write_folder(with_idf(chosen, n_lines), DICTIONARY, f"{folder}/words")
+
+        if not lines.isEmpty():
+            self.editions.commit(number, write)
 
     def flows(self, stream: DataFrame) -> list[Flow]:
-        pages = parse_pages(stream)
-        shown = pages.select("doc_id", F.explode(F.array_distinct(words("body"))).alias("word"))
-        gains = [
-            occurrences(pages).select("word", F.lit(1).alias("cnt"), F.lit(0).alias("df")),
-            shown.dropDuplicates().select("word", F.lit(0), F.lit(1)),
-            stream.select(F.lit(_LINE), F.lit(1), F.lit(0)),
-        ]
-        by_word = reduce(DataFrame.union, gains).groupBy("word")
-        totals = by_word.agg(F.sum("cnt").alias("cnt"), F.sum("df").alias("df"))
-        return [Flow("dictionary", totals, self._publish, "update")]
+        return [Flow("dictionary", stream.select("line"), self._publish)]
+
+    @staticmethod
+    def _read_last(editions: BatchFolder, name: str, schema: str) -> DataFrame:
+        folders = [f"{editions.last_folder()}/{name}"] if editions.exists() else []
+        return read_folder(editions.spark, schema, *folders)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> DataFrame:
         """``(word, pos, cnt, df, idf)``."""
-        return cls._table(spark, path).read_last()
+        return cls._read_last(BatchFolder(spark, f"{path}/dictionary"), "words", DICTIONARY)
 
 
 class CurrentVectors(StreamJob):

@@ -13,10 +13,11 @@ import pytest
 from lexivote.plans import lineage
 from lexivote.queries import evaluation, labelling, search
 from lexivote.queries.inputs import Inputs
-from lexivote.search import corpus
+from lexivote.search import blocks, corpus
+from lexivote.search.spec import Search
 from tests import corpora
 from tests.checks import measured, rows
-from tests.test_search import table
+from tests.test_search import brute_force, table
 
 N_PAGES, N_WORDS = 40, 2000
 QUERIES = [
@@ -84,3 +85,36 @@ def test_only_probes_with_copies_are_shuffled_to_drop_the_copies(spark):
         found = rows(corpus.distinct_probes(probes), "weights")
     assert [weights for (weights,) in found] == sorted(pages.tolist())
     assert work["bytes_shuffled"] < 0.2 * 12 * pages.size
+
+
+def assert_exact_within(spark, pages, k):
+    wanted = Search("probe", "target", k, skip_self=True)
+    found = corpus.match_within(table(spark, pages, "target"), wanted)
+    expected = brute_force(pages, pages, k, True, skip_self=True)
+    assert rows(found, "probe", "rank", "target", "score") == expected
+
+
+def test_more_shards_put_no_more_candidates_on_disk_at_once(spark, monkeypatch):
+    def metered(*given):
+        with measured(spark) as work:
+            written = write(*given)
+        steps.append(work["bytes_shuffled"])
+        return written
+
+    pages, write, peaks = np.random.default_rng(1).random((600, 8)), lineage._write_and_reread, []
+    monkeypatch.setattr(lineage, "_write_and_reread", metered)
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 4000)
+    for n_shards in (1, 4):
+        monkeypatch.setattr(blocks, "SHARD_ENTRIES", 24_000 // n_shards)
+        steps = []
+        assert_exact_within(spark, pages, k=10)
+        peaks.append(max(steps))
+    assert peaks[1] < 1.4 * peaks[0]
+
+
+def test_only_pages_with_copies_are_shuffled_to_merge_the_copies(spark, monkeypatch):
+    pages = np.random.default_rng(1).random((60, 1000))
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", pages.size // 2)
+    with measured(spark) as work:
+        assert_exact_within(spark, np.vstack([pages, *[pages[:1]] * 4]), k=2)
+    assert work["bytes_shuffled"] < 2.2 * 12 * pages.size

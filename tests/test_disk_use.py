@@ -118,3 +118,17 @@ def test_only_pages_with_copies_are_shuffled_to_merge_the_copies(spark, monkeypa
     with measured(spark) as work:
         assert_exact_within(spark, np.vstack([pages, *[pages[:1]] * 4]), k=2)
     assert work["bytes_shuffled"] < 2.2 * 12 * pages.size
+
+
+def test_a_large_leave_one_out_test_stores_no_weights(spark, long_pages, monkeypatch):
+    def counting(*given):
+        written = write(*given)
+        n_vectors.append(written.count() if "weights" in written.columns else 0)
+        return written
+
+    expected = rows(evaluation.category_precision_recall(spark, long_pages))
+    write, n_vectors = lineage._write_and_reread, []
+    monkeypatch.setattr(lineage, "_write_and_reread", counting)
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", N_PAGES * N_WORDS // 2)
+    assert rows(evaluation.category_precision_recall(spark, long_pages)) == expected
+    assert n_vectors and not any(n_vectors)

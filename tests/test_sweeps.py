@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from itertools import repeat
 
 import numpy as np
@@ -94,3 +95,39 @@ def test_a_searching_task_holds_one_block_in_one_python_worker(spark):
     held_side = plan.split("CartesianProduct")[1].split("Scan ExistingRDD")[1]
     assert held_side.count("Exchange") == 1 and "InArrow" not in held_side.split("Exchange")[0]
     assert sweeps.in_blocks(probes, 7, "probe").rdd.glom().map(len).collect() == [1] * 7
+
+
+def test_waiting_candidates_hold_no_copies_of_their_probes_key():
+    def offers():
+        for start in range(0, 60, 20):
+            yield targets[start : start + 20], None
+            held.append(pa.total_allocated_bytes() - before)
+
+    pages, keys = np.random.default_rng(1).random((60, 5)), [f"{n:01000}" for n in range(60)]
+    probes = batch_of(pages, "probe").set_column(0, "probe", pa.array(keys))
+    targets, held, before = batch_of(pages, "target"), [], pa.total_allocated_bytes()
+    (found,) = blocks.best_offers(probes, offers(), Search("probe", "target", k=10))
+    assert sorted(found["probe"].to_pylist()) == sorted(keys * 10)
+    assert max(held) < 2 * probes["probe"].nbytes
+
+
+def test_a_task_lets_go_of_the_batches_that_have_passed(spark, monkeypatch):
+    def noting(frame, function, schema):
+        steps.append((frame, function))
+        return map_in_arrow(frame, function, schema)
+
+    def arriving(meetings):
+        for row in range(len(meetings)):
+            batch = meetings.take([row]).to_batches()[0]
+            delivered.append(weakref.ref(batch))
+            yield batch
+
+    def meet(block, shard):
+        return ((len(block), sum(batch() is not None for batch in delivered)) for _ in shard)
+
+    pages, steps, delivered = table(spark, np.eye(60), "page"), [], []
+    map_in_arrow = type(pages).mapInArrow
+    monkeypatch.setattr(type(pages), "mapInArrow", noting)
+    sweeps.sweep(sweeps.in_blocks(pages, 1, "page"), pages, "page", 1, meet, "n int")
+    meetings, task = steps[-1]
+    assert list(task(arriving(meetings.toArrow()))) == [(60, 1)] * 3
